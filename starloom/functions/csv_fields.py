@@ -33,9 +33,8 @@ NULL_TOKENS = (
     "null",
 )
 
-_QUOTED = r'"(?:[^"\r\n]++|"")*+"'
-_PLAIN = r'(?!")[^,\r\n]*+'
-_FIELD = f"(?:{_QUOTED}|{_PLAIN})"
+# A comma and a field. A quoted field with doubled quotes inside is a run of quoted pieces.
+_FIELD = r',((?:"[^"]*+")++|(?!")[^,]*+)'
 
 
 def is_blank(line: Column) -> Column:
@@ -43,14 +42,15 @@ def is_blank(line: Column) -> Column:
     return F.ltrim(line) == ""
 
 
-def is_broken(line: Column) -> Column:
-    """Whether a line has a badly quoted field, holds a line break or is not UTF-8."""
-    return ~(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z") & F.is_valid_utf8(line))
+def split_fields(line: Column) -> Column:
+    """The fields of a line, with their quotes still on. Badly quoted text is left out."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a line that is not broken, with their quotes still on."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+def is_broken(line: Column, fields: Column) -> Column:
+    """Whether a line is more than its ``fields``, holds a line break or is not UTF-8."""
+    badly_quoted = F.array_join(fields, ",") != line
+    return badly_quoted | line.contains("\r") | line.contains("\n") | ~F.is_valid_utf8(line)
 
 
 def unquote(field: Column) -> Column:

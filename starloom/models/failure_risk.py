@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +17,8 @@ from starloom.operators.joins import join_lookup
 from starloom.sources.scratch import materialize, work_folder
 
 _SETUP = ("nombre_plataforma", "tipo_dispositivo", "sistema_operativo")
-_HASHED_FEATURES = 2**15
+# Bounds the size of the regression. Terms beyond the most widely used ones count as average.
+_MAX_TERMS = 2**18
 # The precision of a normal prior on every effect, which keeps rare names near the average.
 _PRIOR_PRECISION = 5.0
 # Keeps probabilities strictly between 0 and 1.
@@ -27,45 +27,40 @@ _MAX_LOG_ODDS = 20.0
 
 @dataclass(frozen=True)
 class FailureModel:
-    """Log odds of failure: a regression on the TV's setup, plus an offset for its place.
+    """Log odds of failure: an intercept, the effects of the TV's setup, and one of its place.
 
     The setup is the platform, device and operating system, and how platform and system get on.
-    There are few setups, so the regression iterates over a small table whatever the size of the
-    log. Places are many, so their offsets are a table that is never collected.
+    There are few setups, so their regression iterates over a small table whatever the size of
+    the log. Places are many, so their effects are fitted in one aggregation and never collected.
     """
 
-    regression: PipelineModel
-    place_offsets: DataFrame
+    intercept: float
+    setup_effects: DataFrame
+    place_effects: DataFrame
 
     def score(self, attempts: DataFrame) -> DataFrame:
         """Add ``p_failure`` to normalized attempts. Null and unseen names count as average."""
-        scored = _with_log_odds(self.regression, attempts)
-        placed = join_lookup(scored, self.place_offsets, ["localidad"], "left")
-        risk = _probability(F.col("log_odds") + F.zeroifnull("offset"))
+        scored = _with_log_odds(attempts, self.intercept, self.setup_effects)
+        placed = join_lookup(scored, self.place_effects, ["localidad"], "left")
+        risk = _probability(F.col("log_odds") + F.zeroifnull("effect"))
         return placed.select(*attempts.columns, risk.alias("p_failure"))
 
 
 def fit_failure_model(attempts: DataFrame) -> FailureModel:
     """Learn from countable attempts, which are read once."""
-    spark = attempts.sparkSession
     label = is_failure().cast("double").alias("label")
-    with work_folder(spark) as work:
+    with work_folder(attempts.sparkSession) as work:
         cells = materialize(attempts.groupBy(*_SETUP, "localidad", label).count(), work)
         setups = materialize(cells.groupBy(*_SETUP, "label").agg(*sums("count")), work)
-        # One nameless success and one failure keep the fit finite on one-sided or empty input.
-        prior = spark.range(2, numPartitions=1).select(
-            F.col("id").cast("double").alias("label"), F.lit(1).alias("count")
-        )
-        training = setups.unionByName(prior, allowMissingColumns=True)
-        regression = _regression(training.agg(F.sum("count")).first()[0]).fit(_paired(training))
-
-        # One Newton step from zero on each place's own offset.
+        intercept, setup_effects = _fit_setups(setups)
+
+        # One Newton step from zero on each place's own effect.
         expected, count = _probability(F.col("log_odds")), F.col("count")
         surprise = F.sum(count * (F.col("label") - expected))
         information = F.sum(count * expected * (1 - expected)) + _PRIOR_PRECISION
-        per_place = _with_log_odds(regression, cells).groupBy("localidad")
-        offsets = materialize(per_place.agg((surprise / information).alias("offset")))
-    return FailureModel(regression, offsets)
+        per_place = _with_log_odds(cells, intercept, setup_effects).groupBy("localidad")
+        place_effects = materialize(per_place.agg((surprise / information).alias("effect")))
+    return FailureModel(intercept, setup_effects, place_effects)
 
 
 def score_later_attempts(log: DataFrame, split_day: date) -> DataFrame:
@@ -76,28 +71,48 @@ def score_later_attempts(log: DataFrame, split_day: date) -> DataFrame:
     return scored.select("seq", is_failure().alias("failed"), "p_failure")
 
 
-def _regression(attempts: int) -> Pipeline:
-    hasher = FeatureHasher(
-        inputCols=[*_SETUP, "pairing"], outputCol="features", numFeatures=_HASHED_FEATURES
-    )
-    classifier = LogisticRegression(
-        weightCol="count",
-        regParam=_PRIOR_PRECISION / attempts,
-        standardization=False,
-        maxIter=40,
-        tol=1e-4,
-    )
-    return Pipeline(stages=[hasher, classifier])
-
+def _terms() -> list[Column]:
+    """The names of the effects that apply to a row; null where it lacks a value."""
+    platform, device, system = (F.concat(F.lit(f"{name}="), name) for name in _SETUP)
+    return [platform, device, system, F.concat(platform, F.lit(" & "), system)]
 
-def _paired(rows: DataFrame) -> DataFrame:
-    pairing = F.concat("nombre_plataforma", F.lit(" on "), "sistema_operativo")
-    return rows.withColumn("pairing", pairing)
 
-
-def _with_log_odds(regression: PipelineModel, rows: DataFrame) -> DataFrame:
-    log_odds = vector_to_array(F.col("rawPrediction"))[1].alias("log_odds")
-    return regression.transform(_paired(rows)).select(*rows.columns, log_odds)
+def _fit_setups(setups: DataFrame) -> tuple[float, DataFrame]:
+    """A weighted logistic regression: its intercept, and each ``term`` with its ``effect``."""
+    spark = setups.sparkSession
+    # One nameless success and one failure keep the fit finite on one-sided or empty input.
+    prior = spark.range(2, numPartitions=1).select(
+        F.col("id").cast("double").alias("label"), F.lit(1).alias("count")
+    )
+    training = setups.unionByName(prior, allowMissingColumns=True).select(
+        "label", "count", F.array_compact(F.array(*_terms())).alias("terms")
+    )
+    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_TERMS)
+    encoding = encoder.fit(training)
+    intercept, effects = 0.0, {}
+    if encoding.vocabulary:
+        (attempts,) = training.agg(F.sum("count")).first()
+        regression = LogisticRegression(
+            weightCol="count",
+            regParam=_PRIOR_PRECISION / attempts,
+            standardization=False,
+            maxIter=40,
+            tol=1e-4,
+        ).fit(encoding.transform(training))
+        intercept = regression.intercept
+        effects = dict(zip(encoding.vocabulary, regression.coefficients.toArray().tolist()))
+    by_term = F.from_json(F.lit(json.dumps(effects)), "map<string, double>")
+    table = spark.range(1, numPartitions=1).select(F.explode(by_term).alias("term", "effect"))
+    return intercept, materialize(table)
+
+
+def _with_log_odds(rows: DataFrame, intercept: float, setup_effects: DataFrame) -> DataFrame:
+    rows = rows.withColumn("log_odds", F.lit(intercept))
+    for term in _terms():
+        found = join_lookup(rows.withColumn("term", term), setup_effects, ["term"], "left")
+        summed = found.withColumn("log_odds", F.col("log_odds") + F.zeroifnull("effect"))
+        rows = summed.drop("term", "effect")
+    return rows
 
 
 def _probability(log_odds: Column) -> Column:

@@ -28,13 +28,16 @@ def normalize(log: DataFrame) -> DataFrame:
 
 
 def normalize_all(log: DataFrame) -> DataFrame:
-    """Like ``normalize``, but malformed rows stay, marked ``malformed`` and with null names.
+    """Like ``normalize``, but malformed rows stay, so that one pass can handle all rows.
 
-    They can be totalled in the same pass that way, while they feed no dimension and no grain.
+    Their names are null, so they feed no dimension and no grain. Their ``seq``, reason and raw
+    values are in the struct ``set_aside``, which is null for the other rows.
     """
-    marked = log.withColumn("malformed", is_malformed())
-    usable = {name: F.when(~F.col("malformed"), F.col(name)) for name in RAW_TEXT}
-    return _typed(marked.withColumns(usable))
+    malformed = F.isnotnull("reason")
+    set_aside = F.when(malformed, F.struct("seq", "reason", *RAW_VALUES))
+    usable = {name: F.when(~malformed, F.col(name)) for name in RAW_TEXT}
+    judged = log.withColumn("reason", malformed_reason())
+    return _typed(judged.withColumns({"malformed": malformed, "set_aside": set_aside, **usable}))
 
 
 def countable(log: DataFrame) -> DataFrame:
@@ -47,12 +50,6 @@ def count_outcomes(log: DataFrame, by: Sequence[str] = GRAIN) -> DataFrame:
     return countable(log).groupBy(*by).agg(*outcome_counts())
 
 
-def malformed_rows(log: DataFrame) -> DataFrame:
-    """The rows that a load sets aside, with their ``reason`` and raw values."""
-    labelled = log.select("seq", malformed_reason().alias("reason"), *RAW_VALUES)
-    return labelled.where(F.isnotnull("reason"))
-
-
 def uncountable_rows(log: DataFrame) -> DataFrame:
     """Every row that no fact counts, with its ``reason`` and whether it is ``malformed``."""
     reason = F.coalesce(malformed_reason(), missing_value_reason())

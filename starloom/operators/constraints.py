@@ -6,7 +6,7 @@ at any time. Clean tables give no rows.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from starloom.errors import IntegrityError
 from starloom.functions.faults import all_present
 from starloom.functions.names import is_too_long
 from starloom.operators.joins import join_lookup, union_all
-from starloom.schema import DIMENSIONS, FACT, FACT_KEY, STAR, Table
+from starloom.schema import DIMENSIONS, FACT, FACT_KEY, Table
 from starloom.sources.tables import Tables
 
 
@@ -78,40 +78,28 @@ def overlong_values(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def count_violations(tables: Tables, after: Mapping[str, int] | None = None) -> DataFrame:
-    """The number of violations per table of the star and kind of constraint.
+def require_no_new_violations(rows: DataFrame, table: Table, last_id: int, star: Tables) -> None:
+    """Raise ``IntegrityError`` if a row with an id above ``last_id`` breaks any constraint.
 
-    ``after`` maps each primary key to its highest id before a load. With it, only violations
-    that involve a newer row count, so old faults do not block new loads.
+    Faults among older rows do not count, so they never block a new load. A new fact must also
+    have all four ids, and their members must be in ``star``.
     """
-    found = []
-    for table in STAR:
-        rows = added = tables[table.name]
-        clashes = repeated_keys(rows, table)
-        if after is not None:
-            key = table.primary_key
-            added = rows.where(F.isnull(key) | (F.col(key) > after[key]))
-            clashes = clashes.where(F.col("last_id") > after[key])
-        checks = {"primary_key": primary_key_faults(added, table), "natural_key": clashes}
-        if table.text_columns:
-            checks["length"] = overlong_values(added, table)
-        if table is FACT:
-            checks["null_reference"] = added.where(~all_present(*FACT_KEY))
-            checks["unknown_reference"] = missing_members(added, tables, keep=())
-        found += [
-            faults.select(F.lit(table.name).alias("table_name"), F.lit(kind).alias("constraint"))
-            for kind, faults in checks.items()
-        ]
-    per_constraint = union_all(found).groupBy("table_name", "constraint")
-    return per_constraint.agg(F.count("*").alias("violations"))
-
-
-def require_no_new_violations(tables: Tables, after: Mapping[str, int]) -> None:
-    """Raise ``IntegrityError`` if rows with ids above ``after`` break any constraint."""
-    found = count_violations(tables, after).collect()
-    if found:
-        details = "; ".join(f"{table} {kind}: {count}" for table, kind, count in sorted(found))
-        raise IntegrityError(f"the load would add violations ({details})")
+    key = F.col(table.primary_key)
+    added = rows.where(key.isNull() | (key > last_id))
+    checks = {
+        "primary key": primary_key_faults(added, table),
+        "natural key": repeated_keys(rows, table).where(F.col("last_id") > last_id),
+    }
+    if table.text_columns:
+        checks["length"] = overlong_values(added, table)
+    if table is FACT:
+        checks["null reference"] = added.where(~all_present(*FACT_KEY))
+        checks["unknown reference"] = missing_members(added, star, keep=())
+    faults = union_all(found.select(F.lit(kind).alias("kind")) for kind, found in checks.items())
+    per_kind = faults.groupBy("kind").count().collect()
+    if per_kind:
+        details = ", ".join(f"{kind}: {count}" for kind, count in sorted(per_kind))
+        raise IntegrityError(f"the load would add violations to {table.name} ({details})")
 
 
 def _key_groups(rows: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:

@@ -44,9 +44,10 @@ def read_layouts(lines: DataFrame) -> DataFrame:
         F.regexp_replace(F.min_by("linea", if_filled), r"\A\x{FEFF}", "").alias("header"),
     )
     header = F.col("header")
-    named = headers.withColumn("names", F.transform(split_fields(header), unquote))
+    fields = split_fields(header)
+    named = headers.withColumn("names", F.transform(fields, unquote))
     positions = F.array(*(F.array_position("names", name) for name in HEADER_NAMES.values()))
-    usable = header.isNotNull() & ~is_broken(header) & (F.array_min(positions) > 0)
+    usable = header.isNotNull() & ~is_broken(header, fields) & (F.array_min(positions) > 0)
     return named.select(
         "archivo",
         "header_line",
@@ -73,7 +74,7 @@ def parse_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     unreadable = first_that_applies(
         {
             "bad_header": ~F.col("header_ok"),
-            "broken_line": is_broken(line),
+            "broken_line": is_broken(line, F.col("fields")),
             "extra_fields": F.array_size("fields") > F.col("width"),
             "bad_flag": F.col("has_flag") & F.isnull(FLAG),
         }

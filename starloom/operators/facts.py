@@ -3,9 +3,9 @@
 A *change* is one row per null-free fact key. It applies to every stored fact with that key, and
 a stored key that holds a null matches nothing. Facts are never deleted and keep their ids.
 
-A merge reads its changes twice, so callers pass them materialized. Spark then knows their size:
-small changes are broadcast and the facts are not shuffled at all, and large ones meet the facts
-in a plain shuffle join that adaptive execution can split.
+An upsert takes changes from ``with_spare_ids``. Those are materialized, so Spark knows their
+size: small changes are broadcast and the facts are not shuffled at all, and large ones meet the
+facts in a plain shuffle join that adaptive execution can split.
 """
 
 from __future__ import annotations
@@ -53,10 +53,12 @@ def unmatched_changes(facts: DataFrame, changes: DataFrame) -> DataFrame:
     return changes.join(facts.select(*_KEY).distinct(), _KEY, "left_anti")
 
 
-def new_facts(changes: DataFrame, last_id: int) -> DataFrame:
-    """Changes as facts, with ids above ``last_id``."""
-    numbered = number_rows(changes.select(*FACT.values), FACT.primary_key, last_id)
-    return numbered.select(*FACT.columns)
+def with_spare_ids(changes: DataFrame, last_id: int, work: str | None = None) -> DataFrame:
+    """Give each change the id above ``last_id`` that it gets if it turns out to be a new fact.
+
+    The ids of matched changes stay unused, as with a database sequence.
+    """
+    return number_rows(changes, FACT.primary_key, last_id, work=work)
 
 
 def replace_matched(facts: DataFrame, changes: DataFrame) -> DataFrame:
@@ -71,20 +73,20 @@ def add_to_matched(
     return _update(facts, changes, measures, lambda stored, change: stored + change)
 
 
-def upsert_overwrite(facts: DataFrame, changes: DataFrame, last_id: int) -> DataFrame:
+def upsert_overwrite(facts: DataFrame, changes: DataFrame) -> DataFrame:
     """Replace the measures of stored keys and insert the other keys."""
-    inserted = new_facts(unmatched_changes(facts, changes), last_id)
+    inserted = unmatched_changes(facts, changes).select(*FACT.columns)
     return replace_matched(facts, changes).unionByName(inserted)
 
 
-def upsert_additive(facts: DataFrame, changes: DataFrame, last_id: int) -> DataFrame:
+def upsert_additive(facts: DataFrame, changes: DataFrame) -> DataFrame:
     """Add to the measures of stored keys and insert the other keys.
 
     Changes without a failure column add no failures, and their new facts start with none.
     """
     if FAILURES not in changes.columns:
         changes = changes.withColumn(FAILURES, F.lit(0).cast("long"))
-    inserted = new_facts(unmatched_changes(facts, changes), last_id)
+    inserted = unmatched_changes(facts, changes).select(*FACT.columns)
     return add_to_matched(facts, changes).unionByName(inserted)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.errors import IntegrityError
 from starloom.session import shuffle_partitions
-from starloom.sources.scratch import checkpoint, materialize
+from starloom.sources.scratch import materialize
 
 # `monotonically_increasing_id` holds the row's place in its partition in this many low bits.
 _ROW_BITS = 33
@@ -20,16 +20,20 @@ _LARGEST_ID = 2**63 - 1
 
 
 def number_rows(
-    rows: DataFrame, name: str, after: int = 0, order_by: Sequence[str] = ()
+    rows: DataFrame,
+    name: str,
+    after: int = 0,
+    order_by: Sequence[str] = (),
+    work: str | None = None,
 ) -> DataFrame:
     """Add consecutive numbers from ``after + 1`` on, rising with ``order_by`` if it is given.
 
     Each partition counts its own rows, and only the partition sizes are collected. The rows are
-    checkpointed first, so a row keeps its number whatever is recomputed later.
+    materialized under ``work``, so a row keeps its number whatever is recomputed later.
     """
     if order_by:
         rows = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    tagged = checkpoint(rows.withColumn(name, F.monotonically_increasing_id()))
+    tagged = materialize(rows.withColumn(name, F.monotonically_increasing_id()), work)
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(tagged.groupBy(partition).count().collect())
     if after + sum(sizes.values()) > _LARGEST_ID:

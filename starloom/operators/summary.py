@@ -15,11 +15,15 @@ from starloom.schema import DIMENSIONS, FAILURES, GRAIN, MEASURES, SUCCESSES, Di
 from starloom.sources.scratch import materialize
 
 _COUNTS = "counts"
+_SET_ASIDE = "set_aside"
 
 
 @dataclass(frozen=True)
 class LogSummary:
-    """A log reduced to its counts per grain and the first rows of its members, batch by batch."""
+    """A log reduced to its counts per grain, its members' first rows and its malformed rows.
+
+    ``batch`` names the column that orders the log's batches, and is None if there is only one.
+    """
 
     rows: DataFrame
     batch: str | None
@@ -31,33 +35,40 @@ class LogSummary:
 
     def sightings(self, dimension: Dimension) -> DataFrame:
         """Each combination of the dimension's values, at its first row of each batch."""
-        return self._part(dimension.name).select(*dimension.values, *self.order)
-
-    def all_counts(self) -> DataFrame:
-        """The measures per batch and grain, with malformed rows and incomplete grains."""
-        columns = (*_batch_columns(self.batch), "malformed", *GRAIN, *MEASURES)
-        return self._part(_COUNTS).select(*columns)
+        return self._parts(dimension.name).select(*dimension.values, *self.order)
 
     def grain_counts(self) -> DataFrame:
         """The measures per batch and null-free grain that has a success or a failure."""
         counted = all_present(*GRAIN) & creates_fact(keep_failure_only=True)
-        return self.all_counts().where(counted).drop("malformed")
+        columns = (*_batch_columns(self.batch), *GRAIN, *MEASURES)
+        return self._parts(_COUNTS).where(counted).select(*columns)
+
+    def malformed_rows(self) -> DataFrame:
+        """The rows that a load sets aside, with their ``reason`` and raw values."""
+        return self._parts(_SET_ASIDE).select("set_aside.*")
+
+    def totals(self, keep_failure_only: bool = False) -> DataFrame:
+        """The log's totals beside the aggregated ones, each batch judged on its own."""
+        counts = self._parts(_COUNTS, _SET_ASIDE).withColumn("malformed", F.isnotnull(_SET_ASIDE))
+        return reconcile(counts, keep_failure_only)
 
-    def _part(self, name: str) -> DataFrame:
-        return self.rows.where(F.col("part") == name)
+    def _parts(self, *names: str) -> DataFrame:
+        return self.rows.where(F.col("part").isin(*names))
 
 
 def summarize(log: DataFrame, batch: str | None = None, work: str | None = None) -> LogSummary:
     """Aggregate a raw log by five grouping sets: the grain, and the values of each dimension."""
-    sets = {_COUNTS: ("malformed", *GRAIN)}
+    sets = {_COUNTS: (_SET_ASIDE, *GRAIN)}
     sets.update({dimension.name: dimension.values for dimension in DIMENSIONS})
     columns = dict.fromkeys(name for names in sets.values() for name in names)
     per_batch = _batch_columns(batch)
+    # No set holds the first column of an earlier one, so that column tells a row's set.
     part = first_that_applies({name: F.grouping(names[0]) == 0 for name, names in sets.items()})
     grouped = (
         normalize_all(log)
         .groupingSets([(*per_batch, *names) for names in sets.values()], *per_batch, *columns)
         .agg(F.min("seq").alias("seq"), *outcome_counts(), part.alias("part"))
+        .withColumn("part", F.nvl2(_SET_ASIDE, F.lit(_SET_ASIDE), "part"))
     )
     return LogSummary(materialize(grouped, work, partition_by=["part"]), batch)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.measures import sums
 from starloom.operators.attempts import count_outcomes
-from starloom.plans.progress import DeliveryRecord
+from starloom.plans.progress import DeliveryRecord, rows_of_deliveries
 from starloom.schema import COMBINATION, MEASURES
 from starloom.sources.scratch import materialize, work_folder
 from starloom.sources.store import TableStore
@@ -26,13 +26,14 @@ def load_daily_facts(store: TableStore, log: DataFrame) -> DataFrame:
     """
     with work_folder(store.spark) as work, store.publish() as draft:
         days = _APPLIED.pending(draft, log)
-        counts = count_outcomes(_APPLIED.take(draft, log, days), DAILY_GRAIN)
+        counts = count_outcomes(rows_of_deliveries(log, days), DAILY_GRAIN)
         if DAILY_FACTS in draft:
             counts = materialize(counts, work)
             months = [month for (month,) in counts.select(_month()).distinct().collect()]
             both = counts.unionByName(draft.partitions(DAILY_FACTS, "month", months))
             counts = both.groupBy(*DAILY_GRAIN).agg(*sums(*MEASURES))
         draft.replace_partitions(DAILY_FACTS, counts.withColumn("month", _month()), "month")
+        _APPLIED.add(draft, days)
     return draft[DAILY_FACTS]
 
 

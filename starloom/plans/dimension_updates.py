@@ -64,10 +64,10 @@ def update_dimension(
     With ``match="row"`` it is new if no stored row equals it, and is added once. Rows with a null
     are never added, and offered keys are ignored.
     """
-    with store.publish() as draft:
+    with work_folder(store.spark) as work, store.publish() as draft:
         stored = draft[name]
         unseen = _NEW_ROWS[match](offered.drop(key), stored.drop(key))
-        added = draft.append(name, number_rows(unseen, key, highest_id(stored, key)))
+        added = draft.append(name, number_rows(unseen, key, highest_id(stored, key), work=work))
     return DimensionUpdate(draft[name], added)
 
 

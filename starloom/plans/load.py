@@ -2,18 +2,17 @@
 
 Every load takes the same steps and publishes their results as one version:
 
-1. Reduce the log to counts per grain and the first rows of its members.
+1. Scan the log once, for its counts per grain, its members and its malformed rows.
 2. Append the unseen members to the four dimensions.
-3. Report the log's totals beside the aggregated ones.
-4. Resolve each grain's fact key and write the staging extract.
-5. Merge the counts into the facts.
-6. Check that nothing new breaks a constraint.
+3. Resolve each grain's fact key, write the staging extract and merge the counts into the facts.
+4. Quarantine the malformed rows, and report the log's totals beside the aggregated ones.
+5. Check that nothing new breaks a constraint.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 from enum import StrEnum
 from functools import partial
@@ -22,25 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import facts
-from starloom.operators.attempts import malformed_rows, normalize
+from starloom.operators.attempts import normalize
 from starloom.operators.batches import FAILURES_IF_NEW, fold_additive, fold_overwrite
 from starloom.operators.constraints import require_no_new_violations
 from starloom.operators.dimensions import highest_ids, resolve_keys, unseen_members
 from starloom.operators.numbering import PositionIndex, number_rows
-from starloom.operators.summary import LogSummary, reconcile, summarize
+from starloom.operators.summary import summarize
 from starloom.plans.csv_intake import screen_files
 from starloom.plans.extract import write_extract
-from starloom.plans.progress import DeliveryRecord
+from starloom.plans.progress import DeliveryRecord, delivery_days, rows_of_deliveries
 from starloom.plans.warehouse import reset_star_schema
-from starloom.schema import (
-    DIMENSIONS,
-    FACT,
-    FACT_KEY,
-    FAILURES,
-    STAR,
-    SUCCESSES,
-    Dimension,
-)
+from starloom.schema import DIMENSIONS, FACT, FACT_KEY, FAILURES, SUCCESSES, Dimension, Table
 from starloom.session import concurrently
 from starloom.sources.deliveries import read_lines
 from starloom.sources.scratch import materialize, work_folder
@@ -88,8 +79,7 @@ class LoadResult:
 def load_log(store: TableStore, log: DataFrame, rules: LoadRules) -> LoadResult:
     """Load a raw log as one batch, setting its malformed rows aside."""
     with work_folder(store.spark) as work, store.publish() as draft:
-        summary, last_ids = prepare_log(draft, log, None, work)
-        return _load(draft, summary, last_ids, rules, work)
+        return Load(draft, log, work).run(rules)
 
 
 def load_csv_folder(
@@ -103,12 +93,7 @@ def load_csv_folder(
     with work_folder(spark) as work:
         lines = read_lines(spark, folder, work)
         with TableStore(spark, warehouse).publish() as draft:
-            summary, last_ids = concurrently(
-                spark,
-                lambda: summarize(screen_files(draft, lines, work), "archivo", work),
-                lambda: highest_ids(draft),
-            )
-            return _load(draft, summary, last_ids, rules, work)
+            return Load(draft, screen_files(draft, lines, work), work, "archivo").run(rules)
 
 
 def load_deliveries(
@@ -123,9 +108,8 @@ def load_deliveries(
     for start in range(0, len(pending), per_version):
         days = pending[start : start + per_version]
         with work_folder(store.spark) as work, store.publish() as draft:
-            rows = APPLIED_DELIVERIES.take(draft, log, days)
-            summary, last_ids = prepare_log(draft, rows, "entrega", work)
-            _load(draft, summary, last_ids, ADDITIVE, work)
+            Load(draft, rows_of_deliveries(log, days), work, "entrega").run(ADDITIVE)
+            APPLIED_DELIVERIES.add(draft, days)
         _log.info("applied the deliveries from %s to %s", days[0], days[-1])
     return pending
 
@@ -137,102 +121,105 @@ def first_load(draft: Draft, log: DataFrame) -> None:
     the same log again gives the same member ids. The log's deliveries become the applied ones,
     so that ``load_deliveries`` can go on from here.
     """
-    spark = draft.spark
     reset_star_schema(draft)
-    APPLIED_DELIVERIES.clear(draft)
-    with work_folder(spark) as work:
-        summary, positions, *_ = concurrently(
-            spark,
-            lambda: summarize(log, None, work),
+    with work_folder(draft.spark) as work:
+        load, positions, days = concurrently(
+            draft.spark,
+            lambda: Load(draft, log, work),
             lambda: PositionIndex(normalize(log), "seq", work),
-            lambda: draft.report(QUARANTINE, malformed_rows(log)),
-            lambda: APPLIED_DELIVERIES.take(draft, log, APPLIED_DELIVERIES.pending(draft, log)),
+            lambda: delivery_days(log),
+        )
+        load.run(OVERWRITE, positions)
+    APPLIED_DELIVERIES.reset(draft, days)
+
+
+class Load:
+    """The steps that every load takes on a draft. Creating it makes the one scan of the log.
+
+    ``batch`` names the column that cuts the log into batches, if there are several.
+    """
+
+    def __init__(self, draft: Draft, log: DataFrame, work: str, batch: str | None = None) -> None:
+        self._draft, self._work = draft, work
+        self._stored = draft[FACT.name]
+        self._summary, self._last_ids = concurrently(
+            draft.spark, lambda: summarize(log, batch, work), lambda: highest_ids(draft)
         )
-        no_ids = {table.primary_key: 0 for table in STAR}
-        _load(draft, summary, no_ids, OVERWRITE, work, positions)
-
-
-def prepare_log(
-    draft: Draft, log: DataFrame, batch: str | None, work: str
-) -> tuple[LogSummary, dict[str, int]]:
-    """Quarantine a log's malformed rows; return its summary and the highest stored ids."""
-    summary, last_ids, _ = concurrently(
-        draft.spark,
-        lambda: summarize(log, batch, work),
-        lambda: highest_ids(draft),
-        lambda: draft.report(QUARANTINE, malformed_rows(log)),
-    )
-    return summary, last_ids
-
-
-def add_members(
-    draft: Draft,
-    summary: LogSummary,
-    last_ids: Mapping[str, int],
-    positions: PositionIndex | None = None,
-) -> None:
-    """Append the unseen members to all four dimensions, with ids that rise in load order."""
-
-    def extend(dimension: Dimension) -> None:
-        key = dimension.primary_key
-        seen = summary.sightings(dimension)
-        unseen = unseen_members(seen, draft[dimension.name], dimension, summary.order)
+
+    def run(self, rules: LoadRules, positions: PositionIndex | None = None) -> LoadResult:
+        """Extend the dimensions, write the extract and write the merged fact table.
+
+        With ``positions``, a new member's id is the position of its first row.
+        """
+        merge = self._overwrite if rules.mode == Mode.OVERWRITE else self._accumulate
+        return self._run(partial(merge, rules), rules, positions)
+
+    def run_as_patch(self) -> LoadResult:
+        """Add every count, writing only the facts that change. This suits small batches."""
+        return self._run(self._patch, LoadRules(Mode.ADDITIVE, keep_failure_only=True), None)
+
+    def _run(
+        self, merge: Callable[[], DataFrame], rules: LoadRules, positions: PositionIndex | None
+    ) -> LoadResult:
+        draft, summary = self._draft, self._summary
+        concurrently(draft.spark, *(partial(self._extend, each, positions) for each in DIMENSIONS))
+        concurrently(
+            draft.spark,
+            lambda: self._check(merge(), FACT),
+            lambda: [self._check(draft[each.name], each) for each in DIMENSIONS],
+            lambda: draft.report(QUARANTINE, summary.malformed_rows()),
+            lambda: draft.report(LOAD_TOTALS, summary.totals(rules.keep_failure_only)),
+        )
+        return LoadResult(draft.version, self._last_ids[FACT.primary_key])
+
+    def _extend(self, dimension: Dimension, positions: PositionIndex | None) -> None:
+        """Append the dimension's unseen members, with ids that rise in load order."""
+        key, order = dimension.primary_key, self._summary.order
+        seen = self._summary.sightings(dimension)
+        unseen = unseen_members(seen, self._draft[dimension.name], dimension, order)
         if positions is None:
-            numbered = number_rows(unseen, key, last_ids[key], summary.order)
+            numbered = number_rows(unseen, key, self._last_ids[key], order, self._work)
         else:
             numbered = positions.with_position(unseen, key)
-        draft.append(dimension.name, numbered.select(*dimension.columns))
+        self._draft.append(dimension.name, numbered.select(*dimension.columns))
+
+    def _overwrite(self, rules: LoadRules) -> DataFrame:
+        counts, batch = self._summary.grain_counts(), self._summary.batch
+        changes = self._keyed(fold_overwrite(counts, batch, rules.keep_failure_only))
+        concurrently(
+            self._draft.spark,
+            lambda: write_extract(self._draft, changes),
+            lambda: self._draft.replace(FACT.name, facts.upsert_overwrite(self._stored, changes)),
+        )
+        return self._draft[FACT.name]
+
+    def _accumulate(self, rules: LoadRules) -> DataFrame:
+        """Successes are loaded from the extract as written, so that it is a record of the load."""
+        counts, batch = self._summary.grain_counts(), self._summary.batch
+        changes = self._keyed(fold_additive(counts, batch, rules.keep_failure_only))
+        extract = write_extract(self._draft, changes.where(F.col(SUCCESSES) > 0).drop(FAILURES))
+        failures = changes.drop(SUCCESSES)
+
+        updated = facts.add_to_matched(self._stored, extract, [SUCCESSES])
+        updated = facts.add_to_matched(updated, failures, [FAILURES])
+
+        creating = failures.where(F.isnotnull(FAILURES_IF_NEW))
+        inserted = (
+            facts.unmatched_changes(self._stored, creating)
+            .join(extract, list(FACT_KEY), "left")
+            .withColumns({SUCCESSES: F.zeroifnull(SUCCESSES), FAILURES: F.col(FAILURES_IF_NEW)})
+        )
+        self._draft.replace(FACT.name, updated.unionByName(inserted.select(*FACT.columns)))
+        return self._draft[FACT.name]
 
-    concurrently(draft.spark, *(partial(extend, dimension) for dimension in DIMENSIONS))
+    def _patch(self) -> DataFrame:
+        changes = self._keyed(self._summary.grain_counts())
+        merged = facts.upsert_additive(facts.matched_facts(self._stored, changes), changes)
+        return self._draft.upsert(FACT.name, merged, [FACT.primary_key])
 
+    def _keyed(self, per_grain: DataFrame) -> DataFrame:
+        resolved = resolve_keys(per_grain, self._draft)
+        return facts.with_spare_ids(resolved, self._last_ids[FACT.primary_key], self._work)
 
-def _load(
-    draft: Draft,
-    summary: LogSummary,
-    last_ids: Mapping[str, int],
-    rules: LoadRules,
-    work: str,
-    positions: PositionIndex | None = None,
-) -> LoadResult:
-    concurrently(
-        draft.spark,
-        lambda: add_members(draft, summary, last_ids, positions),
-        lambda: draft.report(LOAD_TOTALS, reconcile(summary.all_counts(), rules.keep_failure_only)),
-    )
-    fold, merge = _STEPS[rules.mode]
-    per_grain = fold(summary.grain_counts(), summary.batch, rules.keep_failure_only)
-    changes = materialize(resolve_keys(per_grain, draft), work)
-    last_id = last_ids[FACT.primary_key]
-    merge(draft, changes, last_id)
-    require_no_new_violations(draft, last_ids)
-    return LoadResult(draft.version, last_id)
-
-
-def _overwrite_facts(draft: Draft, changes: DataFrame, last_id: int) -> None:
-    stored = draft[FACT.name]
-    concurrently(
-        draft.spark,
-        lambda: write_extract(draft, changes),
-        lambda: draft.replace(FACT.name, facts.upsert_overwrite(stored, changes, last_id)),
-    )
-
-
-def _add_to_facts(draft: Draft, changes: DataFrame, last_id: int) -> None:
-    """Successes are loaded from the extract as written, so that it is a record of the load."""
-    stored = draft[FACT.name]
-    extract = write_extract(draft, changes.where(F.col(SUCCESSES) > 0).drop(FAILURES))
-    failures = changes.select(*FACT_KEY, FAILURES, FAILURES_IF_NEW)
-
-    updated = facts.add_to_matched(stored, extract, [SUCCESSES])
-    updated = facts.add_to_matched(updated, failures, [FAILURES])
-
-    created = facts.unmatched_changes(stored, failures.where(F.isnotnull(FAILURES_IF_NEW)))
-    measures = {SUCCESSES: F.zeroifnull(SUCCESSES), FAILURES: F.col(FAILURES_IF_NEW)}
-    inserted = created.join(extract, list(FACT_KEY), "left").withColumns(measures)
-    draft.replace(FACT.name, updated.unionByName(facts.new_facts(inserted, last_id)))
-
-
-_STEPS = {
-    Mode.OVERWRITE: (fold_overwrite, _overwrite_facts),
-    Mode.ADDITIVE: (fold_additive, _add_to_facts),
-}
+    def _check(self, rows: DataFrame, table: Table) -> None:
+        require_no_new_violations(rows, table, self._last_ids[table.primary_key], self._draft)

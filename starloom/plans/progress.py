@@ -34,14 +34,13 @@ class DeliveryRecord:
         applied = set(self.applied(snapshot))
         return [day for day in delivery_days(log) if day not in applied]
 
-    def take(self, draft: Draft, log: DataFrame, days: Sequence[str]) -> DataFrame:
-        """Note deliveries as applied in a draft, and return their rows for it to count."""
-        draft.progress[self._key] = [*self.applied(draft), *days]
-        return rows_of_deliveries(log, days)
-
-    def clear(self, draft: Draft) -> None:
-        """Forget all deliveries, because the draft starts the table anew."""
-        draft.progress.pop(self._key, None)
+    def add(self, draft: Draft, days: Sequence[str]) -> None:
+        """Note that the draft's table counts these deliveries too."""
+        self.reset(draft, [*self.applied(draft), *days])
+
+    def reset(self, draft: Draft, days: Sequence[str]) -> None:
+        """Note that the draft's table counts exactly these deliveries."""
+        draft.progress[self._key] = list(days)
 
 
 def delivery_days(log: DataFrame) -> list[str]:

@@ -23,7 +23,7 @@ UNRESOLVED_ROWS = "unresolved_rows"
 REFUSED_BATCHES = "refused_batches"
 STAGED_TOTALS = "staged_totals"
 
-_Upsert = Callable[[DataFrame, DataFrame, int], DataFrame]
+_Upsert = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def merge_overwrite(store: TableStore, staged: DataFrame) -> LoadResult:
@@ -95,11 +95,7 @@ def _report_and_merge(
 
 def _merge(draft: Draft, changes: DataFrame, upsert: _Upsert) -> LoadResult:
     stored = draft[FACT.name]
+    last_id = highest_id(stored, FACT.primary_key)
     with work_folder(draft.spark) as work:
-        sized, last_id = concurrently(
-            draft.spark,
-            lambda: materialize(changes, work),
-            lambda: highest_id(stored, FACT.primary_key),
-        )
-        draft.replace(FACT.name, upsert(stored, sized, last_id))
+        draft.replace(FACT.name, upsert(stored, facts.with_spare_ids(changes, last_id, work)))
     return LoadResult(draft.version, last_id)

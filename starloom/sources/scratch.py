@@ -23,16 +23,16 @@ _choosing_root = threading.Lock()
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared scratch folder. Only a single-machine session may leave it unset."""
-    context = spark.sparkContext
     with _choosing_root:
-        root = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
-        if root is None:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
-                raise StarloomError(f"set {_SETTING} to a folder that every executor can reach")
-            root = tempfile.mkdtemp(prefix="starloom-")
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(root)
-    return root
+        if spark.conf.get(_SETTING, None) is None:
+            spark.conf.set(_SETTING, spark.sparkContext.getCheckpointDir() or _local_root(spark))
+        return spark.conf.get(_SETTING)
+
+
+def _local_root(spark: SparkSession) -> str:
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise StarloomError(f"set {_SETTING} to a folder that every executor can reach")
+    return tempfile.mkdtemp(prefix="starloom-")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -62,9 +62,3 @@ def materialize(
     path = f"{work or scratch_root(spark)}/rows-{uuid4().hex}"
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute rows once, now, and keep them in the shared scratch folder."""
-    scratch_root(rows.sparkSession)
-    return rows.checkpoint()

@@ -92,6 +92,12 @@ class Snapshot:
         wanted = {f"{column}={value}" for value in values}
         return self._scan(entry, [path for path in entry.folders if _last_name(path) in wanted])
 
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL in which every table of this version is a view under its own name."""
+        for name in self:
+            self[name].createOrReplaceTempView(name)
+        return self.spark.sql(statement)
+
     def folders(self, name: str) -> list[str]:
         """Where the files of a table lie."""
         entry = self._entry(name)

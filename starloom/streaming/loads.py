@@ -11,15 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.operators import facts
 from starloom.operators.attempts import normalize
-from starloom.operators.constraints import require_no_new_violations
-from starloom.operators.dimensions import highest_id, resolve_keys
+from starloom.operators.dimensions import highest_id
 from starloom.plans.csv_intake import screen_files
-from starloom.plans.load import add_members, prepare_log
+from starloom.plans.load import Load
 from starloom.plans.staged import UNRESOLVED_ROWS
-from starloom.schema import DIMENSIONS, FACT, FACT_KEY, TYPED_LOG
+from starloom.schema import FACT, FACT_KEY, TYPED_LOG
 from starloom.session import concurrently
 from starloom.sources.deliveries import number_lines, stream_lines
-from starloom.sources.scratch import materialize, work_folder
+from starloom.sources.scratch import work_folder
 from starloom.sources.store import Draft, TableStore
 from starloom.streaming.sink import create_if_missing, publish_stream
 
@@ -48,14 +47,7 @@ def load_attempts(log: DataFrame, store: TableStore, interval: str | None = None
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         with work_folder(draft.spark) as work:
-            summary, last_ids = prepare_log(draft, batch, None, work)
-            add_members(draft, summary, last_ids)
-            changes = materialize(resolve_keys(summary.grain_counts(), draft), work)
-            touched = facts.matched_facts(draft[FACT.name], changes)
-            merged = facts.upsert_additive(touched, changes, last_ids[FACT.primary_key])
-            patch = draft.upsert(FACT.name, merged, [FACT.primary_key])
-        members = {dimension.name: draft[dimension.name] for dimension in DIMENSIONS}
-        require_no_new_violations({**members, FACT.name: patch}, last_ids)
+            Load(draft, batch, work).run_as_patch()
 
     return publish_stream(log, store, "additive_load", apply, interval)
 
@@ -76,17 +68,13 @@ def upsert_staged(
         offered = facts.latest_per_key(batch, ["id_fila"]).join(winners, key, "left")
         newer = offered.where(F.isnull("winner") | (F.col("id_fila") > F.col("winner")))
         with work_folder(draft.spark) as work:
-            changes, last_id, _ = concurrently(
-                draft.spark,
-                lambda: materialize(newer, work),
-                lambda: highest_id(stored, FACT.primary_key),
-                lambda: draft.report(UNRESOLVED_ROWS, facts.unresolved(batch)),
-            )
-            merged = facts.upsert_overwrite(facts.matched_facts(stored, changes), changes, last_id)
+            changes = facts.with_spare_ids(newer, highest_id(stored, FACT.primary_key), work)
+            merged = facts.upsert_overwrite(facts.matched_facts(stored, changes), changes)
             concurrently(
                 draft.spark,
                 lambda: draft.upsert(FACT.name, merged, [FACT.primary_key]),
                 lambda: draft.upsert(WINNING_ROWS, changes.select(*key, "id_fila"), key),
+                lambda: draft.report(UNRESOLVED_ROWS, facts.unresolved(batch)),
             )
 
     create_if_missing(store, WINNING_ROWS, staged.select(*key, "id_fila").schema)
