@@ -23,16 +23,16 @@ _choosing_root = threading.Lock()
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared scratch folder. Only a single-machine session may leave it unset."""
+    named = spark.conf.get(_SETTING, None)
+    if named:
+        return named
+    context = spark.sparkContext
     with _choosing_root:
-        if spark.conf.get(_SETTING, None) is None:
-            spark.conf.set(_SETTING, spark.sparkContext.getCheckpointDir() or _local_root(spark))
-        return spark.conf.get(_SETTING)
-
-
-def _local_root(spark: SparkSession) -> str:
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-        raise StarloomError(f"set {_SETTING} to a folder that every executor can reach")
-    return tempfile.mkdtemp(prefix="starloom-")
+        if context.getCheckpointDir() is None:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise StarloomError(f"set {_SETTING} to a folder that every executor can reach")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
+        return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
