@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.measures import is_failure, sums
 from starloom.operators.attempts import countable
-from starloom.operators.joins import join_lookup
+from starloom.operators.joins import join_lookup, join_lookups
 from starloom.sources.scratch import materialize, work_folder
 
 _SETUP = ("nombre_plataforma", "tipo_dispositivo", "sistema_operativo")
@@ -107,12 +107,11 @@ def _fit_setups(setups: DataFrame) -> tuple[float, DataFrame]:
 
 
 def _with_log_odds(rows: DataFrame, intercept: float, setup_effects: DataFrame) -> DataFrame:
-    rows = rows.withColumn("log_odds", F.lit(intercept))
-    for term in _terms():
-        found = join_lookup(rows.withColumn("term", term), setup_effects, ["term"], "left")
-        summed = found.withColumn("log_odds", F.col("log_odds") + F.zeroifnull("effect"))
-        rows = summed.drop("term", "effect")
-    return rows
+    terms = {f"term_{index}": term for index, term in enumerate(_terms())}
+    lookups = [(setup_effects.toDF(name, f"{name}_effect"), [name]) for name in terms]
+    log_odds = sum((F.zeroifnull(f"{name}_effect") for name in terms), F.lit(intercept))
+    found = join_lookups(rows.withColumns(terms), lookups, "left")
+    return found.select(*rows.columns, log_odds.alias("log_odds"))
 
 
 def _probability(log_odds: Column) -> Column:

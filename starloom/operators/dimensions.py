@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
 from starloom.functions.faults import all_present, first_that_applies
-from starloom.operators.joins import join_lookup, union_all
+from starloom.operators.joins import join_lookup, join_lookups, union_all
 from starloom.schema import DIMENSIONS, FACT, FACT_KEY, Dimension
 from starloom.sources.tables import Tables
 
@@ -45,10 +45,8 @@ def resolve_keys(
     rows: DataFrame, tables: Tables, dimensions: Sequence[Dimension] = DIMENSIONS
 ) -> DataFrame:
     """Add the member ids that the rows' grain columns name; null where there is no member."""
-    for dimension in dimensions:
-        ids = member_ids(tables[dimension.name], dimension)
-        rows = join_lookup(rows, ids, dimension.grain_columns, "left")
-    return rows
+    lookups = [(member_ids(tables[each.name], each), each.grain_columns) for each in dimensions]
+    return join_lookups(rows, lookups, "left")
 
 
 def stored_systems(devices: DataFrame) -> DataFrame:
@@ -93,14 +91,15 @@ def except_cells(offered: DataFrame, stored: DataFrame) -> DataFrame:
     Numbers are compared with numbers and text with text, so 1 does not match "1". Offered rows
     are not compared with each other, and repeats stay.
     """
-    rows = offered.where(all_present(*offered.columns))
+    pools = []
     for column in offered.schema:
         kind = _kind(column.dataType)
         comparable = [other.name for other in stored.schema if _kind(other.dataType) == kind]
         if comparable:
-            cells = stored.select(F.explode(F.array(*comparable)).alias(column.name)).distinct()
-            rows = join_lookup(rows, cells, [column.name], "left_anti")
-    return rows.select(*offered.columns)
+            cells = stored.select(F.explode(F.array(*comparable)).alias(column.name))
+            pools.append((cells.distinct(), [column.name]))
+    whole = offered.where(all_present(*offered.columns))
+    return join_lookups(whole, pools, "left_anti").select(*offered.columns)
 
 
 def _kind(data_type: DataType) -> str:

@@ -11,12 +11,14 @@ facts in a plain shuffle join that adaptive execution can split.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.faults import all_present
 from starloom.functions.measures import total
+from starloom.operators.batches import FAILURES_IF_NEW
 from starloom.operators.joins import fits_broadcast, join_dimensions
 from starloom.operators.numbering import number_rows
 from starloom.schema import FACT, FACT_KEY, FAILURES, GRAIN, MEASURES, SUCCESSES
@@ -41,16 +43,12 @@ def total_per_key(staged: DataFrame, measure: str) -> DataFrame:
     return staged.where(all_present(*_KEY)).groupBy(*_KEY).agg(total(measure).alias(measure))
 
 
-def matched_facts(facts: DataFrame, changes: DataFrame) -> DataFrame:
-    """The stored facts that the changes apply to."""
-    return facts.join(changes, _KEY, "left_semi")
-
-
 def unmatched_changes(facts: DataFrame, changes: DataFrame) -> DataFrame:
     """The changes whose key no stored fact has."""
+    stored_keys = facts.select(*_KEY)
     if fits_broadcast(changes):
-        facts = matched_facts(facts, changes)
-    return changes.join(facts.select(*_KEY).distinct(), _KEY, "left_anti")
+        stored_keys = stored_keys.join(changes, _KEY, "left_semi")
+    return changes.join(stored_keys.distinct(), _KEY, "left_anti")
 
 
 def with_spare_ids(changes: DataFrame, last_id: int, work: str | None = None) -> DataFrame:
@@ -61,33 +59,34 @@ def with_spare_ids(changes: DataFrame, last_id: int, work: str | None = None) ->
     return number_rows(changes, FACT.primary_key, last_id, work=work)
 
 
-def replace_matched(facts: DataFrame, changes: DataFrame) -> DataFrame:
-    """All facts, the matched ones with both measures replaced, by nulls too."""
-    return _update(facts, changes, MEASURES, lambda stored, change: change)
-
-
 def add_to_matched(
     facts: DataFrame, changes: DataFrame, measures: Sequence[str] = MEASURES
 ) -> DataFrame:
     """All facts, the matched ones with the change added. A stored null stays null."""
-    return _update(facts, changes, measures, lambda stored, change: stored + change)
+    return _update(facts, changes, measures, add)
+
 
+def upsert_overwrite(facts: DataFrame, changes: DataFrame, changed_only: bool = False) -> DataFrame:
+    """Replace both measures of stored keys, by nulls too, and insert the other keys.
 
-def upsert_overwrite(facts: DataFrame, changes: DataFrame) -> DataFrame:
-    """Replace the measures of stored keys and insert the other keys."""
-    inserted = unmatched_changes(facts, changes).select(*FACT.columns)
-    return replace_matched(facts, changes).unionByName(inserted)
+    The result is the whole table, or with ``changed_only`` just the facts that were written.
+    """
+    updated = _update(facts, changes, MEASURES, lambda stored, change: change, changed_only)
+    return updated.unionByName(unmatched_changes(facts, changes).select(*FACT.columns))
 
 
-def upsert_additive(facts: DataFrame, changes: DataFrame) -> DataFrame:
-    """Add to the measures of stored keys and insert the other keys.
+def upsert_additive(facts: DataFrame, changes: DataFrame, changed_only: bool = False) -> DataFrame:
+    """Add to both measures of stored keys, and insert the other keys.
 
-    Changes without a failure column add no failures, and their new facts start with none.
+    A new fact starts with the change's ``FAILURES_IF_NEW``, and is not inserted if that is null.
     """
-    if FAILURES not in changes.columns:
-        changes = changes.withColumn(FAILURES, F.lit(0).cast("long"))
-    inserted = unmatched_changes(facts, changes).select(*FACT.columns)
-    return add_to_matched(facts, changes).unionByName(inserted)
+    updated = _update(facts, changes, MEASURES, add, changed_only)
+    inserted = (
+        unmatched_changes(facts, changes.where(F.isnotnull(FAILURES_IF_NEW)))
+        .withColumn(FAILURES, F.col(FAILURES_IF_NEW))
+        .select(*FACT.columns)
+    )
+    return updated.unionByName(inserted)
 
 
 def stored_id(key: str, last_id: int) -> Column:
@@ -106,6 +105,7 @@ def _update(
     changes: DataFrame,
     measures: Sequence[str],
     combine: Callable[[Column, Column], Column],
+    changed_only: bool = False,
 ) -> DataFrame:
     # A measure may be null on either side, so a match is told by the struct around them.
     packed = changes.select(*_KEY, F.struct(*measures).alias("_change"))
@@ -114,4 +114,5 @@ def _update(
         name: F.when(change.isNull(), F.col(name)).otherwise(combine(F.col(name), change[name]))
         for name in measures
     }
-    return facts.join(packed, _KEY, "left").withColumns(updated).select(*facts.columns)
+    joined = facts.join(packed, _KEY, "inner" if changed_only else "left")
+    return joined.withColumns(updated).select(*facts.columns)

@@ -13,6 +13,7 @@ from starloom.sources.tables import Tables
 
 # Copies of a lookup that is too large to broadcast.
 SALTS = 8
+_SALT = "_salt"
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -31,15 +32,27 @@ def join_lookup(
     both sides are shuffled on the key and a salt, which spreads a hot key over several tasks.
     The salt also gives the lookup a shuffle of its own; without one, as right after a
     ``groupBy`` on the key, adaptive execution could not split what is still too large.
+    """
+    return join_lookups(rows, [(lookup, key)], how)
+
+
+def join_lookups(
+    rows: DataFrame, lookups: Iterable[tuple[DataFrame, Sequence[str]]], how: str = "inner"
+) -> DataFrame:
+    """``join_lookup`` for several pairs of lookup and key, with one salt for all of them.
 
-    The salt is the number of the row's partition: identical rows spread out, and a task that is
-    run again sends its rows to the same places.
+    The salt comes from the number of the partition in which a row starts. Identical rows spread
+    out that way, and a task that is run again sends its rows to the same places.
     """
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(key), how)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
+    for lookup, key in lookups:
+        if fits_broadcast(lookup):
+            rows = rows.join(F.broadcast(lookup), list(key), how)
+            continue
+        if _SALT not in rows.columns:
+            rows = rows.withColumn(_SALT, F.spark_partition_id() % SALTS)
+        copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        rows = rows.join(copies, [*key, _SALT], how)
+    return rows.drop(_SALT)
 
 
 def join_dimensions(
@@ -49,9 +62,8 @@ def join_dimensions(
     how: str = "inner",
 ) -> DataFrame:
     """Add the columns of each dimension by id. An inner join drops null and unknown ids."""
-    for dimension in dimensions:
-        facts = join_lookup(facts, tables[dimension.name], [dimension.primary_key], how)
-    return facts
+    members = [(tables[dimension.name], [dimension.primary_key]) for dimension in dimensions]
+    return join_lookups(facts, members, how)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -31,7 +31,7 @@ from starloom.plans.csv_intake import screen_files
 from starloom.plans.extract import write_extract
 from starloom.plans.progress import DeliveryRecord, delivery_days, rows_of_deliveries
 from starloom.plans.warehouse import reset_star_schema
-from starloom.schema import DIMENSIONS, FACT, FACT_KEY, FAILURES, SUCCESSES, Dimension, Table
+from starloom.schema import DIMENSIONS, FACT, FACT_KEY, FAILURES, GRAIN, SUCCESSES, Dimension, Table
 from starloom.session import concurrently
 from starloom.sources.deliveries import read_lines
 from starloom.sources.scratch import materialize, work_folder
@@ -43,6 +43,9 @@ QUARANTINE = "quarantine"
 LOAD_TOTALS = "load_totals"
 APPLIED_DELIVERIES = DeliveryRecord(FACT.name)
 
+# Writes counts with resolved keys to the facts, and returns the facts that it wrote.
+_Merge = Callable[[DataFrame], DataFrame]
+
 
 class Mode(StrEnum):
     """What a load does to a fact that is already stored."""
@@ -152,20 +155,21 @@ class Load:
         With ``positions``, a new member's id is the position of its first row.
         """
         merge = self._overwrite if rules.mode == Mode.OVERWRITE else self._accumulate
-        return self._run(partial(merge, rules), rules, positions)
+        return self._run(merge, rules, positions)
 
     def run_as_patch(self) -> LoadResult:
         """Add every count, writing only the facts that change. This suits small batches."""
         return self._run(self._patch, LoadRules(Mode.ADDITIVE, keep_failure_only=True), None)
 
-    def _run(
-        self, merge: Callable[[], DataFrame], rules: LoadRules, positions: PositionIndex | None
-    ) -> LoadResult:
+    def _run(self, merge: _Merge, rules: LoadRules, positions: PositionIndex | None) -> LoadResult:
         draft, summary = self._draft, self._summary
         concurrently(draft.spark, *(partial(self._extend, each, positions) for each in DIMENSIONS))
+
+        fold = fold_overwrite if rules.mode == Mode.OVERWRITE else fold_additive
+        per_grain = fold(summary.grain_counts(), summary.batch, rules.keep_failure_only)
         concurrently(
             draft.spark,
-            lambda: self._check(merge(), FACT),
+            lambda: self._check(merge(resolve_keys(per_grain, draft)), FACT),
             lambda: [self._check(draft[each.name], each) for each in DIMENSIONS],
             lambda: draft.report(QUARANTINE, summary.malformed_rows()),
             lambda: draft.report(LOAD_TOTALS, summary.totals(rules.keep_failure_only)),
@@ -183,9 +187,8 @@ class Load:
             numbered = positions.with_position(unseen, key)
         self._draft.append(dimension.name, numbered.select(*dimension.columns))
 
-    def _overwrite(self, rules: LoadRules) -> DataFrame:
-        counts, batch = self._summary.grain_counts(), self._summary.batch
-        changes = self._keyed(fold_overwrite(counts, batch, rules.keep_failure_only))
+    def _overwrite(self, counts: DataFrame) -> DataFrame:
+        changes = self._with_spare_ids(counts)
         concurrently(
             self._draft.spark,
             lambda: write_extract(self._draft, changes),
@@ -193,33 +196,26 @@ class Load:
         )
         return self._draft[FACT.name]
 
-    def _accumulate(self, rules: LoadRules) -> DataFrame:
+    def _accumulate(self, counts: DataFrame) -> DataFrame:
         """Successes are loaded from the extract as written, so that it is a record of the load."""
-        counts, batch = self._summary.grain_counts(), self._summary.batch
-        changes = self._keyed(fold_additive(counts, batch, rules.keep_failure_only))
-        extract = write_extract(self._draft, changes.where(F.col(SUCCESSES) > 0).drop(FAILURES))
-        failures = changes.drop(SUCCESSES)
-
-        updated = facts.add_to_matched(self._stored, extract, [SUCCESSES])
-        updated = facts.add_to_matched(updated, failures, [FAILURES])
-
-        creating = failures.where(F.isnotnull(FAILURES_IF_NEW))
-        inserted = (
-            facts.unmatched_changes(self._stored, creating)
+        counts = materialize(counts, self._work)
+        extract = write_extract(self._draft, counts.where(F.col(SUCCESSES) > 0).drop(FAILURES))
+        both = (
+            counts.drop(SUCCESSES)
             .join(extract, list(FACT_KEY), "left")
-            .withColumns({SUCCESSES: F.zeroifnull(SUCCESSES), FAILURES: F.col(FAILURES_IF_NEW)})
+            .select(*FACT_KEY, F.zeroifnull(SUCCESSES).alias(SUCCESSES), FAILURES, FAILURES_IF_NEW)
         )
-        self._draft.replace(FACT.name, updated.unionByName(inserted.select(*FACT.columns)))
+        merged = facts.upsert_additive(self._stored, self._with_spare_ids(both))
+        self._draft.replace(FACT.name, merged)
         return self._draft[FACT.name]
 
-    def _patch(self) -> DataFrame:
-        changes = self._keyed(self._summary.grain_counts())
-        merged = facts.upsert_additive(facts.matched_facts(self._stored, changes), changes)
+    def _patch(self, counts: DataFrame) -> DataFrame:
+        changes = self._with_spare_ids(counts.drop(*GRAIN))
+        merged = facts.upsert_additive(self._stored, changes, changed_only=True)
         return self._draft.upsert(FACT.name, merged, [FACT.primary_key])
 
-    def _keyed(self, per_grain: DataFrame) -> DataFrame:
-        resolved = resolve_keys(per_grain, self._draft)
-        return facts.with_spare_ids(resolved, self._last_ids[FACT.primary_key], self._work)
+    def _with_spare_ids(self, changes: DataFrame) -> DataFrame:
+        return facts.with_spare_ids(changes, self._last_ids[FACT.primary_key], self._work)
 
     def _check(self, rows: DataFrame, table: Table) -> None:
         require_no_new_violations(rows, table, self._last_ids[table.primary_key], self._draft)

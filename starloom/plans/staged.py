@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.measures import total
 from starloom.operators import facts
+from starloom.operators.batches import FAILURES_IF_NEW
 from starloom.operators.constraints import missing_members
 from starloom.operators.dimensions import highest_id
 from starloom.operators.joins import join_lookup, union_all
@@ -40,8 +41,9 @@ def overwrite_facts(draft: Draft, staged: DataFrame) -> LoadResult:
 
 def merge_successes(store: TableStore, staged: DataFrame) -> LoadResult:
     """Add the staged successes, inserting unseen keys with no failures."""
+    no_failures = dict.fromkeys([FAILURES, FAILURES_IF_NEW], F.lit(0).cast("long"))
+    changes = facts.total_per_key(staged, SUCCESSES).withColumns(no_failures)
     with store.publish() as draft:
-        changes = facts.total_per_key(staged, SUCCESSES)
         return _report_and_merge(draft, staged, changes, facts.upsert_additive)
 
 

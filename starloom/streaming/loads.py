@@ -69,7 +69,7 @@ def upsert_staged(
         newer = offered.where(F.isnull("winner") | (F.col("id_fila") > F.col("winner")))
         with work_folder(draft.spark) as work:
             changes = facts.with_spare_ids(newer, highest_id(stored, FACT.primary_key), work)
-            merged = facts.upsert_overwrite(facts.matched_facts(stored, changes), changes)
+            merged = facts.upsert_overwrite(stored, changes, changed_only=True)
             concurrently(
                 draft.spark,
                 lambda: draft.upsert(FACT.name, merged, [FACT.primary_key]),
