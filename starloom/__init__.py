@@ -1,3 +1 @@
 """Starloom loads logs of TV connection attempts into a star schema on Spark and reports on it."""
-
-__version__ = "0.1.0"

@@ -2,7 +2,7 @@
 
 A *cell* is one platform, device, operating system and province. A *slice* fixes some of the
 four and leaves the others open. The log is reduced to counts per day and cell once, and all
-further work is on that table, which places and repeated attempts do not enlarge.
+further work is on that table, which more places and more attempts do not enlarge.
 """
 
 from __future__ import annotations
@@ -34,18 +34,18 @@ class SpikeRules:
 
     A slice is unusual if its failures are ``min_ratio`` times the expected ones, with a log
     likelihood ratio of ``min_evidence`` against chance. Every fixed attribute costs
-    ``attribute_cost`` of that, so a narrower slice has to explain better. To start a spike, the
-    excess must also be ``min_share`` of all failures expected that day.
+    ``attribute_cost`` of that, so a narrower slice has to explain better. The slice's excess must
+    also be ``min_share`` of all failures expected at the time.
     """
 
     min_ratio: float = 1.5
     min_evidence: float = 9.0
     attribute_cost: float = 4.0
-    min_share: float = 0.05
+    min_share: float = 0.02
     max_explanations: int = 3
 
 
-def explain_failure_spikes(log: DataFrame, rules: SpikeRules = SpikeRules()) -> DataFrame:
+def explain_failure_spikes(log: DataFrame, rules: SpikeRules | None = None) -> DataFrame:
     """One row per spike and explanation, the strongest with ``rank`` 1.
 
     A day is unusual if all traffic is, or one platform, device, system or province. Consecutive
@@ -55,6 +55,7 @@ def explain_failure_spikes(log: DataFrame, rules: SpikeRules = SpikeRules()) ->
     ``attributes`` lists the columns that the slice fixes, and the others are null.
     ``excess_share`` is the slice's part of the excess of all the spike's explanations.
     """
+    rules = rules or SpikeRules()
     counts = (
         countable(log)
         .groupBy("fecha", *_CELL)
@@ -62,15 +63,15 @@ def explain_failure_spikes(log: DataFrame, rules: SpikeRules = SpikeRules()) ->
     )
     with work_folder(log.sparkSession) as work:
         cells = materialize(_with_expected_failures(materialize(counts, work), work), work)
-        in_spikes = join_lookup(cells, materialize(_spike_days(cells, rules), work), ["fecha"])
+        test = _SliceTest(rules, _dispersion(cells))
+        in_spikes = join_lookup(cells, materialize(_spike_days(cells, test), work), ["fecha"])
         left = materialize(in_spikes.groupBy(*_SPIKE, *_CELL).agg(*sums(*_COUNTS)), work)
         explanations = []
         for rank in range(1, rules.max_explanations + 1):
-            best = materialize(_best_slices(left, rules).withColumn("rank", F.lit(rank)))
+            best = materialize(_best_slices(left, test).withColumn("rank", F.lit(rank)))
             explanations.append(best)
             left = _outside(left, best)
 
-    excess = F.col("failures") - F.col("expected")
     return union_all(explanations).select(
         *_SPIKE,
         "rank",
@@ -79,11 +80,53 @@ def explain_failure_spikes(log: DataFrame, rules: SpikeRules = SpikeRules()) ->
         "attempts",
         "failures",
         F.col("expected").alias("expected_failures"),
-        (excess / F.sum(excess).over(Window.partitionBy(*_SPIKE))).alias("excess_share"),
+        (_excess() / F.sum(_excess()).over(Window.partitionBy(*_SPIKE))).alias("excess_share"),
         "evidence",
     )
 
 
+@dataclass(frozen=True)
+class _SliceTest:
+    """The rules, and how much more than independent attempts the log's failures vary."""
+
+    rules: SpikeRules
+    dispersion: float
+
+    def unusual_slices(self, cells: DataFrame, period: tuple[str, ...], width: int) -> DataFrame:
+        """Per period, the unusual slices that fix up to ``width`` attributes."""
+        subsets = [subset for size in range(width + 1) for subset in combinations(_CELL, size)]
+        fixed = F.array_compact(F.array(*(F.when(F.grouping(name) == 0, name) for name in _CELL)))
+        in_period = F.max("expected").over(Window.partitionBy(*period))
+        stands_out = (F.col("evidence") >= self.rules.min_evidence) & (
+            F.col("failures") >= self.rules.min_ratio * F.col("expected")
+        )
+        return (
+            cells.groupingSets([[*period, *subset] for subset in subsets], *period, *_CELL)
+            .agg(fixed.alias("attributes"), *sums(*_COUNTS))
+            .withColumn("evidence", self._evidence())
+            # The slice of all traffic stays for now, since it gives the period's expected total.
+            .where(stands_out | (F.array_size("attributes") == 0))
+            .withColumn("matters", _excess() >= self.rules.min_share * in_period)
+            .where(stands_out & F.col("matters"))
+        )
+
+    def _evidence(self) -> Column:
+        """A binomial log likelihood ratio, scaled for the dispersion, less the slice's cost."""
+        attempts, failures, expected = map(F.col, _COUNTS)
+        ratio = _surprise(failures, expected) + _surprise(attempts - failures, attempts - expected)
+        cost = self.rules.attribute_cost * F.array_size("attributes")
+        # Equal slices must tie whatever the order in which their cells were added up.
+        return F.round(ratio / self.dispersion - cost, 6)
+
+
+def _surprise(observed: Column, usual: Column) -> Column:
+    return F.when(observed > 0, observed * F.log(F.try_divide(observed, usual))).otherwise(0.0)
+
+
+def _excess() -> Column:
+    return F.col("failures") - F.col("expected")
+
+
 def _with_expected_failures(counts: DataFrame, work: str) -> DataFrame:
     """Add the failures that each cell would have at its usual rate, the rate of its other days.
 
@@ -109,32 +152,32 @@ def _leaning_rate(failures: Column, attempts: Column, wider_rate: Column) -> Col
     return (failures + _PRIOR_ATTEMPTS * wider_rate) / (attempts + _PRIOR_ATTEMPTS)
 
 
-def _spike_days(cells: DataFrame, rules: SpikeRules) -> DataFrame:
+def _dispersion(cells: DataFrame) -> float:
+    """The observed over the binomial variance on the median day, and at least 1.
+
+    Retries and rows sent again fail together. Taken as independent, they would pass for spikes.
+    """
+    variance = F.col("expected") * (1 - F.col("expected") / F.col("attempts"))
+    ratio = F.try_divide(F.sum(_excess() ** 2), F.sum(variance)).alias("ratio")
+    (median,) = cells.groupBy("fecha").agg(ratio).agg(F.median("ratio")).first()
+    return max(median or 1.0, 1.0)
+
+
+def _spike_days(cells: DataFrame, test: _SliceTest) -> DataFrame:
     """Each unusual day with the first and last day of its spike."""
-    wide_slices = [["fecha"], *(["fecha", name] for name in _CELL)]
-    slices = cells.groupingSets(wide_slices, "fecha", *_CELL).agg(*_slice_totals())
-    whole_day = F.max("expected").over(Window.partitionBy("fecha"))
-    matters = F.col("failures") - F.col("expected") >= rules.min_share * whole_day
-    unusual = _unusual(slices.withColumn("matters", matters), rules).where("matters")
+    days = test.unusual_slices(cells, ("fecha",), width=1).select("fecha").distinct()
     spike = Window.partitionBy("run")
-    return (
-        unusual.select("fecha")
-        .distinct()
-        .withColumn("run", run_of_days("fecha"))
-        .select(
-            "fecha",
-            F.min("fecha").over(spike).alias("first_day"),
-            F.max("fecha").over(spike).alias("last_day"),
-        )
+    return days.withColumn("run", run_of_days("fecha")).select(
+        "fecha",
+        F.min("fecha").over(spike).alias("first_day"),
+        F.max("fecha").over(spike).alias("last_day"),
     )
 
 
-def _best_slices(cells: DataFrame, rules: SpikeRules) -> DataFrame:
+def _best_slices(cells: DataFrame, test: _SliceTest) -> DataFrame:
     """Each spike's unusual slice with the most evidence, if it has one."""
-    subsets = [subset for size in range(len(_CELL) + 1) for subset in combinations(_CELL, size)]
-    grouped = cells.groupingSets([[*_SPIKE, *subset] for subset in subsets], *_SPIKE, *_CELL)
     best = F.max(F.struct("evidence", "attributes", *_CELL, *_COUNTS)).alias("best")
-    unusual = _unusual(grouped.agg(*_slice_totals()), rules)
+    unusual = test.unusual_slices(cells, _SPIKE, width=len(_CELL))
     return unusual.groupBy(*_SPIKE).agg(best).select(*_SPIKE, "best.*")
 
 
@@ -146,23 +189,3 @@ def _outside(cells: DataFrame, slices: DataFrame) -> DataFrame:
         for name in _CELL
     ]
     return join_lookup(cells, chosen, _SPIKE).where(reduce(or_, differs)).drop("slice")
-
-
-def _slice_totals() -> list[Column]:
-    fixed = F.array_compact(F.array(*(F.when(F.grouping(name) == 0, name) for name in _CELL)))
-    return [fixed.alias("attributes"), *sums(*_COUNTS)]
-
-
-def _unusual(slices: DataFrame, rules: SpikeRules) -> DataFrame:
-    """The unusual slices with their ``evidence``, a binomial log likelihood ratio less costs."""
-    attempts, failures, expected = map(F.col, _COUNTS)
-
-    def surprise(observed: Column, usual: Column) -> Column:
-        return F.when(observed > 0, observed * F.log(F.try_divide(observed, usual))).otherwise(0.0)
-
-    ratio = surprise(failures, expected) + surprise(attempts - failures, attempts - expected)
-    # Equal slices must tie whatever the order in which their cells were added up.
-    evidence = F.round(ratio - rules.attribute_cost * F.array_size("attributes"), 6)
-    return slices.withColumn("evidence", evidence).where(
-        (failures >= rules.min_ratio * expected) & (F.col("evidence") >= rules.min_evidence)
-    )

@@ -18,6 +18,7 @@ from starloom.operators.dimensions import (
     unseen_members,
 )
 from starloom.operators.numbering import number_rows
+from starloom.schema import Dimension
 from starloom.session import concurrently
 from starloom.sources.scratch import materialize, work_folder
 from starloom.sources.store import TableStore

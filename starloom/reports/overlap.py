@@ -33,7 +33,7 @@ def platform_overlap(tables: Tables) -> DataFrame:
         platforms.select(F.array("nombre_plataforma").alias("names"))
     )
     names = F.lit(encoder.vocabulary).cast("array<string>")
-    shared = F.col("shared_places")
+    counts, shared = vector_to_array(F.col("sums")).cast("array<long>"), F.col("shared_places")
     # A platform shares no more places with another than with itself.
     places_b = F.max(shared).over(Window.partitionBy("platform_b"))
     return (
@@ -41,9 +41,9 @@ def platform_overlap(tables: Tables) -> DataFrame:
         .select(F.explode("names").alias("platform_a"), "vector")
         .groupBy("platform_a")
         .agg(F.count("*").alias("places_a"), Summarizer.sum(F.col("vector")).alias("sums"))
-        .select("platform_a", "places_a", F.posexplode(vector_to_array(F.col("sums"))))
-        .where(F.col("col") > 0)
-        .withColumns({"platform_b": F.get(names, "pos"), "shared_places": F.col("col").cast("long")})
+        .select("platform_a", "places_a", F.posexplode(counts).alias("index", "shared_places"))
+        .where(shared > 0)
+        .withColumn("platform_b", F.get(names, "index"))
         .withColumn("jaccard", shared / (F.col("places_a") + places_b - shared))
         .where(F.col("platform_a") < F.col("platform_b"))
         .select("platform_a", "platform_b", "shared_places", "jaccard")

@@ -44,8 +44,8 @@ FORMAT_OPTIONS = {
     },
 }
 
-# Every patch slows readers down a little, so a table with this many is written out whole.
-MAX_PATCHES = 16
+# Every small folder slows readers down a little, so this many appends or patches are merged.
+MERGE_EVERY = 16
 
 
 @dataclass(frozen=True)
@@ -57,6 +57,7 @@ class _Entry:
     file_format: str = "parquet"
     key: Sequence[str] = ()
     patches: Sequence[str] = ()
+    appends: int = 0
 
 
 @dataclass
@@ -160,7 +161,8 @@ class Draft(Snapshot):
         """
         entry = self._entries.get(name) or _Entry(rows.schema.jsonValue())
         folder = self._write(name, _conform(rows, entry), entry.file_format)
-        self._entries[name] = replace(entry, folders=[*entry.folders, folder])
+        longer = replace(entry, folders=[*entry.folders, folder], appends=entry.appends + 1)
+        self._entries[name] = self._merge_appends(name, longer)
         return self._scan(entry, [folder])
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
@@ -175,7 +177,7 @@ class Draft(Snapshot):
         entry = self._entry(name)
         folder = self._write(name, _conform(rows, entry), entry.file_format)
         self._entries[name] = replace(entry, key=list(key), patches=[*entry.patches, folder])
-        if len(entry.patches) + 1 >= MAX_PATCHES:
+        if len(entry.patches) + 1 >= MERGE_EVERY:
             self.compact(name)
         return self._scan(entry, [folder])
 
@@ -200,6 +202,14 @@ class Draft(Snapshot):
         tables = {name: asdict(entry) for name, entry in self._entries.items()}
         return json.dumps({"tables": tables, "progress": self.progress}, indent=1)
 
+    def _merge_appends(self, name: str, entry: _Entry) -> _Entry:
+        """Merge folders as a counter carries, so that their number grows only logarithmically."""
+        folders, count = entry.folders, entry.appends
+        while count % MERGE_EVERY == 0:
+            merged = self._write(name, self._scan(entry, folders[-MERGE_EVERY:]), entry.file_format)
+            folders, count = [*folders[:-MERGE_EVERY], merged], count // MERGE_EVERY
+        return replace(entry, folders=folders)
+
     def _write(self, name: str, rows: DataFrame, file_format: str, *partition_by: str) -> str:
         folder = f"{self._folder}/{name}-{uuid4().hex[:8]}"
         writer = rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format])

@@ -96,9 +96,8 @@ def test_first_load_numbers_members_by_their_first_row(first_loaded):
         ],
     )
     assert_rows(first_loaded["plataforma"], zip([1, 11, 16, 27, 30, 32, 34], "ABCDEFG", "1100111"))
-    assert_rows(
-        first_loaded["dispositivo"], [(1, "TV-1", "OS-A"), (11, "TV-2", "OS-B"), (27, "TV-3", "OS-A")]
-    )
+    devices = [(1, "TV-1", "OS-A"), (11, "TV-2", "OS-B"), (27, "TV-3", "OS-A")]
+    assert_rows(first_loaded["dispositivo"], devices)
     assert_rows(first_loaded["tiempo"].select("id_tiempo"), zip([1, 7, 11, 16, 21, 27, 30, 32]))
     assert_rows(
         first_loaded["consumo"].select(*FACT.values),

@@ -52,7 +52,9 @@ def test_offered_rows_are_added_once_under_new_ids(spark, small, match, added):
     rows = [("Paraná", "Entre Ríos"), ("Colón", "Entre Ríos"), ("Santa Fe", "Chaco"), ("X", None)]
     offered = frame(spark, rows + [("Salta", "Salta")] * 2, "ciudad string, provincia string")
     for expected in (added, []):
-        done = dimension_updates.update_dimension(small, "ubicacion", offered, "id_ubicacion", match)
+        done = dimension_updates.update_dimension(
+            small, "ubicacion", offered, key="id_ubicacion", match=match
+        )
         assert_rows(done.added.drop("id_ubicacion"), expected)
         assert_rows(done.table.select("id_ubicacion"), zip(range(1, 3 + len(added))))
 

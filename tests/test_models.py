@@ -167,24 +167,24 @@ def test_planted_outages_are_found_and_named(spark):
         24: [{}],
     }
     spikes = explain_failure_spikes(log_of(spark, traffic(outages))).orderBy("first_day", "rank")
-    rows = rows_of(spikes)
-    assert [(first.day, last.day, rank, *cell) for first, last, rank, _, *cell in _head(rows)] == [
+    cell = ("nombre_plataforma", "tipo_dispositivo", "sistema_operativo", "provincia")
+    assert rows_of(spikes.select(F.day("first_day"), F.day("last_day"), "rank", *cell)) == [
         (5, 6, 1, "A", None, None, None),
         (15, 15, 1, "B", None, "O2", None),
         (15, 15, 2, None, "TV", None, "Salta"),
         (25, 25, 1, None, None, None, None),
     ]
-    assert rows[1][3] == "nombre_plataforma, sistema_operativo"
-
-
-def _head(rows: list[tuple]) -> list[tuple]:
-    return [row[:8] for row in rows]
+    assert rows_of(spikes, "attributes")[1] == ("nombre_plataforma, sistema_operativo",)
 
 
 def test_more_traffic_on_a_weak_platform_is_no_spike(spark):
     assert explain_failure_spikes(log_of(spark, traffic({}, crowded_day=9))).isEmpty()
 
 
+def test_attempts_that_repeat_together_are_no_spike(spark):
+    assert explain_failure_spikes(log_of(spark, traffic({}) * 8)).isEmpty()
+
+
 def test_every_marked_outage_of_a_platform_lies_in_a_spike_that_names_it(spark, data_dir):
     outages = sql_rows(
         f"""WITH {LOG_ROWS}

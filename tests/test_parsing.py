@@ -46,7 +46,7 @@ def test_very_long_lines_do_not_overflow_the_matcher(spark):
 
 
 def test_every_month_and_day_of_awkward_years(spark):
-    years = ["0000", "0001", "999", "1582", "1900", "2000", "2023", "2024", "9999", "10000", "+2024"]
+    years = "0000 0001 999 1582 1900 2000 2023 2024 9999 10000 +2024".split()
     months = [*map(str, range(14)), "02", "002", ""]
     days = [*map(str, range(33)), "05", "005", "5 ", "5\n", "5T", "5 10:00:00", "５", ""]
     texts = ["-".join(parts) for parts in product(years, months, days)]

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
+import re
 
 import pytest
 
 from starloom.queries import dimensions_sql, loads_sql
 from starloom.queries.catalog import all_queries
-from tests.support import assert_matches_sql, rows_of, settings, sql_rows
+from tests.support import assert_matches_sql, plan_of, rows_of, settings, sql_rows
 
 QUERIES = all_queries()
 
@@ -41,6 +42,7 @@ STATED = [name for name in QUERIES if statement(name) or name in WITH_OPEN_KEY]
 
 def check(spark, name: str, data_dir: str) -> None:
     result = QUERIES[name](spark, data_dir)
+    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", plan_of(result))
     if name not in WITH_OPEN_KEY:
         assert_matches_sql(result, statement(name), data_dir)
         return

@@ -65,8 +65,17 @@ def test_append_binds_columns_by_name(spark, store, pairs):
     assert_rows(store.snapshot()["a"], [("x", 1), ("y", 2), ("z", None)])
 
 
+def test_many_appends_end_up_in_few_folders(store, pairs, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGE_EVERY", 3)
+    for value in range(10):
+        with store.publish() as draft:
+            draft.append("a", pairs(("x", value)))
+    assert_rows(store.snapshot()["a"], [("x", value) for value in range(10)])
+    assert len(store.snapshot().folders("a")) == 2
+
+
 def test_upserts_supersede_by_key_and_are_folded_in(store, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PATCHES", 3)
+    monkeypatch.setattr(store_module, "MERGE_EVERY", 3)
     expected = {"x": 0, "y": 0, None: 0}
     with store.publish() as draft:
         draft.replace("a", pairs(*expected.items()))
