@@ -208,7 +208,7 @@ def tables(spark: SparkSession, args: Namespace) -> None:
 
 @_command(_STORE, _argument("table", "name of the stored table"))
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a table that many small changes have scattered."""
+    """Rewrite a table into one folder, which also frees it from adopted files."""
     with TableStore(spark, args.store).publish() as draft:
         draft.compact(args.table)
 

@@ -28,18 +28,21 @@ def failure_factors(facts: DataFrame, passes: int = 10) -> DataFrame:
     """
     if passes < 1:
         raise ValueError("at least one pass is needed")
+    spark = facts.sparkSession
+    # Adaptive execution does not resize cached partitions, so their number follows the input.
+    partitions = max(facts.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
     successes, failures = F.col(SUCCESSES), F.col(FAILURES)
     cells = (
         facts.where(all_present(*_CELL) & (successes >= 0) & (failures >= 0))
         .groupBy(*_CELL)
         .agg(F.sum(successes + failures).alias("attempts"), F.sum(failures).alias("failures"))
-        .repartition(PLACE.primary_key)
+        .repartition(partitions, PLACE.primary_key)
         .sortWithinPartitions(PLACE.primary_key)
         .persist()
     )
     try:
         rate = cells.agg(F.try_divide(F.sum("failures"), F.sum("attempts"))).first()[0] or 0.0
-        with work_folder(facts.sparkSession) as work:
+        with work_folder(spark) as work:
             fitted = cells.withColumns({d.name: F.lit(1.0) for d in (PLATFORM, DEVICE, PLACE)})
             for _ in range(passes):
                 pairs = materialize(_fit_pairs(fitted, rate), work)

@@ -68,8 +68,9 @@ def _assign_segments(shares: DataFrame, segments: int, seed: int, work: str) ->
         .select(*_PLACE, array_to_vector(dense).alias("features")),
         work,
     )
-    model = KMeans(k=segments, seed=seed, maxIter=50, predictionCol="segment").fit(vectors)
-    return model.transform(vectors).select(*_PLACE, "segment")
+    # The block solver fails when there are fewer distinct vectors than segments.
+    k_means = KMeans(k=segments, seed=seed, maxIter=50, solver="row", predictionCol="segment")
+    return k_means.fit(vectors).transform(vectors).select(*_PLACE, "segment")
 
 
 def _with_distances(shares: DataFrame) -> DataFrame:

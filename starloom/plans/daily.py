@@ -30,7 +30,7 @@ def load_daily_facts(store: TableStore, log: DataFrame) -> DataFrame:
         if DAILY_FACTS in draft:
             counts = materialize(counts, work)
             months = [month for (month,) in counts.select(_month()).distinct().collect()]
-            both = counts.unionByName(draft.partitions(DAILY_FACTS, "month", months))
+            both = counts.unionByName(draft.partitions(DAILY_FACTS, months))
             counts = both.groupBy(*DAILY_GRAIN).agg(*sums(*MEASURES))
         draft.replace_partitions(DAILY_FACTS, counts.withColumn("month", _month()), "month")
         _APPLIED.add(draft, days)

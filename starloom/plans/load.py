@@ -12,7 +12,7 @@ Every load takes the same steps and publishes their results as one version:
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from enum import StrEnum
 from functools import partial
@@ -26,7 +26,7 @@ from starloom.operators.batches import FAILURES_IF_NEW, fold_additive, fold_over
 from starloom.operators.constraints import require_no_new_violations
 from starloom.operators.dimensions import highest_ids, resolve_keys, unseen_members
 from starloom.operators.numbering import PositionIndex, number_rows
-from starloom.operators.summary import summarize
+from starloom.operators.summary import LogSummary, summarize
 from starloom.plans.csv_intake import screen_files
 from starloom.plans.extract import write_extract
 from starloom.plans.progress import DeliveryRecord, delivery_days, rows_of_deliveries
@@ -82,7 +82,7 @@ class LoadResult:
 def load_log(store: TableStore, log: DataFrame, rules: LoadRules) -> LoadResult:
     """Load a raw log as one batch, setting its malformed rows aside."""
     with work_folder(store.spark) as work, store.publish() as draft:
-        return Load(draft, log, work).run(rules)
+        return Load.scan(draft, log, work).run(rules)
 
 
 def load_csv_folder(
@@ -96,7 +96,7 @@ def load_csv_folder(
     with work_folder(spark) as work:
         lines = read_lines(spark, folder, work)
         with TableStore(spark, warehouse).publish() as draft:
-            return Load(draft, screen_files(draft, lines, work), work, "archivo").run(rules)
+            return Load.scan(draft, screen_files(draft, lines, work), work, "archivo").run(rules)
 
 
 def load_deliveries(
@@ -111,8 +111,8 @@ def load_deliveries(
     for start in range(0, len(pending), per_version):
         days = pending[start : start + per_version]
         with work_folder(store.spark) as work, store.publish() as draft:
-            Load(draft, rows_of_deliveries(log, days), work, "entrega").run(ADDITIVE)
             APPLIED_DELIVERIES.add(draft, days)
+            Load.scan(draft, rows_of_deliveries(log, days), work, "entrega").run(ADDITIVE)
         _log.info("applied the deliveries from %s to %s", days[0], days[-1])
     return pending
 
@@ -128,7 +128,7 @@ def first_load(draft: Draft, log: DataFrame) -> None:
     with work_folder(draft.spark) as work:
         load, positions, days = concurrently(
             draft.spark,
-            lambda: Load(draft, log, work),
+            lambda: Load.scan(draft, log, work),
             lambda: PositionIndex(normalize(log), "seq", work),
             lambda: delivery_days(log),
         )
@@ -136,18 +136,22 @@ def first_load(draft: Draft, log: DataFrame) -> None:
     APPLIED_DELIVERIES.reset(draft, days)
 
 
+@dataclass(frozen=True)
 class Load:
-    """The steps that every load takes on a draft. Creating it makes the one scan of the log.
+    """The steps that every load takes on a draft, from a summary of its log."""
 
-    ``batch`` names the column that cuts the log into batches, if there are several.
-    """
+    draft: Draft
+    summary: LogSummary
+    last_ids: Mapping[str, int]
+    work: str
 
-    def __init__(self, draft: Draft, log: DataFrame, work: str, batch: str | None = None) -> None:
-        self._draft, self._work = draft, work
-        self._stored = draft[FACT.name]
-        self._summary, self._last_ids = concurrently(
+    @classmethod
+    def scan(cls, draft: Draft, log: DataFrame, work: str, batch: str | None = None) -> Load:
+        """Make the one scan of the log. ``batch`` names the column that cuts it into batches."""
+        summary, last_ids = concurrently(
             draft.spark, lambda: summarize(log, batch, work), lambda: highest_ids(draft)
         )
+        return cls(draft, summary, last_ids, work)
 
     def run(self, rules: LoadRules, positions: PositionIndex | None = None) -> LoadResult:
         """Extend the dimensions, write the extract and write the merged fact table.
@@ -162,7 +166,7 @@ class Load:
         return self._run(self._patch, LoadRules(Mode.ADDITIVE, keep_failure_only=True), None)
 
     def _run(self, merge: _Merge, rules: LoadRules, positions: PositionIndex | None) -> LoadResult:
-        draft, summary = self._draft, self._summary
+        draft, summary = self.draft, self.summary
         concurrently(draft.spark, *(partial(self._extend, each, positions) for each in DIMENSIONS))
 
         fold = fold_overwrite if rules.mode == Mode.OVERWRITE else fold_additive
@@ -174,48 +178,49 @@ class Load:
             lambda: draft.report(QUARANTINE, summary.malformed_rows()),
             lambda: draft.report(LOAD_TOTALS, summary.totals(rules.keep_failure_only)),
         )
-        return LoadResult(draft.version, self._last_ids[FACT.primary_key])
+        return LoadResult(draft.version, self.last_ids[FACT.primary_key])
 
     def _extend(self, dimension: Dimension, positions: PositionIndex | None) -> None:
         """Append the dimension's unseen members, with ids that rise in load order."""
-        key, order = dimension.primary_key, self._summary.order
-        seen = self._summary.sightings(dimension)
-        unseen = unseen_members(seen, self._draft[dimension.name], dimension, order)
+        key, order = dimension.primary_key, self.summary.order
+        seen = self.summary.sightings(dimension)
+        unseen = unseen_members(seen, self.draft[dimension.name], dimension, order)
         if positions is None:
-            numbered = number_rows(unseen, key, self._last_ids[key], order, self._work)
+            numbered = number_rows(unseen, key, self.last_ids[key], order, self.work)
         else:
             numbered = positions.with_position(unseen, key)
-        self._draft.append(dimension.name, numbered.select(*dimension.columns))
+        self.draft.append(dimension.name, numbered.select(*dimension.columns))
 
     def _overwrite(self, counts: DataFrame) -> DataFrame:
         changes = self._with_spare_ids(counts)
+        merged = facts.upsert_overwrite(self.draft[FACT.name], changes)
         concurrently(
-            self._draft.spark,
-            lambda: write_extract(self._draft, changes),
-            lambda: self._draft.replace(FACT.name, facts.upsert_overwrite(self._stored, changes)),
+            self.draft.spark,
+            lambda: write_extract(self.draft, changes),
+            lambda: self.draft.replace(FACT.name, merged),
         )
-        return self._draft[FACT.name]
+        return self.draft[FACT.name]
 
     def _accumulate(self, counts: DataFrame) -> DataFrame:
         """Successes are loaded from the extract as written, so that it is a record of the load."""
-        counts = materialize(counts, self._work)
-        extract = write_extract(self._draft, counts.where(F.col(SUCCESSES) > 0).drop(FAILURES))
+        counts = materialize(counts, self.work)
+        extract = write_extract(self.draft, counts.where(F.col(SUCCESSES) > 0).drop(FAILURES))
         both = (
             counts.drop(SUCCESSES)
             .join(extract, list(FACT_KEY), "left")
             .select(*FACT_KEY, F.zeroifnull(SUCCESSES).alias(SUCCESSES), FAILURES, FAILURES_IF_NEW)
         )
-        merged = facts.upsert_additive(self._stored, self._with_spare_ids(both))
-        self._draft.replace(FACT.name, merged)
-        return self._draft[FACT.name]
+        merged = facts.upsert_additive(self.draft[FACT.name], self._with_spare_ids(both))
+        self.draft.replace(FACT.name, merged)
+        return self.draft[FACT.name]
 
     def _patch(self, counts: DataFrame) -> DataFrame:
         changes = self._with_spare_ids(counts.drop(*GRAIN))
-        merged = facts.upsert_additive(self._stored, changes, changed_only=True)
-        return self._draft.upsert(FACT.name, merged, [FACT.primary_key])
+        merged = facts.upsert_additive(self.draft[FACT.name], changes, changed_only=True)
+        return self.draft.upsert(FACT.name, merged, [FACT.primary_key])
 
     def _with_spare_ids(self, changes: DataFrame) -> DataFrame:
-        return facts.with_spare_ids(changes, self._last_ids[FACT.primary_key], self._work)
+        return facts.with_spare_ids(changes, self.last_ids[FACT.primary_key], self.work)
 
     def _check(self, rows: DataFrame, table: Table) -> None:
-        require_no_new_violations(rows, table, self._last_ids[table.primary_key], self._draft)
+        require_no_new_violations(rows, table, self.last_ids[table.primary_key], self.draft)

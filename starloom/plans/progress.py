@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.errors import ConcurrentWriteError
 from starloom.sources.store import Draft, Snapshot
 
 
@@ -36,7 +37,10 @@ class DeliveryRecord:
 
     def add(self, draft: Draft, days: Sequence[str]) -> None:
         """Note that the draft's table counts these deliveries too."""
-        self.reset(draft, [*self.applied(draft), *days])
+        applied = self.applied(draft)
+        if not set(applied).isdisjoint(days):
+            raise ConcurrentWriteError(f"another job has just added deliveries to {self.table}")
+        self.reset(draft, [*applied, *days])
 
     def reset(self, draft: Draft, days: Sequence[str]) -> None:
         """Note that the draft's table counts exactly these deliveries."""

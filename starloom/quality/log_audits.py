@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import parse_date
 from starloom.functions.faults import is_malformed
 from starloom.functions.measures import total
+from starloom.operators.attempts import countable
 from starloom.schema import RAW_VALUES
 
 
@@ -58,3 +59,23 @@ def delivery_audit(log: DataFrame, late_after_days: int = 31) -> DataFrame:
             F.max(day).alias("last_day"),
         )
     )
+
+
+def delivery_lag(log: DataFrame) -> DataFrame:
+    """Per month of attempts, how many came how many months later, and the share in by then.
+
+    An overwriting load is only right for a period whose rows are all in one batch. This shows how
+    long to wait for that.
+    """
+    month = F.trunc("fecha", "month")
+    lag = F.months_between(F.trunc("entrega", "month"), month).cast("int")
+    of_month = Window.partitionBy("month_start")
+    so_far = F.sum("attempts").over(of_month.orderBy("months_later"))
+    return (
+        countable(log)
+        .groupBy("fecha", "entrega")
+        .count()
+        .groupBy(month.alias("month_start"), lag.alias("months_later"))
+        .agg(F.sum("count").alias("attempts"))
+        .withColumn("share_delivered", so_far / F.sum("attempts").over(of_month))
+    )

@@ -10,6 +10,7 @@ from starloom.plans import load, views
 from starloom.plans.daily import load_daily_facts
 from starloom.plans.progress import delivery_days, rows_of_deliveries
 from starloom.plans.warehouse import create_star_schema
+from starloom.quality.changes import fact_changes
 from starloom.queries.trial import empty_store, read_log, restored_deliveries, store_with
 from starloom.schema import FACT, LOG, STAR
 from starloom.sources.store import TableStore
@@ -26,6 +27,14 @@ def load_additive(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_log(spark, data_dir, load.ADDITIVE)
 
 
+def preview_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try the replacing load, and count the facts that it would insert, update and lower."""
+    store = store_with(spark, data_dir, STAR)
+    before = store.snapshot()
+    load.load_log(store, read_log(spark, data_dir), load.OVERWRITE)
+    return fact_changes(before, store.snapshot())
+
+
 def load_overwrite_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered CSV files in order, each replacing the measures of its grains."""
     return _load_files(spark, data_dir, load.OVERWRITE)

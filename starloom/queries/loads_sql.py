@@ -59,6 +59,22 @@ LOAD_OVERWRITE = final_facts(LOG_ROWS, "'all'", _LAST_BATCH_WITH_SUCCESS, add=Fa
 
 LOAD_ADDITIVE = final_facts(LOG_ROWS, "'all'", _ALL_BATCHES_FROM_FIRST_SUCCESS, add=True)
 
+PREVIEW_OVERWRITE = f"""
+    WITH changed AS (
+        SELECT trimestre, nombre_plataforma, stored_id,
+            coalesce(n.total_conexiones_exitosas, 0) - coalesce(o.total_conexiones_exitosas, 0)
+                AS ok,
+            coalesce(n.intentos_acceso_fallido, 0) - coalesce(o.intentos_acceso_fallido, 0) AS fail
+        FROM ({LOAD_OVERWRITE}) n LEFT JOIN consumo o ON stored_id = id_consumo
+        WHERE stored_id IS NULL
+            OR n.total_conexiones_exitosas IS DISTINCT FROM o.total_conexiones_exitosas
+            OR n.intentos_acceso_fallido IS DISTINCT FROM o.intentos_acceso_fallido
+    )
+    SELECT trimestre, nombre_plataforma, count(*) - count(stored_id) AS inserted,
+        count(stored_id) AS updated, count(*) FILTER (least(ok, fail) < 0) AS lowered,
+        sum(ok)::BIGINT AS success_change, sum(fail)::BIGINT AS failure_change
+    FROM changed GROUP BY ALL"""
+
 LOAD_OVERWRITE_FROM_CSV = final_facts(
     _ACCEPTED_ATTEMPTS, "archivo", _LAST_BATCH_WITH_SUCCESS, add=False
 )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators import constraints
 from starloom.operators.joins import union_all
-from starloom.quality import log_audits, losses, places, replays
+from starloom.quality import changes, log_audits, losses, places, replays
 from starloom.queries.trial import read_log
 from starloom.schema import CSV_LINES, DEVICE, FACT, OFFERED_PLACES, PLACE, PLATFORM, STAGED, STAR
 from starloom.sources.tables import TableFolder
@@ -37,6 +37,12 @@ def check_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_staged_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per extract the rows whose ids point to members with other names than they state."""
+    tables = TableFolder(spark, data_dir)
+    return changes.misnamed_rows(tables[STAGED.name], tables)
+
+
 def unused_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the members that no fact refers to."""
     return constraints.unused_members(TableFolder(spark, data_dir))
@@ -73,6 +79,11 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_audits.delivery_audit(read_log(spark, data_dir))
 
 
+def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many months it takes until the attempts of a month have all been delivered."""
+    return log_audits.delivery_lag(read_log(spark, data_dir))
+
+
 def replayed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find CSV files that were sent again under another name."""
     return replays.replayed_files(TableFolder(spark, data_dir)[CSV_LINES.name])

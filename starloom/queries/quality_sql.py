@@ -57,6 +57,24 @@ CHECK_LENGTHS = " UNION ALL ".join(
     for column in columns
 )
 
+_MISNAMED_ROWS = " UNION ".join(
+    f"""
+    SELECT id_fila AS misnamed FROM extracto e JOIN {dimension} d USING (id_{dimension})
+    WHERE nullif(e.{column}::VARCHAR, '') IS DISTINCT FROM nullif(d.{column}::VARCHAR, '')"""
+    for dimension, column in (
+        ("tiempo", "trimestre"),
+        ("ubicacion", "ciudad"),
+        ("ubicacion", "provincia"),
+        ("plataforma", "nombre_plataforma"),
+        ("dispositivo", "tipo_dispositivo"),
+    )
+)
+
+CHECK_STAGED_NAMES = f"""
+    SELECT lote, count(*) AS n_rows, count(misnamed) AS misnamed_rows,
+        min(misnamed) AS first_misnamed_row
+    FROM extracto LEFT JOIN ({_MISNAMED_ROWS}) ON id_fila = misnamed GROUP BY lote"""
+
 UNUSED_MEMBERS = " UNION ALL ".join(
     f"""
     SELECT '{dimension}' AS table_name, id_{dimension} AS member_id
@@ -131,6 +149,18 @@ DELIVERY_AUDIT = f"""
     FROM (SELECT *, min(entrega) OVER (PARTITION BY {_RAW_VALUES}) AS earliest FROM parsed)
     GROUP BY entrega"""
 
+DELIVERY_LAG = f"""
+    WITH {LOG_ROWS},
+    lags AS (
+        SELECT date_trunc('month', fecha_date)::DATE AS month_start,
+            date_diff('month', fecha_date, entrega)::INT AS months_later
+        FROM attempts
+    )
+    SELECT month_start, months_later, count(*) AS attempts, share_delivered
+    FROM (SELECT *, cume_dist() OVER (PARTITION BY month_start ORDER BY months_later)
+            AS share_delivered FROM lags)
+    GROUP BY ALL"""
+
 REPLAYED_FILES = """
     WITH contents AS (
         SELECT archivo,

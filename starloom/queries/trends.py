@@ -41,3 +41,8 @@ def device_os_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find long streaks of failed retries, and whether they ended in a success."""
     return streaks.failure_streaks(read_log(spark, data_dir))
+
+
+def retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per platform how likely a retry is to succeed after one, two or more failures."""
+    return streaks.retry_recovery(read_log(spark, data_dir))

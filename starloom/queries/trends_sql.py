@@ -95,7 +95,7 @@ DEVICE_OS_HISTORY = f"""
         valid_from, lead(valid_from) OVER history AS valid_to
     FROM changes WINDOW history AS (PARTITION BY tipo_dispositivo ORDER BY valid_from)"""
 
-FAILURE_STREAKS = f"""
+_FAILURE_RUNS = f"""
     WITH {LOG_ROWS},
     followed AS (
         SELECT *, min(seq) FILTER (conexion_exitosa = 1)
@@ -104,4 +104,15 @@ FAILURE_STREAKS = f"""
     )
     SELECT {COMBINATION}, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS failures,
         recovery_seq
-    FROM followed WHERE conexion_exitosa = 0 GROUP BY ALL HAVING failures >= 5"""
+    FROM followed WHERE conexion_exitosa = 0 GROUP BY ALL"""
+
+FAILURE_STREAKS = f"SELECT * FROM ({_FAILURE_RUNS}) WHERE failures >= 5"
+
+RETRY_RECOVERY = f"""
+    WITH runs AS ({_FAILURE_RUNS}),
+    lengths AS (SELECT DISTINCT nombre_plataforma, failures AS n FROM runs)
+    SELECT nombre_plataforma, n AS failures_in_a_row,
+        count(*) FILTER (failures > n OR (failures = n AND recovery_seq IS NOT NULL)) AS retries,
+        count(recovery_seq) FILTER (failures = n) AS recovered,
+        recovered / nullif(retries, 0) AS recovery_rate
+    FROM lengths JOIN runs USING (nombre_plataforma) GROUP BY nombre_plataforma, n"""

@@ -45,6 +45,27 @@ def failure_streaks(log: DataFrame, min_failures: int = 5) -> DataFrame:
     )
 
 
+def retry_recovery(log: DataFrame) -> DataFrame:
+    """Per platform, how often the attempt after some number of failures in a row succeeds.
+
+    There is a row for each length that a run of failures ended at. A rate that falls with the
+    length means that failures have a lasting cause, and that retrying at once is of little use.
+    """
+    longer = (
+        Window.partitionBy("nombre_plataforma")
+        .orderBy(F.desc("failures_in_a_row"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        failure_streaks(log, min_failures=1)
+        .groupBy("nombre_plataforma", F.col("failures").alias("failures_in_a_row"))
+        .agg(F.count("*").alias("runs"), F.count("recovery_seq").alias("recovered"))
+        .withColumn("retries", F.col("recovered") + F.zeroifnull(F.sum("runs").over(longer)))
+        .select("nombre_plataforma", "failures_in_a_row", "retries", "recovered")
+        .withColumn("recovery_rate", F.try_divide("recovered", "retries"))
+    )
+
+
 def _runs_within_ranges(attempts: DataFrame) -> DataFrame:
     """Per combination and range, each run of failures with the success that ends it.
 

@@ -50,15 +50,23 @@ MERGE_EVERY = 16
 
 @dataclass(frozen=True)
 class _Entry:
-    """One table of a manifest. Rows in ``patches`` supersede earlier rows with their ``key``."""
+    """One table of a manifest: the rows at ``source``, outside the store, and in ``folders``.
+
+    Rows in ``patches`` supersede all earlier rows with their ``key``.
+    """
 
     schema: dict[str, Any]
     folders: Sequence[str] = ()
     file_format: str = "parquet"
+    source: str | None = None
+    partitioned_by: str | None = None
     key: Sequence[str] = ()
     patches: Sequence[str] = ()
     appends: int = 0
 
+    def but(self, **changes: Any) -> _Entry:
+        return replace(self, **changes)
+
 
 @dataclass
 class Snapshot:
@@ -82,15 +90,18 @@ class Snapshot:
 
     def __getitem__(self, name: str) -> DataFrame:
         entry = self._entry(name)
-        rows = self._scan(entry, entry.folders)
+        parts = [self._read(entry, [entry.source])] if entry.source else []
+        if entry.folders or not parts:
+            parts.append(self._scan(entry, entry.folders))
+        rows = reduce(DataFrame.unionByName, parts)
         if not entry.patches:
             return rows
         return _patched(rows, [self._scan(entry, [patch]) for patch in entry.patches], entry.key)
 
-    def partitions(self, name: str, column: str, values: Sequence[int]) -> DataFrame:
+    def partitions(self, name: str, values: Sequence[int]) -> DataFrame:
         """Only the given partitions of a table that ``Draft.replace_partitions`` maintains."""
         entry = self._entry(name)
-        wanted = {f"{column}={value}" for value in values}
+        wanted = {f"{entry.partitioned_by}={value}" for value in values}
         return self._scan(entry, [path for path in entry.folders if _last_name(path) in wanted])
 
     def sql(self, statement: str) -> DataFrame:
@@ -102,7 +113,8 @@ class Snapshot:
     def folders(self, name: str) -> list[str]:
         """Where the files of a table lie."""
         entry = self._entry(name)
-        return [self._absolute(folder) for folder in (*entry.folders, *entry.patches)]
+        own = [f"{self.location}/{folder}" for folder in (*entry.folders, *entry.patches)]
+        return [entry.source, *own] if entry.source else own
 
     def fingerprint(self, names: Sequence[str]) -> str:
         """A short text that changes whenever one of the named tables is written."""
@@ -114,17 +126,12 @@ class Snapshot:
             raise StarloomError(f"no table {name!r} in {self.location}")
         return self._entries[name]
 
-    def _absolute(self, folder: str) -> str:
-        return f"{self.location}/{folder}" if folder.startswith("data/") else folder
-
     def _scan(self, entry: _Entry, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.load(
-            [self._absolute(folder) for folder in folders],
-            format=entry.file_format,
-            schema=StructType.fromJson(entry.schema),
-            recursiveFileLookup=True,
-            **FORMAT_OPTIONS[entry.file_format],
-        )
+        return self._read(entry, [f"{self.location}/{folder}" for folder in folders])
+
+    def _read(self, entry: _Entry, paths: list[str]) -> DataFrame:
+        schema, options = StructType.fromJson(entry.schema), FORMAT_OPTIONS[entry.file_format]
+        return self.spark.read.load(paths, entry.file_format, schema, **options)
 
 
 class Draft(Snapshot):
@@ -142,8 +149,8 @@ class Draft(Snapshot):
         """Declare a table: empty, or holding the Parquet rows at ``source`` without a copy."""
         if name in self:
             raise StarloomError(f"table {name!r} already exists in {self.location}")
-        folders = [Files(self.spark).require(source)] if source else []
-        self._entries[name] = _Entry(schema.jsonValue(), folders)
+        absolute = Files(self.spark).require(source) if source else None
+        self._entries[name] = _Entry(schema.jsonValue(), source=absolute)
 
     def forget(self, name: str) -> None:
         """Leave a table out of this version, if it is there. Its files stay."""
@@ -161,7 +168,7 @@ class Draft(Snapshot):
         """
         entry = self._entries.get(name) or _Entry(rows.schema.jsonValue())
         folder = self._write(name, _conform(rows, entry), entry.file_format)
-        longer = replace(entry, folders=[*entry.folders, folder], appends=entry.appends + 1)
+        longer = entry.but(folders=[*entry.folders, folder], appends=entry.appends + 1)
         self._entries[name] = self._merge_appends(name, longer)
         return self._scan(entry, [folder])
 
@@ -176,7 +183,7 @@ class Draft(Snapshot):
         """
         entry = self._entry(name)
         folder = self._write(name, _conform(rows, entry), entry.file_format)
-        self._entries[name] = replace(entry, key=list(key), patches=[*entry.patches, folder])
+        self._entries[name] = entry.but(key=list(key), patches=[*entry.patches, folder])
         if len(entry.patches) + 1 >= MERGE_EVERY:
             self.compact(name)
         return self._scan(entry, [folder])
@@ -188,14 +195,16 @@ class Draft(Snapshot):
         """
         entry = self._entries.get(name) or _Entry(rows.drop(column).schema.jsonValue())
         folder = self._write(name, rows.hint("rebalance", column), entry.file_format, column)
-        written = Files(self.spark).names(f"{self._absolute(folder)}/{column}=*")
+        written = Files(self.spark).names(f"{self.location}/{folder}/{column}=*")
         kept = [path for path in entry.folders if _last_name(path) not in written]
         added = [f"{folder}/{partition}" for partition in written]
-        self._entries[name] = replace(entry, folders=kept + added)
+        self._entries[name] = entry.but(folders=kept + added, partitioned_by=column)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table that many small appends or upserts have scattered."""
-        self.replace(name, self[name], self._entry(name).file_format)
+        """Rewrite a table into one folder of the store. Partitions are never scattered."""
+        entry = self._entry(name)
+        if entry.partitioned_by is None:
+            self.replace(name, self[name], entry.file_format)
 
     def manifest(self) -> str:
         """The text that publishes this version."""
@@ -208,12 +217,12 @@ class Draft(Snapshot):
         while count % MERGE_EVERY == 0:
             merged = self._write(name, self._scan(entry, folders[-MERGE_EVERY:]), entry.file_format)
             folders, count = [*folders[:-MERGE_EVERY], merged], count // MERGE_EVERY
-        return replace(entry, folders=folders)
+        return entry.but(folders=folders)
 
     def _write(self, name: str, rows: DataFrame, file_format: str, *partition_by: str) -> str:
         folder = f"{self._folder}/{name}-{uuid4().hex[:8]}"
         writer = rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format])
-        writer.partitionBy(*partition_by).save(self._absolute(folder))
+        writer.partitionBy(*partition_by).save(f"{self.location}/{folder}")
         return folder
 
 

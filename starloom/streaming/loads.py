@@ -47,7 +47,7 @@ def load_attempts(log: DataFrame, store: TableStore, interval: str | None = None
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         with work_folder(draft.spark) as work:
-            Load(draft, batch, work).run_as_patch()
+            Load.scan(draft, batch, work).run_as_patch()
 
     return publish_stream(log, store, "additive_load", apply, interval)
 

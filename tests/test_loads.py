@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 
-from starloom.errors import IntegrityError, StarloomError
+from starloom.errors import ConcurrentWriteError, IntegrityError, StarloomError
 from starloom.operators.facts import facts_by_name
 from starloom.plans import load, views
 from starloom.plans.csv_intake import FILE_VERDICTS
@@ -229,6 +229,13 @@ def test_deliveries_survive_a_stop_and_a_crash(spark, store, odd_dir, monkeypatc
     assert_rows(store.snapshot()[load.QUARANTINE].select("seq"), malformed)
 
 
+def test_a_delivery_that_another_job_just_applied_is_not_counted_again(warehouse):
+    with warehouse.publish() as draft:
+        load.APPLIED_DELIVERIES.add(draft, ["2024-02-01"])
+    with pytest.raises(ConcurrentWriteError), warehouse.publish() as draft:
+        load.APPLIED_DELIVERIES.add(draft, ["2024-02-01", "2024-03-01"])
+
+
 def _failing_write(*args, **kwargs):
     raise OSError("disk full")
 

@@ -151,7 +151,9 @@ def test_merged_places_leave_the_dimension_with_their_facts(spark, small):
 def test_a_late_delivery_rewrites_only_the_months_it_touches(spark, store):
     log = [attempt(day="2023-11-05"), attempt(day="2023-12-05"), attempt(day="2023-12-06")]
     daily.load_daily_facts(store, log_of(spark, log))
-    before = set(store.snapshot().folders(daily.DAILY_FACTS))
+    with store.publish() as draft:
+        draft.compact(daily.DAILY_FACTS)
+    before = set(draft.folders(daily.DAILY_FACTS))
 
     log.append(attempt(0, day="2023-12-05", delivery=date(2024, 3, 1)))
     for _ in range(2):

@@ -135,9 +135,12 @@ def test_segments_are_tight_and_their_distances_exact(spark, data_dir):
     assert own.sum() <= 0.75 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
-def test_a_single_place_is_its_own_segment(spark):
-    ((*place, attempts, _, distance),) = rows_of(place_segments(log_of(spark, [attempt()] * 20)))
-    assert (place, attempts, distance) == (["Salta", "Salta"], 20, 0.0)
+@pytest.mark.parametrize("platforms", ["A", "AAB", "ABCAB"])
+def test_fewer_mixes_than_segments_each_get_their_own(spark, platforms):
+    rows = [attempt(place=f"{n}, Salta", platform=name) for n, name in enumerate(platforms)]
+    found = rows_of(place_segments(log_of(spark, rows * 20)), "segment", "distance")
+    assert len(found) == len(platforms) and len(set(found)) == len(set(platforms))
+    assert all(distance == 0 for _, distance in found)
 
 
 def traffic(outages: dict[int, list[dict]], crowded_day: int | None = None) -> list[tuple]:

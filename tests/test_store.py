@@ -97,6 +97,21 @@ def test_csv_keeps_all_text_but_the_empty_one(spark, store):
     assert_rows(store.snapshot()["a"], [*rows, (None, -1, None)])
 
 
+def test_an_adopted_partitioned_table_keeps_its_partition_column(store, pairs, tmp_path):
+    source = tmp_path / "source"
+    pairs(("x", 1), ("y", 2)).write.partitionBy("key").parquet(str(source))
+    files = set(source.rglob("*"))
+    with store.publish() as draft:
+        draft.create("a", pairs().schema, str(source))
+        draft.append("a", pairs(("z", 3)))
+    with store.publish() as draft:
+        draft.compact("a")
+    for version in (1, 2):
+        assert_rows(store.snapshot(version)["a"].select("key", "value"), zip("xyz", (1, 2, 3)))
+    assert set(source.rglob("*")) == files
+    assert all(folder.startswith(store.location) for folder in store.snapshot().folders("a"))
+
+
 def test_a_copied_store_reads_its_own_files(spark, store, pairs, tmp_path):
     with store.publish() as draft:
         draft.replace("a", pairs(("x", 1)))
