@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,22 +52,18 @@ def _assign_segments(shares: DataFrame, segments: int, seed: int, work: str) ->
 
     ranked = number_rows(platforms, "rank", order_by=["rarity", _PLATFORM])
     coordinates = ranked.select(_PLATFORM, (F.col("rank") % width).cast("int").alias("coordinate"))
-    profile = F.map_from_entries(F.collect_list(F.struct("coordinate", "share")))
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(width - 1)),
-        lambda coordinate: F.coalesce(F.try_element_at("profile", coordinate), F.lit(0.0)),
-    )
-    vectors = materialize(
+    profiles = (
         join_lookup(shares, coordinates, [_PLATFORM])
         .repartition(*_PLACE)
-        .groupBy(*_PLACE, "coordinate")
-        .agg(*sums("share"))
         .groupBy(*_PLACE)
-        .agg(profile.alias("profile"))
-        .sortWithinPartitions(*_PLACE)
-        .select(*_PLACE, array_to_vector(dense).alias("features")),
-        work,
+        .pivot("coordinate", list(range(width)))
+        .sum("share")
+        .fillna(0.0)
     )
+    # The assembler stores a vector sparsely when most of its coordinates are zero.
+    assembler = VectorAssembler(inputCols=profiles.columns[len(_PLACE) :], outputCol="features")
+    assembled = assembler.transform(profiles).select(*_PLACE, "features")
+    vectors = materialize(assembled.sortWithinPartitions(*_PLACE), work)
     # The block solver fails when there are fewer distinct vectors than segments.
     k_means = KMeans(k=segments, seed=seed, maxIter=50, solver="row", predictionCol="segment")
     return k_means.fit(vectors).transform(vectors).select(*_PLACE, "segment")

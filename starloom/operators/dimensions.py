@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
 from starloom.functions.faults import all_present, first_that_applies
-from starloom.operators.joins import join_lookup, join_lookups, union_all
-from starloom.schema import DIMENSIONS, FACT, FACT_KEY, Dimension
+from starloom.operators.joins import join_lookup, join_lookups, union_all, without_stored_keys
+from starloom.schema import DIMENSIONS, FACT, FACT_KEY, PLACE, Dimension
 from starloom.sources.tables import Tables
 
 
@@ -29,10 +29,10 @@ def unseen_members(
 
     It carries the attributes and the ``order`` columns of the key's first row, nulls included.
     """
-    key = list(dimension.natural_key)
+    key = dimension.natural_key
     first_row = F.min(F.struct(*order, *dimension.attributes)).alias("first")
     members = seen.where(all_present(*key)).groupBy(*key).agg(first_row).select(*key, "first.*")
-    return members.join(stored.select(*key).distinct(), key, "left_anti")
+    return without_stored_keys(members, stored, key)
 
 
 def member_ids(members: DataFrame, dimension: Dimension) -> DataFrame:
@@ -49,6 +49,15 @@ def resolve_keys(
     return join_lookups(rows, lookups, "left")
 
 
+def resolve_grain_keys(grains: DataFrame, tables: Tables) -> DataFrame:
+    """``resolve_keys`` for one row per grain.
+
+    No place can be hot among grains, so the one dimension that grows large needs no salt.
+    """
+    placed = grains.join(member_ids(tables[PLACE.name], PLACE), list(PLACE.grain_columns), "left")
+    return resolve_keys(placed, tables, [each for each in DIMENSIONS if each is not PLACE])
+
+
 def stored_systems(devices: DataFrame) -> DataFrame:
     """Per device name, the member with the smallest id and its operating system."""
     return devices.groupBy("tipo_dispositivo").agg(
@@ -80,9 +89,8 @@ def _highest(ids: DataFrame) -> dict[str, int]:
 
 def except_rows(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct null-free offered rows that no stored row equals."""
-    columns = offered.columns
-    known = stored.select(*columns).distinct()
-    return offered.where(all_present(*columns)).distinct().join(known, columns, "left_anti")
+    whole = offered.where(all_present(*offered.columns))
+    return without_stored_keys(whole.distinct(), stored, offered.columns)
 
 
 def except_cells(offered: DataFrame, stored: DataFrame) -> DataFrame:

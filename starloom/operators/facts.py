@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starloom.functions.faults import all_present
 from starloom.functions.measures import total
 from starloom.operators.batches import FAILURES_IF_NEW
-from starloom.operators.joins import fits_broadcast, join_dimensions
+from starloom.operators.joins import fits_broadcast, join_dimensions, without_stored_keys
 from starloom.operators.numbering import number_rows
 from starloom.schema import FACT, FACT_KEY, FAILURES, GRAIN, MEASURES, SUCCESSES
 from starloom.sources.tables import Tables
@@ -43,12 +43,14 @@ def total_per_key(staged: DataFrame, measure: str) -> DataFrame:
     return staged.where(all_present(*_KEY)).groupBy(*_KEY).agg(total(measure).alias(measure))
 
 
+def narrow_to(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """At least the stored rows with a changed key. Others are dropped if that takes no shuffle."""
+    return stored.join(changes, _KEY, "left_semi") if fits_broadcast(changes) else stored
+
+
 def unmatched_changes(facts: DataFrame, changes: DataFrame) -> DataFrame:
     """The changes whose key no stored fact has."""
-    stored_keys = facts.select(*_KEY)
-    if fits_broadcast(changes):
-        stored_keys = stored_keys.join(changes, _KEY, "left_semi")
-    return changes.join(stored_keys.distinct(), _KEY, "left_anti")
+    return without_stored_keys(changes, narrow_to(facts, changes), _KEY)
 
 
 def with_spare_ids(changes: DataFrame, last_id: int, work: str | None = None) -> DataFrame:

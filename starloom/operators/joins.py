@@ -28,7 +28,7 @@ def join_lookup(
 ) -> DataFrame:
     """Join many rows to a smaller lookup: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
-    A lookup of a checked size is broadcast and the rows stay where they are. Beyond that size
+    A lookup of a checked size is broadcast, and the rows stay where they are. Beyond that size,
     both sides are shuffled on the key and a salt, which spreads a hot key over several tasks.
     The salt also gives the lookup a shuffle of its own; without one, as right after a
     ``groupBy`` on the key, adaptive execution could not split what is still too large.
@@ -66,6 +66,16 @@ def join_dimensions(
     return join_lookups(facts, members, how)
 
 
+def without_stored_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Of rows that are aggregated to one per key, those whose key is not among ``stored``.
+
+    This is an outer join because Catalyst may move an anti join below the aggregation, where it
+    would shuffle every raw row by its key.
+    """
+    known = stored.select(*key).distinct().withColumn("_stored", F.lit(True))
+    return rows.join(known, list(key), "left").where(F.isnull("_stored")).select(*rows.columns)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name. A column that a part lacks is null in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -50,7 +50,7 @@ def with_ranges(
     There is one range per shuffle partition, and each holds about the same share of
     ``population``. That is ``rows`` itself unless a superset is cheaper to scan.
     """
-    count = max(2, shuffle_partitions(rows.sparkSession))
+    count = _range_count(rows)
     shares = [index / count for index in range(1, count)]
     measured = rows if population is None else population
     bounds = measured.approxQuantile(column, shares, 0.25 / count) or [0.0]
@@ -59,32 +59,48 @@ def with_ranges(
     return ranged.withColumn(name, F.col(name).cast("int"))
 
 
-class PositionIndex:
-    """Tells where a value stands (1, 2, 3, ...) among the distinct values of an integer column.
+def partition_by_range(ranged: DataFrame, name: str) -> DataFrame:
+    """Give each range of ``with_ranges`` a task of its own. Hashing would pile some up."""
+    return ranged.repartitionById(_range_count(ranged), F.col(name))
 
-    Numbering a whole log to learn the positions of a few rows would sort all of it. Instead the
-    values are packed into 64-bit words before the shuffle. A position is then the number of bits
-    in earlier words plus the number in the value's own word up to its bit.
+
+def _range_count(rows: DataFrame) -> int:
+    return max(2, shuffle_partitions(rows.sparkSession))
+
+
+def word_of(column: str) -> Column:
+    """The number of the 64-bit word that holds an integer's bit in a bitmap."""
+    return F.shiftright(column, 6).alias("word")
+
+
+def word_bits(column: str) -> Column:
+    """An aggregate over the integers of one word: that word, with their bits set."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _bit(column))).alias("bits")
+
+
+def index_positions(bitmap: DataFrame, work: str | None = None) -> DataFrame:
+    """Add to each ``word`` and its ``bits`` the number of bits that are set ``before`` it.
+
+    Numbering a whole log to learn the positions of a few rows would sort all of it. A bitmap of
+    its order column is up to 64 times smaller, and is built before anything is shuffled.
     """
+    ranged = with_ranges(bitmap, "word", "range")
+    size = F.bit_count("bits")
+    sizes = dict(ranged.groupBy("range").agg(F.sum(size)).collect())
+    in_range = F.sum(size).over(Window.partitionBy("range").orderBy("word")) - size
+    before = _size_before(F.col("range"), sizes) + in_range
+    return materialize(ranged.select("word", "bits", before.alias("before")), work)
+
+
+def with_position(rows: DataFrame, column: str, index: DataFrame, name: str) -> DataFrame:
+    """Add where ``column`` stands (1, 2, 3, ...) among the indexed values, of which it is one."""
+    up_to_bit = F.bit_count(F.call_function("shiftleft", F.col("bits"), 63 - _bit(column)))
+    located = rows.select("*", word_of(column)).join(index, "word")
+    return located.select(*rows.columns, (F.col("before") + up_to_bit).alias(name))
+
 
-    def __init__(self, rows: DataFrame, column: str, work: str | None = None) -> None:
-        self._word = F.shiftright(column, 6)
-        self._bit = F.col(column).bitwiseAND(63).cast("int")
-
-        mask = F.call_function("shiftleft", F.lit(1).cast("long"), self._bit)
-        words = rows.groupBy(self._word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-        ranged = with_ranges(materialize(words, work), "_word", "_range")
-        size = F.bit_count("_bits")
-        sizes = dict(ranged.groupBy("_range").agg(F.sum(size)).collect())
-        in_range = F.sum(size).over(Window.partitionBy("_range").orderBy("_word")) - size
-        before = _size_before(F.col("_range"), sizes) + in_range
-        self._words = materialize(ranged.select("_word", "_bits", before.alias("_before")), work)
-
-    def with_position(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the position of each row's value, which must be one of the indexed values."""
-        up_to_bit = F.bit_count(F.call_function("shiftleft", F.col("_bits"), 63 - self._bit))
-        located = rows.withColumn("_word", self._word).join(self._words, "_word")
-        return located.select(*rows.columns, (F.col("_before") + up_to_bit).alias(name))
+def _bit(column: str) -> Column:
+    return F.col(column).bitwiseAND(63).cast("int")
 
 
 def _size_before(part: Column, sizes: Mapping[int, int]) -> Column:

@@ -11,11 +11,13 @@ from starloom.functions.faults import all_present, first_that_applies
 from starloom.functions.measures import outcome_counts, total
 from starloom.operators.attempts import normalize_all
 from starloom.operators.batches import creates_fact
+from starloom.operators.numbering import word_bits, word_of
 from starloom.schema import DIMENSIONS, FAILURES, GRAIN, MEASURES, SUCCESSES, Dimension
 from starloom.sources.scratch import materialize
 
 _COUNTS = "counts"
 _SET_ASIDE = "set_aside"
+_BITMAP = "bitmap"
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,10 @@ class LogSummary:
         """The rows that a load sets aside, with their ``reason`` and raw values."""
         return self._parts(_SET_ASIDE).select("set_aside.*")
 
+    def bitmap(self) -> DataFrame:
+        """The ``seq`` values of the well-formed rows, if the summary was made ``with_bitmap``."""
+        return self._parts(_BITMAP).where(~F.col("malformed")).select("word", "bits")
+
     def totals(self, keep_failure_only: bool = False) -> DataFrame:
         """The log's totals beside the aggregated ones, each batch judged on its own."""
         counts = self._parts(_COUNTS, _SET_ASIDE).withColumn("malformed", F.isnotnull(_SET_ASIDE))
@@ -56,18 +62,24 @@ class LogSummary:
         return self.rows.where(F.col("part").isin(*names))
 
 
-def summarize(log: DataFrame, batch: str | None = None, work: str | None = None) -> LogSummary:
-    """Aggregate a raw log by five grouping sets: the grain, and the values of each dimension."""
-    sets = {_COUNTS: (_SET_ASIDE, *GRAIN)}
-    sets.update({dimension.name: dimension.values for dimension in DIMENSIONS})
+def summarize(
+    log: DataFrame, batch: str | None, work: str, with_bitmap: bool = False
+) -> LogSummary:
+    """Aggregate a raw log by grouping sets: the grain, and the values of each dimension."""
+    sets = {_COUNTS: (_SET_ASIDE, *GRAIN), **{each.name: each.values for each in DIMENSIONS}}
+    aggregates = [F.min("seq").alias("seq"), *outcome_counts()]
+    if with_bitmap:
+        sets[_BITMAP] = ("word", "malformed")
+        aggregates.append(word_bits("seq"))
     columns = dict.fromkeys(name for names in sets.values() for name in names)
     per_batch = _batch_columns(batch)
     # No set holds the first column of an earlier one, so that column tells a row's set.
     part = first_that_applies({name: F.grouping(names[0]) == 0 for name, names in sets.items()})
     grouped = (
         normalize_all(log)
+        .select("*", word_of("seq"))
         .groupingSets([(*per_batch, *names) for names in sets.values()], *per_batch, *columns)
-        .agg(F.min("seq").alias("seq"), *outcome_counts(), part.alias("part"))
+        .agg(*aggregates, part.alias("part"))
         .withColumn("part", F.nvl2(_SET_ASIDE, F.lit(_SET_ASIDE), "part"))
     )
     return LogSummary(materialize(grouped, work, partition_by=["part"]), batch)

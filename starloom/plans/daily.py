@@ -10,7 +10,7 @@ from starloom.operators.attempts import count_outcomes
 from starloom.plans.progress import DeliveryRecord, rows_of_deliveries
 from starloom.schema import COMBINATION, MEASURES
 from starloom.sources.scratch import materialize, work_folder
-from starloom.sources.store import TableStore
+from starloom.sources.store import Draft, TableStore
 
 DAILY_FACTS = "consumo_diario"
 DAILY_GRAIN = ("fecha", *COMBINATION)
@@ -28,14 +28,18 @@ def load_daily_facts(store: TableStore, log: DataFrame) -> DataFrame:
         days = _APPLIED.pending(draft, log)
         counts = count_outcomes(rows_of_deliveries(log, days), DAILY_GRAIN)
         if DAILY_FACTS in draft:
-            counts = materialize(counts, work)
-            months = [month for (month,) in counts.select(_month()).distinct().collect()]
-            both = counts.unionByName(draft.partitions(DAILY_FACTS, months))
-            counts = both.groupBy(*DAILY_GRAIN).agg(*sums(*MEASURES))
+            counts = _add_stored(materialize(counts, work), draft)
         draft.replace_partitions(DAILY_FACTS, counts.withColumn("month", _month()), "month")
         _APPLIED.add(draft, days)
     return draft[DAILY_FACTS]
 
 
+def _add_stored(counts: DataFrame, draft: Draft) -> DataFrame:
+    """The months that the counts touch, with the counts added."""
+    months = [month for (month,) in counts.select(_month()).distinct().collect()]
+    both = counts.unionByName(draft.partitions(DAILY_FACTS, months))
+    return both.groupBy(*DAILY_GRAIN).agg(*sums(*MEASURES))
+
+
 def _month() -> Column:
     return F.year("fecha") * 100 + F.month("fecha")

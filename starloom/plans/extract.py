@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from starloom.operators.attempts import count_outcomes
 from starloom.operators.batches import creates_fact
-from starloom.operators.dimensions import resolve_keys
+from starloom.operators.dimensions import resolve_grain_keys
 from starloom.schema import EXTRACT_COLUMNS
 from starloom.sources.store import Draft, TableStore
 
@@ -24,4 +24,4 @@ def export_extract(store: TableStore, log: DataFrame) -> DataFrame:
     """Publish the extract of a log without loading it. Ids of unknown members are null."""
     with store.publish() as draft:
         counts = count_outcomes(log).where(creates_fact())
-        return write_extract(draft, resolve_keys(counts, draft))
+        return write_extract(draft, resolve_grain_keys(counts, draft))

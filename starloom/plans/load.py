@@ -21,17 +21,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import facts
-from starloom.operators.attempts import normalize
 from starloom.operators.batches import FAILURES_IF_NEW, fold_additive, fold_overwrite
 from starloom.operators.constraints import require_no_new_violations
-from starloom.operators.dimensions import highest_ids, resolve_keys, unseen_members
-from starloom.operators.numbering import PositionIndex, number_rows
+from starloom.operators.dimensions import highest_ids, resolve_grain_keys, unseen_members
+from starloom.operators.numbering import index_positions, number_rows, with_position
 from starloom.operators.summary import LogSummary, summarize
 from starloom.plans.csv_intake import screen_files
 from starloom.plans.extract import write_extract
 from starloom.plans.progress import DeliveryRecord, delivery_days, rows_of_deliveries
 from starloom.plans.warehouse import reset_star_schema
-from starloom.schema import DIMENSIONS, FACT, FACT_KEY, FAILURES, GRAIN, SUCCESSES, Dimension, Table
+from starloom.schema import (
+    DIMENSIONS,
+    FACT,
+    FACT_KEY,
+    FAILURES,
+    GRAIN,
+    STAR,
+    SUCCESSES,
+    Dimension,
+    Table,
+)
 from starloom.session import concurrently
 from starloom.sources.deliveries import read_lines
 from starloom.sources.scratch import materialize, work_folder
@@ -126,24 +135,29 @@ def first_load(draft: Draft, log: DataFrame) -> None:
     """
     reset_star_schema(draft)
     with work_folder(draft.spark) as work:
-        load, positions, days = concurrently(
+        summary, days = concurrently(
             draft.spark,
-            lambda: Load.scan(draft, log, work),
-            lambda: PositionIndex(normalize(log), "seq", work),
+            lambda: summarize(log, None, work, with_bitmap=True),
             lambda: delivery_days(log),
         )
-        load.run(OVERWRITE, positions)
+        no_ids = {table.primary_key: 0 for table in STAR}
+        Load(draft, summary, no_ids, work, index_positions(summary.bitmap(), work)).run(OVERWRITE)
     APPLIED_DELIVERIES.reset(draft, days)
 
 
 @dataclass(frozen=True)
 class Load:
-    """The steps that every load takes on a draft, from a summary of its log."""
+    """The steps that every load takes on a draft, from a summary of its log.
+
+    New ids follow ``last_ids``. With an index of ``positions``, a new member's id is instead the
+    position of its first row.
+    """
 
     draft: Draft
     summary: LogSummary
     last_ids: Mapping[str, int]
     work: str
+    positions: DataFrame | None = None
 
     @classmethod
     def scan(cls, draft: Draft, log: DataFrame, work: str, batch: str | None = None) -> Load:
@@ -153,42 +167,39 @@ class Load:
         )
         return cls(draft, summary, last_ids, work)
 
-    def run(self, rules: LoadRules, positions: PositionIndex | None = None) -> LoadResult:
-        """Extend the dimensions, write the extract and write the merged fact table.
-
-        With ``positions``, a new member's id is the position of its first row.
-        """
+    def run(self, rules: LoadRules) -> LoadResult:
+        """Extend the dimensions, write the extract and write the merged fact table."""
         merge = self._overwrite if rules.mode == Mode.OVERWRITE else self._accumulate
-        return self._run(merge, rules, positions)
+        return self._run(merge, rules)
 
     def run_as_patch(self) -> LoadResult:
         """Add every count, writing only the facts that change. This suits small batches."""
-        return self._run(self._patch, LoadRules(Mode.ADDITIVE, keep_failure_only=True), None)
+        return self._run(self._patch, LoadRules(Mode.ADDITIVE, keep_failure_only=True))
 
-    def _run(self, merge: _Merge, rules: LoadRules, positions: PositionIndex | None) -> LoadResult:
+    def _run(self, merge: _Merge, rules: LoadRules) -> LoadResult:
         draft, summary = self.draft, self.summary
-        concurrently(draft.spark, *(partial(self._extend, each, positions) for each in DIMENSIONS))
+        concurrently(draft.spark, *(partial(self._extend, each) for each in DIMENSIONS))
 
         fold = fold_overwrite if rules.mode == Mode.OVERWRITE else fold_additive
         per_grain = fold(summary.grain_counts(), summary.batch, rules.keep_failure_only)
         concurrently(
             draft.spark,
-            lambda: self._check(merge(resolve_keys(per_grain, draft)), FACT),
+            lambda: self._check(merge(resolve_grain_keys(per_grain, draft)), FACT),
             lambda: [self._check(draft[each.name], each) for each in DIMENSIONS],
             lambda: draft.report(QUARANTINE, summary.malformed_rows()),
             lambda: draft.report(LOAD_TOTALS, summary.totals(rules.keep_failure_only)),
         )
         return LoadResult(draft.version, self.last_ids[FACT.primary_key])
 
-    def _extend(self, dimension: Dimension, positions: PositionIndex | None) -> None:
+    def _extend(self, dimension: Dimension) -> None:
         """Append the dimension's unseen members, with ids that rise in load order."""
         key, order = dimension.primary_key, self.summary.order
         seen = self.summary.sightings(dimension)
         unseen = unseen_members(seen, self.draft[dimension.name], dimension, order)
-        if positions is None:
+        if self.positions is None:
             numbered = number_rows(unseen, key, self.last_ids[key], order, self.work)
         else:
-            numbered = positions.with_position(unseen, key)
+            numbered = with_position(unseen, "seq", self.positions, key)
         self.draft.append(dimension.name, numbered.select(*dimension.columns))
 
     def _overwrite(self, counts: DataFrame) -> DataFrame:

@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import join_dimensions, join_lookup
 from starloom.plans.load import first_load
 from starloom.plans.staged import overwrite_facts
-from starloom.reports.status import STATUS, TOTAL, status_of, status_view, view_sums
+from starloom.reports.status import STATUS, TOTAL, status_view
 from starloom.reports.warehouse import flat_star, standard_reports
-from starloom.schema import FACT, FACT_KEY, GRAIN, LOG, STAR
-from starloom.session import concurrently
+from starloom.schema import GRAIN, LOG, PLACE, STAR
 from starloom.sources.scratch import materialize, work_folder
 from starloom.sources.store import Draft, TableStore
 from starloom.sources.tables import read_table
@@ -35,29 +33,16 @@ def store_status_view(store: TableStore) -> DataFrame:
 def merge_and_refresh_view(store: TableStore, staged: DataFrame) -> DataFrame:
     """Overwrite facts with staged rows, refresh the stored view, and return its changed rows.
 
-    If the view was current, only the rows that the staged keys lead to are recomputed and
-    written. If other jobs have changed the star since, all of its rows are.
+    If the view was current, it is recomputed only for the places that the staged rows name, and
+    only the changed rows are written. If other jobs have changed the star since, it is rebuilt.
     """
-    grain = F.struct(*GRAIN)
     with work_folder(store.spark) as work, store.publish() as draft:
         before, was_current = draft[STATUS_VIEW], _view_is_current(draft)
-        named_keys = join_dimensions(staged.select(*FACT_KEY), draft)
-        _, touched = concurrently(
-            store.spark,
-            lambda: overwrite_facts(draft, staged),
-            lambda: materialize(named_keys.select(grain.alias("grain")).distinct(), work),
-        )
-        if not was_current:
-            _build_view(draft)
-            return draft.report(VIEW_CHANGES, _changed_rows(before, draft[STATUS_VIEW]))
-
-        named = join_dimensions(draft[FACT.name], draft).withColumn("grain", grain)
-        after = status_of(view_sums(join_lookup(named, touched, ["grain"], "left_semi")))
-        changes = draft.report(VIEW_CHANGES, _changed_rows(before, after))
-        renewed = [F.col("new_total").alias(TOTAL), F.col("new_status").alias(STATUS)]
-        draft.upsert(STATUS_VIEW, changes.select(*GRAIN, *renewed), GRAIN)
-        _note_view_is_current(draft)
-        return changes
+        overwrite_facts(draft, staged)
+        if was_current:
+            return _refresh_places(draft, staged.select(PLACE.primary_key).distinct(), work)
+        _build_view(draft)
+        return draft.report(VIEW_CHANGES, _changed_rows(before, draft[STATUS_VIEW]))
 
 
 def export_flat_star(store: TableStore) -> DataFrame:
@@ -87,6 +72,26 @@ def _build_view(draft: Draft) -> None:
     _note_view_is_current(draft)
 
 
+def _refresh_places(draft: Draft, place_ids: DataFrame, work: str) -> DataFrame:
+    """Renew the view rows of some places. Their namesakes share those rows, so they take part."""
+    name = F.struct(*PLACE.natural_key).alias("name")
+    places = draft[PLACE.name]
+    names = places.join(place_ids, PLACE.primary_key, "left_semi").select(name).distinct()
+    names = materialize(names, work)
+
+    def of_those_names(rows: DataFrame) -> DataFrame:
+        return rows.select("*", name).join(names, "name", "left_semi").drop("name")
+
+    star = {table.name: draft[table.name] for table in STAR}
+    star[PLACE.name] = materialize(of_those_names(places), work)
+    changed = _changed_rows(of_those_names(draft[STATUS_VIEW]), status_view(star))
+    changes = draft.report(VIEW_CHANGES, changed)
+    renewed = [F.col("new_total").alias(TOTAL), F.col("new_status").alias(STATUS)]
+    draft.upsert(STATUS_VIEW, changes.select(*GRAIN, *renewed), GRAIN)
+    _note_view_is_current(draft)
+    return changes
+
+
 def _note_view_is_current(draft: Draft) -> None:
     draft.progress[STATUS_VIEW] = draft.fingerprint([table.name for table in STAR])
 

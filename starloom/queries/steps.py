@@ -222,7 +222,7 @@ def sum_of_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     both = F.sum(F.col(SUCCESSES) + F.col(FAILURES)).alias("added_first")
     tables = TableFolder(spark, data_dir)
-    per_day = warehouse.per_member(tables, [TIME], both, *measures.sums(*MEASURES))
+    per_day = warehouse.per_member(tables, TIME, both, *measures.sums(*MEASURES))
     summed_first = (F.sum(SUCCESSES) + F.sum(FAILURES)).alias("summed_first")
     return per_day.groupBy("trimestre").agg(*measures.sums("added_first"), summed_first)
 

@@ -38,6 +38,6 @@ def store_with(spark: SparkSession, data_dir: str, tables: Sequence[Table]) -> T
 
 def restored_deliveries(spark: SparkSession, data_dir: str) -> str:
     """A new folder with the CSV files that the folder's archive of lines holds."""
-    folder = new_folder(spark, "deliveries")
+    folder = new_folder(spark, "deliveries") + "/files"
     restore_files(TableFolder(spark, data_dir)[CSV_LINES.name], folder)
     return folder

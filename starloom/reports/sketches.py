@@ -16,7 +16,7 @@ from starloom.sources.tables import Tables
 # 2**14 registers give a standard error of 0.8%, so an error of 5% is six deviations away.
 _HLL_REGISTER_BITS = 14
 # A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 2000
 # The scan's sketches are merged in this many groups first, so that no task merges them all.
 _MERGE_GROUPS = 256
 

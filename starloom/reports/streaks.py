@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.measures import is_failure, is_success
 from starloom.operators.attempts import countable
-from starloom.operators.numbering import with_ranges
+from starloom.operators.numbering import partition_by_range, with_ranges
 from starloom.schema import COMBINATION, FLAG
 
 
@@ -19,7 +19,8 @@ def failure_streaks(log: DataFrame, min_failures: int = 5) -> DataFrame:
     ends of a range are brought together with those of its neighbours.
     """
     attempts = countable(log).select(*COMBINATION, "seq", FLAG)
-    runs = _runs_within_ranges(with_ranges(attempts, "seq", "range", population=log))
+    ranged = with_ranges(attempts, "seq", "range", population=log)
+    runs = _runs_within_ranges(partition_by_range(ranged, "range"))
 
     long_enough = F.col("failures") >= min_failures
     enclosed = (F.col("run") > 0) & F.isnotnull("recovery_seq")

@@ -1,14 +1,12 @@
 """Reports on the stored facts.
 
-Where a report needs one or two dimensions, the facts are summed by those ids before the join.
+Where a report needs only one dimension, the facts are summed by its id before the join.
 The join then sees one row per member, and a member with most of the facts costs no more than any
 other. Facts with a null or unknown id in a joined dimension drop out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,16 +30,16 @@ from starloom.schema import (
 from starloom.sources.tables import Tables
 
 
-def per_member(tables: Tables, dimensions: Sequence[Dimension], *aggregates: Column) -> DataFrame:
-    """Aggregate the facts by the ids of some dimensions, then add those dimensions' columns."""
-    ids = [dimension.primary_key for dimension in dimensions]
-    return join_dimensions(tables[FACT.name].groupBy(*ids).agg(*aggregates), tables, dimensions)
+def per_member(tables: Tables, dimension: Dimension, *aggregates: Column) -> DataFrame:
+    """Aggregate the facts by one dimension's id, then add that dimension's columns."""
+    key = dimension.primary_key
+    return tables[FACT.name].groupBy(key).agg(*aggregates).join(tables[dimension.name], key)
 
 
 def quarter_ranking(tables: Tables) -> DataFrame:
     """The quarters ranked by attempts, all years together. A fact with a null measure adds none."""
     attempts = F.sum(F.col(SUCCESSES) + F.col(FAILURES)).alias("total_conexiones")
-    per_day = per_member(tables, [TIME], attempts)
+    per_day = per_member(tables, TIME, attempts)
     totals = per_day.groupBy("trimestre").agg(*sums("total_conexiones"))
     return (
         rank_by_total(totals, "total_conexiones", "puesto")
@@ -61,7 +59,7 @@ def failures_by_os(tables: Tables) -> DataFrame:
 
 
 def _measure_by_os(tables: Tables, measure: str, name: str) -> DataFrame:
-    per_device = per_member(tables, [DEVICE], F.sum(measure).alias(name))
+    per_device = per_member(tables, DEVICE, F.sum(measure).alias(name))
     totals = per_device.groupBy("sistema_operativo").agg(*sums(name))
     return totals.orderBy(F.asc_nulls_last("sistema_operativo"))
 
@@ -98,7 +96,7 @@ def geography_rollup(tables: Tables) -> DataFrame:
     level = F.when(rolled_up == 0, "city").when(rolled_up == 1, "province").otherwise("all")
     failure_rate = F.try_divide("failures", F.col("successes") + F.col("failures"))
     return (
-        per_member(tables, [PLACE], *_outcome_totals())
+        per_member(tables, PLACE, *_outcome_totals())
         .rollup("provincia", "ciudad")
         .agg(level.alias("level"), *sums("successes", "failures"))
         .select("level", "provincia", "ciudad", "successes", "failures")
@@ -109,21 +107,27 @@ def geography_rollup(tables: Tables) -> DataFrame:
 def platform_os_quarter_cube(tables: Tables) -> DataFrame:
     """Measures and distinct places for every subset of platform, operating system and quarter.
 
-    ``rolled_up`` adds 4, 2 and 1 for the three columns if they are summed over. The facts are
-    reduced to one row per cell and place before the cube multiplies them by eight.
+    ``rolled_up`` adds 4, 2 and 1 for the three columns if they are summed over.
+
+    ``cube`` with a distinct count would shuffle eight copies of every row. Here the facts are
+    reduced and brought together by place first, so the copies are made and merged within a task.
     """
-    axes = ("nombre_plataforma", "sistema_operativo", "trimestre")
-    named = join_dimensions(tables[FACT.name], tables, [PLATFORM, DEVICE, TIME])
+    bits = {"nombre_plataforma": 4, "sistema_operativo": 2, "trimestre": 1}
+    kept = {
+        axis: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(axis))
+        for axis, bit in bits.items()
+    }
     return (
-        named.groupBy(*axes, "id_ubicacion")
+        join_dimensions(tables[FACT.name], tables, [PLATFORM, DEVICE, TIME])
+        .groupBy(*bits, "id_ubicacion")
         .agg(*_outcome_totals())
-        .cube(*axes)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            *sums("successes", "failures"),
-            F.count_distinct("id_ubicacion").alias("places"),
-        )
-        .select("rolled_up", *axes, "successes", "failures", "places")
+        .repartition("id_ubicacion")
+        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(7))))
+        .withColumns(kept)
+        .groupBy("rolled_up", *bits, "id_ubicacion")
+        .agg(*sums("successes", "failures"))
+        .groupBy("rolled_up", *bits)
+        .agg(*sums("successes", "failures"), F.count("id_ubicacion").alias("places"))
     )
 
 

@@ -58,7 +58,7 @@ def number_lines(lines: DataFrame, folder: str, work: str | None = None) -> Data
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:
-    """Write archived lines back into ``folder`` as deliveries, in order to load them.
+    """Write archived lines back into a new ``folder`` as deliveries, in order to load them.
 
     Lines are range-partitioned, so a large file is written in parts by many tasks. A line feed
     inside a line is written as a carriage return: the line stays one line, and stays broken.
@@ -66,7 +66,7 @@ def restore_files(lines: DataFrame, folder: str) -> None:
     order = ("archivo", "id_linea")
     ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
     text = ordered.select("archivo", F.replace("linea", F.lit("\n"), F.lit("\r")).alias("linea"))
-    text.write.mode("append").partitionBy("archivo").text(folder, lineSep="\r\n")
+    text.write.partitionBy("archivo").text(folder, lineSep="\r\n")
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

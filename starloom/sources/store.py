@@ -241,7 +241,10 @@ class TableStore:
             version = int(latest.removesuffix(".json")) if latest else 0
         if version == 0:
             return Snapshot(self.spark, self.location)
-        manifest = json.loads(self._files.read_text(self._manifest_path(version)))
+        path = self._manifest_path(version)
+        if not self._files.exists(path):
+            raise StarloomError(f"no version {version} of {self.location}")
+        manifest = json.loads(self._files.read_text(path))
         entries = {name: _Entry(**entry) for name, entry in manifest["tables"].items()}
         return Snapshot(self.spark, self.location, version, manifest["progress"], entries)
 

@@ -18,7 +18,7 @@ from starloom.plans.staged import UNRESOLVED_ROWS
 from starloom.schema import FACT, FACT_KEY, TYPED_LOG
 from starloom.session import concurrently
 from starloom.sources.deliveries import number_lines, stream_lines
-from starloom.sources.scratch import work_folder
+from starloom.sources.scratch import materialize, work_folder
 from starloom.sources.store import Draft, TableStore
 from starloom.streaming.sink import create_if_missing, publish_stream
 
@@ -64,10 +64,9 @@ def upsert_staged(
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         stored = draft[FACT.name]
-        winners = draft[WINNING_ROWS].withColumnRenamed("id_fila", "winner")
-        offered = facts.latest_per_key(batch, ["id_fila"]).join(winners, key, "left")
-        newer = offered.where(F.isnull("winner") | (F.col("id_fila") > F.col("winner")))
         with work_folder(draft.spark) as work:
+            offered = materialize(facts.latest_per_key(batch, ["id_fila"]), work)
+            newer = _newer_than(offered, draft[WINNING_ROWS])
             changes = facts.with_spare_ids(newer, highest_id(stored, FACT.primary_key), work)
             merged = facts.upsert_overwrite(stored, changes, changed_only=True)
             concurrently(
@@ -79,3 +78,9 @@ def upsert_staged(
 
     create_if_missing(store, WINNING_ROWS, staged.select(*key, "id_fila").schema)
     return publish_stream(staged, store, "upsert_overwrite", apply, interval)
+
+
+def _newer_than(offered: DataFrame, winners: DataFrame) -> DataFrame:
+    so_far = facts.narrow_to(winners, offered).withColumnRenamed("id_fila", "winner")
+    compared = offered.join(so_far, list(FACT_KEY), "left")
+    return compared.where(F.isnull("winner") | (F.col("id_fila") > F.col("winner")))

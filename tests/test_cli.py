@@ -34,6 +34,7 @@ def test_from_csv_files_to_a_report(spark, run, tmp_path):
     run("compact", warehouse, "ubicacion")
     assert "Salta" in run("sql", warehouse, "SELECT ciudad FROM ubicacion")
     assert "Salta" not in run("sql", warehouse, "SELECT ciudad FROM ubicacion", "--version", 1)
+    assert "no version 99" in run("sql", warehouse, "SELECT 1", "--version", 99, status=1)
     assert "staging_extract" in run("tables", warehouse)
 
     run("report", "quarter_ranking", warehouse, "--output", tmp_path / "result")

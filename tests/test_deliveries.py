@@ -27,10 +27,11 @@ def test_line_numbers_are_exact_across_splits(spark, tmp_path):
 
 def test_a_large_file_is_restored_in_parts_and_read_back_whole(spark, tmp_path):
     lines = numbered(("big.csv", f"line {n}") for n in range(2000)) + [(1, "small.csv", "only")]
+    folder = tmp_path / "restored"
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        restore_files(frame(spark, lines[::-1], CSV_LINES.schema), str(tmp_path))
-    assert len(list(tmp_path.glob("archivo=big.csv/part-*"))) > 4
-    assert_rows(read_lines(spark, str(tmp_path)), lines)
+        restore_files(frame(spark, lines[::-1], CSV_LINES.schema), str(folder))
+    assert len(list(folder.glob("archivo=big.csv/part-*"))) > 4
+    assert_rows(read_lines(spark, str(folder)), lines)
 
 
 def test_encodings_line_endings_and_subfolders(store, tmp_path):

@@ -114,7 +114,7 @@ def test_the_refreshed_view_equals_a_full_rebuild(spark, store, odd_dir):
     folder = TableFolder(spark, odd_dir)
     adopt_tables(store, folder)
     views.store_status_view(store)
-    for part in ("lote < 3", "lote >= 3"):
+    for part in ("id_ubicacion = 3", "id_ubicacion = 12", "lote < 3", "lote >= 3"):
         views.merge_and_refresh_view(store, folder["extracto"].where(part))
         snapshot = store.snapshot()
         assert_rows(snapshot[views.STATUS_VIEW], rows_of(status_view(snapshot)))

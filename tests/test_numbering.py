@@ -8,7 +8,14 @@ from random import Random
 import pytest
 
 from starloom.errors import IntegrityError
-from starloom.operators.numbering import PositionIndex, number_rows, with_ranges
+from starloom.operators.numbering import (
+    index_positions,
+    number_rows,
+    with_position,
+    with_ranges,
+    word_bits,
+    word_of,
+)
 from tests.support import assert_rows, frame, rows_of, settings
 
 _random = Random(3)
@@ -45,5 +52,6 @@ def test_ranges_are_ordered_and_balanced_whatever_the_gaps(values):
 
 
 def test_positions_equal_those_in_a_sorted_list(values):
-    located = PositionIndex(values, "value").with_position(values, "position")
+    index = index_positions(values.groupBy(word_of("value")).agg(word_bits("value")))
+    located = with_position(values, "value", index, "position")
     assert_rows(located.select("position", "value"), enumerate(VALUES, 1))

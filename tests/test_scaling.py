@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators import facts
+from starloom.operators.attempts import normalize
+from starloom.operators.dimensions import except_rows, resolve_keys, sightings, unseen_members
 from starloom.operators.joins import SALTS, join_lookup, join_lookups
 from starloom.plans import load
 from starloom.plans.progress import rows_of_deliveries
 from starloom.queries import ingest, reports
 from starloom.queries.trial import read_log
 from starloom.reports.streaks import failure_streaks
-from starloom.schema import FACT_KEY, MEASURES
+from starloom.schema import FACT_KEY, MEASURES, PLACE
+from starloom.sources.tables import TableFolder
 from tests.support import assert_rows, attempt, log_of, plan_of, rows_of, settings
 
 NO_BROADCAST = {
@@ -77,6 +80,24 @@ def test_adaptive_execution_splits_what_the_salt_leaves(spark):
         assert "skew=true" in final_plan(join_lookup(hot_rows(spark, 1), lookup(spark), ["key"]))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        lambda rows, star: unseen_members(sightings(rows, PLACE), star[PLACE.name], PLACE),
+        lambda rows, star: except_rows(rows.select(*PLACE.natural_key), star[PLACE.name]),
+        resolve_keys,
+    ],
+    ids=["unseen_members", "except_rows", "resolve_keys"],
+)
+def test_raw_rows_are_not_shuffled_when_a_dimension_is_larger_than_estimated(
+    spark, sample_dir, job
+):
+    star = TableFolder(spark, sample_dir)
+    log = star["intentos"]
+    with settings(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "1"}):
+        assert shuffled_rows(job(normalize(log), star)) < log.count() / 10
+
+
 @pytest.fixture
 def merge(spark):
     """Builds a merge into facts of which a third share one key."""
