@@ -26,7 +26,7 @@ from starloom.plans import (
     views,
     warehouse,
 )
-from starloom.queries.catalog import all_queries
+from starloom.queries.catalog import all_queries, describe_queries
 from starloom.reports import status
 from starloom.reports import warehouse as warehouse_reports
 from starloom.schema import DEVICE, LOG, PLACE, STAGED
@@ -267,7 +267,7 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command(
-    _argument("name", "one of: %(choices)s", choices=all_queries(), metavar="name"),
+    _argument("name", "one of the queries below", choices=all_queries(), metavar="name"),
     _argument("data_dir", "folder of <table>.parquet tables, which is only read"),
     *_RESULT,
 )
@@ -306,6 +306,9 @@ def _parser() -> argparse.ArgumentParser:
         name = job.__name__.replace("_", "-")
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
+        if job is query:
+            command.formatter_class = argparse.RawDescriptionHelpFormatter
+            command.epilog = describe_queries()
         for argument, options in arguments:
             command.add_argument(argument, **options)
     return parser

@@ -50,7 +50,7 @@ def _assign_segments(shares: DataFrame, segments: int, seed: int, work: str) ->
     if width == 0:
         return shares.select(*_PLACE, F.lit(0).alias("segment"))
 
-    ranked = number_rows(platforms, "rank", order_by=["rarity", _PLATFORM])
+    ranked = number_rows(platforms, "rank", order_by=["rarity", _PLATFORM], work=work)
     coordinates = ranked.select(_PLATFORM, (F.col("rank") % width).cast("int").alias("coordinate"))
     profiles = (
         join_lookup(shares, coordinates, [_PLATFORM])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import parse_date
 from starloom.functions.faults import is_malformed
 from starloom.functions.measures import total
+from starloom.functions.windows import per_group
 from starloom.operators.attempts import countable
 from starloom.schema import RAW_VALUES
 
@@ -47,7 +48,7 @@ def delivery_audit(log: DataFrame, late_after_days: int = 31) -> DataFrame:
     return (
         log.groupBy(*RAW_VALUES, delivery)
         .count()
-        .withColumn("first_delivery", F.min(delivery).over(Window.partitionBy(*RAW_VALUES)))
+        .withColumn("first_delivery", F.min(delivery).over(per_group(*RAW_VALUES)))
         .withColumn("day", parse_date(F.col("fecha")))
         .groupBy(delivery)
         .agg(

@@ -33,3 +33,11 @@ def all_queries() -> dict[str, Query]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def describe_queries() -> str:
+    """One line per query, with its name and what it is for."""
+    return "\n".join(
+        f"{name:27} {inspect.getdoc(query).splitlines()[0]}"
+        for name, query in all_queries().items()
+    )

@@ -19,7 +19,7 @@ def approx_platform_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_attempt_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of attempts per fact and platform, to judge the status thresholds."""
+    """Estimate the spread of attempts per fact and platform, to weigh the status thresholds."""
     return sketches.attempt_quantiles(TableFolder(spark, data_dir))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import is_failure, is_success
+from starloom.functions.windows import per_group
 from starloom.operators.attempts import countable
 from starloom.operators.numbering import partition_by_range, with_ranges
 from starloom.schema import COMBINATION, FLAG
@@ -73,7 +74,7 @@ def _runs_within_ranges(attempts: DataFrame) -> DataFrame:
     ``run`` counts the successes before it. Run 0 may have no failure: its success ends whatever
     the previous range left open.
     """
-    in_order = Window.partitionBy(*COMBINATION, "range").orderBy("seq")
+    in_order = per_group(*COMBINATION, "range").orderBy("seq")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     ends_nothing = is_success() & F.lag(is_success(), default=False).over(in_order)
     failed_at = F.when(is_failure(), F.col("seq"))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from starloom.cli import main
+from starloom.sources.database import embedded_database
 from starloom.sources.store import TableStore
 from tests.odd_tables import HEADER
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 
 
 @pytest.fixture
@@ -67,6 +70,31 @@ def test_any_query_runs_by_name(run, odd_dir):
     assert "source_total" in run("query", "reconcile_totals", odd_dir)
 
 
+def test_the_help_says_what_each_query_is_for(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert re.search(r"\nquarter_ranking +Rank the quarters", capsys.readouterr().out)
+
+
+def test_streams_and_a_database_copy_run_on_one_warehouse(spark, run, odd_dir, tmp_path):
+    warehouse, copy = tmp_path / "warehouse", tmp_path / "copy"
+    url = embedded_database(spark, "command_line").url
+    run("init", warehouse, "--adopt", odd_dir)
+    run("stream-load", f"{odd_dir}/intentos.parquet", warehouse)
+    run("stream-merge", f"{odd_dir}/extracto.parquet", warehouse)
+    run("export-database", warehouse, "--url", url)
+    run("import-database", copy, "--url", url)
+    original, copied = (TableStore(spark, str(path)).snapshot() for path in (warehouse, copy))
+    assert original.progress == {"streams/additive_load": 0, "streams/upsert_overwrite": 0}
+    assert_rows(copied["consumo"], rows_of(original["consumo"]))
+
+
+def test_deliveries_of_a_rebuilt_warehouse_are_not_added_again(run, odd_dir, tmp_path):
+    log, warehouse = f"{odd_dir}/intentos.parquet", tmp_path / "warehouse"
+    assert "top_platforms" in run("rebuild", log, warehouse, tmp_path / "reports")
+    assert "applied 0 deliveries" in run("load-deliveries", log, warehouse)
+
+
 def test_missing_input_ends_with_a_message_and_a_failure_status(run, tmp_path):
     printed = run("load-log", tmp_path / "absent", tmp_path, "--mode", "overwrite", status=1)
     assert "input not found" in printed
