@@ -296,10 +296,17 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         result.show(args.rows, truncate=False)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starloom", description=__doc__)
     parser.add_argument(
-        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        "--conf", action="append", type=_setting, metavar="KEY=VALUE", help="a Spark setting"
     )
     commands = parser.add_subparsers(required=True, metavar="command")
     for job, arguments in _COMMANDS:
@@ -320,7 +327,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
     try:
-        args.job(spark or build_session(dict(item.split("=", 1) for item in args.conf)), args)
+        args.job(spark or build_session(dict(args.conf or ())), args)
     except (StarloomError, FileNotFoundError) as error:
         print(f"starloom: {error}", file=sys.stderr)
         return 1

@@ -1,7 +1,6 @@
 """Single steps of the loads and reports, for tracing a surprising figure to where it arises.
 
-Each runs one operator of the library over whole tables and shows its output before the next step
-hides it.
+Each applies one rule to whole tables and shows its output before the next step hides it.
 """
 
 from __future__ import annotations

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.dimensions import highest_id
 from starloom.operators.facts import facts_by_name, stored_id
+from starloom.operators.joins import join_lookup
 from starloom.queries.trial import empty_store, restored_deliveries, store_with
 from starloom.schema import DEVICE, FACT, FACT_KEY, LOG, PLACE, STAGED, STAR, TYPED_LOG
 from starloom.sources.tables import TableFolder
@@ -33,7 +34,7 @@ def stream_upsert_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     last_id = highest_id(store.snapshot()[FACT.name], FACT.primary_key)
     loads.upsert_staged(TableFolder(spark, data_dir).stream(STAGED.name), store).awaitTermination()
     tables = store.snapshot()
-    merged = tables[FACT.name].join(tables[loads.WINNING_ROWS], list(FACT_KEY), "left")
+    merged = join_lookup(tables[FACT.name], tables[loads.WINNING_ROWS], FACT_KEY, "left")
     return merged.select(stored_id(FACT.primary_key, last_id), *FACT.values, "id_fila")
 
 

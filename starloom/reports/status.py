@@ -40,9 +40,14 @@ def status_of(
     return grain_sums.select(*GRAIN, (successes + failures).alias(TOTAL), status.alias(STATUS))
 
 
-def status_view(tables: Tables) -> DataFrame:
+def status_view(
+    tables: Tables,
+    success_threshold: int = SUCCESS_THRESHOLD,
+    failure_threshold: int = FAILURE_THRESHOLD,
+) -> DataFrame:
     """Attempts and update status per grain, over the facts that match all four dimensions."""
-    return status_of(view_sums(join_dimensions(tables[FACT.name], tables)))
+    grain_sums = view_sums(join_dimensions(tables[FACT.name], tables))
+    return status_of(grain_sums, success_threshold, failure_threshold)
 
 
 def platform_totals(view: DataFrame) -> DataFrame:

@@ -50,6 +50,11 @@ def test_both_status_thresholds_are_strict(spark):
     assert rows_of(view, status.STATUS) == [("Actualizado",)] + [("No actualizado",)] * 4
 
 
+def test_the_status_thresholds_can_be_changed(spark):
+    view = status.status_view(star(spark, fact(2, 8)), success_threshold=1, failure_threshold=9)
+    assert rows_of(view, status.STATUS) == [("Actualizado",)]
+
+
 def test_devices_without_a_system_form_the_last_group(spark):
     tables = star(spark, fact(3, None, device=2), fact(1, 2), fact(5, 5, device=99))
     assert rows_of(warehouse.successes_by_os(tables)) == [("OS", 1), (None, 3)]
