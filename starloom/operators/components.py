@@ -14,10 +14,11 @@ from starloom.operators.joins import join_lookup
 from starloom.sources.scratch import materialize, work_folder
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, result_folder: str | None = None) -> DataFrame:
     """From two columns of linked ids: each ``node`` with the smallest id it is connected to.
 
-    That id is its ``root``. Roots themselves get no row.
+    That id is its ``root``. Roots themselves get no row. The result is materialized under
+    ``result_folder``, or else under the scratch root.
     """
     a, b = links.columns
     edges = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
@@ -25,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = materialize(edges.where(F.col("node") != F.col("root")).distinct(), work)
         while not _all_stars(edges):
             edges = materialize(_small_star(materialize(_large_star(edges), work)), work)
-        return materialize(edges)
+        return materialize(edges, result_folder)
 
 
 def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:

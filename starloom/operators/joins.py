@@ -4,16 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.schema import DIMENSIONS, Dimension
+from starloom.session import shuffle_partitions
 from starloom.sources.tables import Tables
 
-# Copies of a lookup that is too large to broadcast.
-SALTS = 8
-_SALT = "_salt"
+# Hot keys are looked for in this share of the rows, where they must occur this often at least.
+_SAMPLED_SHARE = 1 / 64
+_LEAST_SIGHTINGS = 16
+# A stream cannot be sampled ahead, so all its keys get this many salts.
+_STREAM_SALTS = 8
+_SALT, _ORIGIN = "_salt", "_origin"
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -29,9 +34,8 @@ def join_lookup(
     """Join many rows to a smaller lookup: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
     A lookup of a checked size is broadcast, and the rows stay where they are. Beyond that size,
-    both sides are shuffled on the key and a salt, which spreads a hot key over several tasks.
-    The salt also gives the lookup a shuffle of its own; without one, as right after a
-    ``groupBy`` on the key, adaptive execution could not split what is still too large.
+    a sample of the rows shows which keys are hot. Only those are salted, each over as many tasks
+    as its share of the rows calls for, and only their lookup rows are copied.
     """
     return join_lookups(rows, [(lookup, key)], how)
 
@@ -39,20 +43,41 @@ def join_lookup(
 def join_lookups(
     rows: DataFrame, lookups: Iterable[tuple[DataFrame, Sequence[str]]], how: str = "inner"
 ) -> DataFrame:
-    """``join_lookup`` for several pairs of lookup and key, with one salt for all of them.
+    """``join_lookup`` for several pairs of lookup and key.
 
-    The salt comes from the number of the partition in which a row starts. Identical rows spread
+    A salt comes from the number of the partition in which a row starts. Identical rows spread
     out that way, and a task that is run again sends its rows to the same places.
     """
+    joined = rows
     for lookup, key in lookups:
         if fits_broadcast(lookup):
-            rows = rows.join(F.broadcast(lookup), list(key), how)
-            continue
-        if _SALT not in rows.columns:
-            rows = rows.withColumn(_SALT, F.spark_partition_id() % SALTS)
-        copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        rows = rows.join(copies, [*key, _SALT], how)
-    return rows.drop(_SALT)
+            joined = joined.join(F.broadcast(lookup), list(key), how)
+        elif (salts := _salts(rows if set(key) <= set(rows.columns) else joined, key)) is None:
+            joined = joined.join(lookup, list(key), how)
+        else:
+            if _ORIGIN not in joined.columns:
+                joined = joined.withColumn(_ORIGIN, F.spark_partition_id())
+            salted = joined.withColumn(_SALT, F.col(_ORIGIN) % salts)
+            copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+            joined = salted.join(copies, [*key, _SALT], how).drop(_SALT)
+    return joined.drop(_ORIGIN)
+
+
+def _salts(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """How many salts a key needs for each to fill half a partition at most; None if none is hot."""
+    if rows.isStreaming:
+        return F.lit(_STREAM_SALTS)
+    halves = 2 * shuffle_partitions(rows.sparkSession)
+    digest = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
+    sample = rows.select(digest.alias("digest")).sample(_SAMPLED_SHARE, seed=0)
+    frequent = sample.rollup("digest").count().where(F.col("count") >= _LEAST_SIGHTINGS)
+    counts = dict(frequent.orderBy(F.desc("count")).limit(halves + 1).collect())
+    sampled = counts.pop(None, 0)
+    hot = {value: ceil(n * halves / sampled) for value, n in counts.items() if n * halves > sampled}
+    if not hot:
+        return None
+    needed = F.expr("map({})".format(", ".join(f"{value}L, {n}" for value, n in hot.items())))
+    return F.when(digest.isin(*hot), needed[digest]).otherwise(1)
 
 
 def join_dimensions(

@@ -66,6 +66,14 @@ class Files:
         system.delete(pending, False)
         return False
 
+    def create_folder(self, path: str) -> str:
+        """Make sure of an empty folder at ``path``, and return its absolute form."""
+        system, target = self._locate(path)
+        system.mkdirs(target)
+        if system.listStatusIterator(target).hasNext():
+            raise FileExistsError(f"folder is not empty: {path}")
+        return target.toString()
+
     def new_folder(self, parent: str, prefix: str) -> OwnFolder:
         """Create a folder under ``parent`` with a name that nothing else uses."""
         system, target = self._locate(f"{parent}/{prefix}-{uuid4().hex}")

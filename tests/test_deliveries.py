@@ -6,9 +6,10 @@ import gzip
 
 from starloom.plans.csv_intake import SKIPPED_INPUT, scan_folder
 from starloom.schema import CSV_LINES
+from starloom.session import settings
 from starloom.sources.deliveries import read_lines, restore_files
 from tests.odd_tables import HEADER
-from tests.support import assert_rows, frame, numbered, settings
+from tests.support import assert_rows, frame, numbered
 
 RECORD = '2024-01-05,"Paraná, Entre Ríos",A,"TV 43""",NA,True'
 VALUES = ("2024-01-05", "Paraná, Entre Ríos", "A", 'TV 43"', None, 1)

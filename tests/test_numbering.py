@@ -16,7 +16,8 @@ from starloom.operators.numbering import (
     word_bits,
     word_of,
 )
-from tests.support import assert_rows, frame, rows_of, settings
+from starloom.session import settings
+from tests.support import assert_rows, frame, rows_of
 
 _random = Random(3)
 VALUES = sorted(

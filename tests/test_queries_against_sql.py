@@ -10,7 +10,8 @@ import pytest
 
 from starloom.queries import dimensions_sql, loads_sql
 from starloom.queries.catalog import all_queries
-from tests.support import assert_matches_sql, plan_of, rows_of, settings, sql_rows
+from starloom.session import settings
+from tests.support import assert_matches_sql, plan_of, rows_of, sql_rows
 
 QUERIES = all_queries()
 

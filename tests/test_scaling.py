@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 from starloom.operators import facts
 from starloom.operators.attempts import normalize
 from starloom.operators.dimensions import except_rows, resolve_keys, sightings, unseen_members
-from starloom.operators.joins import SALTS, join_lookup, join_lookups
+from starloom.operators.joins import join_lookup, join_lookups
 from starloom.plans import load
 from starloom.plans.progress import rows_of_deliveries
 from starloom.queries import ingest, reports
 from starloom.queries.trial import read_log
 from starloom.reports.streaks import failure_streaks
 from starloom.schema import FACT_KEY, MEASURES, PLACE
+from starloom.session import settings
 from starloom.sources.tables import TableFolder
-from tests.support import assert_rows, attempt, log_of, plan_of, rows_of, settings
+from tests.support import assert_rows, attempt, log_of, plan_of, rows_of
 
 NO_BROADCAST = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -72,7 +73,25 @@ def test_a_hot_key_stays_spread_over_a_chain_of_large_lookups(spark):
         joined = join_lookups(hot_rows(spark, 3), lookups, "left")
         sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == ROWS
-    assert max(sizes) < 3 * (ROWS / 3 / SALTS)
+    assert max(sizes) < ROWS / 3 / 5
+
+
+def test_only_the_lookup_rows_of_hot_keys_are_copied(spark):
+    members = spark.range(ROWS).select(F.col("id").alias("key"))
+    with settings(spark, NO_BROADCAST):
+        assert shuffled_rows(join_lookup(hot_rows(spark, 3), members, ["key"])) < 2.01 * ROWS
+        assert "_salt" not in plan_of(join_lookup(hot_rows(spark, ROWS), members, ["key"]))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salts_do_not_change_what_a_join_returns(spark, how):
+    rows = hot_rows(spark, 3).withColumn("key", F.when(F.col("id") % 5 > 0, F.col("key")))
+    members = lookup(spark).withColumn("key", F.col("key").cast("int"))
+    with settings(spark, NO_BROADCAST):
+        salted = join_lookup(rows, members, ["key"], how)
+        assert "_salt" in plan_of(salted)
+        digest = (F.count("*"), F.bit_xor(F.xxhash64(*salted.columns)))
+        assert salted.agg(*digest).first() == rows.join(members, "key", how).agg(*digest).first()
 
 
 def test_adaptive_execution_splits_what_the_salt_leaves(spark):
