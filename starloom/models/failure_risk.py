@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 from datetime import date
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import is_failure, sums
 from starloom.operators.attempts import countable
 from starloom.operators.joins import join_lookup, join_lookups
+from starloom.operators.vectors import coordinates, indicator_vector
 from starloom.sources.scratch import materialize, work_folder
 
 _SETUP = ("nombre_plataforma", "tipo_dispositivo", "sistema_operativo")
-# Bounds the size of the regression. Terms beyond the most widely used ones count as average.
-_MAX_TERMS = 2**18
 # The precision of a normal prior on every effect, which keeps rare names near the average.
 _PRIOR_PRECISION = 5.0
 # Keeps probabilities strictly between 0 and 1.
@@ -52,7 +50,7 @@ def fit_failure_model(attempts: DataFrame) -> FailureModel:
     with work_folder(attempts.sparkSession) as work:
         cells = materialize(attempts.groupBy(*_SETUP, "localidad", label).count(), work)
         setups = materialize(cells.groupBy(*_SETUP, "label").agg(*sums("count")), work)
-        intercept, setup_effects = _fit_setups(setups)
+        intercept, setup_effects = _fit_setups(setups, work)
 
         # One Newton step from zero on each place's own effect.
         expected, count = _probability(F.col("log_odds")), F.col("count")
@@ -77,41 +75,42 @@ def _terms() -> list[Column]:
     return [platform, device, system, F.concat(platform, F.lit(" & "), system)]
 
 
-def _fit_setups(setups: DataFrame) -> tuple[float, DataFrame]:
-    """A weighted logistic regression: its intercept, and each ``term`` with its ``effect``."""
+def _fit_setups(setups: DataFrame, work: str) -> tuple[float, DataFrame]:
+    """A weighted logistic regression: its intercept, and every ``term`` with its ``effect``."""
     spark = setups.sparkSession
     # One nameless success and one failure keep the fit finite on one-sided or empty input.
     prior = spark.range(2, numPartitions=1).select(
         F.col("id").cast("double").alias("label"), F.lit(1).alias("count")
     )
-    training = setups.unionByName(prior, allowMissingColumns=True).select(
-        "label", "count", F.array_compact(F.array(*_terms())).alias("terms")
-    )
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_TERMS)
-    encoding = encoder.fit(training)
-    intercept, effects = 0.0, {}
-    if encoding.vocabulary:
-        (attempts,) = training.agg(F.sum("count")).first()
-        regression = LogisticRegression(
-            weightCol="count",
-            regParam=_PRIOR_PRECISION / attempts,
-            standardization=False,
-            maxIter=40,
-            tol=1e-4,
-        ).fit(encoding.transform(training))
-        intercept = regression.intercept
-        effects = dict(zip(encoding.vocabulary, regression.coefficients.toArray().tolist()))
-    by_term = F.from_json(F.lit(json.dumps(effects)), "map<string, double>")
-    table = spark.range(1, numPartitions=1).select(F.explode(by_term).alias("term", "effect"))
-    return intercept, materialize(table)
+    terms = coordinates(setups.select(F.explode(F.array(*_terms())).alias("term")), "term", work)
+    indexed = _with_term_values(setups.unionByName(prior, allowMissingColumns=True), terms)
+    features = indicator_vector(max(terms.count(), 1), F.col("values")).alias("features")
+    training = materialize(indexed.select("label", "count", features), work)
+    (attempts,) = training.agg(F.sum("count")).first()
+    regression = LogisticRegression(
+        weightCol="count",
+        regParam=_PRIOR_PRECISION / attempts,
+        standardization=False,
+        maxIter=40,
+        tol=1e-4,
+    ).fit(training)
+    fitted = regression.coefficients.toArray()
+    effects = spark.createDataFrame(pa.table({"index": range(len(fitted)), "effect": fitted}))
+    return regression.intercept, materialize(terms.join(effects, "index").drop("index"))
+
+
+def _with_term_values(rows: DataFrame, by_term: DataFrame) -> DataFrame:
+    """Add the ``values`` that a table of term and value holds for a row's terms."""
+    terms = {f"term_{index}": term for index, term in enumerate(_terms())}
+    lookups = [(by_term.toDF(name, f"{name}_value"), [name]) for name in terms]
+    values = F.array_compact(F.array(*(f"{name}_value" for name in terms)))
+    found = join_lookups(rows.withColumns(terms), lookups, "left")
+    return found.select(*rows.columns, values.alias("values"))
 
 
 def _with_log_odds(rows: DataFrame, intercept: float, setup_effects: DataFrame) -> DataFrame:
-    terms = {f"term_{index}": term for index, term in enumerate(_terms())}
-    lookups = [(setup_effects.toDF(name, f"{name}_effect"), [name]) for name in terms]
-    log_odds = sum((F.zeroifnull(f"{name}_effect") for name in terms), F.lit(intercept))
-    found = join_lookups(rows.withColumns(terms), lookups, "left")
-    return found.select(*rows.columns, log_odds.alias("log_odds"))
+    log_odds = F.aggregate("values", F.lit(intercept), lambda so_far, effect: so_far + effect)
+    return _with_term_values(rows, setup_effects).select(*rows.columns, log_odds.alias("log_odds"))
 
 
 def _probability(log_odds: Column) -> Column:

@@ -2,44 +2,46 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.measures import total
 from starloom.operators.attempts import countable
 from starloom.sources.scratch import materialize
 
-# Each week weighs this much of the one after it in a platform's level.
+# Each week weighs this much of the one after it in a level.
 _WEEKLY_DECAY = 0.6
-_LEVEL_WEEKS = 8
-# Fifty-two weeks, so that a day a year earlier is the same day of the week.
-_YEAR = 364
-# Attempts added to both sides of a ratio, which pulls it towards 1 when the log is small.
+# Whole weeks, so that a day a year earlier is the same day of the week.
+_YEAR = 52
+# Attempts that speak for a factor of 1, which keeps the factors of a small log near it.
 _PRIOR_ATTEMPTS = 200.0
-# Last year's change is followed only this far, in case it was a launch and not a season.
-_MAX_SEASONAL_CHANGE = 1.25
 
 
-def demand_forecast(log: DataFrame, first_day: date, days: int = 28) -> DataFrame:
+def demand_forecast(
+    log: DataFrame, first_day: date, days: int = 28, max_seasonal_change: float = 1.25
+) -> DataFrame:
     """Forecast ``days`` days from ``first_day`` on, beside the ``actual`` attempts, if any.
 
-    The forecast is the platform's recent level times a factor for the day, and uses only earlier
-    attempts. The factors describe the week and the season, which all platforms share, so they
-    are estimated from the daily totals of little more than a year.
+    The forecast is the platform's level times a factor for the day. It uses all earlier attempts
+    and no others; in the level, older weeks weigh less. The factors describe the week and the
+    season, which all platforms share, so they are estimated from the daily totals.
+
+    The season raises or lowers the forecast by a factor of ``max_seasonal_change`` at most, in
+    case what earlier years show was a launch. Pass infinity to follow them all the way.
     """
-    if not 0 < days <= _YEAR:
-        raise ValueError(f"the horizon must be 1 to {_YEAR} days")
+    if not 0 < days <= 7 * _YEAR or max_seasonal_change < 1:
+        raise ValueError(f"the horizon must be 1 to {7 * _YEAR} days, and the change 1 or more")
     platform, offset = "nombre_plataforma", F.col("offset")
     by_offset = F.datediff("fecha", F.lit(first_day)).alias("offset")
     daily = materialize(countable(log).groupBy(platform, by_offset).count())
     history = daily.where(offset < 0)
 
-    recent = history.where(offset >= -_YEAR - 7 * _LEVEL_WEEKS)
-    totals = Counter(dict(recent.groupBy("offset").agg(F.sum("count")).collect()))
-    season, weekdays = _seasonal_factor(totals, days), _weekday_factors(totals)
+    totals = dict(history.groupBy("offset").agg(F.sum("count")).collect())
+    season = min(max(_seasonal_factor(totals, days), 1 / max_seasonal_change), max_seasonal_change)
+    weekdays = _weekday_factors(totals)
     factors = F.lit([season * weekdays[day % 7] for day in range(days)])
 
     return (
@@ -58,31 +60,34 @@ def demand_forecast(log: DataFrame, first_day: date, days: int = 28) -> DataFram
 def _levels(history: DataFrame) -> DataFrame:
     """Each platform's weighted mean of daily attempts, over the weeks since it first appeared."""
     weeks_ago = F.floor((-F.col("offset") - 1) / 7)
-    weighted = F.when(weeks_ago < _LEVEL_WEEKS, F.col("count") * F.pow(_WEEKLY_DECAY, weeks_ago))
-    weeks = F.least(F.max(weeks_ago) + 1, F.lit(_LEVEL_WEEKS))
-    weight = 7 * (1 - F.pow(_WEEKLY_DECAY, weeks)) / (1 - _WEEKLY_DECAY)
-    return history.groupBy("nombre_plataforma").agg((total(weighted) / weight).alias("level"))
+    weighted = F.sum(F.col("count") * F.pow(_WEEKLY_DECAY, weeks_ago))
+    weight = 7 * (1 - F.pow(_WEEKLY_DECAY, F.max(weeks_ago) + 1)) / (1 - _WEEKLY_DECAY)
+    return history.groupBy("nombre_plataforma").agg((weighted / weight).alias("level"))
 
 
-def _weekday_factors(totals: Counter[int]) -> list[float]:
+def _weekday_factors(totals: dict[int, int]) -> list[float]:
     """How busy each day of the week is against the mean, counted from the first forecast day."""
-    attempts = [
-        _PRIOR_ATTEMPTS / 7 + sum(totals[day] for day in range(weekday - _YEAR, 0, 7))
-        for weekday in range(7)
-    ]
+    attempts = [_PRIOR_ATTEMPTS / 7] * 7
+    for day, count in totals.items():
+        attempts[day % 7] += count
     return [7 * count / sum(attempts) for count in attempts]
 
 
-def _seasonal_factor(totals: Counter[int], days: int) -> float:
-    """How the same weeks compared with the level before them a year ago; 1 without that year."""
-    weeks_before = [
-        sum(totals[-_YEAR - 7 * week - day] for day in range(1, 8)) for week in range(_LEVEL_WEEKS)
-    ]
-    if not all(weeks_before):
-        return 1.0
-    weights = [_WEEKLY_DECAY**week for week in range(_LEVEL_WEEKS)]
-    level = sum(weight * count for weight, count in zip(weights, weeks_before)) / sum(weights)
+def _seasonal_factor(totals: dict[int, int], days: int) -> float:
+    """How the same weeks of earlier years compared with the level before them.
+
+    A year counts by the attempts that its level stood for, so one without a past counts for none.
+    """
+    weekly: Counter[int] = Counter()
+    for day, count in totals.items():
+        weekly[day // 7] += count
     weeks_ahead = -(-days // 7)
-    came = sum(totals[day - _YEAR] for day in range(7 * weeks_ahead))
-    change = (came + _PRIOR_ATTEMPTS) / (level * weeks_ahead + _PRIOR_ATTEMPTS)
-    return min(max(change, 1 / _MAX_SEASONAL_CHANGE), _MAX_SEASONAL_CHANGE)
+    weighted = weight = change = evidence = 0.0
+    for week in range(min(weekly, default=0), 0):
+        if week % _YEAR == 0 and weight:
+            expected = weeks_ahead * weighted / weight
+            came = sum(weekly[week + ahead] for ahead in range(weeks_ahead))
+            change += expected * math.log((came + 1) / (expected + 1))
+            evidence += expected
+        weighted, weight = _WEEKLY_DECAY * weighted + weekly[week], _WEEKLY_DECAY * weight + 1
+    return math.exp(change / (evidence + _PRIOR_ATTEMPTS))

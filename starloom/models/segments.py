@@ -3,21 +3,18 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import sums
 from starloom.operators.attempts import countable
 from starloom.operators.joins import join_lookup
-from starloom.operators.numbering import number_rows
+from starloom.operators.vectors import coordinates, sparse_vector
 from starloom.schema import PLACE
 from starloom.sources.scratch import materialize, work_folder
 
 _PLACE = list(PLACE.natural_key)
 _PLATFORM = "nombre_plataforma"
-# The leading platforms get a coordinate each; beyond this many, rare ones share coordinates.
-_MAX_COORDINATES = 128
 
 
 def place_segments(
@@ -25,8 +22,8 @@ def place_segments(
 ) -> DataFrame:
     """Assign each place with ``min_attempts`` to a segment, by k-means on its platform shares.
 
-    ``distance`` is the squared distance from the place's shares to the mean of its segment,
-    computed over all platforms.
+    Every platform is a coordinate of its own. ``distance`` is the squared distance from the
+    place's shares to the mean of its segment.
     """
     attempts = F.sum("count").over(Window.partitionBy(*_PLACE))
     shares = (
@@ -44,26 +41,15 @@ def place_segments(
 
 
 def _assign_segments(shares: DataFrame, segments: int, seed: int, work: str) -> DataFrame:
-    rarity = (-F.sum(F.col("share") ** 2)).alias("rarity")
-    platforms = materialize(shares.groupBy(_PLATFORM).agg(rarity), work)
-    width = min(platforms.count(), _MAX_COORDINATES)
+    platforms = coordinates(shares, _PLATFORM, work)
+    width = platforms.count()
     if width == 0:
         return shares.select(*_PLACE, F.lit(0).alias("segment"))
 
-    ranked = number_rows(platforms, "rank", order_by=["rarity", _PLATFORM], work=work)
-    coordinates = ranked.select(_PLATFORM, (F.col("rank") % width).cast("int").alias("coordinate"))
-    profiles = (
-        join_lookup(shares, coordinates, [_PLATFORM])
-        .repartition(*_PLACE)
-        .groupBy(*_PLACE)
-        .pivot("coordinate", list(range(width)))
-        .sum("share")
-        .fillna(0.0)
-    )
-    # The assembler stores a vector sparsely when most of its coordinates are zero.
-    assembler = VectorAssembler(inputCols=profiles.columns[len(_PLACE) :], outputCol="features")
-    assembled = assembler.transform(profiles).select(*_PLACE, "features")
-    vectors = materialize(assembled.sortWithinPartitions(*_PLACE), work)
+    entries = F.collect_list(F.struct("index", F.col("share").alias("value")))
+    per_place = join_lookup(shares, platforms, [_PLATFORM]).groupBy(*_PLACE)
+    profiles = per_place.agg(sparse_vector(width, entries).alias("features"))
+    vectors = materialize(profiles.sortWithinPartitions(*_PLACE), work)
     # The block solver fails when there are fewer distinct vectors than segments.
     k_means = KMeans(k=segments, seed=seed, maxIter=50, solver="row", predictionCol="segment")
     return k_means.fit(vectors).transform(vectors).select(*_PLACE, "segment")

@@ -22,6 +22,7 @@ from starloom.operators.joins import join_lookup, union_all
 from starloom.sources.scratch import materialize, work_folder
 
 _CELL = ("nombre_plataforma", "tipo_dispositivo", "sistema_operativo", "provincia")
+_SLICE = ("attributes", *_CELL)
 _SPIKE = ("first_day", "last_day")
 _COUNTS = ("attempts", "failures", "expected")
 # A usual rate leans on that of the wider group as if by this many attempts.
@@ -34,26 +35,24 @@ class SpikeRules:
 
     A slice is unusual if its failures are ``min_ratio`` times the expected ones, with a log
     likelihood ratio of ``min_evidence`` against chance. Every fixed attribute costs
-    ``attribute_cost`` of that, so a narrower slice has to explain better. The slice's excess must
-    also be ``min_share`` of all failures expected at the time.
+    ``attribute_cost`` of that, so a narrower slice has to explain better.
     """
 
     min_ratio: float = 1.5
     min_evidence: float = 9.0
     attribute_cost: float = 4.0
-    min_share: float = 0.02
-    max_explanations: int = 3
 
 
 def explain_failure_spikes(log: DataFrame, rules: SpikeRules | None = None) -> DataFrame:
-    """One row per spike and explanation, the strongest with ``rank`` 1.
+    """One row per slice and run of consecutive days on which it explains a rise in failures.
 
-    A day is unusual if all traffic is, or one platform, device, system or province. Consecutive
-    such days are one spike. It is explained greedily: take the slice with the most evidence,
-    remove its cells, and repeat, so that no failure is explained twice.
+    Every slice is tested on every day, however narrow it is. A day is explained greedily: take
+    the slice with the most evidence, remove its cells, and repeat until nothing unusual is left.
+    So no failure is explained twice, and no outage hides another.
 
-    ``attributes`` lists the columns that the slice fixes, and the others are null.
-    ``excess_share`` is the slice's part of the excess of all the spike's explanations.
+    ``attributes`` lists the columns that the slice fixes, and the others are null. ``rank`` orders
+    the explanations of the same days. ``excess_share`` is the slice's part of the whole excess on
+    its days: that of all explanations, and any that is left unexplained.
     """
     rules = rules or SpikeRules()
     counts = (
@@ -64,23 +63,22 @@ def explain_failure_spikes(log: DataFrame, rules: SpikeRules | None = None) -> D
     with work_folder(log.sparkSession) as work:
         cells = materialize(_with_expected_failures(materialize(counts, work), work), work)
         test = _SliceTest(rules, _dispersion(cells))
-        in_spikes = join_lookup(cells, materialize(_spike_days(cells, test), work), ["fecha"])
-        left = materialize(in_spikes.groupBy(*_SPIKE, *_CELL).agg(*sums(*_COUNTS)), work)
-        explanations = []
-        for rank in range(1, rules.max_explanations + 1):
-            best = materialize(_best_slices(left, test).withColumn("rank", F.lit(rank)))
-            explanations.append(best)
-            left = _outside(left, best)
-
-    return union_all(explanations).select(
+        explained = materialize(_explain(cells, test, work), work)
+        days = explained.join(_whole_excess(cells, explained), "fecha")
+        runs = days.withColumn("run", run_of_days("fecha", *_SLICE)).groupBy(*_SLICE, "run")
+        span = (F.min("fecha").alias("first_day"), F.max("fecha").alias("last_day"))
+        spikes = materialize(runs.agg(*span, *sums(*_COUNTS, "evidence", "whole_excess")))
+
+    strongest_first = Window.partitionBy(*_SPIKE).orderBy(F.desc("evidence"), *_SLICE)
+    return spikes.select(
         *_SPIKE,
-        "rank",
+        F.row_number().over(strongest_first).alias("rank"),
         F.array_join("attributes", ", ").alias("attributes"),
         *_CELL,
         "attempts",
         "failures",
         F.col("expected").alias("expected_failures"),
-        (_excess() / F.sum(_excess()).over(Window.partitionBy(*_SPIKE))).alias("excess_share"),
+        (_excess() / F.col("whole_excess")).alias("excess_share"),
         "evidence",
     )
 
@@ -92,22 +90,16 @@ class _SliceTest:
     rules: SpikeRules
     dispersion: float
 
-    def unusual_slices(self, cells: DataFrame, period: tuple[str, ...], width: int) -> DataFrame:
-        """Per period, the unusual slices that fix up to ``width`` attributes."""
-        subsets = [subset for size in range(width + 1) for subset in combinations(_CELL, size)]
+    def unusual_slices(self, cells: DataFrame) -> DataFrame:
+        """Each day's unusual slices, with their counts and ``evidence``."""
+        subsets = [subset for size in range(len(_CELL) + 1) for subset in combinations(_CELL, size)]
         fixed = F.array_compact(F.array(*(F.when(F.grouping(name) == 0, name) for name in _CELL)))
-        in_period = F.max("expected").over(Window.partitionBy(*period))
-        stands_out = (F.col("evidence") >= self.rules.min_evidence) & (
-            F.col("failures") >= self.rules.min_ratio * F.col("expected")
-        )
         return (
-            cells.groupingSets([[*period, *subset] for subset in subsets], *period, *_CELL)
+            cells.groupingSets([["fecha", *subset] for subset in subsets], "fecha", *_CELL)
             .agg(fixed.alias("attributes"), *sums(*_COUNTS))
+            .where(F.col("failures") >= self.rules.min_ratio * F.col("expected"))
             .withColumn("evidence", self._evidence())
-            # The slice of all traffic stays for now, since it gives the period's expected total.
-            .where(stands_out | (F.array_size("attributes") == 0))
-            .withColumn("matters", _excess() >= self.rules.min_share * in_period)
-            .where(stands_out & F.col("matters"))
+            .where(F.col("evidence") >= self.rules.min_evidence)
         )
 
     def _evidence(self) -> Column:
@@ -163,29 +155,35 @@ def _dispersion(cells: DataFrame) -> float:
     return max(median or 1.0, 1.0)
 
 
-def _spike_days(cells: DataFrame, test: _SliceTest) -> DataFrame:
-    """Each unusual day with the first and last day of its spike."""
-    days = test.unusual_slices(cells, ("fecha",), width=1).select("fecha").distinct()
-    spike = Window.partitionBy("run")
-    return days.withColumn("run", run_of_days("fecha")).select(
-        "fecha",
-        F.min("fecha").over(spike).alias("first_day"),
-        F.max("fecha").over(spike).alias("last_day"),
-    )
+def _explain(cells: DataFrame, test: _SliceTest, work: str) -> DataFrame:
+    """The slices chosen for each day. A pass looks only at the days that still had one."""
+    chosen = []
+    while True:
+        best = materialize(_best_slices(test.unusual_slices(cells)), work)
+        chosen.append(best)
+        if best.isEmpty():
+            return union_all(chosen)
+        cells = materialize(_outside(cells, best), work)
 
 
-def _best_slices(cells: DataFrame, test: _SliceTest) -> DataFrame:
-    """Each spike's unusual slice with the most evidence, if it has one."""
-    best = F.max(F.struct("evidence", "attributes", *_CELL, *_COUNTS)).alias("best")
-    unusual = test.unusual_slices(cells, _SPIKE, width=len(_CELL))
-    return unusual.groupBy(*_SPIKE).agg(best).select(*_SPIKE, "best.*")
+def _best_slices(unusual: DataFrame) -> DataFrame:
+    """Each day's slice with the most evidence."""
+    best = F.max(F.struct("evidence", *_SLICE, *_COUNTS)).alias("best")
+    return unusual.groupBy("fecha").agg(best).select("fecha", "best.*")
 
 
 def _outside(cells: DataFrame, slices: DataFrame) -> DataFrame:
-    """The cells that their spike's slice does not cover. Spikes without a slice are finished."""
-    chosen = slices.select(*_SPIKE, F.struct("attributes", *_CELL).alias("slice"))
+    """The cells that their day's slice does not cover. Days without a slice are finished."""
+    chosen = slices.select("fecha", F.struct(*_SLICE).alias("slice"))
     differs = [
         F.array_contains("slice.attributes", name) & ~F.equal_null(name, f"slice.{name}")
         for name in _CELL
     ]
-    return join_lookup(cells, chosen, _SPIKE).where(reduce(or_, differs)).drop("slice")
+    return join_lookup(cells, chosen, ["fecha"]).where(reduce(or_, differs)).drop("slice")
+
+
+def _whole_excess(cells: DataFrame, explained: DataFrame) -> DataFrame:
+    """Per day, the explained excess, and that of the other traffic unless it did better."""
+    excess = F.sum(_excess()).alias("excess")
+    both = union_all(rows.groupBy("fecha").agg(excess) for rows in (cells, explained))
+    return both.groupBy("fecha").agg(F.max("excess").alias("whole_excess"))

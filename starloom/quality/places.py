@@ -10,7 +10,7 @@ from starloom.functions.names import fold_spelling, has_province
 from starloom.operators.components import connected_components
 from starloom.operators.joins import join_lookup
 from starloom.schema import PLACE
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, work_folder
 
 _ID = PLACE.primary_key
 _NAME = PLACE.natural_key
@@ -47,8 +47,9 @@ def spelling_clusters(places: DataFrame) -> DataFrame:
 
     A cluster is named after its smallest id. A place with a null name stands alone.
     """
-    names = materialize(_first_copies(places))
-    members = connected_components(_later_copies(places, names).union(_typo_links(names)))
+    with work_folder(places.sparkSession) as work:
+        names = materialize(_first_copies(places), work)
+        members = connected_components(_later_copies(places, names).union(_typo_links(names)))
     sizes = members.groupBy(F.col("root").alias("cluster_id")).agg(F.count("*").alias("others"))
     clustered = places.join(members, places[_ID] == members["node"], "left").select(
         _ID, F.coalesce("root", _ID).alias("cluster_id")

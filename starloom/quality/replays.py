@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.csv_fields import is_blank
 from starloom.functions.measures import total
 from starloom.operators.joins import join_lookup, union_all
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, work_folder
 
 _FINGERPRINT = ("n_lines", "hash_sum")
 
@@ -30,17 +30,18 @@ def replayed_files(
     files = lines.groupBy("archivo").agg(
         F.count_if(filled).alias("n_lines"), total(hashes).alias("hash_sum")
     )
-    pending, settled = materialize(files), []
-    while True:
-        firsts = pending.groupBy(*_FINGERPRINT).agg(F.min("archivo").alias("original"))
-        proposed = materialize(join_lookup(pending, firsts, _FINGERPRINT))
-        different = _different_from_original(lines.where(filled), proposed)
-        pending = materialize(pending.join(different, "archivo", "left_semi"))
-        settled.append(proposed.join(pending, "archivo", "left_anti"))
-        if pending.isEmpty():
-            break
-    is_replay = F.col("archivo") != F.col("original")
-    return union_all(settled).select("archivo", "n_lines", "original", is_replay.alias("is_replay"))
+    with work_folder(lines.sparkSession) as work:
+        pending, settled = materialize(files, work), []
+        while True:
+            firsts = pending.groupBy(*_FINGERPRINT).agg(F.min("archivo").alias("original"))
+            proposed = materialize(join_lookup(pending, firsts, _FINGERPRINT), work)
+            different = _different_from_original(lines.where(filled), proposed)
+            pending = materialize(pending.join(different, "archivo", "left_semi"), work)
+            settled.append(proposed.join(pending, "archivo", "left_anti"))
+            if pending.isEmpty():
+                break
+        is_replay = (F.col("archivo") != F.col("original")).alias("is_replay")
+        return materialize(union_all(settled).select("archivo", "n_lines", "original", is_replay))
 
 
 def _different_from_original(lines: DataFrame, proposed: DataFrame) -> DataFrame:

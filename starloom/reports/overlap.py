@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import join_lookup
+from starloom.operators.vectors import coordinates, indicator_vector
 from starloom.schema import FACT, PLATFORM, SUCCESSES
+from starloom.sources.scratch import materialize
 from starloom.sources.tables import Tables
 
-_ALL_NAMES = 2**31 - 1
-
 
 def platform_overlap(tables: Tables) -> DataFrame:
     """Shared places and their Jaccard index, for each pair of platforms that share any.
@@ -22,29 +21,26 @@ def platform_overlap(tables: Tables) -> DataFrame:
     its platforms, and a platform's shared places with every other are the sum of its places'
     vectors. So no row is ever made per place and pair, and the sums combine before the shuffle.
     """
-    platforms = tables[PLATFORM.name].where(F.isnotnull("nombre_plataforma"))
+    names = coordinates(tables[PLATFORM.name], "nombre_plataforma")
+    platforms = tables[PLATFORM.name].join(names, "nombre_plataforma")
     used = tables[FACT.name].where(F.isnotnull("id_ubicacion") & (F.col(SUCCESSES) > 0))
     places = (
-        join_lookup(used, platforms, [PLATFORM.primary_key])
+        join_lookup(used, materialize(platforms), [PLATFORM.primary_key])
         .groupBy("id_ubicacion")
-        .agg(F.collect_set("nombre_plataforma").alias("names"))
-    )
-    encoder = CountVectorizer(inputCol="names", outputCol="vector", vocabSize=_ALL_NAMES).fit(
-        platforms.select(F.array("nombre_plataforma").alias("names"))
+        .agg(F.collect_set("index").alias("indexes"))
+        .withColumn("vector", indicator_vector(names.count(), F.col("indexes")))
     )
-    names = F.lit(encoder.vocabulary).cast("array<string>")
     counts, shared = vector_to_array(F.col("sums")).cast("array<long>"), F.col("shared_places")
     # A platform shares no more places with another than with itself.
-    places_b = F.max(shared).over(Window.partitionBy("platform_b"))
-    return (
-        encoder.transform(places)
-        .select(F.explode("names").alias("platform_a"), "vector")
-        .groupBy("platform_a")
+    places_b = F.max(shared).over(Window.partitionBy("b"))
+    pairs = (
+        places.select(F.explode("indexes").alias("a"), "vector")
+        .groupBy("a")
         .agg(F.count("*").alias("places_a"), Summarizer.sum(F.col("vector")).alias("sums"))
-        .select("platform_a", "places_a", F.posexplode(counts).alias("index", "shared_places"))
+        .select("a", "places_a", F.posexplode(counts).alias("b", "shared_places"))
         .where(shared > 0)
-        .withColumn("platform_b", F.get(names, "index"))
         .withColumn("jaccard", shared / (F.col("places_a") + places_b - shared))
-        .where(F.col("platform_a") < F.col("platform_b"))
-        .select("platform_a", "platform_b", "shared_places", "jaccard")
+        .where(F.col("a") < F.col("b"))
     )
+    named = pairs.join(names.toDF("platform_a", "a"), "a").join(names.toDF("platform_b", "b"), "b")
+    return named.select("platform_a", "platform_b", "shared_places", "jaccard")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import product
-from math import isfinite, log
+from math import inf, isfinite, log
 from random import Random
 from statistics import fmean
 
@@ -13,10 +13,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.models.failure_risk import score_later_attempts
+from starloom.models.failure_risk import fit_failure_model, score_later_attempts
 from starloom.models.forecast import demand_forecast
 from starloom.models.segments import place_segments
 from starloom.models.spikes import explain_failure_spikes
+from starloom.operators.attempts import countable
 from starloom.queries import estimates
 from starloom.queries.shared_sql import LOG_ROWS
 from starloom.sources.tables import TableFolder
@@ -90,6 +91,13 @@ def test_a_log_of_only_failures_still_gives_probabilities(spark):
     assert 0.5 < unseen < seen < 1
 
 
+def test_the_failure_model_keeps_every_term(spark):
+    names = spark.range(150_000).select(F.col("id").cast("string").alias("plataforma"))
+    rows = log_of(spark, [attempt(0)]).drop("plataforma").join(names)
+    effects = fit_failure_model(countable(rows)).setup_effects
+    assert effects.select("term").distinct().count() == 2 * 150_000 + 2
+
+
 def test_the_forecast_covers_every_platform_and_beats_repeating_last_week(spark, data_dir):
     counts = Counter(attempts_of(data_dir, "plataforma, fecha_date"))
     platforms = {platform for platform, day in counts if day < FIRST_DAY}
@@ -113,6 +121,21 @@ def test_the_forecast_follows_the_week_and_ignores_the_future(spark):
         assert (name, forecast) == ("A", pytest.approx(90 if day.weekday() > 4 else 30, rel=0.05))
 
 
+def test_old_attempts_still_count_in_the_forecast(spark):
+    forecast = demand_forecast(log_of(spark, [attempt(day="2024-03-01")] * 100), FIRST_DAY)
+    assert all(0 < row[-1] < 0.01 for row in rows_of(forecast))
+
+
+@pytest.mark.parametrize("limit, factor", [(1, 1), (1.25, 1.25), (inf, 1.9)])
+def test_the_season_survives_an_empty_week_and_keeps_to_its_limit(spark, limit, factor):
+    volumes = {back: 100 if 336 < back <= 364 else 50 for back in range(1, 500)}
+    volumes |= dict.fromkeys(range(400, 407), 0)
+    days = [str(FIRST_DAY - timedelta(days=back)) for back, n in volumes.items() for _ in range(n)]
+    rows = log_of(spark, (attempt(day=day) for day in days))
+    forecast = demand_forecast(rows, FIRST_DAY, max_seasonal_change=limit)
+    assert fmean(row[-1] for row in rows_of(forecast)) == pytest.approx(50 * factor, rel=0.06)
+
+
 def test_segments_are_tight_and_their_distances_exact(spark, data_dir):
     mixes = defaultdict(Counter)
     for city, province, platform in attempts_of(data_dir, "ciudad, provincia, plataforma"):
@@ -143,6 +166,14 @@ def test_fewer_mixes_than_segments_each_get_their_own(spark, platforms):
     assert all(distance == 0 for _, distance in found)
 
 
+def test_places_are_told_apart_among_hundreds_of_platforms(spark):
+    used = product(range(50), range(128))
+    rows = [attempt(place=f"{n}, Salta", platform=f"{n < 30} {name}") for n, name in used]
+    found = rows_of(place_segments(log_of(spark, rows)), "segment", "distance")
+    assert sorted(Counter(segment for segment, _ in found).values()) == [20, 30]
+    assert max(distance for _, distance in found) < 1e-12
+
+
 def traffic(outages: dict[int, list[dict]], crowded_day: int | None = None) -> list[tuple]:
     """Forty days of attempts. On a day of ``outages``, the slices listed for it mostly fail.
 
@@ -180,6 +211,42 @@ def test_planted_outages_are_found_and_named(spark):
     assert rows_of(spikes, "attributes")[1] == ("nombre_plataforma, sistema_operativo",)
 
 
+def grid(spark, outage: str):
+    """Sixty days of 20 platforms in 20 provinces. A fifth fails, and all where ``outage`` holds."""
+    cells = spark.range(60 * 400 * 40).selectExpr(
+        "id", "int(id % 60) AS day", "id DIV 60 % 20 AS platform", "id DIV 1200 % 20 AS province"
+    )
+    return cells.selectExpr(
+        "string(date'2024-03-01' + day) AS fecha",
+        "concat('x, ', province) AS localidad",
+        "string(platform) AS plataforma",
+        "'TV' AS dispositivo",
+        "'OS' AS sistema_operativo",
+        f"int(pmod(xxhash64(id), 5) > 0 AND NOT ({outage})) AS conexion_exitosa",
+    )
+
+
+def test_outages_that_follow_each_other_keep_their_own_days(spark):
+    spikes = explain_failure_spikes(grid(spark, "day < 10 AND platform = day DIV 2"))
+    named = spikes.select(F.day("first_day"), F.day("last_day"), "attributes", "nombre_plataforma")
+    expected = [(2 * n + 1, 2 * n + 2, "nombre_plataforma", str(n)) for n in range(5)]
+    assert sorted(rows_of(named)) == expected
+
+
+def test_every_outage_of_one_day_is_named_with_its_share_of_the_whole_excess(spark):
+    spikes = explain_failure_spikes(grid(spark, "day = 5 AND platform < 5 AND province = platform"))
+    found = rows_of(spikes.orderBy("provincia"), "nombre_plataforma", "provincia", "excess_share")
+    assert [row[:2] for row in found] == [(str(n), str(n)) for n in range(5)]
+    assert all(0.1 < share < 0.21 for *_, share in found)
+
+
+def test_the_outage_of_one_platform_in_one_province_is_found(spark):
+    spikes = explain_failure_spikes(grid(spark, "day = 9 AND platform = 3 AND province = 7"))
+    assert rows_of(spikes, "first_day", "nombre_plataforma", "provincia", "failures") == [
+        (date(2024, 3, 10), "3", "7", 40)
+    ]
+
+
 def test_more_traffic_on_a_weak_platform_is_no_spike(spark):
     assert explain_failure_spikes(log_of(spark, traffic({}, crowded_day=9))).isEmpty()
 
