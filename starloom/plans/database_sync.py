@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starloom.schema import FAILURES, STAR, SUCCESSES
+from starloom.schema import FACT, FAILURES, STAR, SUCCESSES
 from starloom.sources.database import Database
 from starloom.sources.store import TableStore
 
@@ -15,10 +15,17 @@ COLUMN_ALIASES = {
 
 
 def export_star(store: TableStore, database: Database) -> None:
-    """Replace the database's five tables, one after the other, with those of one version."""
+    """Fill the database's five tables with those of one version, keeping their constraints.
+
+    The facts are emptied first and filled last, so that no foreign key is ever broken. Existing
+    tables keep their own column names, and missing tables are created.
+    """
     snapshot = store.snapshot()
-    for table in STAR:
-        database.write(snapshot[table.name], table.name)
+    star = {table.name: snapshot[table.name] for table in STAR}
+    database.empty(store.spark, FACT.name)
+    for table, rows in star.items():
+        theirs = {_own_name(name): name for name in database.columns(store.spark, table) or ()}
+        database.write(rows.toDF(*(theirs.get(name, name) for name in rows.columns)), table)
 
 
 def import_star(database: Database, store: TableStore) -> None:
@@ -29,6 +36,9 @@ def import_star(database: Database, store: TableStore) -> None:
     with store.publish() as draft:
         for table in STAR:
             rows = database.read(store.spark, table.name, table.primary_key)
-            names = [COLUMN_ALIASES.get(name.lower(), name.lower()) for name in rows.columns]
             draft.create(table.name, table.schema)
-            draft.append(table.name, rows.toDF(*names))
+            draft.append(table.name, rows.toDF(*map(_own_name, rows.columns)))
+
+
+def _own_name(column: str) -> str:
+    return COLUMN_ALIASES.get(column.lower(), column.lower())
