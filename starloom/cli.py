@@ -8,6 +8,7 @@ import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 from typing import Any
 
@@ -20,8 +21,12 @@ from starloom.plans import (
     daily,
     database_sync,
     dimension_updates,
+    extract,
     load,
     places,
+    repair,
+    resent,
+    retraction,
     staged,
     views,
     warehouse,
@@ -32,6 +37,7 @@ from starloom.reports import warehouse as warehouse_reports
 from starloom.schema import DEVICE, LOG, PLACE, STAGED
 from starloom.session import build_session
 from starloom.sources.database import Database
+from starloom.sources.extract_files import write_extract_files
 from starloom.sources.files import Files
 from starloom.sources.store import TableStore
 from starloom.sources.tables import TableFolder, read_table, stream_table
@@ -73,6 +79,7 @@ _STORE = _argument("store", "location of the store")
 _LOG = _argument("log", "attempt log, as Parquet")
 _FOLDER = _argument("folder", "folder of delivered CSV files")
 _STAGED = _argument("staged", "staging extracts, as Parquet")
+_EXTRACTS = _argument("path", "where the CSV extracts lie")
 _INTERVAL = _argument("--interval", "such as '1 minute'; without it, stop when the input is done")
 _RULES = (
     _argument("--mode", "what to do with stored facts", choices=list(load.Mode), required=True),
@@ -132,6 +139,20 @@ def load_deliveries(spark: SparkSession, args: Namespace) -> None:
     print(f"applied {len(load.load_deliveries(store, log, args.stop_after))} deliveries")
 
 
+@_command(_argument("delivery", "its day, as YYYY-MM-DD", type=date.fromisoformat), _WAREHOUSE)
+def retract(spark: SparkSession, args: Namespace) -> None:
+    """Take a delivery that load-deliveries added out of the facts again."""
+    retraction.retract_delivery(TableStore(spark, args.warehouse), args.delivery)
+
+
+@_command(_LOG, _STORE)
+def drop_resent(spark: SparkSession, args: Namespace) -> None:
+    """Store a log without the stretches that a later delivery sent again, and print where."""
+    store = TableStore(spark, args.store)
+    resent.drop_resent_rows(store, read_table(spark, args.log, LOG))
+    print(*store.snapshot().folders(resent.CLEANED_LOG))
+
+
 @_command(_LOG, _STORE)
 def load_daily(spark: SparkSession, args: Namespace) -> None:
     """Add new deliveries to the fact table per day."""
@@ -151,6 +172,28 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     _MERGES[args.rule](TableStore(spark, args.warehouse), read_table(spark, args.staged, STAGED))
 
 
+@_command(_STAGED, _EXTRACTS)
+def export_staged(spark: SparkSession, args: Namespace) -> None:
+    """Write staging extracts as CSV files for review, and print where."""
+    print(write_extract_files(read_table(spark, args.staged, STAGED), args.path))
+
+
+@_command(_LOG, _WAREHOUSE, _EXTRACTS)
+def export_log(spark: SparkSession, args: Namespace) -> None:
+    """Write a log's counts and ids as a CSV extract for review, without loading it."""
+    tables = TableStore(spark, args.warehouse).snapshot()
+    counts = extract.resolved_counts(read_table(spark, args.log, LOG), tables)
+    print(write_extract_files(counts.withColumn("lote", F.lit(1)), args.path))
+
+
+@_command(_EXTRACTS, _WAREHOUSE)
+def merge_csv(spark: SparkSession, args: Namespace) -> None:
+    """Add reviewed CSV extracts to the facts, refusing bad ones."""
+    store = TableStore(spark, args.warehouse)
+    result = staged.merge_extract_files(store, args.path)
+    _reported(store, staged.REFUSED_EXTRACTS, result).show(truncate=False)
+
+
 @_command(
     _argument("offered", "rows to offer, as Parquet"),
     _STORE,
@@ -175,6 +218,12 @@ def merge_places(spark: SparkSession, args: Namespace) -> None:
     places.merge_duplicate_places(TableStore(spark, args.warehouse))
 
 
+@_command(_WAREHOUSE)
+def repair_warehouse(spark: SparkSession, args: Namespace) -> None:
+    """Make all key, reference and length constraints hold, setting aside what cannot be mended."""
+    repair.repair_warehouse(TableStore(spark, args.warehouse))
+
+
 @_command(_WAREHOUSE)
 def store_view(spark: SparkSession, args: Namespace) -> None:
     """Build the status view anew and store it."""

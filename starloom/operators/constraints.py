@@ -6,18 +6,23 @@ at any time. Clean tables give no rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.errors import IntegrityError
 from starloom.functions.faults import all_present
 from starloom.functions.names import is_too_long
 from starloom.operators.joins import join_lookup, union_all
-from starloom.schema import DIMENSIONS, FACT, FACT_KEY, Table
+from starloom.schema import DIMENSIONS, FACT, FACT_KEY, STAR, Table
 from starloom.sources.tables import Tables
 
+# Columns with room for any key of the star.
+_KEY_NUMBERS = tuple(f"number_{place}" for place in range(len(FACT_KEY)))
+_KEY_TEXTS = ("text_0", "text_1")
+
 
 def repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
     """One row per null-free natural key that several rows hold. Nulls never clash."""
@@ -78,28 +83,78 @@ def overlong_values(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def require_no_new_violations(rows: DataFrame, table: Table, last_id: int, star: Tables) -> None:
-    """Raise ``IntegrityError`` if a row with an id above ``last_id`` breaks any constraint.
+def require_no_new_violations(
+    star: Tables, last_ids: Mapping[str, int], tables: Sequence[Table] = STAR
+) -> None:
+    """Raise ``IntegrityError`` if a row of ``tables`` with an id above ``last_ids`` breaks a rule.
 
     Faults among older rows do not count, so they never block a new load. A new fact must also
     have all four ids, and their members must be in ``star``.
     """
-    key = F.col(table.primary_key)
-    added = rows.where(key.isNull() | (key > last_id))
-    checks = {
-        "primary key": primary_key_faults(added, table),
-        "natural key": repeated_keys(rows, table).where(F.col("last_id") > last_id),
-    }
-    if table.text_columns:
-        checks["length"] = overlong_values(added, table)
+    is_new = {table: F.lit(False) for table in DIMENSIONS}
+    for table in tables:
+        key = table.primary_key
+        is_new[table] = F.isnull(key) | (F.col(key) > last_ids[key])
+    _require(union_all(_claims(star[t.name], t, new, t in tables) for t, new in is_new.items()))
+
+
+def require_no_violations(star: Tables) -> None:
+    """Raise ``IntegrityError`` if any row of the star breaks a constraint. Null ids do not."""
+    claims = union_all(_claims(star[table.name], table, F.lit(True), True) for table in STAR)
+    _require(claims.where(F.col("kind") != "null reference"))
+
+
+def _claims(rows: DataFrame, table: Table, judged: Column, with_natural_key: bool) -> DataFrame:
+    """What each row says about keys, so that one scan and one aggregation check all constraints.
+
+    A row *holds* its primary and natural key. A fact that is ``judged`` needs someone to hold each
+    id that it points to. A fault within a row is a need that nobody can meet.
+    """
+
+    def claim(of: Table, kind: str, holds: bool, key: Sequence[str], given: Column) -> Column:
+        numbers = [F.col(name) for name in key if name not in of.text_columns]
+        texts = [F.col(name) for name in key if name in of.text_columns]
+        fields = {
+            "table_name": F.lit(of.name),
+            "kind": F.lit(kind),
+            **{name: value.cast("long") for name, value in _padded(_KEY_NUMBERS, numbers)},
+            **{name: value.cast("string") for name, value in _padded(_KEY_TEXTS, texts)},
+            "holds": F.lit(holds),
+            "judged": judged,
+        }
+        return F.when(given, F.struct(*(value.alias(name) for name, value in fields.items())))
+
+    own_id, name = [table.primary_key], table.natural_key
+    claims = [claim(table, "primary key", True, own_id, F.lit(True))]
+    if with_natural_key:
+        claims.append(claim(table, "natural key", True, name, all_present(*name)))
+    for column in table.text_columns:
+        claims.append(claim(table, "length", False, own_id, judged & is_too_long(F.col(column))))
     if table is FACT:
-        checks["null reference"] = added.where(~all_present(*FACT_KEY))
-        checks["unknown reference"] = missing_members(added, star, keep=())
-    faults = union_all(found.select(F.lit(kind).alias("kind")) for kind, found in checks.items())
-    per_kind = faults.groupBy("kind").count().collect()
-    if per_kind:
-        details = ", ".join(f"{kind}: {count}" for kind, count in sorted(per_kind))
-        raise IntegrityError(f"the load would add violations to {table.name} ({details})")
+        claims.append(claim(table, "null reference", False, own_id, judged & ~all_present(*name)))
+        for each in DIMENSIONS:
+            points = judged & F.isnotnull(each.primary_key)
+            claims.append(claim(each, "primary key", False, [each.primary_key], points))
+    return rows.select(F.inline(F.array(*claims))).where(F.isnotnull("kind"))
+
+
+def _padded(names: Sequence[str], values: Sequence[Column]) -> Iterable[tuple[str, Column]]:
+    return zip_longest(names, values, fillvalue=F.lit(None))
+
+
+def _require(claims: DataFrame) -> None:
+    keys = claims.groupBy("table_name", "kind", *_KEY_NUMBERS, *_KEY_TEXTS).agg(
+        F.count_if("holds").alias("holders"), F.bool_or("judged").alias("judged")
+    )
+    is_id = F.col("kind") == "primary key"
+    faulty = F.col("judged") & ((F.col("holders") != 1) | (is_id & F.isnull(_KEY_NUMBERS[0])))
+    unknown = is_id & (F.col("holders") == 0)
+    table = F.when(unknown, FACT.name).otherwise(F.col("table_name"))
+    kind = F.when(unknown, "unknown reference").otherwise(F.col("kind"))
+    faults = sorted(keys.where(faulty).groupBy(table, kind).count().collect())
+    if faults:
+        details = ", ".join(f"{table} ({kind}: {count})" for table, kind, count in faults)
+        raise IntegrityError(f"the new version would break constraints of {details}")
 
 
 def _key_groups(rows: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:

@@ -121,6 +121,19 @@ def file_verdicts(records: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
+def refusals(unread: DataFrame) -> DataFrame:
+    """Verdicts, as in ``file_verdicts``, on files that gave no lines for some ``reason``."""
+    return unread.selectExpr(
+        "archivo",
+        "0L AS records",
+        "false AS header_ok",
+        "bigint(NULL) AS bad_records",
+        "bigint(NULL) AS first_bad_line",
+        "false AS accepted",
+        "reason",
+    )
+
+
 def accepted_records(records: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The records of the accepted files as a raw log, in which ``seq`` is the line number."""
     refused = verdicts.where(~F.col("accepted")).select("archivo")

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
 from starloom.functions.faults import all_present, first_that_applies
-from starloom.operators.joins import join_lookup, join_lookups, union_all, without_stored_keys
+from starloom.operators.joins import (
+    fits_broadcast,
+    join_lookup,
+    join_lookups,
+    union_all,
+    without_stored_keys,
+)
+from starloom.operators.numbering import SEQUENCE
 from starloom.schema import DIMENSIONS, FACT, FACT_KEY, PLACE, Dimension
 from starloom.sources.tables import Tables
 
@@ -29,15 +36,31 @@ def unseen_members(
 
     It carries the attributes and the ``order`` columns of the key's first row, nulls included.
     """
-    key = dimension.natural_key
-    first_row = F.min(F.struct(*order, *dimension.attributes)).alias("first")
-    members = seen.where(all_present(*key)).groupBy(*key).agg(first_row).select(*key, "first.*")
-    return without_stored_keys(members, stored, key)
+    return unseen_in_dimensions({dimension: seen}, {dimension.name: stored}, order).drop(SEQUENCE)
+
+
+def unseen_in_dimensions(
+    seen: Mapping[Dimension, DataFrame], stored: Tables, order: Sequence[str]
+) -> DataFrame:
+    """``unseen_members`` of several dimensions in one pass, ready for ``number_sequences``."""
+    parts = []
+    for dimension, rows in seen.items():
+        key = dimension.natural_key
+        known = stored[dimension.name].select(*key, F.lit(True).alias("known"))
+        both = union_all([rows, known]).where(all_present(*key))
+        parts.append(both.withColumn(SEQUENCE, F.lit(dimension.primary_key)))
+    keys = [SEQUENCE, *(name for dimension in seen for name in dimension.natural_key)]
+    attributes = [name for dimension in seen for name in dimension.attributes]
+    first_row = F.min(F.struct(*order, *attributes)).alias("first")
+    members = union_all(parts).groupBy(*keys).agg(first_row, F.count("known").alias("known"))
+    return members.where("known = 0").select(*keys, "first.*")
 
 
 def member_ids(members: DataFrame, dimension: Dimension) -> DataFrame:
     """The smallest id for each grain value, so that repeated members never multiply rows."""
     key = dimension.primary_key
+    if fits_broadcast(members):
+        members = members.coalesce(1)  # Spares a small dimension its shuffle.
     return members.groupBy(*dimension.grain_columns).agg(F.min(key).alias(key))
 
 
@@ -71,14 +94,14 @@ def highest_id(rows: DataFrame, key: str) -> int:
     return _highest(rows.select(key))[key]
 
 
-def highest_ids(tables: Tables) -> dict[str, int]:
-    """``highest_id`` for all five primary keys of the star, in one job.
+def highest_ids(tables: Tables, dimensions: Sequence[Dimension] = DIMENSIONS) -> dict[str, int]:
+    """``highest_id`` for the primary keys of the facts and of these dimensions, in one job.
 
     Ids that facts point to count even if no member has them. Otherwise a new member could
     inherit the facts of a lost one.
     """
     in_facts = tables[FACT.name].select(FACT.primary_key, *FACT_KEY)
-    in_members = [tables[dimension.name].select(dimension.primary_key) for dimension in DIMENSIONS]
+    in_members = [tables[dimension.name].select(dimension.primary_key) for dimension in dimensions]
     return _highest(union_all([in_facts, *in_members]))
 
 

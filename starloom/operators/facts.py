@@ -5,7 +5,7 @@ a stored key that holds a null matches nothing. Facts are never deleted and keep
 
 An upsert takes changes from ``with_spare_ids``. Those are materialized, so Spark knows their
 size: small changes are broadcast and the facts are not shuffled at all, and large ones meet the
-facts in a plain shuffle join that adaptive execution can split.
+facts in a shuffle join in which a hot fact key is salted.
 """
 
 from __future__ import annotations
@@ -17,15 +17,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.faults import all_present
-from starloom.functions.measures import total
+from starloom.functions.measures import sums, total
 from starloom.operators.batches import FAILURES_IF_NEW
-from starloom.operators.joins import fits_broadcast, join_dimensions, without_stored_keys
-from starloom.operators.numbering import number_rows
+from starloom.operators.joins import (
+    fits_broadcast,
+    join_dimensions,
+    join_lookup,
+    without_stored_keys,
+)
+from starloom.operators.numbering import SEQUENCE, Numbered, number_sequences
 from starloom.schema import FACT, FACT_KEY, FAILURES, GRAIN, MEASURES, SUCCESSES
 from starloom.sources.tables import Tables
 
 _KEY = list(FACT_KEY)
 
+# Makes a measure from its stored value and its change.
+_Combine = Callable[[Column, Column], Column]
+
 
 def unresolved(staged: DataFrame) -> DataFrame:
     """The staged rows with a null id, which no merge can apply."""
@@ -53,12 +61,14 @@ def unmatched_changes(facts: DataFrame, changes: DataFrame) -> DataFrame:
     return without_stored_keys(changes, narrow_to(facts, changes), _KEY)
 
 
-def with_spare_ids(changes: DataFrame, last_id: int, work: str | None = None) -> DataFrame:
+def with_spare_ids(changes: DataFrame, last_id: int, work: str | None = None) -> Numbered:
     """Give each change the id above ``last_id`` that it gets if it turns out to be a new fact.
 
     The ids of matched changes stay unused, as with a database sequence.
     """
-    return number_rows(changes, FACT.primary_key, last_id, work=work)
+    key = FACT.primary_key
+    named = changes.withColumn(SEQUENCE, F.lit(key))
+    return number_sequences(named, {key: last_id}, work=work)[key]
 
 
 def add_to_matched(
@@ -73,8 +83,7 @@ def upsert_overwrite(facts: DataFrame, changes: DataFrame, changed_only: bool =
 
     The result is the whole table, or with ``changed_only`` just the facts that were written.
     """
-    updated = _update(facts, changes, MEASURES, lambda stored, change: change, changed_only)
-    return updated.unionByName(unmatched_changes(facts, changes).select(*FACT.columns))
+    return _upsert(facts, changes, lambda _, change: change, FAILURES, F.lit(True), changed_only)
 
 
 def upsert_additive(facts: DataFrame, changes: DataFrame, changed_only: bool = False) -> DataFrame:
@@ -82,13 +91,18 @@ def upsert_additive(facts: DataFrame, changes: DataFrame, changed_only: bool = F
 
     A new fact starts with the change's ``FAILURES_IF_NEW``, and is not inserted if that is null.
     """
-    updated = _update(facts, changes, MEASURES, add, changed_only)
-    inserted = (
-        unmatched_changes(facts, changes.where(F.isnotnull(FAILURES_IF_NEW)))
-        .withColumn(FAILURES, F.col(FAILURES_IF_NEW))
-        .select(*FACT.columns)
+    return _upsert(facts, changes, add, FAILURES_IF_NEW, F.isnotnull(FAILURES_IF_NEW), changed_only)
+
+
+def combine_repeated_keys(facts: DataFrame) -> DataFrame:
+    """One fact per null-free key, under its smallest id. Facts with a null id stay apart."""
+    apart = F.when(~all_present(*FACT_KEY), F.col(FACT.primary_key))
+    combined = facts.groupBy(*FACT_KEY, apart).agg(
+        F.min(FACT.primary_key).alias(FACT.primary_key),
+        *sums(*MEASURES),
+        F.count("*").alias("merged_rows"),
     )
-    return updated.unionByName(inserted)
+    return combined.select(*FACT.columns, "merged_rows")
 
 
 def stored_id(key: str, last_id: int) -> Column:
@@ -102,12 +116,34 @@ def facts_by_name(tables: Tables, last_id: int) -> DataFrame:
     return named.select(stored_id(FACT.primary_key, last_id), *GRAIN, SUCCESSES, FAILURES)
 
 
-def _update(
+def _upsert(
     facts: DataFrame,
     changes: DataFrame,
-    measures: Sequence[str],
-    combine: Callable[[Column, Column], Column],
-    changed_only: bool = False,
+    combine: _Combine,
+    first_failures: str,
+    insertable: Column,
+    changed_only: bool,
+) -> DataFrame:
+    """Combine matched facts with their change, and insert the other changes that are insertable."""
+    if not changed_only:
+        unmatched = unmatched_changes(facts, changes.where(insertable))
+        inserted = unmatched.withColumn(FAILURES, F.col(first_failures)).select(*FACT.columns)
+        return _update(facts, changes, MEASURES, combine).unionByName(inserted)
+    # One scan of the facts gives both the updates and the inserts.
+    packed = facts.select(*_KEY, F.struct(FACT.primary_key, *MEASURES).alias("_stored"))
+    stored = F.col("_stored")
+    updated = (stored[FACT.primary_key], *(combine(stored[name], F.col(name)) for name in MEASURES))
+    names = (FACT.primary_key, *MEASURES)
+    written = {
+        name: F.when(stored.isNull(), F.col(first)).otherwise(update)
+        for name, first, update in zip(names, (*names[:2], first_failures), updated)
+    }
+    joined = changes.join(narrow_to(packed, changes), _KEY, "left")
+    return joined.where(stored.isNotNull() | insertable).withColumns(written).select(*FACT.columns)
+
+
+def _update(
+    facts: DataFrame, changes: DataFrame, measures: Sequence[str], combine: _Combine
 ) -> DataFrame:
     # A measure may be null on either side, so a match is told by the struct around them.
     packed = changes.select(*_KEY, F.struct(*measures).alias("_change"))
@@ -116,5 +152,4 @@ def _update(
         name: F.when(change.isNull(), F.col(name)).otherwise(combine(F.col(name), change[name]))
         for name in measures
     }
-    joined = facts.join(packed, _KEY, "inner" if changed_only else "left")
-    return joined.withColumns(updated).select(*facts.columns)
+    return join_lookup(facts, packed, _KEY, "left").withColumns(updated).select(*facts.columns)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
 from math import inf
+from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,17 @@ from starloom.sources.scratch import materialize
 # `monotonically_increasing_id` holds the row's place in its partition in this many low bits.
 _ROW_BITS = 33
 _LARGEST_ID = 2**63 - 1
+_TAG = "_tag"
+
+# The column that tells `number_sequences` which sequence a row takes its number from.
+SEQUENCE = "_sequence"
+
+
+class Numbered(NamedTuple):
+    """Rows with their numbers, and the ``last`` number that is now taken."""
+
+    rows: DataFrame
+    last: int
 
 
 def number_rows(
@@ -31,15 +43,34 @@ def number_rows(
     Each partition counts its own rows, and only the partition sizes are collected. The rows are
     materialized under ``work``, so a row keeps its number whatever is recomputed later.
     """
+    named = rows.withColumn(SEQUENCE, F.lit(name))
+    return number_sequences(named, {name: after}, order_by, work)[name].rows
+
+
+def number_sequences(
+    rows: DataFrame, after: Mapping[str, int], order_by: Sequence[str] = (), work: str | None = None
+) -> dict[str, Numbered]:
+    """``number_rows`` for several sequences in one pass. ``after`` has the name of each."""
     if order_by:
-        rows = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    tagged = materialize(rows.withColumn(name, F.monotonically_increasing_id()), work)
-    partition = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(tagged.groupBy(partition).count().collect())
-    if after + sum(sizes.values()) > _LARGEST_ID:
-        raise IntegrityError(f"no unused values of {name} are left above {after}")
-    place = F.col(name).bitwiseAND(2**_ROW_BITS - 1)
-    return tagged.withColumn(name, _size_before(partition, sizes) + place + 1 + after)
+        rows = rows.repartitionByRange(SEQUENCE, *order_by)
+    if order_by or len(after) > 1:
+        rows = rows.sortWithinPartitions(SEQUENCE, *order_by)
+    tagged = materialize(rows.withColumn(_TAG, F.monotonically_increasing_id()), work)
+    partition = F.shiftright(_TAG, _ROW_BITS).cast("int")
+    place = F.col(_TAG).bitwiseAND(2**_ROW_BITS - 1)
+    parts = tagged.groupBy(SEQUENCE, partition).agg(F.min(place), F.count("*")).collect()
+    numbered = {}
+    for name, last in after.items():
+        shifts = {}
+        for _, index, first_place, size in sorted(part for part in parts if part[0] == name):
+            shifts[index] = last + 1 - first_place
+            last += size
+        if last > _LARGEST_ID:
+            raise IntegrityError(f"no unused values of {name} are left above {after[name]}")
+        shift = _pick((shifts.get(i, 0) for i in range(max(shifts, default=0) + 1)), partition)
+        own = tagged.where(F.col(SEQUENCE) == name).withColumn(name, place + shift)
+        numbered[name] = Numbered(own.drop(SEQUENCE, _TAG), last)
+    return numbered
 
 
 def with_ranges(
@@ -106,5 +137,9 @@ def _bit(column: str) -> Column:
 def _size_before(part: Column, sizes: Mapping[int, int]) -> Column:
     """The summed size of the parts numbered below ``part``."""
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    totals = ", ".join(f"{size}L" for size in accumulate(in_order, initial=0))
-    return F.get(F.expr(f"array({totals})"), part)
+    return _pick(accumulate(in_order, initial=0), part)
+
+
+def _pick(numbers: Iterable[int], index: Column) -> Column:
+    listed = ", ".join(f"{number}L" for number in numbers)
+    return F.get(F.expr(f"array({listed})"), index)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.csv_records import (
@@ -10,11 +10,12 @@ from starloom.operators.csv_records import (
     file_verdicts,
     parse_records,
     read_layouts,
+    refusals,
     skipped_input,
 )
 from starloom.schema import RAW_VALUES
 from starloom.session import concurrently
-from starloom.sources.deliveries import read_lines
+from starloom.sources.deliveries import read_lines, unread_files
 from starloom.sources.scratch import materialize, work_folder
 from starloom.sources.store import Draft, TableStore
 
@@ -29,11 +30,18 @@ def validate_files(lines: DataFrame) -> DataFrame:
     return file_verdicts(parse_records(lines, layouts), layouts)
 
 
-def screen_files(draft: Draft, lines: DataFrame, work: str) -> DataFrame:
-    """Report a verdict on each file and return the accepted files' records as a raw log."""
+def screen_files(draft: Draft, lines: DataFrame, unread: DataFrame, work: str) -> DataFrame:
+    """Report a verdict on each file, ``unread`` ones too, and return the accepted records."""
     records, layouts = _parse(lines, work)
-    verdicts = draft.report(FILE_VERDICTS, file_verdicts(records, layouts))
-    return accepted_records(records, verdicts)
+    verdicts = file_verdicts(records, layouts).unionByName(refusals(unread))
+    return accepted_records(records, draft.report(FILE_VERDICTS, verdicts))
+
+
+def read_folder(spark: SparkSession, folder: str, work: str) -> list[DataFrame]:
+    """The lines of a folder's files, and the files that give none."""
+    return concurrently(
+        spark, lambda: read_lines(spark, folder, work), lambda: unread_files(spark, folder)
+    )
 
 
 def scan_folder(store: TableStore, folder: str) -> DataFrame:
@@ -43,13 +51,15 @@ def scan_folder(store: TableStore, folder: str) -> DataFrame:
     lengths unchecked.
     """
     with work_folder(store.spark) as work:
-        records, layouts = _parse(read_lines(store.spark, folder, work), work)
+        lines, unread = read_folder(store.spark, folder, work)
+        records, layouts = _parse(lines, work)
+        skipped = skipped_input(records, layouts).unionByName(unread, allowMissingColumns=True)
         readable = records.where(F.isnull("unreadable")).select("archivo", *RAW_VALUES)
         with store.publish() as draft:
             concurrently(
                 store.spark,
                 lambda: draft.replace(SCANNED_RECORDS, readable),
-                lambda: draft.report(SKIPPED_INPUT, skipped_input(records, layouts)),
+                lambda: draft.report(SKIPPED_INPUT, skipped),
             )
     return draft[SCANNED_RECORDS]
 

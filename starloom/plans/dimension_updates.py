@@ -18,10 +18,10 @@ from starloom.operators.dimensions import (
     unseen_members,
 )
 from starloom.operators.numbering import number_rows
-from starloom.schema import Dimension
+from starloom.schema import FACT, FACT_KEY, Dimension
 from starloom.session import concurrently
 from starloom.sources.scratch import materialize, work_folder
-from starloom.sources.store import TableStore
+from starloom.sources.store import Snapshot, TableStore
 
 Match = Literal["cell", "row"]
 
@@ -47,7 +47,7 @@ def extend_from_log(store: TableStore, dimension: Dimension, log: DataFrame) ->
     with store.publish() as draft:
         stored = draft[dimension.name]
         unseen = unseen_members(sightings(normalize(log), dimension), stored, dimension)
-        added = number_rows(unseen, key, highest_id(stored, key), order_by=["seq"])
+        added = number_rows(unseen, key, _last_id(draft, dimension.name, key), order_by=["seq"])
         draft.append(dimension.name, added.drop("seq"))
     return DimensionUpdate(draft[dimension.name], added)
 
@@ -68,7 +68,7 @@ def update_dimension(
     with work_folder(store.spark) as work, store.publish() as draft:
         stored = draft[name]
         unseen = _NEW_ROWS[match](offered.drop(key), stored.drop(key))
-        added = draft.append(name, number_rows(unseen, key, highest_id(stored, key), work=work))
+        added = draft.append(name, number_rows(unseen, key, _last_id(draft, name, key), work=work))
     return DimensionUpdate(draft[name], added)
 
 
@@ -88,3 +88,11 @@ def update_dimension_by_key(
             lambda: draft.report(refused_rows_table(name), screened.where(refused)),
         )
     return DimensionUpdate(draft[name], added)
+
+
+def _last_id(tables: Snapshot, name: str, key: str) -> int:
+    """Ids that facts point to are taken too, or a new member could inherit a lost one's facts."""
+    ids = tables[name].select(key)
+    if FACT.name in tables and key in FACT_KEY:
+        ids = ids.union(tables[FACT.name].select(key))
+    return highest_id(ids, key)

@@ -9,6 +9,7 @@ from starloom.operators.batches import creates_fact
 from starloom.operators.dimensions import resolve_grain_keys
 from starloom.schema import EXTRACT_COLUMNS
 from starloom.sources.store import Draft, TableStore
+from starloom.sources.tables import Tables
 
 EXTRACT = "staging_extract"
 
@@ -20,8 +21,12 @@ def write_extract(draft: Draft, rows: DataFrame) -> DataFrame:
     return draft[EXTRACT]
 
 
+def resolved_counts(log: DataFrame, tables: Tables) -> DataFrame:
+    """The rows of a log's extract. Ids of unknown members are null."""
+    return resolve_grain_keys(count_outcomes(log).where(creates_fact()), tables)
+
+
 def export_extract(store: TableStore, log: DataFrame) -> DataFrame:
-    """Publish the extract of a log without loading it. Ids of unknown members are null."""
+    """Publish the extract of a log without loading it."""
     with store.publish() as draft:
-        counts = count_outcomes(log).where(creates_fact())
-        return write_extract(draft, resolve_grain_keys(counts, draft))
+        return write_extract(draft, resolved_counts(log, draft))

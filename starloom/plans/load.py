@@ -21,28 +21,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import facts
-from starloom.operators.batches import FAILURES_IF_NEW, fold_additive, fold_overwrite
+from starloom.operators.batches import (
+    FAILURES_IF_NEW,
+    fold_additive,
+    fold_overwrite,
+    with_failures_if_new,
+)
 from starloom.operators.constraints import require_no_new_violations
-from starloom.operators.dimensions import highest_ids, resolve_grain_keys, unseen_members
-from starloom.operators.numbering import index_positions, number_rows, with_position
+from starloom.operators.dimensions import resolve_grain_keys, unseen_in_dimensions
+from starloom.operators.numbering import SEQUENCE, index_positions, number_sequences, with_position
 from starloom.operators.summary import LogSummary, summarize
-from starloom.plans.csv_intake import screen_files
+from starloom.plans.csv_intake import read_folder, screen_files
 from starloom.plans.extract import write_extract
-from starloom.plans.progress import DeliveryRecord, delivery_days, rows_of_deliveries
-from starloom.plans.warehouse import reset_star_schema
-from starloom.schema import (
-    DIMENSIONS,
-    FACT,
-    FACT_KEY,
-    FAILURES,
-    GRAIN,
-    STAR,
-    SUCCESSES,
-    Dimension,
-    Table,
+from starloom.plans.progress import (
+    DeliveryRecord,
+    delivery_days,
+    note_taken_ids,
+    rows_of_deliveries,
+    taken_ids,
 )
+from starloom.plans.warehouse import reset_star_schema
+from starloom.schema import DIMENSIONS, FACT, FACT_KEY, FAILURES, GRAIN, STAR, SUCCESSES, Dimension
 from starloom.session import concurrently
-from starloom.sources.deliveries import read_lines
 from starloom.sources.scratch import materialize, work_folder
 from starloom.sources.store import Draft, TableStore
 
@@ -50,9 +50,11 @@ _log = logging.getLogger(__name__)
 
 QUARANTINE = "quarantine"
 LOAD_TOTALS = "load_totals"
+CONTRIBUTIONS = "delivery_contributions"
 APPLIED_DELIVERIES = DeliveryRecord(FACT.name)
+RETRACTABLE_DELIVERIES = DeliveryRecord(CONTRIBUTIONS)
 
-# Writes counts with resolved keys to the facts, and returns the facts that it wrote.
+# Writes changes to the facts, and returns at least the facts that it wrote.
 _Merge = Callable[[DataFrame], DataFrame]
 
 
@@ -103,9 +105,10 @@ def load_csv_folder(
     raises ``FileNotFoundError``.
     """
     with work_folder(spark) as work:
-        lines = read_lines(spark, folder, work)
+        lines, unread = read_folder(spark, folder, work)
         with TableStore(spark, warehouse).publish() as draft:
-            return Load.scan(draft, screen_files(draft, lines, work), work, "archivo").run(rules)
+            accepted = screen_files(draft, lines, unread, work)
+            return Load.scan(draft, accepted, work, "archivo").run(rules)
 
 
 def load_deliveries(
@@ -115,13 +118,17 @@ def load_deliveries(
 
     The record of applied deliveries is published with the tables, every ``per_version``
     deliveries. After a stop or a crash, calling this again goes on exactly where that record ends.
+    What each delivery gave each fact is kept too, so that it can be retracted.
     """
     pending = APPLIED_DELIVERIES.pending(store.snapshot(), log)[:stop_after]
     for start in range(0, len(pending), per_version):
         days = pending[start : start + per_version]
         with work_folder(store.spark) as work, store.publish() as draft:
             APPLIED_DELIVERIES.add(draft, days)
-            Load.scan(draft, rows_of_deliveries(log, days), work, "entrega").run(ADDITIVE)
+            RETRACTABLE_DELIVERIES.add(draft, days)
+            load = Load.scan(draft, rows_of_deliveries(log, days), work, "entrega")
+            load.run(ADDITIVE)
+            draft.append(CONTRIBUTIONS, load.contributions())
         _log.info("applied the deliveries from %s to %s", days[0], days[-1])
     return pending
 
@@ -143,6 +150,8 @@ def first_load(draft: Draft, log: DataFrame) -> None:
         no_ids = {table.primary_key: 0 for table in STAR}
         Load(draft, summary, no_ids, work, index_positions(summary.bitmap(), work)).run(OVERWRITE)
     APPLIED_DELIVERIES.reset(draft, days)
+    RETRACTABLE_DELIVERIES.reset(draft, [])
+    draft.forget(CONTRIBUTIONS)
 
 
 @dataclass(frozen=True)
@@ -163,7 +172,7 @@ class Load:
     def scan(cls, draft: Draft, log: DataFrame, work: str, batch: str | None = None) -> Load:
         """Make the one scan of the log. ``batch`` names the column that cuts it into batches."""
         summary, last_ids = concurrently(
-            draft.spark, lambda: summarize(log, batch, work), lambda: highest_ids(draft)
+            draft.spark, lambda: summarize(log, batch, work), lambda: taken_ids(draft)
         )
         return cls(draft, summary, last_ids, work)
 
@@ -176,34 +185,68 @@ class Load:
         """Add every count, writing only the facts that change. This suits small batches."""
         return self._run(self._patch, LoadRules(Mode.ADDITIVE, keep_failure_only=True))
 
+    def contributions(self) -> DataFrame:
+        """After an additive run in batches: what each batch gave each fact.
+
+        A fact that this run ``inserted`` got nothing from the batches before its first success.
+        """
+        batch, key = self.summary.batch, FACT.primary_key
+        counts = with_failures_if_new(self.summary.grain_counts(), batch)
+        batches = F.collect_list(F.struct(batch, SUCCESSES, FAILURES, FAILURES_IF_NEW))
+        grains = resolve_grain_keys(counts.groupBy(*GRAIN).agg(batches.alias("all")), self.draft)
+        inserted = F.col(key) > self.last_ids[key]
+        failures = F.when(inserted, F.col(FAILURES_IF_NEW)).otherwise(F.col(FAILURES))
+        given = self.draft[FACT.name].join(grains, list(FACT_KEY)).select(key, F.inline("all"))
+        return given.where(failures.isNotNull()).select(
+            batch, key, SUCCESSES, failures.alias(FAILURES), inserted.alias("inserted")
+        )
+
     def _run(self, merge: _Merge, rules: LoadRules) -> LoadResult:
         draft, summary = self.draft, self.summary
-        concurrently(draft.spark, *(partial(self._extend, each) for each in DIMENSIONS))
-
-        fold = fold_overwrite if rules.mode == Mode.OVERWRITE else fold_additive
-        per_grain = fold(summary.grain_counts(), summary.batch, rules.keep_failure_only)
         concurrently(
             draft.spark,
-            lambda: self._check(merge(resolve_grain_keys(per_grain, draft)), FACT),
-            lambda: [self._check(draft[each.name], each) for each in DIMENSIONS],
+            lambda: self._write_star(merge, rules),
             lambda: draft.report(QUARANTINE, summary.malformed_rows()),
             lambda: draft.report(LOAD_TOTALS, summary.totals(rules.keep_failure_only)),
         )
         return LoadResult(draft.version, self.last_ids[FACT.primary_key])
 
-    def _extend(self, dimension: Dimension) -> None:
-        """Append the dimension's unseen members, with ids that rise in load order."""
-        key, order = dimension.primary_key, self.summary.order
-        seen = self.summary.sightings(dimension)
-        unseen = unseen_members(seen, self.draft[dimension.name], dimension, order)
-        if self.positions is None:
-            numbered = number_rows(unseen, key, self.last_ids[key], order, self.work)
-        else:
-            numbered = with_position(unseen, "seq", self.positions, key)
-        self.draft.append(dimension.name, numbered.select(*dimension.columns))
+    def _write_star(self, merge: _Merge, rules: LoadRules) -> None:
+        draft, key = self.draft, FACT.primary_key
+        members, taken = self._new_members()
+        appends = [(each.name, rows.select(*each.columns)) for each, rows in members.items()]
+        concurrently(draft.spark, *(partial(draft.append, *append) for append in appends))
 
-    def _overwrite(self, counts: DataFrame) -> DataFrame:
-        changes = self._with_spare_ids(counts)
+        fold = fold_overwrite if rules.mode == Mode.OVERWRITE else fold_additive
+        per_grain = fold(self.summary.grain_counts(), self.summary.batch, rules.keep_failure_only)
+        changes = facts.with_spare_ids(resolve_grain_keys(per_grain, draft), taken[key], self.work)
+        written = merge(changes.rows)
+
+        # Only an older fact with a changed key can clash with a new one.
+        is_old = F.coalesce(F.col(key) <= taken[key], F.lit(False))
+        rivals = facts.narrow_to(written.where(is_old), changes.rows)
+        star = {each.name: draft[each.name] for each in DIMENSIONS}
+        star[FACT.name] = written.where(~is_old).unionByName(rivals)
+        require_no_new_violations(star, self.last_ids, [*members, FACT])
+        if self.positions is None:
+            note_taken_ids(draft, {**taken, key: changes.last})
+
+    def _new_members(self) -> tuple[dict[Dimension, DataFrame], Mapping[str, int]]:
+        """The unseen members, with ids that rise in load order, and the last ids after them."""
+        order = self.summary.order
+        seen = {each: self.summary.sightings(each) for each in DIMENSIONS}
+        unseen = unseen_in_dimensions(seen, self.draft, order)
+        keys = {each.primary_key: each for each in DIMENSIONS}
+        if self.positions is not None:
+            placed = materialize(with_position(unseen, "seq", self.positions, "id"), self.work)
+            own = {key: placed.where(F.col(SEQUENCE) == key) for key in keys}
+            return {keys[k]: own[k].withColumnRenamed("id", k) for k in keys}, self.last_ids
+        numbered = number_sequences(unseen, {k: self.last_ids[k] for k in keys}, order, self.work)
+        grown = {key: new for key, new in numbered.items() if new.last > self.last_ids[key]}
+        taken = {**self.last_ids, **{key: new.last for key, new in grown.items()}}
+        return {keys[key]: new.rows for key, new in grown.items()}, taken
+
+    def _overwrite(self, changes: DataFrame) -> DataFrame:
         merged = facts.upsert_overwrite(self.draft[FACT.name], changes)
         concurrently(
             self.draft.spark,
@@ -212,26 +255,14 @@ class Load:
         )
         return self.draft[FACT.name]
 
-    def _accumulate(self, counts: DataFrame) -> DataFrame:
+    def _accumulate(self, changes: DataFrame) -> DataFrame:
         """Successes are loaded from the extract as written, so that it is a record of the load."""
-        counts = materialize(counts, self.work)
-        extract = write_extract(self.draft, counts.where(F.col(SUCCESSES) > 0).drop(FAILURES))
-        both = (
-            counts.drop(SUCCESSES)
-            .join(extract, list(FACT_KEY), "left")
-            .select(*FACT_KEY, F.zeroifnull(SUCCESSES).alias(SUCCESSES), FAILURES, FAILURES_IF_NEW)
-        )
-        merged = facts.upsert_additive(self.draft[FACT.name], self._with_spare_ids(both))
-        self.draft.replace(FACT.name, merged)
+        extract = write_extract(self.draft, changes.where(F.col(SUCCESSES) > 0).drop(FAILURES))
+        both = changes.drop(*GRAIN, SUCCESSES).join(extract.drop(*GRAIN), list(FACT_KEY), "left")
+        both = materialize(both.fillna(0, [SUCCESSES]), self.work)
+        self.draft.replace(FACT.name, facts.upsert_additive(self.draft[FACT.name], both))
         return self.draft[FACT.name]
 
-    def _patch(self, counts: DataFrame) -> DataFrame:
-        changes = self._with_spare_ids(counts.drop(*GRAIN))
+    def _patch(self, changes: DataFrame) -> DataFrame:
         merged = facts.upsert_additive(self.draft[FACT.name], changes, changed_only=True)
         return self.draft.upsert(FACT.name, merged, [FACT.primary_key])
-
-    def _with_spare_ids(self, changes: DataFrame) -> DataFrame:
-        return facts.with_spare_ids(changes, self.last_ids[FACT.primary_key], self.work)
-
-    def _check(self, rows: DataFrame, table: Table) -> None:
-        require_no_new_violations(rows, table, self.last_ids[table.primary_key], self.draft)

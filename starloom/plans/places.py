@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.faults import all_present
-from starloom.functions.measures import sums
+from starloom.operators.facts import combine_repeated_keys
 from starloom.operators.joins import join_lookup
 from starloom.quality.places import duplicate_places
-from starloom.schema import FACT, FACT_KEY, MEASURES, PLACE
+from starloom.schema import FACT, PLACE
 from starloom.session import concurrently
 from starloom.sources.scratch import materialize
 from starloom.sources.store import TableStore
@@ -29,21 +28,10 @@ def merge_duplicate_places(store: TableStore) -> DataFrame:
         moves = draft.report(MERGED_PLACES, duplicate_places(places))
         moved = join_lookup(draft[FACT.name], moves, key, "left")
         moved = moved.withColumn(PLACE.primary_key, F.coalesce("kept_id", PLACE.primary_key))
-        combined = materialize(_combine_repeated_keys(moved))
+        combined = materialize(combine_repeated_keys(moved))
         concurrently(
             store.spark,
             lambda: draft.replace(PLACE.name, places.join(moves, key, "left_anti")),
             lambda: draft.replace(FACT.name, combined.select(*FACT.columns)),
         )
     return combined
-
-
-def _combine_repeated_keys(facts: DataFrame) -> DataFrame:
-    """One fact per null-free key, under its smallest id. Facts with a null id stay apart."""
-    apart = F.when(~all_present(*FACT_KEY), F.col(FACT.primary_key))
-    combined = facts.groupBy(*FACT_KEY, apart).agg(
-        F.min(FACT.primary_key).alias(FACT.primary_key),
-        *sums(*MEASURES),
-        F.count("*").alias("merged_rows"),
-    )
-    return combined.select(*FACT.columns, "merged_rows")

@@ -1,16 +1,20 @@
-"""The record of applied deliveries, which lets an accumulating job stop and start again."""
+"""What jobs note in a store to go on from: the applied deliveries, and the ids that are taken."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.errors import ConcurrentWriteError
+from starloom.operators.dimensions import highest_ids
+from starloom.schema import DIMENSIONS, STAR
 from starloom.sources.store import Draft, Snapshot
 
+_TAKEN_IDS = "taken_ids"
+
 
 @dataclass(frozen=True)
 class DeliveryRecord:
@@ -47,6 +51,23 @@ class DeliveryRecord:
         draft.progress[self._key] = list(days)
 
 
+def taken_ids(snapshot: Snapshot) -> dict[str, int]:
+    """Per primary key, the id after which all are unused. Scans only if the note is out of date."""
+    note = snapshot.progress.get(_TAKEN_IDS)
+    if note and note["tables"] == _star_fingerprint(snapshot):
+        return note["ids"]
+    return highest_ids(snapshot, [each for each in DIMENSIONS if each.name in snapshot])
+
+
+def note_taken_ids(draft: Draft, ids: Mapping[str, int]) -> None:
+    """Spare the next job its scan. The note holds until one of the star's tables is written."""
+    draft.progress[_TAKEN_IDS] = {"tables": _star_fingerprint(draft), "ids": dict(ids)}
+
+
+def _star_fingerprint(snapshot: Snapshot) -> str:
+    return snapshot.fingerprint([table.name for table in STAR if table.name in snapshot])
+
+
 def delivery_days(log: DataFrame) -> list[str]:
     """The log's deliveries as ISO dates, oldest first. There is at most one per calendar day."""
     days = log.select("entrega").distinct().select(F.col("entrega").cast("string"))

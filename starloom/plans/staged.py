@@ -7,21 +7,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.measures import total
+from starloom.functions.measures import sums, total
 from starloom.operators import facts
 from starloom.operators.batches import FAILURES_IF_NEW
 from starloom.operators.constraints import missing_members
 from starloom.operators.dimensions import highest_id
 from starloom.operators.joins import join_lookup, union_all
 from starloom.plans.load import LoadResult
-from starloom.schema import FACT, FACT_KEY, FAILURES, SUCCESSES
+from starloom.schema import FACT, FACT_KEY, FAILURES, MEASURES, SUCCESSES
 from starloom.session import concurrently
+from starloom.sources.extract_files import read_extract_files
 from starloom.sources.scratch import materialize, work_folder
 from starloom.sources.store import Draft, TableStore
 from starloom.sources.tables import Tables
 
 UNRESOLVED_ROWS = "unresolved_rows"
 REFUSED_BATCHES = "refused_batches"
+REFUSED_EXTRACTS = "refused_extracts"
 STAGED_TOTALS = "staged_totals"
 
 _Upsert = Callable[[DataFrame, DataFrame], DataFrame]
@@ -71,6 +73,26 @@ def publish_batches(store: TableStore, staged: DataFrame) -> LoadResult:
         return _merge(draft, changes, facts.upsert_overwrite)
 
 
+def merge_extract_files(store: TableStore, path: str) -> LoadResult:
+    """Add both measures of the CSV extracts at ``path``, as they stand now, to the facts.
+
+    An extract with an unreadable row, or a null or unknown id, is refused whole and reported with
+    its reasons. A path without extracts raises ``FileNotFoundError``.
+    """
+    with work_folder(store.spark) as work:
+        rows = materialize(read_extract_files(store.spark, path, work), work)
+        with store.publish() as draft:
+            unknown = missing_members(rows, draft, keep=["archivo"])
+            unknown = unknown.selectExpr("archivo", "concat('unknown_', column_name) AS reason")
+            faults = unknown.union(rows.select("archivo", "unreadable").dropna())
+            per_reason = faults.groupBy("archivo", "reason").agg(F.count("*").alias("n_rows"))
+            refused = draft.report(REFUSED_EXTRACTS, per_reason)
+            accepted = join_lookup(rows, refused.select("archivo"), ["archivo"], "left_anti")
+            changes = accepted.groupBy(*FACT_KEY).agg(*sums(*MEASURES))
+            changes = changes.withColumn(FAILURES_IF_NEW, F.col(FAILURES))
+            return _merge(draft, changes, facts.upsert_additive)
+
+
 def batch_faults(staged: DataFrame, tables: Tables) -> DataFrame:
     """Per extract, id column and reason: how many rows cannot be applied, and the first."""
     row = ("lote", "id_fila")
@@ -99,5 +121,5 @@ def _merge(draft: Draft, changes: DataFrame, upsert: _Upsert) -> LoadResult:
     stored = draft[FACT.name]
     last_id = highest_id(stored, FACT.primary_key)
     with work_folder(draft.spark) as work:
-        draft.replace(FACT.name, upsert(stored, facts.with_spare_ids(changes, last_id, work)))
+        draft.replace(FACT.name, upsert(stored, facts.with_spare_ids(changes, last_id, work).rows))
     return LoadResult(draft.version, last_id)

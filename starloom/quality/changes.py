@@ -1,4 +1,4 @@
-"""Checks around a change to the facts: staged rows before it, and its effect afterwards."""
+"""Checks before a change to the facts: its staged rows, and the effect it would have."""
 
 from __future__ import annotations
 
@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import total
+from starloom.operators.attempts import count_outcomes
+from starloom.operators.batches import creates_fact
+from starloom.operators.dimensions import resolve_grain_keys
 from starloom.operators.joins import join_dimensions
-from starloom.schema import DIMENSIONS, FACT, MEASURES, PLATFORM, TIME, Dimension
+from starloom.schema import DIMENSIONS, FACT, FACT_KEY, MEASURES, Dimension
 from starloom.sources.tables import Tables
 
 
@@ -42,22 +45,19 @@ def misnamed_rows(staged: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def fact_changes(before: Tables, after: Tables) -> DataFrame:
-    """What a load did, per quarter and platform: facts inserted, updated and lowered.
+def overwrite_effect(log: DataFrame, tables: Tables) -> DataFrame:
+    """Per quarter and platform, the facts that an overwriting load would insert, update and lower.
 
-    Lowered facts are the ones to look at. They mean that an overwriting load covered a grain
-    only in part and replaced its larger, earlier counts.
+    Lowered facts are the ones to look at. They mean that the log covers a grain only in part, and
+    would replace its larger, earlier counts. Nothing is written.
     """
-    old = before[FACT.name].select(FACT.primary_key, F.struct(*MEASURES).alias("old"))
+    grains = resolve_grain_keys(count_outcomes(log).where(creates_fact()), tables)
+    old = tables[FACT.name].select(*FACT_KEY, F.struct(*MEASURES).alias("old"))
     is_new = F.isnull("old")
-    successes, failures = (F.zeroifnull(name) - F.zeroifnull(f"old.{name}") for name in MEASURES)
-    changed = (
-        after[FACT.name]
-        .join(old, FACT.primary_key, "left")
-        .where(is_new | (F.col("old") != F.struct(*MEASURES)))
-    )
+    successes, failures = (F.col(name) - F.zeroifnull(f"old.{name}") for name in MEASURES)
     return (
-        join_dimensions(changed, after, [TIME, PLATFORM], "left")
+        grains.join(old, list(FACT_KEY), "left")
+        .where(is_new | (F.col("old") != F.struct(*MEASURES)))
         .groupBy("trimestre", "nombre_plataforma")
         .agg(
             F.count_if(is_new).alias("inserted"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators import attempts, dimensions
-from starloom.plans import csv_intake, extract
+from starloom.plans import csv_intake, extract, resent
 from starloom.queries.trial import empty_store, read_log, restored_deliveries, store_with
 from starloom.schema import COMBINATION, CSV_LINES, FACT_KEY, FLAG, STAR, TIME
 from starloom.sources.tables import TableFolder
@@ -36,6 +36,11 @@ def quarantine_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
         return draft.append(UNCOUNTABLE_ROWS, attempts.uncountable_rows(read_log(spark, data_dir)))
 
 
+def drop_resent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the log without the stretches that a later delivery sent again."""
+    return resent.drop_resent_rows(empty_store(spark), read_log(spark, data_dir))
+
+
 def grain_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count successes and failures per grain, with the failure-only grains that loads skip."""
     return attempts.count_outcomes(read_log(spark, data_dir))

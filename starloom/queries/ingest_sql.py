@@ -49,3 +49,18 @@ EXPORT_EXTRACT = f"""
         ok AS total_conexiones_exitosas, fail AS intentos_acceso_fallido, {FACT_KEY}
     FROM grains {JOIN_MEMBER_IDS}
     WHERE ok > 0"""
+
+DROP_RESENT_ROWS = """
+    WITH stretches AS (
+        SELECT *, list(to_json([fecha, localidad, plataforma, dispositivo, sistema_operativo,
+                                conexion_exitosa::VARCHAR]))
+            OVER (PARTITION BY entrega ORDER BY seq ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) five
+        FROM intentos
+    ),
+    starts AS (
+        SELECT * EXCLUDE (five),
+            len(five) = 5 AND entrega > min(entrega) OVER (PARTITION BY five) AS sent_before
+        FROM stretches
+    )
+    SELECT * EXCLUDE (sent_before) FROM starts
+    QUALIFY NOT bool_or(sent_before) OVER (PARTITION BY entrega ORDER BY seq ROWS 4 PRECEDING)"""

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.dimensions import highest_id
 from starloom.operators.facts import facts_by_name
-from starloom.plans import load, views
+from starloom.plans import load, retraction, views
 from starloom.plans.daily import load_daily_facts
 from starloom.plans.progress import delivery_days, rows_of_deliveries
 from starloom.plans.warehouse import create_star_schema
-from starloom.quality.changes import fact_changes
+from starloom.quality.changes import overwrite_effect
 from starloom.queries.trial import empty_store, read_log, restored_deliveries, store_with
 from starloom.schema import FACT, LOG, STAR
 from starloom.sources.store import TableStore
@@ -28,11 +30,8 @@ def load_additive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try the replacing load, and count the facts that it would insert, update and lower."""
-    store = store_with(spark, data_dir, STAR)
-    before = store.snapshot()
-    load.load_log(store, read_log(spark, data_dir), load.OVERWRITE)
-    return fact_changes(before, store.snapshot())
+    """Count the facts that the replacing load would insert, update and lower."""
+    return overwrite_effect(read_log(spark, data_dir), TableFolder(spark, data_dir))
 
 
 def load_overwrite_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +55,17 @@ def resume_additive_load(spark: SparkSession, data_dir: str, stop_after: int = 1
     return facts_by_name(store.snapshot(), last_id)
 
 
+def retract_delivery(
+    spark: SparkSession, data_dir: str, delivery: date = date(2024, 2, 1)
+) -> DataFrame:
+    """Add the log delivery by delivery, then take one of them out of the facts again."""
+    store = store_with(spark, data_dir, STAR)
+    last_id = highest_id(store.snapshot()[FACT.name], FACT.primary_key)
+    if delivery.isoformat() in load.load_deliveries(store, read_log(spark, data_dir)):
+        retraction.retract_delivery(store, delivery)
+    return facts_by_name(store.snapshot(), last_id)
+
+
 def create_and_load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the empty star, run its first load with ids in log order, and return the facts."""
     store = empty_store(spark)

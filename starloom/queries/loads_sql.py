@@ -85,6 +85,17 @@ LOAD_ADDITIVE_FROM_CSV = final_facts(
 
 RESUME_ADDITIVE_LOAD = final_facts(LOG_ROWS, "entrega", _ALL_BATCHES_FROM_FIRST_SUCCESS, add=True)
 
+# A fact that the retracted delivery created keeps the failures that later ones added to it.
+_ALL_BUT_ONE_BATCH = f"""
+    SELECT {GRAIN}, sum(ok) AS ok, sum(fail) AS fail,
+        if(sum(ok + fail) FILTER (batch >= first_success) > 0,
+           sum(fail) FILTER (batch >= first_success), NULL) AS fail_if_new
+    FROM (SELECT *, min(batch) FILTER (ok > 0) OVER (PARTITION BY {GRAIN}) AS first_success
+          FROM batches)
+    WHERE batch <> DATE '2024-02-01' GROUP BY ALL"""
+
+RETRACT_DELIVERY = final_facts(LOG_ROWS, "entrega", _ALL_BUT_ONE_BATCH, add=True)
+
 # Without `id_consumo`, whose values are open.
 FIRST_LOAD_FACTS = f"""
     WITH {LOG_ROWS},

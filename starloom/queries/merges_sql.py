@@ -1,6 +1,9 @@
 """What the queries in ``merges`` return, as DuckDB SQL."""
 
+from functools import reduce
+
 from starloom.queries.shared_sql import FACT_KEY, GRAIN, WHOLE_KEY, status_view
+from starloom.schema import DIMENSIONS, Dimension
 
 
 def overwritten_facts(staged: str = "extracto", last_first: str = "id_fila DESC") -> str:
@@ -35,6 +38,18 @@ PUBLISH_BATCH = f"""
     SELECT * EXCLUDE (id_fila)
     FROM ({overwritten_facts(_ACCEPTED_ROWS, "lote DESC, id_fila DESC")})"""
 
+MERGE_CSV_EXTRACTS = f"""
+    WITH sums AS (
+        SELECT {FACT_KEY}, sum(total_conexiones_exitosas)::BIGINT AS ok,
+            sum(coalesce(intentos_acceso_fallido, 0))::BIGINT AS fail
+        FROM {_ACCEPTED_ROWS} GROUP BY ALL
+    )
+    SELECT id_consumo AS stored_id, {FACT_KEY},
+        total_conexiones_exitosas + coalesce(ok, 0) AS total_conexiones_exitosas,
+        intentos_acceso_fallido + coalesce(fail, 0) AS intentos_acceso_fallido
+    FROM consumo LEFT JOIN sums USING ({FACT_KEY})
+    UNION ALL SELECT NULL, {FACT_KEY}, ok, fail FROM sums ANTI JOIN consumo USING ({FACT_KEY})"""
+
 _STAGED_SUMS = f"""(
     SELECT {FACT_KEY}, sum(total_conexiones_exitosas)::BIGINT AS ok,
         sum(intentos_acceso_fallido)::BIGINT AS fail
@@ -64,6 +79,14 @@ REFRESH_STATUS_VIEW = f"""
     FROM {status_view("merged")} n LEFT JOIN {status_view()} o ON {_SAME_GRAIN}
     WHERE old_total IS DISTINCT FROM new_total OR old_status IS DISTINCT FROM new_status"""
 
+# One fact per null-free key of `moved`.
+_COMBINED_FACTS = f"""
+    SELECT min(id_consumo) AS id_consumo, {FACT_KEY},
+        sum(total_conexiones_exitosas)::BIGINT AS total_conexiones_exitosas,
+        sum(intentos_acceso_fallido)::BIGINT AS intentos_acceso_fallido, count(*) AS merged_rows
+    FROM moved WHERE {WHOLE_KEY} GROUP BY {FACT_KEY}
+    UNION ALL SELECT *, 1 FROM moved WHERE NOT ({WHOLE_KEY})"""
+
 MERGE_DUPLICATE_PLACES = f"""
     WITH kept AS (
         SELECT id_ubicacion, min(id_ubicacion) OVER (
@@ -76,10 +99,25 @@ MERGE_DUPLICATE_PLACES = f"""
         SELECT c.* REPLACE (coalesce(kept_id, c.id_ubicacion) AS id_ubicacion)
         FROM consumo c LEFT JOIN kept USING (id_ubicacion)
     )
-    SELECT min(id_consumo) AS id_consumo, {FACT_KEY},
-        sum(total_conexiones_exitosas)::BIGINT AS total_conexiones_exitosas,
-        sum(intentos_acceso_fallido)::BIGINT AS intentos_acceso_fallido, count(*) AS merged_rows
-    FROM moved WHERE {WHOLE_KEY} GROUP BY {FACT_KEY}
-    UNION ALL SELECT *, 1 FROM moved WHERE NOT ({WHOLE_KEY})"""
+    {_COMBINED_FACTS}"""
+
+
+def _moved_to_kept_members(facts: str, dimension: Dimension) -> str:
+    """The facts whose member of one dimension stays or is null, moved to the id that is kept."""
+    key, name = dimension.primary_key, dimension.natural_key
+    longest = ", ".join(["0", *(f"length({column})" for column in dimension.text_columns)])
+    whole = " AND ".join(f"{column} IS NOT NULL" for column in name)
+    return f"""(
+        SELECT f.* REPLACE (kept_id AS {key}) FROM {facts} f LEFT JOIN (
+            SELECT {key},
+                if({whole}, min({key}) OVER (PARTITION BY {", ".join(name)}), {key}) AS kept_id
+            FROM {dimension.name} WHERE greatest({longest}) <= 255
+        ) USING ({key}) WHERE f.{key} IS NULL OR kept_id IS NOT NULL
+    )"""
+
+
+REPAIR_WAREHOUSE = f"""
+    WITH moved AS {reduce(_moved_to_kept_members, DIMENSIONS, "consumo")}
+    {_COMBINED_FACTS}"""
 
 DATABASE_ROUND_TRIP = "SELECT * FROM consumo"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.models import conflicts
 from starloom.operators import constraints
 from starloom.operators.joins import union_all
 from starloom.quality import changes, log_audits, losses, places, replays
@@ -98,3 +99,8 @@ def repair_missing_province(spark: SparkSession, data_dir: str) -> DataFrame:
 def place_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group stored places that are misspellings of one another, following chains of typos."""
     return places.spelling_clusters(TableFolder(spark, data_dir)[PLACE.name])
+
+
+def platform_os_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the platforms and systems that fail together far more often than either explains."""
+    return conflicts.platform_os_conflicts(read_log(spark, data_dir))

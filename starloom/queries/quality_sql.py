@@ -178,3 +178,26 @@ REPAIR_MISSING_PROVINCE = """
         CASE WHEN candidates = 1 THEN min(u.provincia) END AS provincia
     FROM intentos LEFT JOIN ubicacion u ON u.ciudad = localidad
     WHERE NOT contains(localidad, ', ') GROUP BY seq, localidad"""
+
+PLATFORM_OS_CONFLICTS = f"""
+    WITH {LOG_ROWS},
+    pairs AS (
+        SELECT nombre_plataforma, sistema_operativo, {N_SUCCESSES} AS ok, {N_FAILURES} AS fail
+        FROM attempts WHERE sistema_operativo IS NOT NULL GROUP BY ALL
+    ),
+    groups AS (
+        SELECT p.*, if(same_platform = same_system, 1, -1) AS power,
+            0.5::DOUBLE + coalesce(sum(o.ok), 0) AS good,
+            0.5::DOUBLE + coalesce(sum(o.fail), 0) AS bad
+        FROM pairs p
+        CROSS JOIN (VALUES (true), (false)) a(same_platform)
+        CROSS JOIN (VALUES (true), (false)) b(same_system)
+        LEFT JOIN pairs o ON (o.nombre_plataforma = p.nombre_plataforma) = same_platform
+            AND (o.sistema_operativo = p.sistema_operativo) = same_system
+        GROUP BY p.nombre_plataforma, p.sistema_operativo, p.ok, p.fail, same_platform, same_system
+    )
+    SELECT nombre_plataforma, sistema_operativo, ok + fail AS attempts, fail AS failures,
+        product(pow(bad / good, power)) AS odds_ratio,
+        odds_ratio * exp(-1.96 * sqrt(sum(1 / good + 1 / bad))) AS lower_bound,
+        lower_bound > 3 AS conflict
+    FROM groups GROUP BY nombre_plataforma, sistema_operativo, ok, fail"""

@@ -7,6 +7,11 @@ Spark reads it in splits, so no file has to pass through a single task.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +23,15 @@ from starloom.sources.scratch import materialize
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _SPLIT = ("path", "split_start")
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_BYTE_ORDER_MARK = "\ufeff"
+_NO_CONTENT = (b"", _BYTE_ORDER_MARK.encode())
+_PARTS_FOLDER = r"archivo=([^/]+)/[^/]+$"
+_COMPRESSED = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+# Names that Spark's readers pass over, and those among them that are its writers' own markers.
+_HIDDEN = re.compile(r"(^|/)(\.[^/]*|_[^/=]*|[^/]*\._COPYING_)(/|$)")
+_MARKER = re.compile(r"(^|/)(_SUCCESS|\.[^/]*\.crc)$")
+# No larger file is empty, not even a compressed one.
+_MOST_EMPTY_BYTES = 300
 
 
 def read_lines(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
@@ -36,24 +50,65 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _with_origin(text)
 
 
+def unread_files(spark: SparkSession, folder: str, within: Sequence[str] = ("",)) -> DataFrame:
+    """``archivo`` and ``reason`` for each file of which Spark's readers return nothing.
+
+    A file with a hidden name is skipped (``hidden_name``), and an empty one has a ``bad_header``.
+    ``within`` narrows the search to some names in the folder.
+    """
+    files = Files(spark)
+    root = files.require(folder)
+    found, read_parts = {}, set()
+    for path, size in (entry for name in within for entry in files.walk(f"{root}/{name}")):
+        name = path.removeprefix(f"{root}/")
+        if _HIDDEN.search(name):
+            found |= {} if _MARKER.search(name) else {name: "hidden_name"}
+        elif size > _MOST_EMPTY_BYTES or size and files.head(path, 4) not in _NO_CONTENT:
+            read_parts.add(_name_of(name))
+        else:
+            found[_name_of(name)] = "bad_header"
+    names = sorted(found.keys() - read_parts)
+    columns = {"archivo": names, "reason": [found[name] for name in names]}
+    return spark.createDataFrame(pa.table(columns, pa.schema(dict.fromkeys(columns, pa.string()))))
+
+
 def number_lines(lines: DataFrame, folder: str, work: str | None = None) -> DataFrame:
     """Give lines that were just read from ``folder`` their file's name and their line number.
 
     A task reads a split in order, so a running tag orders the lines within it. Adding the sizes
     of the file's earlier splits gives the line number without sorting any lines.
+
+    Spark's reader drops a byte order mark at the start of every file or part. It is put back
+    wherever the lines fall short of the file's size, so that they are exactly as delivered.
     """
     tagged = materialize(lines.withColumn("tag", F.monotonically_increasing_id()), work)
     depth = Files(lines.sparkSession).depth(folder)
     in_file = Window.partitionBy("archivo").orderBy(F.length("path"), *_SPLIT)
     lines_before = F.sum("n_lines").over(in_file) - F.col("n_lines")
+    # The last line may lack its line feed, so a mark of three bytes leaves two or three missing.
+    missing = F.col("size") - F.sum("bytes").over(Window.partitionBy("archivo", "path"))
+    # A compressed file's size tells nothing, but a mark that is still there was the second one.
+    had_mark = F.when(F.col("path").rlike(_COMPRESSED), F.col("marked")).otherwise(missing > 0)
+    line, tag, first_tag = F.col("linea"), F.col("tag"), F.min("tag")
     splits = (
-        tagged.groupBy(*_SPLIT)
-        .agg(F.min("tag").alias("first_tag"), F.count("*").alias("n_lines"))
-        .withColumn("archivo", _delivery_name(F.col("path"), depth))
-        .select(*_SPLIT, "archivo", (lines_before + 1 - F.col("first_tag")).alias("shift"))
+        tagged.groupBy(*_SPLIT, "size")
+        .agg(
+            first_tag.alias("first_tag"),
+            F.count("*").alias("n_lines"),
+            F.sum("bytes").alias("bytes"),
+            (F.min(F.when(line.startswith(_BYTE_ORDER_MARK), tag)) == first_tag).alias("marked"),
+        )
+        .withColumn("archivo", delivery_name(F.col("path"), depth))
+        .select(
+            *_SPLIT,
+            "archivo",
+            (lines_before + 1 - F.col("first_tag")).alias("shift"),
+            F.when(had_mark & (F.col("split_start") == 0), F.col("first_tag")).alias("mark_tag"),
+        )
     )
+    restored = F.when(tag == F.col("mark_tag"), F.concat(F.lit(_BYTE_ORDER_MARK), line))
     return join_lookup(tagged, materialize(splits, work), _SPLIT).select(
-        (F.col("tag") + F.col("shift")).alias("id_linea"), "archivo", "linea"
+        (tag + F.col("shift")).alias("id_linea"), "archivo", restored.otherwise(line).alias("linea")
     )
 
 
@@ -69,26 +124,31 @@ def restore_files(lines: DataFrame, folder: str) -> None:
     text.write.partitionBy("archivo").text(folder, lineSep="\r\n")
 
 
+def delivery_name(uri: Column, folder_depth: int) -> Column:
+    """The name of the delivery that a file is, or is a part of."""
+    scheme_and_folder = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{folder_depth}}}/"
+    relative = _percent_decode(F.regexp_replace(uri, scheme_and_folder, ""))
+    partition = _percent_decode(F.regexp_extract(relative, _PARTS_FOLDER, 1))
+    last_name = F.when(partition == _EMPTY_PARTITION_VALUE, "").otherwise(partition)
+    return F.concat(F.regexp_replace(relative, _PARTS_FOLDER, ""), last_name)
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     line = F.col("value")
     without_ending = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_size").alias("size"),
+        (F.octet_length(line) + 1).alias("bytes"),
         without_ending.alias("linea"),
     )
 
 
-def _delivery_name(uri: Column, folder_depth: int) -> Column:
-    scheme_and_folder = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{folder_depth}}}/"
-    relative = _percent_decode(F.regexp_replace(uri, scheme_and_folder, ""))
-    parts_folder = r"\Aarchivo=([^/]+)/"
-    partition = _percent_decode(F.regexp_extract(relative, parts_folder, 1))
-    return (
-        F.when(~relative.rlike(parts_folder), relative)
-        .when(partition == _EMPTY_PARTITION_VALUE, "")
-        .otherwise(partition)
-    )
+def _name_of(relative: str) -> str:
+    """``delivery_name`` for a path below the folder, as a listing gives it."""
+    name = re.sub(_PARTS_FOLDER, lambda parts: unquote(parts[1]), relative)
+    return name.removesuffix(_EMPTY_PARTITION_VALUE)
 
 
 def _percent_decode(text: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -28,6 +29,11 @@ class Files:
         system, target = self._locate(path)
         return system.exists(target)
 
+    def is_folder(self, path: str) -> bool:
+        """Whether what lies at ``path`` is a folder."""
+        system, target = self._locate(path)
+        return system.getFileStatus(target).isDirectory()
+
     def require(self, path: str) -> str:
         """The absolute form of an input path, which has to exist."""
         if not self.exists(path):
@@ -43,6 +49,33 @@ class Files:
         matches = self._glob(pattern)
         return matches[-1].getPath().getName() if matches else None
 
+    def children(self, folder: str) -> list[str]:
+        """The names directly in a folder, in sorted order."""
+        system, target = self._locate(folder)
+        return sorted(status.getPath().getName() for status in system.listStatus(target))
+
+    def walk(self, path: str) -> Iterator[tuple[str, int]]:
+        """The path and size of every file at or below ``path``, hidden ones included."""
+        system, target = self._locate(path)
+        folders = [target]
+        while folders:
+            for status in system.listStatus(folders.pop()):
+                if status.isDirectory():
+                    folders.append(status.getPath())
+                else:
+                    yield status.getPath().toString(), status.getLen()
+
+    def head(self, path: str, size: int) -> bytes:
+        """The first bytes of a file, unpacked if its name says that it is compressed."""
+        system, target = self._locate(path)
+        codecs = getattr(self.spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(system.getConf()).getCodec(target)
+        stream = system.open(target)
+        try:
+            return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(size))
+        finally:
+            stream.close()
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         system, target = self._locate(path)

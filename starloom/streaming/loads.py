@@ -11,30 +11,44 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.operators import facts
 from starloom.operators.attempts import normalize
-from starloom.operators.dimensions import highest_id
-from starloom.plans.csv_intake import screen_files
+from starloom.operators.csv_records import refusals
+from starloom.plans.csv_intake import FILE_VERDICTS, screen_files
 from starloom.plans.load import Load
+from starloom.plans.progress import note_taken_ids, taken_ids
 from starloom.plans.staged import UNRESOLVED_ROWS
 from starloom.schema import FACT, FACT_KEY, TYPED_LOG
 from starloom.session import concurrently
-from starloom.sources.deliveries import number_lines, stream_lines
+from starloom.sources.deliveries import number_lines, stream_lines, unread_files
 from starloom.sources.scratch import materialize, work_folder
-from starloom.sources.store import Draft, TableStore
+from starloom.sources.store import Draft, Snapshot, TableStore
 from starloom.streaming.sink import create_if_missing, publish_stream
 
 WINNING_ROWS = "winning_rows"
 
 
 def ingest_csv(folder: str, store: TableStore, interval: str | None = None) -> StreamingQuery:
-    """Watch a folder, accept or refuse each file whole, and append its records to a typed log."""
+    """Watch a folder, accept or refuse each file whole, and append its records to a typed log.
+
+    Files that give no lines, being empty or hidden, are reported at the start and with each batch.
+    """
+
+    def unreported(tables: Snapshot) -> DataFrame:
+        unread = unread_files(store.spark, folder)
+        if FILE_VERDICTS not in tables:
+            return unread
+        return unread.join(tables[FILE_VERDICTS], "archivo", "left_anti")
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         with work_folder(draft.spark) as work:
-            accepted = screen_files(draft, number_lines(batch, folder, work), work)
+            lines = number_lines(batch, folder, work)
+            accepted = screen_files(draft, lines, unreported(draft), work)
             draft.append(TYPED_LOG.name, normalize(accepted).select(*TYPED_LOG.columns))
 
     lines = stream_lines(store.spark, folder)
     create_if_missing(store, TYPED_LOG.name, TYPED_LOG.schema)
+    if not (unread := unreported(store.snapshot())).isEmpty():
+        with store.publish() as draft:
+            draft.report(FILE_VERDICTS, refusals(unread))
     return publish_stream(lines, store, "csv_ingest", apply, interval)
 
 
@@ -63,11 +77,11 @@ def upsert_staged(
     key = list(FACT_KEY)
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        stored = draft[FACT.name]
+        stored, taken = draft[FACT.name], taken_ids(draft)
         with work_folder(draft.spark) as work:
             offered = materialize(facts.latest_per_key(batch, ["id_fila"]), work)
             newer = _newer_than(offered, draft[WINNING_ROWS])
-            changes = facts.with_spare_ids(newer, highest_id(stored, FACT.primary_key), work)
+            changes, last_id = facts.with_spare_ids(newer, taken[FACT.primary_key], work)
             merged = facts.upsert_overwrite(stored, changes, changed_only=True)
             concurrently(
                 draft.spark,
@@ -75,6 +89,7 @@ def upsert_staged(
                 lambda: draft.upsert(WINNING_ROWS, changes.select(*key, "id_fila"), key),
                 lambda: draft.report(UNRESOLVED_ROWS, facts.unresolved(batch)),
             )
+        note_taken_ids(draft, {**taken, FACT.primary_key: last_id})
 
     create_if_missing(store, WINNING_ROWS, staged.select(*key, "id_fila").schema)
     return publish_stream(staged, store, "upsert_overwrite", apply, interval)

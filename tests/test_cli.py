@@ -10,7 +10,7 @@ from starloom.cli import main
 from starloom.sources.database import embedded_database
 from starloom.sources.store import TableStore
 from tests.odd_tables import HEADER
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, attempt, numbered, rows_of, write_tables
 
 
 @pytest.fixture
@@ -44,6 +44,20 @@ def test_from_csv_files_to_a_report(spark, run, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "result")), [(1, 1, 2)])
 
 
+def test_a_retracted_delivery_can_come_back_as_a_reviewed_extract(spark, run, odd_dir, tmp_path):
+    log = write_tables(tmp_path, {"intentos": numbered([attempt()] * 7)}) + "/intentos.parquet"
+    warehouse, review = tmp_path / "warehouse", tmp_path / "review"
+    run("init", warehouse)
+    run("load-deliveries", log, warehouse)
+    run("retract", "2024-02-01", warehouse)
+    assert "already retracted" in run("retract", "2024-02-01", warehouse, status=1)
+    assert "not found" in run("merge-csv", review, warehouse, status=1)
+    run("export-staged", f"{odd_dir}/extracto.parquet", review)
+    run("export-log", log, warehouse, review)
+    run("merge-csv", review, warehouse)
+    assert_rows(TableStore(spark, str(warehouse)).snapshot()["consumo"], [(1, 1, 1, 1, 1, 7, 0)])
+
+
 def test_jobs_on_adopted_tables_each_publish_one_version(spark, run, odd_dir, tmp_path):
     offered, staged = f"{odd_dir}/ubicacion_nueva.parquet", f"{odd_dir}/extracto.parquet"
     commands = [
@@ -51,6 +65,8 @@ def test_jobs_on_adopted_tables_each_publish_one_version(spark, run, odd_dir, tm
         ("merge", staged, tmp_path, "--rule", "whole-extracts"),
         ("update-dimension", offered, tmp_path, "ubicacion", "--key", "id_ubicacion"),
         ("merge-places", tmp_path),
+        ("repair-warehouse", tmp_path),
+        ("drop-resent", f"{odd_dir}/intentos.parquet", tmp_path),
         ("load-daily", f"{odd_dir}/intentos.parquet", tmp_path),
     ]
     for version, command in enumerate(commands, 1):
@@ -85,7 +101,8 @@ def test_streams_and_a_database_copy_run_on_one_warehouse(spark, run, odd_dir, t
     run("export-database", warehouse, "--url", url)
     run("import-database", copy, "--url", url)
     original, copied = (TableStore(spark, str(path)).snapshot() for path in (warehouse, copy))
-    assert original.progress == {"streams/additive_load": 0, "streams/upsert_overwrite": 0}
+    batches = {key: batch for key, batch in original.progress.items() if key.startswith("streams/")}
+    assert batches == {"streams/additive_load": 0, "streams/upsert_overwrite": 0}
     assert_rows(copied["consumo"], rows_of(original["consumo"]))
 
 

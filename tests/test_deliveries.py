@@ -4,15 +4,53 @@ from __future__ import annotations
 
 import gzip
 
-from starloom.plans.csv_intake import SKIPPED_INPUT, scan_folder
-from starloom.schema import CSV_LINES
+import pytest
+
+from starloom.plans import load
+from starloom.plans.csv_intake import FILE_VERDICTS, SKIPPED_INPUT, scan_folder
+from starloom.schema import CSV_LINES, SUCCESSES, TYPED_LOG
 from starloom.session import settings
 from starloom.sources.deliveries import read_lines, restore_files
+from starloom.streaming.loads import ingest_csv
 from tests.odd_tables import HEADER
 from tests.support import assert_rows, frame, numbered
 
 RECORD = '2024-01-05,"Paraná, Entre Ríos",A,"TV 43""",NA,True'
 VALUES = ("2024-01-05", "Paraná, Entre Ríos", "A", 'TV 43"', None, 1)
+MARK, CLEAN = "\ufeff", f"{HEADER}\n{RECORD}\n"
+REFUSED = {
+    "mark only.csv": "bad_header",
+    "two marks.csv": "bad_header",
+    "two marks.csv.gz": "bad_header",
+    "parts.csv": "bad_date",
+    "empty.csv": "bad_header",
+    "empty.csv.gz": "bad_header",
+    "just a mark.csv": "bad_header",
+    "_b.csv": "hidden_name",
+    ".late/c.csv": "hidden_name",
+}
+
+
+@pytest.fixture
+def awkward_inbox(tmp_path) -> str:
+    """One good delivery of one record, among files that are easy to misread or overlook."""
+    texts = {
+        "archivo=good.csv/part-0": MARK + CLEAN.rstrip(),
+        "archivo=good.csv/part-1": "",
+        "mark only.csv": f"{MARK}\n{CLEAN}",
+        "two marks.csv": 2 * MARK + CLEAN,
+        "two marks.csv.gz": 2 * MARK + CLEAN,
+        "archivo=parts.csv/part-0": CLEAN,
+        "archivo=parts.csv/part-1": MARK + RECORD,
+        "just a mark.csv": MARK,
+        **dict.fromkeys(["empty.csv", "empty.csv.gz", "_SUCCESS"], ""),
+        **dict.fromkeys(["_b.csv", ".late/c.csv"], CLEAN),
+    }
+    for name, text in texts.items():
+        path = tmp_path / "inbox" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(gzip.compress(text.encode()) if name.endswith(".gz") else text.encode())
+    return str(tmp_path / "inbox")
 
 
 def test_line_numbers_are_exact_across_splits(spark, tmp_path):
@@ -74,3 +112,36 @@ def test_skipped_files_and_records_are_reported(store, tmp_path):
             ("blank.csv", None, "bad_header"),
         ],
     )
+
+
+def test_byte_order_marks_come_back_as_they_were_archived(spark, tmp_path):
+    lines = numbered(("a.csv", MARK * (n % 3) + "x" * (n % 2)) for n in range(1, 900))
+    splits = {"spark.sql.files.maxPartitionBytes": "200"}
+    with settings(spark, splits | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        restore_files(frame(spark, lines, CSV_LINES.schema), str(tmp_path / "restored"))
+        assert_rows(read_lines(spark, str(tmp_path / "restored")), lines)
+
+
+@pytest.mark.parametrize("rules", [load.OVERWRITE, load.ADDITIVE])
+def test_every_delivered_file_is_loaded_or_refused(spark, warehouse, awkward_inbox, rules):
+    load.load_csv_folder(spark, awkward_inbox, warehouse.location, rules)
+    verdicts = warehouse.snapshot()[FILE_VERDICTS].select("archivo", "reason")
+    assert_rows(verdicts, [("good.csv", None), *REFUSED.items()])
+    assert_rows(warehouse.snapshot()["consumo"].select(SUCCESSES), [(1,)])
+
+
+def test_the_stream_reports_every_delivered_file_once(store, awkward_inbox, tmp_path):
+    ingest_csv(awkward_inbox, store).awaitTermination()
+    (tmp_path / "inbox" / "_later.csv").write_text(CLEAN)
+    ingest_csv(awkward_inbox, store).awaitTermination()
+    verdicts = store.snapshot()[FILE_VERDICTS].select("archivo", "reason")
+    assert_rows(verdicts, [("good.csv", None), ("_later.csv", "hidden_name"), *REFUSED.items()])
+    assert_rows(store.snapshot()[TYPED_LOG.name].select("archivo"), [("good.csv",)])
+
+
+def test_a_scan_skips_and_reports_exactly_the_files_without_a_header(store, awkward_inbox):
+    records = scan_folder(store, awkward_inbox).select("archivo", "fecha")
+    day = VALUES[0]
+    assert_rows(records, [("good.csv", day), ("parts.csv", day), ("parts.csv", MARK + day)])
+    skipped = store.snapshot()[SKIPPED_INPUT].select("archivo", "reason")
+    assert_rows(skipped, [item for item in REFUSED.items() if item[0] != "parts.csv"])

@@ -7,11 +7,11 @@ from datetime import date
 import pytest
 
 from starloom.errors import IntegrityError
-from starloom.operators.constraints import require_no_new_violations
+from starloom.operators.constraints import missing_members, require_no_new_violations
 from starloom.plans import daily, dimension_updates, places, staged, views
 from starloom.plans.warehouse import adopt_tables
 from starloom.reports.status import status_view
-from starloom.schema import DEVICE, FACT, PLACE, STAGED, STAR, TABLES
+from starloom.schema import DEVICE, FACT, PLACE, STAGED, STAR
 from starloom.sources.tables import TableFolder
 from tests.support import assert_rows, attempt, frame, log_of, rows_of
 
@@ -148,6 +148,18 @@ def test_merged_places_leave_the_dimension_with_their_facts(spark, small):
     assert_rows(snapshot[places.MERGED_PLACES].drop("version"), [(3, 1)])
 
 
+def test_a_new_member_does_not_inherit_the_facts_of_a_lost_one(spark, small):
+    with small.publish() as draft:
+        draft.append(FACT.name, frame(spark, [(11, 1, 3, 1, 2, 1, 0)], FACT.schema))
+    offered = frame(spark, [(None, "Salta", "Salta")], PLACE.schema)
+    dimension_updates.update_dimension(small, PLACE.name, offered, PLACE.primary_key)
+    dimension_updates.extend_from_log(small, DEVICE, log_of(spark, [attempt(device="Box")]))
+    tables = small.snapshot()
+    assert (tables[PLACE.name].count(), tables[DEVICE.name].count()) == (3, 2)
+    lost = missing_members(tables[FACT.name], tables, keep=())
+    assert_rows(lost, [("id_ubicacion", 3), ("id_dispositivo", 2)])
+
+
 def test_a_late_delivery_rewrites_only_the_months_it_touches(spark, store):
     log = [attempt(day="2023-11-05"), attempt(day="2023-12-05"), attempt(day="2023-12-06")]
     daily.load_daily_facts(store, log_of(spark, log))
@@ -180,6 +192,6 @@ def test_a_late_delivery_rewrites_only_the_months_it_touches(spark, store):
 def test_only_new_violations_stop_a_load(spark, name, added, violation):
     rows = STORED | {name: STORED[name] + added}
     star = {table.name: frame(spark, rows[table.name], table.schema) for table in STAR}
-    require_no_new_violations(star[name], TABLES[name], 11, star)
+    require_no_new_violations(star, {table.primary_key: 11 for table in STAR})
     with pytest.raises(IntegrityError, match=rf"{name} \({violation}: 1\)"):
-        require_no_new_violations(star[name], TABLES[name], 10, star)
+        require_no_new_violations(star, {table.primary_key: 10 for table in STAR})

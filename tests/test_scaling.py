@@ -12,15 +12,24 @@ from pyspark.sql import functions as F
 
 from starloom.operators import facts
 from starloom.operators.attempts import normalize
-from starloom.operators.dimensions import except_rows, resolve_keys, sightings, unseen_members
+from starloom.operators.dimensions import (
+    except_cells,
+    except_rows,
+    resolve_keys,
+    screen_keys,
+    sightings,
+    unseen_members,
+)
 from starloom.operators.joins import join_lookup, join_lookups
 from starloom.plans import load
 from starloom.plans.progress import rows_of_deliveries
-from starloom.queries import ingest, reports
+from starloom.plans.warehouse import adopt_tables
+from starloom.queries import ingest, reports, steps
 from starloom.queries.trial import read_log
 from starloom.reports.streaks import failure_streaks
 from starloom.schema import FACT_KEY, MEASURES, PLACE
 from starloom.session import settings
+from starloom.sources.store import Draft, Snapshot
 from starloom.sources.tables import TableFolder
 from tests.support import assert_rows, attempt, log_of, plan_of, rows_of
 
@@ -55,10 +64,12 @@ def final_plan(result: DataFrame) -> str:
 
 
 def shuffled_rows(result: DataFrame) -> float:
+    """The rows written to shuffles. One that is read twice counts once."""
     result.toArrow()
     with redirect_stdout(StringIO()) as plan:
         result.explain("formatted")
-    return sum(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([^,)]+)", plan.getvalue())))
+    stages = re.findall(r"ShuffleQueryStage.*rowCount=([^,)]+).*\n.* Exchange", plan.getvalue())
+    return sum(map(float, stages))
 
 
 def test_a_lookup_is_broadcast_only_within_the_size_limit(spark):
@@ -94,6 +105,21 @@ def test_salts_do_not_change_what_a_join_returns(spark, how):
         assert salted.agg(*digest).first() == rows.join(members, "key", how).agg(*digest).first()
 
 
+def test_lookups_without_skew_shuffle_little_more_than_their_input(spark, sample_dir):
+    tables = TableFolder(spark, sample_dir)
+    offered, stored = tables["ubicacion_nueva"], tables["ubicacion"]
+    places = offered.count() + stored.count()
+    staged_keys = tables["extracto"].select(*FACT_KEY, "id_fila")
+    staged = tables["consumo"].count() + staged_keys.count()
+    with settings(spark, NO_BROADCAST):
+        assert shuffled_rows(steps.filter_by_key(spark, sample_dir)) <= 1.5 * staged
+        with_rows = join_lookup(tables["consumo"], staged_keys, FACT_KEY, "left")
+        assert shuffled_rows(with_rows) <= 1.5 * staged
+        assert shuffled_rows(screen_keys(offered, stored, "id_ubicacion")) <= 1.5 * places
+        cells = except_cells(offered.select(*PLACE.values), stored.select(*PLACE.values))
+        assert shuffled_rows(cells) <= 1.5 * places
+
+
 def test_adaptive_execution_splits_what_the_salt_leaves(spark):
     with settings(spark, EARLY_SKEW_SPLITS):
         assert "skew=true" in final_plan(join_lookup(hot_rows(spark, 1), lookup(spark), ["key"]))
@@ -122,13 +148,14 @@ def merge(spark):
     """Builds a merge into facts of which a third share one key."""
     columns = [F.col("key").alias(name) for name in (*FACT_KEY, *MEASURES)]
     stored = hot_rows(spark, 3).select(F.col("id").alias("id_consumo"), *columns)
-    changes = facts.with_spare_ids(lookup(spark).select(*columns), ROWS)
+    changes = facts.with_spare_ids(lookup(spark).select(*columns), ROWS).rows
     return lambda: facts.upsert_overwrite(stored, changes)
 
 
 def test_a_large_merge_splits_a_hot_fact_key(spark, merge):
-    with settings(spark, EARLY_SKEW_SPLITS):
-        assert "skew=true" in final_plan(merge())
+    with settings(spark, NO_BROADCAST):
+        sizes = [size for _, size in rows_of(merge().groupBy(F.spark_partition_id()).count())]
+    assert max(sizes) < ROWS / 3 / 5
 
 
 def test_a_small_merge_does_not_shuffle_the_facts(spark, merge):
@@ -151,6 +178,28 @@ def test_a_load_scans_its_log_once(spark, warehouse):
     assert scanned.value == 3
 
 
+def test_a_small_batch_scans_the_facts_once_in_few_jobs(
+    spark, store, sample_dir, tmp_path, monkeypatch
+):
+    def add_one_attempt() -> None:
+        with store.publish() as draft:
+            load.Load.scan(draft, log_of(spark, [attempt()]), str(tmp_path)).run_as_patch()
+
+    adopt_tables(store, TableFolder(spark, sample_dir))
+    add_one_attempt()
+    read, asked_for, plans = Snapshot.__getitem__, [], []
+    monkeypatch.setattr(Snapshot, "__getitem__", lambda s, n: asked_for.append(n) or read(s, n))
+    upsert = Draft.upsert
+    monkeypatch.setattr(Draft, "upsert", lambda *a: plans.append(plan_of(a[2])) or upsert(*a))
+    spark.sparkContext.setJobGroup("small batch", "")
+    try:
+        add_one_attempt()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert asked_for.count("consumo") == 1 and plans[0].count("consumo.parquet") == 1
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("small batch")) < 30
+
+
 def test_streaks_are_joined_across_ranges_of_one_busy_combination(spark):
     flags = "0" * 70 + "1" + "00001" * 10 + "0" * 5 + "1" * 40 + "0" * 60
     found = failure_streaks(log_of(spark, [attempt(int(flag)) for flag in flags]))
