@@ -52,7 +52,9 @@ def join_lookups(
     for lookup, key in lookups:
         if fits_broadcast(lookup):
             joined = joined.join(F.broadcast(lookup), list(key), how)
-        elif (salts := _salts(rows if set(key) <= set(rows.columns) else joined, key)) is None:
+            continue
+        salts = salts_needed(rows if set(key) <= set(rows.columns) else joined, key)
+        if salts is None:
             joined = joined.join(lookup, list(key), how)
         else:
             if _ORIGIN not in joined.columns:
@@ -63,7 +65,7 @@ def join_lookups(
     return joined.drop(_ORIGIN)
 
 
-def _salts(rows: DataFrame, key: Sequence[str]) -> Column | None:
+def salts_needed(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """How many salts a key needs for each to fill half a partition at most; None if none is hot."""
     if rows.isStreaming:
         return F.lit(_STREAM_SALTS)

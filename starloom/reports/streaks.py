@@ -8,23 +8,24 @@ from pyspark.sql import functions as F
 from starloom.functions.measures import is_failure, is_success
 from starloom.functions.windows import per_group
 from starloom.operators.attempts import countable
-from starloom.operators.numbering import partition_by_range, with_ranges
+from starloom.operators.joins import salts_needed
+from starloom.operators.numbering import with_ranges
 from starloom.schema import COMBINATION, FLAG
 
+_UNCUT = -1
+
 
 def failure_streaks(log: DataFrame, min_failures: int = 5) -> DataFrame:
     """Runs of ``min_failures`` or more per place, platform and device, and the success after.
 
-    One combination may hold much of the log, so no window spans all of its attempts. The log is
-    cut into ranges of ``seq``, runs are found within each range, and only the two runs at the
-    ends of a range are brought together with those of its neighbours.
+    Most combinations are finished in one window. A busy one may hold much of the log, so it is cut
+    into ranges of ``seq``, runs are found within each range, and only the two runs at the ends of
+    a range are brought together with those of its neighbours.
     """
-    attempts = countable(log).select(*COMBINATION, "seq", FLAG)
-    ranged = with_ranges(attempts, "seq", "range", population=log)
-    runs = _runs_within_ranges(partition_by_range(ranged, "range"))
+    runs = _runs_within_ranges(_ranged_attempts(log))
 
     long_enough = F.col("failures") >= min_failures
-    enclosed = (F.col("run") > 0) & F.isnotnull("recovery_seq")
+    enclosed = (F.col("range") == _UNCUT) | ((F.col("run") > 0) & F.isnotnull("recovery_seq"))
     # An enclosed run is complete. It gets a group of its own and so passes through unchanged.
     pieces = runs.where(~enclosed | long_enough)
     pieces = pieces.withColumn("alone", F.when(enclosed, F.col("first_seq")))
@@ -68,6 +69,16 @@ def retry_recovery(log: DataFrame) -> DataFrame:
     )
 
 
+def _ranged_attempts(log: DataFrame) -> DataFrame:
+    """The attempts with their ``range``, which is ``_UNCUT`` unless their combination is busy."""
+    salts = salts_needed(log, ["localidad", "plataforma", "dispositivo"])
+    if salts is None:
+        return countable(log).select(*COMBINATION, "seq", FLAG, F.lit(_UNCUT).alias("range"))
+    marked = countable(log.withColumn("busy", salts > 1)).select(*COMBINATION, "seq", FLAG, "busy")
+    ranged = with_ranges(marked, "seq", "range", population=log)
+    return ranged.withColumn("range", F.when(F.col("busy"), F.col("range")).otherwise(_UNCUT))
+
+
 def _runs_within_ranges(attempts: DataFrame) -> DataFrame:
     """Per combination and range, each run of failures with the success that ends it.
 

@@ -27,11 +27,11 @@ from starloom.plans.warehouse import adopt_tables
 from starloom.queries import ingest, reports, steps
 from starloom.queries.trial import read_log
 from starloom.reports.streaks import failure_streaks
-from starloom.schema import FACT_KEY, MEASURES, PLACE
+from starloom.schema import FACT_KEY, LOG, MEASURES, PLACE
 from starloom.session import settings
 from starloom.sources.store import Draft, Snapshot
 from starloom.sources.tables import TableFolder
-from tests.support import assert_rows, attempt, log_of, plan_of, rows_of
+from tests.support import assert_rows, attempt, frame, log_of, plan_of, rows_of
 
 NO_BROADCAST = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -201,6 +201,21 @@ def test_a_small_batch_scans_the_facts_once_in_few_jobs(
 
 
 def test_streaks_are_joined_across_ranges_of_one_busy_combination(spark):
+    busy = "0" * 700 + "1" + "00001" * 100 + "000001" * 100 + "1" * 900 + "0" * 1200
+    quiet = "0" * 30 + "1" * 2 + "0" * 8
+    rows = [(n, *attempt(int(flag), platform="busy")) for n, flag in enumerate(busy, 1)]
+    rows += [(n, *attempt(int(flag), platform="quiet")) for n, flag in enumerate(quiet, -99)]
+    found = failure_streaks(frame(spark, rows, LOG.schema))
+    expected = [
+        (first + run.start(), len(run[1]), first + run.end() - 1 if run[2] else None)
+        for first, text in ((1, busy), (-99, quiet))
+        for run in re.finditer("(0{5,})(1?)", text)
+    ]
+    assert "xxhash64(localidad" in plan_of(found)
+    assert_rows(found.select("first_seq", "failures", "recovery_seq"), expected)
+
+
+def test_streaks_of_a_quiet_combination_are_found_in_one_window(spark):
     flags = "0" * 70 + "1" + "00001" * 10 + "0" * 5 + "1" * 40 + "0" * 60
     found = failure_streaks(log_of(spark, [attempt(int(flag)) for flag in flags]))
     assert_rows(
