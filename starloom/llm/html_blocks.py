@@ -58,6 +58,7 @@ class Element:
 
     tag: str
     parent: Element | None
+    classes: str = ""
     hint: str | None = None
     seen: bool = True
     depth: int = 0
@@ -115,9 +116,9 @@ class _BlockParser(HTMLParser):
             given = {name: value or "" for name, value in attrs}
             parent = self._current
             seen = parent.seen and tag not in _UNSEEN and not _hidden(given)
-            self._current = Element(
-                tag, parent, _hint(tag, given), seen, parent.depth + 1, len(self.blocks)
-            )
+            classes, hint = given.get("class", ""), _hint(tag, given)
+            depth, first = parent.depth + 1, len(self.blocks)
+            self._current = Element(tag, parent, classes, hint, seen, depth, first)
             self.elements.append(self._current)
             self._open[tag] += 1
             if tag in _BLOCKS and seen:

@@ -11,9 +11,7 @@ part is learnt from the crawl itself: pages whose markup names their parts teach
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate
 from math import log1p
 
 import numpy as np
@@ -23,7 +21,8 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import matrix_of
 from starloom.llm.frames import bounded_sample
-from starloom.llm.html_blocks import ARTICLE, CLUTTER, HEADINGS, MAIN, Block, Element, parse_blocks
+from starloom.llm.html_blocks import HEADINGS, Block, Element, parse_blocks
+from starloom.llm.html_layout import Place, places
 from starloom.llm.logistic import fit_logistic
 from starloom.llm.min_cut import source_side
 from starloom.llm.words import text_bytes
@@ -32,12 +31,17 @@ from starloom.llm.words import text_bytes
 UNTRAINED = (-2.5, 0.8, 1.0, 0.3, 1.5, 0.7)
 
 # Log-odds by where a block lies, and for being all links. Looks never weigh more than their limit.
-_IN_CLUTTER, _IN_ARTICLE, _OUTSIDE_ARTICLE, _IN_DENSEST, _OUTSIDE_DENSEST = -12, 5, -6, 3.5, -2.5
+_PLACE_ODDS = {
+    Place.CLUTTER: -12,
+    Place.OUTSIDE: -5,
+    Place.BESIDE: 1,
+    Place.DENSEST: 4,
+    Place.ARTICLE: 5,
+}
 _ALL_LINKS, _LOOKS_LIMIT = -6, 3
 # What it costs to part neighbours that are siblings. It halves with each further step in the tree.
 _SMOOTHNESS = 2
 _CAPACITY_PER_LOG_ODDS = 100
-_CONTAINERS = frozenset(("", "article", "main", "section", "div", "td", "form", "center"))
 
 
 def train_block_classifier(
@@ -54,10 +58,10 @@ def train_block_classifier(
         schema = pa.schema({"content": pa.bool_(), "looks": pa.list_(pa.float64())})
         for batch in batches:
             labelled = [
-                {"content": odds > 0, "looks": _looks(block)}
+                {"content": place is Place.ARTICLE, "looks": _looks(block)}
                 for blocks, elements in map(parse_blocks, _decoded(batch["text"]))
-                for block, odds in zip(blocks, _place_odds(blocks, elements))
-                if odds in (_IN_ARTICLE, _IN_CLUTTER)
+                for block, place in zip(blocks, places(blocks, elements))
+                if place in (Place.ARTICLE, Place.CLUTTER)
             ]
             yield pa.RecordBatch.from_pylist(labelled, schema)
 
@@ -84,13 +88,16 @@ def main_text(column: str = "html", weights: tuple[float, ...] = UNTRAINED) -> C
 def extract(html: str, weights: tuple[float, ...] = UNTRAINED) -> str:
     """A page's content blocks, in order, with an empty line between them; empty if it has none."""
     blocks, elements = parse_blocks(html)
-    gains = []
-    for block, place in zip(blocks, _place_odds(blocks, elements)):
+    located, gains = places(blocks, elements), []
+    for block, place in zip(blocks, located):
         looks = sum(weight * value for weight, value in zip(weights, _looks(block)))
         looks = max(-_LOOKS_LIMIT, min(looks, _LOOKS_LIMIT))
-        odds = place + _ALL_LINKS * block.link_share**2 + looks
+        odds = _PLACE_ODDS[place] + _ALL_LINKS * block.link_share**2 + looks
         gains.append(round(odds * _CAPACITY_PER_LOG_ODDS))
-    kept = source_side(gains, _edges(blocks))
+    # The border of marked clutter is a likely place for a cut, so ties across it are weak.
+    clutter = [place is Place.CLUTTER for place in located]
+    edges = ((a, b, tie if clutter[a] == clutter[b] else tie // 4) for a, b, tie in _ties(blocks))
+    kept = source_side(gains, edges)
     return "\n\n".join(block.text for block, keep in zip(blocks, kept) if keep)
 
 
@@ -106,7 +113,7 @@ def _looks(block: Block) -> tuple[float, ...]:
     return 1.0, words, float(ends_sentence), marks, float(tag in HEADINGS), float(tag == "p")
 
 
-def _edges(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
+def _ties(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
     full = _SMOOTHNESS * _CAPACITY_PER_LOG_ODDS
     last_child: dict[Element | None, int] = {}
     for index, block in enumerate(blocks):
@@ -125,71 +132,3 @@ def _steps(a: Element, b: Element) -> int:
         a, b = (a.parent, b) if a.depth >= b.depth else (a, b.parent)
         steps += 1
     return steps
-
-
-def _place_odds(blocks: list[Block], elements: list[Element]) -> list[float]:
-    """For each block, the log-odds that follow from the elements around it."""
-    prose = [len(block.text) * (1 - block.link_share) for block in blocks]
-    cluttered, marked = _surroundings(blocks, elements, prose)
-    density: Counter[Element] = Counter()
-    for block, amount in zip(blocks, prose):
-        if block.element not in cluttered:
-            container = _container(block.box)
-            amount = (amount + 1) * (1 if container not in marked else 8)
-            density[container] += amount
-            density[container.parent or container] += amount * 0.6
-    if not density:
-        return [_IN_CLUTTER] * len(blocks)
-    densest = max(density, key=density.get)
-    region = marked.get(densest, densest)
-    inside, outside = (
-        (_IN_ARTICLE, _OUTSIDE_ARTICLE) if densest in marked else (_IN_DENSEST, _OUTSIDE_DENSEST)
-    )
-    odds = [inside if region.first <= at < region.end else outside for at in range(len(blocks))]
-    odds = [_IN_CLUTTER if b.element in cluttered else value for b, value in zip(blocks, odds)]
-    # The headline often stands above the article's body, or in a header of its own within it.
-    for at in reversed(range(densest.end)):
-        in_header = blocks[at].element in cluttered
-        if blocks[at].box.tag == "h1" and (blocks[at].box in marked or not in_header):
-            odds[at] = inside
-            break
-    return odds
-
-
-def _surroundings(
-    blocks: list[Block], elements: list[Element], prose: list[float]
-) -> tuple[set[Element], dict[Element, Element]]:
-    """The elements within clutter; and for those within a marked article or main part, that one."""
-    prose_before = [0, *accumulate(prose)]
-    headlines_before = [0, *accumulate(block.box.tag == "h1" for block in blocks)]
-    cluttered: set[Element] = set()
-    marked: dict[Element, Element] = {}
-    for element in elements[1:]:
-        # Whatever holds the headline and nearly all prose wraps the page, however it is named.
-        wraps_page = (
-            headlines_before[element.end] > headlines_before[element.first]
-            and prose_before[element.end] - prose_before[element.first] > 0.8 * prose_before[-1]
-            and element.end - element.first > 2
-        )
-        if element.hint == CLUTTER and not wraps_page or (
-            element.parent in cluttered and element.tag != MAIN
-        ):
-            cluttered.add(element)
-        around = marked.get(element.parent)
-        if element not in cluttered and element.tag in _CONTAINERS and (
-            element.hint == MAIN and not around
-            or element.hint == ARTICLE and (not around or around.hint == MAIN)
-        ):
-            around = element
-        if around:
-            marked[element] = around
-    return cluttered, marked
-
-
-def _container(element: Element) -> Element:
-    """The element whose run of paragraphs this one belongs to."""
-    if element.end - element.first <= 1 and element.hint is None:
-        element = element.parent or element
-    while element.tag not in _CONTAINERS:
-        element = element.parent
-    return element

@@ -18,26 +18,36 @@ from tests.support import assert_rows, frame, rows_of
 
 FIRST = "The river rose all night, and by morning the lower town was cut off. Nobody was hurt."
 SECOND = "Engineers, who had warned of it for years, now want a higher dam. The council will vote."
-REMARK = "I have lived there for thirty years, and I never saw such water. Well reported, thank you."
+REMARK = "I have lived there for thirty years, and I never saw such water. Well told, thank you."
 BODY = f"<p>{FIRST}</p><p>Why?</p><p>{SECOND}</p>"
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">News</a><li><a href="/a">About us</a></ul>'
 EXPECTED = f"Flood\n\n{FIRST}\n\nWhy?\n\n{SECOND}"
 LAYOUTS = {
-    "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article><h1>Flood</h1>{BODY}"
-    f"</article><div><p>{REMARK}</p></div></main><aside><p>{REMARK}</p></aside><footer>(c)</footer>",
-    "named": f'<div id="topNav">{MENU}</div><div class="cookie-notice">{REMARK}</div><h1>Flood</h1>'
-    f'<div class="entry-content">{BODY}</div><div id="comments">{f"<p>{REMARK}</p>" * 9}</div>',
+    "semantic": f"""<header><h1>Site</h1></header><nav>{MENU}</nav>
+        <main><article><h1>Flood</h1>{BODY}</article><div><p>{REMARK}</p></div></main>
+        <aside><p>{REMARK}</p></aside><footer>(c)</footer>""",
+    "named": f"""<div id="topNav">{MENU}</div><div class="cookie-notice">{REMARK}</div>
+        <h1>Flood</h1><div class="entry-content">{BODY}</div>
+        <div id="comments">{f"<p>{REMARK}</p>" * 9}</div>""",
     "unnamed": f"<div>{MENU}</div><div><h1>Flood</h1>{BODY}</div><div>All rights reserved</div>",
+    "obscure": f"""<div class="a"><p>{REMARK}</p><button>OK</button></div>
+        <div class="b">{MENU}</div><div class="c"><h1>Flood</h1>{BODY}</div>
+        <div class="d">{f'<div class="e"><b>Ann</b><p>{REMARK}</p></div>' * 6}</div>""",
+    "split": f"""<div><h1>Flood</h1><div class="t"><p>{FIRST}<p>Why?</div><div class="ad">Buy</div>
+        <div class="t"><p>{SECOND}</div></div><div><p>{REMARK}</p></div>""",
     "table": f"<table><tr><td>{MENU}<td><h1>Flood</h1>{BODY}<tr><td>Imprint</table>",
     "divs": f"<div>{MENU}</div><div><h1>Flood</h1>{BODY.replace('p>', 'div>')}</div>{MENU}",
-    "inserts": f'<article><header><h1>Flood</h1><span>By A. Writer</span></header><p>{FIRST}</p><div '
-    f'class="ad-slot">{REMARK}</div><p>Why?<p hidden>No<p>{SECOND}<form><label>Mail</label></form>'
-    f'{MENU}<section class="comments"><article><p>{REMARK}</p></article></section></article>',
-    "wrapped": f'<form><div class="page has-sidebar"><nav>{MENU}</nav><h1>Flood</h1>{BODY}</div></form>',
+    "inserts": f"""<article><header><h1>Flood</h1><span>By A. Writer</span></header>
+        <p>{FIRST}</p><div class="ad-slot">{REMARK}</div><p>Why?<p hidden>No<p>{SECOND}
+        <form><label>Mail</label></form>{MENU}
+        <section class="comments"><article><p>{REMARK}</p></article></section></article>""",
+    "wrapped": f"""<form><div class="page has-sidebar"><nav>{MENU}</nav>
+        <h1>Flood</h1>{BODY}</div></form>""",
     "unclosed": f"<nav>{MENU}<article><h1>Flood</h1>{BODY}",
-    "sections": f"<nav>{MENU}</nav><article><h1>Flood</h1><section><p>{FIRST}</section><section>"
-    f'<h2 id="related-work">Why?</h2><blockquote><p>{SECOND}</blockquote></section></article>',
+    "sections": f"""<nav>{MENU}</nav><article><h1>Flood</h1><section><p>{FIRST}</section>
+        <section><h2 id="related-work">Why?</h2><blockquote><p>{SECOND}</blockquote></section>""",
 }
+MARKUP = [*"< > </ <! <![ <? p div li a h1 svg article & &# ; = ' x".split(), " ", "\0", "\n"]
 
 
 @given(
@@ -69,7 +79,7 @@ def test_references_are_decoded_and_white_space_is_collapsed():
     assert extract(page) == "a&lt; é bc d e<p>"
 
 
-@given(st.lists(st.sampled_from("< > </ <! <![ <? p div li a h1 svg article & &# ; = \" x \0 \n".split(" "))))
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_any_markup_is_tolerated(parts):
     assert isinstance(extract("".join(parts)), str)
 
