@@ -7,7 +7,7 @@ itself. Those carry over between languages and topics.
 from __future__ import annotations
 
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import byte_view, matrix_column, matrix_of, offsets, owners
+from starloom.llm.arrays import byte_view, changes, matrix_column, matrix_of, offsets, owners
 from starloom.llm.frames import bounded_sample
 from starloom.llm.logistic import fit_logistic, sigmoid
 from starloom.llm.pu_learning import estimate_prior, fit_non_negative
@@ -38,13 +38,17 @@ _KIND_OF_BYTE = bytes(
 # The longest word, in bytes, of each class of word lengths but the last.
 _WORD_LENGTHS = (1, 3, 6, 12, 24)
 _REPEAT_WIDTHS = (1, 2, 5)
-_FEATURES = len(_BYTE_KINDS) + len(_WORD_LENGTHS) + 2 * len(_REPEAT_WIDTHS) + 4
+_FEATURES = len(_BYTE_KINDS) + len(_WORD_LENGTHS) + 2 * len(_REPEAT_WIDTHS) + 5
+# The shares of a very short text say little, so they lean on the average as if by this many words.
+_LEANING_WORDS = 8
+# Keeps the ranking that the prior is read from smooth; an overfitted one would lower the prior.
+_RANKING_PENALTY = 100
 _SCORE_BINS = 1000
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A linear model over standardized features, and the estimated share of good documents."""
+    """A piecewise linear model of the features, and the estimated share of good documents."""
 
     means: np.ndarray
     scales: np.ndarray
@@ -52,16 +56,19 @@ class QualityModel:
     prior: float
 
     def examples(self, features: np.ndarray) -> np.ndarray:
-        """The rows that the weights apply to."""
-        return np.column_stack([(features - self.means) / self.scales, np.ones(len(features))])
+        """The rows that the weights apply to. Each feature may bend one deviation off its mean."""
+        words = np.expm1(features[:, :1])
+        z = (features - self.means) / self.scales * (words / (words + _LEANING_WORDS))
+        return np.column_stack([z, np.maximum(z - 1, 0), np.minimum(z + 1, 0), np.ones(len(z))])
 
     def score(self, column: str = "text") -> Column:
-        """From 0 to 1, higher for better texts. It depends on the text alone; null is empty."""
+        """From 0 to 1, higher for better texts. One that is null or has no word scores 0."""
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
-            margins = (self.examples(text_features(texts)) * self.weights).sum(axis=1)
-            return pa.array(sigmoid(margins))
+            features = text_features(texts)
+            margins = (self.examples(features) * self.weights).sum(axis=1)
+            return pa.array(sigmoid(margins) * (features[:, 0] > 0))
 
         return quality(text_bytes(column))
 
@@ -75,24 +82,24 @@ def train_quality_model(
     weights are fitted on at most ``sample_size`` trusted and as many unlabelled documents.
 
     A null text is empty. Repeated rows count as often as they occur, and a null id is never
-    trusted. With no trusted document there is nothing to learn, and every score is 0.5.
+    trusted. With no trusted document there is nothing to learn, and any words score 0.5.
     """
     docs = docs.select("doc_id", "text")
     trusted = trusted.select("doc_id").distinct().join(docs.select("doc_id").distinct(), "doc_id")
     drawn = F.broadcast(bounded_sample(trusted, "doc_id", sample_size, seed))
     good = _sample_features(docs.join(drawn, "doc_id", "left_semi"), sample_size)
+    model = QualityModel(np.zeros(_FEATURES), np.ones(_FEATURES), np.zeros(3 * _FEATURES + 1), 1.0)
     if not len(good):
-        return QualityModel(np.zeros(_FEATURES), np.ones(_FEATURES), np.zeros(_FEATURES + 1), 1.0)
+        return model
     ids = docs.select("doc_id").dropna()
     drawn = F.broadcast(bounded_sample(ids, "doc_id", sample_size, seed))
     mixed = _sample_features(docs.join(drawn, "doc_id", "left_semi"), sample_size)
 
-    blank = QualityModel(mixed.mean(axis=0), mixed.std(axis=0) + 0.01, np.zeros(_FEATURES + 1), 1.0)
-    good, mixed = blank.examples(good), blank.examples(mixed)
-    ranking = fit_logistic(good, mixed, blank.weights, penalty=1 / len(good))
-    prior = _class_prior(docs, trusted, QualityModel(blank.means, blank.scales, ranking, 1.0))
-    weights = fit_non_negative(good, mixed, prior)
-    return QualityModel(blank.means, blank.scales, weights, prior)
+    model = replace(model, means=mixed.mean(axis=0), scales=mixed.std(axis=0) + 0.01)
+    good, mixed = model.examples(good), model.examples(mixed)
+    ranking = fit_logistic(good, mixed, model.weights, _RANKING_PENALTY / len(good))
+    prior = _class_prior(docs, trusted, replace(model, weights=ranking))
+    return replace(model, weights=fit_non_negative(good, mixed, prior), prior=prior)
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
@@ -101,7 +108,7 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> D
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """One row of features for each whole text of a binary column."""
+    """One row of features for each whole text of a binary column; the first is its log length."""
     parts = [_block_features(texts[part]) for part in block_slices(texts)]
     return np.vstack([np.zeros((0, _FEATURES)), *parts])
 
@@ -115,10 +122,11 @@ def _block_features(texts: pa.Array) -> np.ndarray:
     word_kinds = np.frombuffer(letters.tobytes().translate(_KIND_OF_BYTE), np.uint8)
     lettered = np.minimum.reduceat(word_kinds, word_bounds[:-1]) == 0
     columns = [
+        np.log1p(words.sizes),
         _shares(kinds, np.diff(bounds), len(_BYTE_KINDS) + 1),
         _shares(lengths[words.ids], words.sizes, len(_WORD_LENGTHS) + 1),
         _shares(lettered[words.ids], words.sizes, 2)[:, 0],
-        np.log1p(words.sizes),
+        _shares(changes(words.ids) | changes(owners(words.sizes)), words.sizes, 2)[:, 0],
     ]
     for width in _REPEAT_WIDTHS:
         shingles = shingle_counts(words, width)

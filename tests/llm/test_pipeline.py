@@ -42,18 +42,28 @@ def test_each_stage_acts_on_its_planted_cases(spark, tmp_path):
     assert remaining == {i: texts[i] for i in range(400)} | {3: texts[3].removeprefix(passage)}
     assert cut.where("n_chars != length(text)").isEmpty()
     copies = Counter(doc_id for (doc_id,) in rows_of(mixed, "doc_id"))
-    assert {copies[i] for i in range(0, 400, 5)} == {3} and {copies[i] for i in range(1, 400, 5)} == {0, 1}
+    assert {copies[i] for i in range(0, 400, 5)} == {3}
+    assert {copies[i] for i in range(1, 400, 5)} == {0, 1}
     encode = Tokenizer.from_file().encoder()
     tokens = {i: count * len(encode(remaining[i].encode())) for i, count in copies.items()}
     assert dict(rows_of(packed.groupBy("doc_id").sum("n_tokens"))) == tokens
 
 
-@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
-def test_each_stage_takes_odd_rows(spark, sample_dir, name, stage):
-    rows = [(-i, text, None, None, None) for i, text in enumerate([*ODD_TEXTS, "long " * 200_000], 1)]
+@pytest.mark.parametrize(
+    "name, rows_out",
+    [
+        ("quality_filter", 10),
+        ("near_dedup", 6),
+        ("substring_dedup", 8),
+        ("source_mix", 8),
+        ("packing", 65),
+    ],
+)
+def test_each_stage_takes_odd_rows(spark, sample_dir, name, rows_out):
+    texts = enumerate([*ODD_TEXTS, "long " * 200_000], 1)
+    rows = [(-i, text, None, None, None) for i, text in texts]
     docs = with_clashes(frame(spark, [*rows, *rows, (None, None, None, None, None)], DOCUMENTS))
-    counts = {"quality_filter": 17, "near_dedup": 6, "substring_dedup": 8, "source_mix": 8, "packing": 65}
-    assert len(stage(spark, docs, sample_dir).collect()) == counts[name]
+    assert len(dict(corpus_pipeline.STAGES)[name](spark, docs, sample_dir).collect()) == rows_out
 
 
 def test_an_empty_table(spark, tmp_path):

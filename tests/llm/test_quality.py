@@ -63,10 +63,10 @@ def test_odd_rows_get_a_score_that_depends_on_the_text_alone(spark):
     model = train_quality_model(docs, docs.where("doc_id % 4 = 3 or doc_id is null"))
     scores = rows_of(docs.select(F.coalesce("text", F.lit("")), model.score()))
     assert len(scores) == 90 and all(0 <= score <= 1 for _, score in scores)
-    assert len({score for text, score in scores if text == ""}) == 1
+    assert {score for text, score in scores if not text.strip()} == {0}
 
 
-@pytest.mark.parametrize("rows", [[], [(1, "a"), (2, None)]])
+@pytest.mark.parametrize("rows", [[], [(1, "a"), (None, "b")]])
 def test_without_trusted_documents_all_scores_are_one_half(spark, rows):
     docs = documents(spark, rows)
     model = train_quality_model(docs, documents(spark, [(9, "absent")]))
