@@ -1,5 +1,6 @@
 """DuckDB SQL for the queries, or those of their columns, that SQL can state."""
 
+# DuckDB has no CRC-32, so a table `folds` has to say which `doc_id` is `held_out`.
 UNIGRAM_SCORES = r"""
 WITH tokens AS (
     SELECT doc_id, held_out, unnest(list_append(regexp_extract_all(

@@ -29,7 +29,8 @@ def prose(rng: random.Random, words: int, vocabulary: int = 5000) -> str:
 
 def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:
     """Rows of id and text, with further columns that must not get in the way."""
-    return with_clashes(frame(spark, list(rows), "doc_id long, text string").repartition(partitions))
+    schema = "doc_id long, text string"
+    return with_clashes(frame(spark, list(rows), schema).repartition(partitions))
 
 
 def embeddings(spark: SparkSession, rows: Iterable[tuple], number: str = "float") -> DataFrame:

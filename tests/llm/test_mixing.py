@@ -40,7 +40,8 @@ def assert_mix(plan, rows) -> None:
     assert sum(map(len, planned.values())) == len(rows)
     for source, target in reshared_targets(sizes).items():
         docs = planned[source]
-        assert all(d.target == pytest.approx(target) and d.source_size == sizes[source] for d in docs)
+        assert all(d.target == pytest.approx(target) for d in docs)
+        assert {d.source_size for d in docs} == {sizes[source]}
         assert abs(sum(d.size * d.copies for d in docs) - target) <= max(d.size for d in docs) / 2
         copies = [d.copies for d in docs]
         assert max(copies) <= min(min(copies) + 1, 3)

@@ -44,7 +44,7 @@ def brute_force(texts: dict[int, str | None]) -> list[tuple]:
     for doc_id, text in texts.items():
         words = (text or "").encode().lower().split()
         counts = Counter(tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1)))
-        bags[doc_id] = {hash((shingle, n)) for shingle, count in counts.items() for n in range(count)}
+        bags[doc_id] = {hash((shingle, n)) for shingle in counts for n in range(counts[shingle])}
 
     def linked(a: set, b: set) -> bool:
         shared = len(a & b)
@@ -88,7 +88,8 @@ def test_a_pair_is_linked_although_neither_resembles_its_bucket_pivot(spark):
 
 
 def test_one_whole_row_of_each_class_stays(spark):
-    docs = documents(spark, [(5, "a"), (5, "a"), (2, "A"), (3, None), (4, ""), (None, "b"), (7, "c")])
+    rows = [(5, "a"), (5, "a"), (2, "A"), (3, None), (4, ""), (None, "b"), (7, "c")]
+    docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), [(2, "A"), (3, None), (7, "c")])

@@ -26,7 +26,8 @@ def tokenizer() -> Tokenizer:
 
 def test_the_cheapest_length_is_opened_and_finally_shrunk():
     costs = {4: 6, 8: 8, 16: 20}
-    assert best_fit([9, 8, 6, 5, 2, 2], costs) == ([0, 1, 0, 2, 2, 3], [0, 0, 9, 0, 5, 0], [16, 8, 8, 4])
+    sequences, starts, lengths = best_fit([9, 8, 6, 5, 2, 2], costs)
+    assert (sequences, starts, lengths) == ([0, 1, 0, 2, 2, 3], [0, 0, 9, 0, 5, 0], [16, 8, 8, 4])
     assert best_fit([6, 6, 6], {6: 7, 10: 10}) == ([0, 1, 2], [0, 0, 0], [6, 6, 6])
 
 
@@ -93,7 +94,8 @@ def unpacked_texts(sequences, tokenizer: Tokenizer) -> list[tuple]:
         ids, bounds = row["input_ids"], row["cu_seqlens"]
         assert row["position_resets"] == [bound for bound in bounds if bound < len(ids)]
         assert bounds[-1] == row["n_tokens"] and set(ids[bounds[-1] :]) <= {tokenizer.end_id}
-        for doc_id, offset, start, end in zip(row["doc_ids"], row["doc_offsets"], bounds, bounds[1:]):
+        segments = zip(row["doc_ids"], row["doc_offsets"], bounds, bounds[1:])
+        for doc_id, offset, start, end in segments:
             pieces[doc_id].append((offset, ids[start:end]))
     for doc_id, parts in pieces.items():
         ids = np.concatenate([part for _, part in sorted(parts)])
@@ -106,7 +108,8 @@ def unpacked_texts(sequences, tokenizer: Tokenizer) -> list[tuple]:
 def test_token_files_give_back_every_text(spark, tmp_path, tokenizer):
     rng = random.Random(0)
     texts = [prose(rng, rng.randrange(120)) for _ in range(300)] + ODD_TEXTS
-    rows = [*enumerate([*texts, prose(rng, 60_000), "-" * 1_200_000]), (None, "a"), *[(-1, "b")] * 150]
+    rows = [*enumerate([*texts, prose(rng, 60_000), "-" * 1_200_000])]
+    rows += [(None, "a"), *[(-1, "b")] * 150]
     index = write_token_files(documents(spark, rows), str(tmp_path), tokenizer, 100, 400_000)
     sequences = read_sequences(spark, str(tmp_path))
     assert_rows(unpacked_texts(sequences, tokenizer), [(i, text or "") for i, text in rows])

@@ -17,20 +17,20 @@ from starloom.llm.suffix_sort import COVER, PERIOD, SuffixSorter
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import assert_rows, rows_of
 
+UNITS = st.sampled_from([b"\0", b"a", b"ab", b"\xff", b"aab\0"])
+
 
 def test_the_cover_has_every_difference():
     assert {(a - b) % PERIOD for a in COVER for b in COVER} == set(range(PERIOD))
 
 
 @settings(deadline=None)
-@given(
-    st.lists(st.tuples(st.sampled_from([b"\0", b"a", b"ab", b"\xff", b"aab\0"]), st.integers(1, 150))),
-    st.integers(20, 400),
-)
+@given(st.lists(st.tuples(UNITS, st.integers(1, 150))), st.integers(20, 400))
 def test_suffixes_come_out_sorted_in_small_buckets(repeats, size):
     text = b"".join(unit * times for unit, times in repeats[:8])
     buckets = list(SuffixSorter(np.frombuffer(text, np.uint8)).buckets(np.arange(len(text)), size))
-    assert [at for bucket in buckets for at in bucket] == sorted(range(len(text)), key=lambda i: text[i:])
+    expected = sorted(range(len(text)), key=lambda start: text[start:])
+    assert [start for bucket in buckets for start in bucket] == expected
     assert all(len(bucket) <= 2 * size for bucket in buckets)
 
 
@@ -50,17 +50,16 @@ def brute_force(texts: dict[int, str | None], length: int) -> list[tuple]:
 
 def assert_exact(spark, texts: dict[int, str | None], length: int) -> None:
     found = rows_of(remaining_bytes(documents(spark, texts.items()), length))
-    assert_rows([(i, n, tuple(map(tuple, s)), bytes(k)) for i, n, s, k in found], brute_force(texts, length))
+    plain = [(i, size, tuple(map(tuple, spans)), bytes(kept)) for i, size, spans, kept in found]
+    assert_rows(plain, brute_force(texts, length))
 
 
 @pytest.mark.parametrize("length", [1, 7, 100])
 def test_removal_equals_brute_force(spark, length):
     rng = random.Random(length)
     passages = [prose(rng, 60) for _ in range(5)]
-    texts = [
-        prose(rng, rng.randrange(50)) + rng.choice(passages)[: rng.randrange(90, 130)] + prose(rng, 9)
-        for _ in range(150)
-    ]
+    quoted = (rng.choice(passages)[: rng.randrange(90, 130)] for _ in range(150))
+    texts = [prose(rng, rng.randrange(50)) + quote + prose(rng, 9) for quote in quoted]
     texts += [*texts[:5], *ODD_TEXTS, "ab" * 400, "é" * 99, "z" * 100, "y" * 101, passages[0] * 3]
     texts += [prose(rng, 40_000) + passages[1] + "w" * 70_000]
     ids = [-(2**63), 2**63 - 1, *rng.sample(range(-500, 500), len(texts) - 2)]

@@ -31,7 +31,8 @@ def all_pairs(rows: list[tuple]) -> list[tuple]:
     units = unit_vectors(vectors.astype(np.float32))
     linked = (units @ units.T >= 0.93) & (labels == labels[:, None]) & (ids != ids[:, None])
     roots = smallest_connected(ids.tolist(), ids[np.argwhere(linked)].tolist())
-    return [(i, n, roots[i], roots[i] == i) for i, n in zip(ids.tolist(), linked.sum(axis=1).tolist())]
+    counts = zip(ids.tolist(), linked.sum(axis=1).tolist())
+    return [(i, count, roots[i], roots[i] == i) for i, count in counts]
 
 
 def test_the_learnt_rotation_lowers_the_quantization_error():
@@ -56,7 +57,8 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark, offset):
     base = unit_vectors(rng.normal(size=(1500, 64)) + offset)
     vectors = np.vstack([base, turned(rng, base[:1000], 0.9301), turned(rng, base[1000:], 0.9299)])
     rows = [(i, vector.tolist(), 0) for i, vector in enumerate(vectors)]
-    found = {i for (i,) in rows_of(duplicate_vectors(embeddings(spark, rows)).where("not kept"), "vec_id")}
+    copies = duplicate_vectors(embeddings(spark, rows)).where("not kept")
+    found = {vec_id for (vec_id,) in rows_of(copies, "vec_id")}
     assert found <= set(range(1500, 2500)) and len(found) >= 980
 
 
@@ -70,7 +72,8 @@ def test_links_and_components_equal_those_of_all_pairs(spark, cell_size):
     crowd = turned(rng, np.repeat(base[1:2], 150, axis=0), 0.995)
     vectors = np.vstack([base, *chain, crowd, np.repeat(crowd[:2], 40, axis=0), base[5:9] * 1e30])
     ids = rng.permutation(len(vectors)).tolist()
-    rows = [(i, vector.tolist(), 0) for i, vector in zip(ids, vectors)] + [(-1, base[3].tolist(), 1)]
+    rows = [(i, vector.tolist(), 0) for i, vector in zip(ids, vectors)]
+    rows += [(-1, base[3].tolist(), 1)]
     odd = [(1000 + i, vector, 0) for i, vector in enumerate([*unusable(32), [0.0] * 32] * 2)]
     odd += [(2000, rows[0][1], None), (2001, rows[0][1], None)]
     table = embeddings(spark, [*rows, *odd, rows[7], (None, rows[7][1], 0)])
@@ -99,12 +102,14 @@ def test_the_join_equals_brute_force(spark, spread, scale):
     vectors = np.vstack([vectors, np.repeat(vectors[:1], 300, axis=0), np.zeros((5, 6), int)])
     rows = [(i, (v * scale).tolist(), 0) for i, v in zip(rng.permutation(905).tolist(), vectors)]
     asked, data = embeddings(spark, rows[::4], "long"), embeddings(spark, rows, "long")
-    found = top_inner_products(asked, data, 5, skip_same_id=True, pivots=24, group_size=30, block_size=200)
+    small_tasks = {"pivots": 24, "group_size": 30, "block_size": 200}
+    found = top_inner_products(asked, data, 5, skip_same_id=True, **small_tasks)
     assert_rows(found, best_of_all(rows[::4], rows, 5))
 
 
 def test_data_is_not_copied_to_groups_that_are_far_away(spark):
-    rows = frame(spark, [(cell, 0.01 * n) for cell in range(3) for n in range(5)], "cell long, distance double")
+    located = [(cell, 0.01 * n) for cell in range(3) for n in range(5)]
+    rows = frame(spark, located, "cell long, distance double")
     groups, routes = plan_groups(rows, rows, np.eye(3), 3, group_size=5)
     needed = routes.where("least <= 0.04").select("cell", "group")
     assert_rows(needed, rows_of(groups, "cell", "group"))
