@@ -136,7 +136,8 @@ class _Keyer:
         keys = _widen(hashes, anchor, self.length, lambda left, right, _: np.minimum(left, right))
         renewed = keys == hashes[self.length - anchor :]
         starts, sizes = runs(keys)
-        hot = np.repeat(np.isin(mix(keys[starts]), self.hot), sizes)
+        first, end = (np.searchsorted(self.hot, mix(keys[starts]), s) for s in ("left", "right"))
+        hot = np.repeat(first < end, sizes)
         if hot.any():
             keys = np.where(hot, _widen(hashes, anchor, self.length, _hash_pair), keys)
         return keys, renewed | hot
@@ -171,7 +172,7 @@ def _hot_anchors(texts: DataFrame, keyer: _Keyer) -> np.ndarray:
     counts = texts.sample(_PLANNING_SHARE, seed=0).mapInArrow(anchors, "key long").groupBy("key")
     hot = counts.count().where(F.col("count") >= _HOT_SIGHTINGS)
     hottest = hot.orderBy(F.desc("count")).limit(_MOST_HOT_ANCHORS)
-    return hottest.toArrow()["key"].to_numpy().view(np.uint64)
+    return np.sort(hottest.toArrow()["key"].to_numpy().view(np.uint64))
 
 
 def _suspect_runs(texts: DataFrame, keyer: _Keyer, shards: int) -> DataFrame:
@@ -188,7 +189,7 @@ def _suspect_runs(texts: DataFrame, keyer: _Keyer, shards: int) -> DataFrame:
             doc_ids = block["doc_id"].to_numpy()[text]
             rows = np.column_stack([short_keys, doc_ids, starts - bounds[text], ends - starts])
             # A key that repeats within the block goes to its shard only once, without windows.
-            _, example, which, counts = np.unique(keys, True, True, True)
+            _, example, which, counts = np.unique_all(keys)
             shared = _merge_runs(rows[counts[which] > 1, 1:])
             rows[example[counts > 1], 1:] = 0
             rows = np.vstack([rows[example], np.insert(shared, 0, _SHARED_KEY, axis=1)])
@@ -213,9 +214,9 @@ def _distinct_segments(suspects: DataFrame, keyer: _Keyer, shards: int) -> DataF
             data, bounds = byte_view(block["text"])
             text, starts, sizes = _merge_runs(_run_rows(block["suspects"])).T
             sizes = sizes + keyer.length - 1
-            data, bounds = data[ranges(bounds[text] + starts, sizes)], offsets(sizes)
-            doc_ids, raw = block["doc_id"].to_numpy()[text], data.tobytes()
-            for begins, ends, keys in keyer.segments(data, bounds):
+            raw = b"".join(data[at : at + size] for at, size in zip(bounds[text] + starts, sizes))
+            doc_ids, bounds = block["doc_id"].to_numpy()[text], offsets(sizes)
+            for begins, ends, keys in keyer.segments(np.frombuffer(raw, np.uint8), bounds):
                 earliest: dict[bytes, int] = {}
                 for index, (begin, end) in enumerate(zip(begins.tolist(), ends.tolist())):
                     earliest.setdefault(raw[begin : end + keyer.length - 1], index)
