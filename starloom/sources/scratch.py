@@ -5,7 +5,9 @@ Everything goes under the folder that the session names in ``spark.checkpoint.di
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import threading
 from collections.abc import Iterator, Sequence
@@ -22,7 +24,10 @@ _choosing_root = threading.Lock()
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared scratch folder. Only a single-machine session may leave it unset."""
+    """The shared scratch folder. Only a single-machine session may leave it unset.
+
+    That session gets a temporary folder, which lasts as long as the process.
+    """
     named = spark.conf.get(_SETTING, None)
     if named:
         return named
@@ -31,7 +36,9 @@ def scratch_root(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             if not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise StarloomError(f"set {_SETTING} to a folder that every executor can reach")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
+            own = tempfile.mkdtemp(prefix="starloom-")
+            atexit.register(shutil.rmtree, own, ignore_errors=True)
+            context.setCheckpointDir(own)
         return context.getCheckpointDir()
 
 

@@ -20,7 +20,7 @@ from starloom.operators.dimensions import (
     sightings,
     unseen_members,
 )
-from starloom.operators.joins import join_lookup, join_lookups
+from starloom.operators.joins import join_lookup, join_lookups, salts_needed
 from starloom.plans import load
 from starloom.plans.progress import rows_of_deliveries
 from starloom.plans.warehouse import adopt_tables
@@ -205,14 +205,14 @@ def test_streaks_are_joined_across_ranges_of_one_busy_combination(spark):
     quiet = "0" * 30 + "1" * 2 + "0" * 8
     rows = [(n, *attempt(int(flag), platform="busy")) for n, flag in enumerate(busy, 1)]
     rows += [(n, *attempt(int(flag), platform="quiet")) for n, flag in enumerate(quiet, -99)]
-    found = failure_streaks(frame(spark, rows, LOG.schema))
+    log = frame(spark, rows, LOG.schema)
     expected = [
         (first + run.start(), len(run[1]), first + run.end() - 1 if run[2] else None)
         for first, text in ((1, busy), (-99, quiet))
         for run in re.finditer("(0{5,})(1?)", text)
     ]
-    assert "xxhash64(localidad" in plan_of(found)
-    assert_rows(found.select("first_seq", "failures", "recovery_seq"), expected)
+    assert salts_needed(log, ["plataforma"]) is not None
+    assert_rows(failure_streaks(log).select("first_seq", "failures", "recovery_seq"), expected)
 
 
 def test_streaks_of_a_quiet_combination_are_found_in_one_window(spark):
