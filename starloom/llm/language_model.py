@@ -16,8 +16,9 @@ shard finds every n-gram that starts there. Windows travel to the shards, never
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,9 @@ from starloom.llm import ngram_trie
 from starloom.llm.arrays import (
     binary_column,
     byte_view,
+    changes,
     mix,
     offsets,
-    ranges,
     runs,
     shard_of,
     sort_key,
@@ -38,7 +39,7 @@ from starloom.llm.arrays import (
 from starloom.llm.blobs import map_array, write_array
 from starloom.llm.frames import settle, shard_count
 from starloom.llm.ngram_trie import NO_WORD, PROBABILITIES, Level, Trie
-from starloom.llm.packets import PACKETS, packets, row_counts, unpack
+from starloom.llm.packets import PACKETS, deal, packets, row_counts, unpack
 from starloom.llm.vocabulary import Block, count_words, open_blocks, token_blocks, with_lexicons
 from starloom.llm.words import block_slices
 from starloom.sources.files import Files
@@ -46,7 +47,8 @@ from starloom.sources.scratch import work_folder
 
 _ADDED_COUNT = 0.1
 _ENTRIES_PER_SHARD = 1_000_000
-_LOOKUP_BYTES = 256 << 10
+_COMMON_COUNT = _ENTRIES_PER_SHARD // 10
+_LOOKUP_BYTES = 8 << 20
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -132,32 +134,43 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def _count_windows(blocks: DataFrame, model: LanguageModel) -> DataFrame:
     """Packets by trie shard; a row is a window, the count of its first word, and its own count.
 
-    Windows are first summed under a hash of all their words, which no common pair can skew.
-    Only then do they meet by pair, with the last word of the rare ones already dropped.
+    A pair of words is no more frequent than its rarer word, so most windows can go straight to the
+    shard of their pair. Those that start with two common words could swamp it. They are first
+    summed under a hash of all their words, and the rare ones among them lose their last word.
     """
+    width = model.order + 2
 
-    def summed(rows: np.ndarray, by_words: int) -> tuple[np.ndarray, np.ndarray]:
-        shard = _shards(rows[:, :by_words], model)
-        key = sort_key([shard, *rows[:, : model.order].T])
-        order = np.argsort(key)
-        starts, _ = runs(key[order])
-        distinct = rows.take(order[starts], axis=0)
-        distinct[:, -1] = np.add.reduceat(rows[:, -1][order], starts)
-        return shard[order[starts]], distinct
-
-    def within_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def within_blocks(batches: Iterator[pa.RecordBatch], common: bool) -> Iterator[pa.RecordBatch]:
         for block in open_blocks(batches):
-            counts = [block.counts[np.roll(block.tokens, 1)], np.ones_like(block.tokens)]
-            rows = np.column_stack([_windows(block, model.order), *counts])
-            yield packets(*summed(rows, model.order))
+            is_common = (block.counts > _COMMON_COUNT)[block.tokens]
+            chosen = np.flatnonzero((is_common & np.roll(is_common, 1)) == common)
+            windows = [words[chosen] for words in _windows(block, model.order)]
+            shard, order, new = _sorted_windows(block, windows, model.order if common else 2, model)
+            firsts = order[new]
+            distinct = [words[firsts] for words in windows]
+            counts = (block.counts[distinct[0]], np.diff(np.flatnonzero(new), append=len(new)))
+            rows = np.column_stack([*(block.word_ids[words] for words in distinct), *counts])
+            yield packets(shard[firsts], rows)
 
     def across_blocks(shard: pa.Table) -> pa.Table:
-        _, rows = summed(unpack(shard["payload"], model.order + 2), 0)
+        rows = _summed(unpack(shard["payload"], width))
         rows[rows[:, -1] <= model.discount, model.order - 1] = NO_WORD
-        return pa.table(packets(*summed(rows, 2)))
+        rows = _summed(rows)
+        return pa.table(deal(_shards(rows.T[:2], model), rows))
+
+    direct = blocks.mapInArrow(lambda batches: within_blocks(batches, False), PACKETS)
+    common = blocks.mapInArrow(lambda batches: within_blocks(batches, True), PACKETS)
+    return direct.union(common.groupBy("shard").applyInArrow(across_blocks, PACKETS))
+
 
-    counted = blocks.mapInArrow(within_blocks, PACKETS)
-    return counted.groupBy("shard").applyInArrow(across_blocks, PACKETS)
+def _summed(rows: np.ndarray) -> np.ndarray:
+    """Counted windows in sorted order, each once."""
+    key = sort_key(rows.T[:-2])
+    order = np.argsort(key)
+    starts, _ = runs(key[order])
+    distinct = rows.take(order[starts], axis=0)
+    distinct[:, -1] = np.add.reduceat(rows[:, -1].take(order), starts)
+    return distinct
 
 
 def _write_tries(counted: DataFrame, model: LanguageModel) -> DataFrame:
@@ -176,8 +189,8 @@ def _write_tries(counted: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _levels(rows: np.ndarray, model: LanguageModel) -> tuple[list[Level], np.ndarray]:
     """Smooth the counted windows of a shard. Also returns what each first word shares out."""
-    rows = rows[np.argsort(sort_key(rows[:, : model.order].T))]
-    rows, _, _ = _stored(rows, rows[:, 0], 1, model.discount)
+    rows = rows.take(np.argsort(sort_key(rows.T[:2])), axis=0)
+    rows = _summed(_stored(rows, rows[:, 0], 1, model.discount)[0])
     starts, sizes = runs(rows[:, 0])
     totals = rows[starts, -2] + model.strength
     nothing = np.zeros(0)
@@ -203,7 +216,7 @@ def _stored(
     """The sorted rows whose n-gram at ``depth`` has a share; its context and rows per n-gram."""
     starts, sizes = runs(sort_key([context, rows[:, depth]]))
     stored = (np.add.reduceat(rows[:, -1], starts) > discount) & (rows[starts, depth] != NO_WORD)
-    return rows[np.repeat(stored, sizes)], context[starts[stored]], sizes[stored]
+    return rows.compress(np.repeat(stored, sizes), axis=0), context[starts[stored]], sizes[stored]
 
 
 def _look_up_windows(blocks: DataFrame, model: LanguageModel) -> DataFrame:
@@ -211,8 +224,11 @@ def _look_up_windows(blocks: DataFrame, model: LanguageModel) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in open_blocks(batches):
-            shard, windows, _ = _distinct_windows(block, model)
-            asked = packets(shard, windows)
+            windows = _windows(block, model.order)
+            shard, order, new = _sorted_windows(block, windows, 2, model)
+            firsts = order[new]
+            shard, *distinct = (column[firsts] for column in (shard, *windows))
+            asked = packets(shard, np.column_stack([block.word_ids[words] for words in distinct]))
             number = np.full(len(asked), block.number)
             # Any task can map any trie, so a shard that is asked a lot is served in several lanes.
             lanes = 1 + runs(shard)[1] // (2 * len(shard) // model.trie_shards + 1)
@@ -237,16 +253,19 @@ def _look_up_windows(blocks: DataFrame, model: LanguageModel) -> DataFrame:
 def _add_up(row: pa.Table, answers: pa.Table, model: LanguageModel) -> pa.Table:
     """Interpolate the answers for one block, and sum them per text."""
     (block,) = open_blocks(row.to_batches())
-    _, windows, window_at = _distinct_windows(block, model)
+    _, order, new = _sorted_windows(block, _windows(block, model.order), 2, model)
+    answer_at = np.empty_like(order)
+    answer_at[order] = np.cumsum(new) - 1
     found, _ = byte_view(answers.sort_by("shard")["codes"])
-    codes = found.reshape(len(windows), -1)[window_at]
-    codes = np.column_stack([block.backoffs[np.roll(block.tokens, 1)], codes])
+    codes = [column[answer_at] for column in found.reshape(new.sum(), -1).T]
+    codes.insert(0, block.backoffs[np.roll(block.tokens, 1)])
     counts = block.counts[block.tokens]
     base = (counts + _ADDED_COUNT) / (model.tokens + _ADDED_COUNT * (model.distinct_tokens + 1))
     chance = base.copy()
-    for lag in range(min(model.order - 1, len(chance))):
-        backoff, share = PROBABILITIES[codes[: len(chance) - lag, 2 * lag : 2 * lag + 2]].T
-        chance[lag:] = share + backoff * chance[lag:]
+    for lag, (backoffs, shares) in enumerate(zip(codes[::2], codes[1::2])):
+        reached = chance[lag:]
+        reached *= PROBABILITIES.take(backoffs[: len(reached)])
+        reached += PROBABILITIES.take(shares[: len(reached)])
     starts = offsets(block.sizes)[:-1]
     return pa.table(
         {
@@ -259,28 +278,25 @@ def _add_up(row: pa.Table, answers: pa.Table, model: LanguageModel) -> pa.Table:
     )
 
 
-def _windows(block: Block, order: int) -> np.ndarray:
-    """The window at each token of a block, filled up with ``NO_WORD`` past its text's end."""
-    ids = block.word_ids[block.tokens]
-    remaining = -ranges(-block.sizes, block.sizes)
-    ahead = [np.where(remaining > by, np.roll(ids, -by), NO_WORD) for by in range(1, order - 1)]
-    return np.column_stack([np.roll(ids, 1), ids, *ahead])
+def _windows(block: Block, order: int) -> list[np.ndarray]:
+    """The columns of the window at each token, in the block's own word numbers."""
+    windows = [np.roll(block.tokens, 1), block.tokens]
+    for _ in range(2, order):
+        windows.append(np.roll(windows[-1], -1))
+        windows[-1][offsets(block.sizes)[1:] - 1] = block.past_end
+    return windows
 
 
-def _distinct_windows(
-    block: Block, model: LanguageModel
+def _sorted_windows(
+    block: Block, windows: list[np.ndarray], routed_by: int, model: LanguageModel
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's distinct windows in order: their shards, their words, and each token's window."""
-    windows = _windows(block, model.order)
-    shard = _shards(windows[:, :2], model)
-    distinct, window_at = np.unique(sort_key([shard, *windows.T]), return_inverse=True)
-    example = np.empty(len(distinct), np.int64)
-    example[window_at] = np.arange(len(windows))
-    return shard[example], windows[example], window_at
-
-
-def _shards(words: np.ndarray, model: LanguageModel) -> np.ndarray:
-    hashes = np.zeros(len(words), np.uint64)
-    for column in words.T:
-        hashes = mix(hashes + column.view(np.uint64))
-    return shard_of(hashes, model.trie_shards)
+    """Each window's shard, their order by shard and words, and where in it a new one begins."""
+    shard = _shards([block.word_ids[words] for words in windows[:routed_by]], model)
+    key = sort_key([shard, *windows])
+    order = np.argsort(key)
+    return shard, order, changes(key[order])
+
+
+def _shards(word_ids: Iterable[np.ndarray], model: LanguageModel) -> np.ndarray:
+    combined = reduce(lambda left, right: left * 0x100000001B3 + right, word_ids)
+    return shard_of(mix(combined), model.trie_shards)

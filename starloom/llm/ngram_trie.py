@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 
 from starloom.llm import elias_fano
-from starloom.llm.arrays import changes, offsets
+from starloom.llm.arrays import changes, offsets, sort_key
 from starloom.llm.elias_fano import EliasFano
 
 # The id of no word: past the end of a text, unknown, or too rare to store.
@@ -29,6 +29,8 @@ _CODES_PER_UNIT = 64
 CERTAIN, IMPOSSIBLE = 0, 255
 PROBABILITIES = np.append(10.0 ** -((np.arange(IMPOSSIBLE) / _CODES_PER_UNIT) ** 2), 0.0)
 
+_ROWS_PER_STEP = 1 << 16
+
 
 class Level(NamedTuple):
     """The nodes of one level; ``children`` counts them per node of the level above."""
@@ -74,9 +76,17 @@ class Trie:
         """Per row of word ids, the codes of its prefixes of two words and more.
 
         They come as share, backoff, share, and so on, ending in the whole row's share. An n-gram
-        that is not stored has no share and leaves everything. Sorted rows are quickest, because
-        neighbours walk a common prefix only once.
+        that is not stored has no share and leaves everything.
         """
+        # In this order, neighbours walk a common prefix only once, and nearby bits stay cached.
+        order = np.argsort(sort_key(windows.T[:2]))
+        codes = np.empty((2 * windows.shape[1] - 3, len(windows)), np.uint8)
+        for start in range(0, len(order), _ROWS_PER_STEP):
+            rows = order[start : start + _ROWS_PER_STEP]
+            codes[:, rows] = self._walk(windows.take(rows, axis=0))
+        return codes.T
+
+    def _walk(self, windows: np.ndarray) -> list[np.ndarray]:
         codes = []
         new_prefix = np.zeros(len(windows), bool)
         nodes, prefix = np.ones(1, np.int64), np.zeros(len(windows), np.int64)
@@ -89,7 +99,7 @@ class Trie:
                 codes.append(self._shares[depth][nodes][prefix])
             if 0 < depth < windows.shape[1] - 1:
                 codes.append(self._backoffs[depth][nodes][prefix])
-        return np.column_stack(codes)
+        return codes
 
     def _children(self, depth: int, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The node that each word leads to from its context's node; 0 stands for none."""

@@ -41,6 +41,11 @@ class Block(NamedTuple):
     counts: np.ndarray
     backoffs: np.ndarray
 
+    @property
+    def past_end(self) -> int:
+        """The number that no word of the block has. Its id is ``NO_WORD``."""
+        return len(self.word_ids) - 1
+
 
 def token_blocks(docs: DataFrame) -> DataFrame:
     """The texts as numbered blocks, which have to be materialized to keep their numbers."""
@@ -79,13 +84,15 @@ def with_lexicons(blocks: DataFrame, vocabulary: DataFrame, shards: int) -> Data
 def open_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     """Unpack the rows of ``with_lexicons``, one at a time."""
     for row in _single_rows(batches):
-        lexicon = unpack(row["lexicon"], 4)
+        entries = unpack(row["lexicon"], 4).T
+        lexicon = np.full((3, entries.shape[1] + 1), NO_WORD)
+        lexicon[:, entries[0]] = entries[1:]
         yield Block(
             row["block"][0].as_py(),
             row["doc_ids"].flatten(),
             unpack(row["sizes"]),
             unpack(row["tokens"]),
-            *lexicon[np.argsort(lexicon[:, 0]), 1:].T.copy(),
+            *lexicon,
         )
 
 

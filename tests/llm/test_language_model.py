@@ -14,7 +14,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from starloom.llm import elias_fano, queries
+from starloom.llm import elias_fano, language_model, queries
 from starloom.llm.language_model import load_language_model, score_texts, train_language_model
 from starloom.llm.ngram_trie import PROBABILITIES, quantize
 from starloom.llm.queries_sql import UNIGRAM_SCORES
@@ -100,10 +100,14 @@ def test_the_smoothed_probabilities_of_a_context_add_up_to_one():
 
 
 @pytest.mark.parametrize("order, discount, strength", [(2, 1.0, 100.0), (3, 1.0, 5.0), (5, 0.6, 1)])
-def test_scores_equal_those_from_plain_counts(spark, tmp_path, order, discount, strength):
+def test_scores_equal_those_from_plain_counts(
+    spark, tmp_path, monkeypatch, order, discount, strength
+):
+    monkeypatch.setattr(language_model, "_COMMON_COUNT", 100)
     training = corpus(1, 150)
-    train_language_model(documents(spark, enumerate(training)), str(tmp_path), order, discount, strength)
-    scored = [*enumerate(corpus(2, 40) + ["new words of the kind"]), (None, "k k"), (0, "k"), (0, "k")]
+    docs = documents(spark, enumerate(training))
+    train_language_model(docs, str(tmp_path), order, discount, strength)
+    scored = [*enumerate(corpus(2, 40)), (None, "new words of the kind"), (0, "k"), (0, "k")]
     expected = CountedModel(training, order, discount, strength)
     result = score_texts(documents(spark, scored), load_language_model(spark, str(tmp_path)))
     assert_rows(result, [expected.row(*row) for row in scored])
