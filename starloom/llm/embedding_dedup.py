@@ -93,7 +93,9 @@ def _search(
     """Per tile and linked ``node``: its ``links`` there, and the smallest node they lead to."""
 
     def in_tiles(entries: DataFrame) -> GroupedData:
-        return tiled(entries, _CELL, "node", F.lit(0.25 / cell_size)).groupBy(*_CELL, *TILE)
+        tiles = tiled(entries, _CELL, "node", F.lit(0.25 / cell_size), work)
+        # Rows that already lie together by cell would otherwise stay so, with all their tiles.
+        return tiles.repartition(*_CELL, *TILE).groupBy(*_CELL, *TILE)
 
     def with_neighbours(tile: pa.Table) -> pa.Table:
         involved = np.zeros(len(tile), bool)
@@ -116,7 +118,8 @@ def _entries(distinct: DataFrame, coder: Coder, cell_size: int, work: str) -> Da
         return matrix_column(coder.substrings(unit_vectors(matrix_of(vectors))))
 
     wanted = F.ceil(F.log2(F.greatest(F.count("*") / cell_size, F.lit(1)))).cast("int")
-    labels = distinct.groupBy("label").agg(F.least(wanted, F.lit(coder.substring_bits)).alias("bits"))
+    prefix_bits = F.least(wanted, F.lit(coder.substring_bits))
+    labels = distinct.groupBy("label").agg(prefix_bits.alias("bits"))
     codes = settle(distinct.select("node", "label", encode("embedding").alias("code")), work)
     tables = join_lookup(codes, settle(labels, work), ["label"]).select(
         "*", F.posexplode("code").alias("table", "substring")

@@ -67,6 +67,7 @@ def tiled(
     bucket: Sequence[str],
     id_column: str,
     load: Column,
+    work: str,
     in_core: Column | None = None,
 ) -> DataFrame:
     """Copy the members of each bucket into tiles, so that every two of them meet in one.
@@ -81,7 +82,7 @@ def tiled(
         F.sum(F.when(F.col("in_core"), 0).otherwise(load)).alias("loose"),
         F.sum(F.when(F.col("in_core"), load).otherwise(0)).alias("core"),
     )
-    hot = loads.where(F.col("loose") + F.col("core") > 1)
+    hot = settle(loads.where(F.col("loose") + F.col("core") > 1), work)
     loose = F.coalesce(F.ceil("loose"), F.lit(1))
     core = F.coalesce(F.ceil("core"), F.lit(0))
     apart = F.col("in_core") & (core > 0)

@@ -185,7 +185,7 @@ def _remaining_links(
     linkable = _linkable(bags, similarity.threshold)
     members = _in_mixed_buckets(members.drop("main_root").join(linkable, "doc_id"), work)
     load = F.greatest(F.col("size") / _SHINGLES_PER_CHUNK, F.lit(1 / _TEXTS_PER_CHUNK))
-    tiles = tiled(members, ["bucket"], "doc_id", load, F.col("root") == F.col("main_root"))
+    tiles = tiled(members, ["bucket"], "doc_id", load, work, F.col("root") == F.col("main_root"))
     tiles = tiles.join(bags.drop("size"), "doc_id").groupBy("bucket", *TILE)
     return settle(tiles.applyInArrow(lambda t: _link_tile(t, similarity.threshold), _LINKS), work)
 

@@ -87,9 +87,9 @@ def test_a_sample_is_bounded_and_repeatable(spark):
     assert first == second and 70 <= len(first) <= 100
 
 
-def test_tiles_are_small_and_bring_every_wanted_pair_together(spark):
+def test_tiles_are_small_and_bring_every_wanted_pair_together(spark, tmp_path):
     members = spark.range(200).withColumn("bucket", (F.col("id") < 5).cast("int"))
-    placed = tiled(members, ["bucket"], "id", F.lit(1 / 20), F.col("id") >= 60)
+    placed = tiled(members, ["bucket"], "id", F.lit(1 / 20), str(tmp_path), F.col("id") >= 60)
     tiles = [ids for *_, ids in rows_of(placed.groupBy("bucket", *TILE).agg(F.collect_list("id")))]
     met = {pair for ids in tiles for pair in combinations(sorted(ids), 2)}
     assert {pair for pair in combinations(range(5, 200), 2) if pair[0] < 60} <= met
