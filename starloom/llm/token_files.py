@@ -31,6 +31,7 @@ from starloom.llm.blobs import map_array, write_array
 from starloom.llm.frames import total
 from starloom.llm.tokenizer import Tokenizer
 from starloom.llm.words import text_blocks, text_bytes
+from starloom.session import shuffle_partitions
 from starloom.sources.files import Files
 
 _PIECE = pa.schema(
@@ -122,7 +123,9 @@ def read_sequences(spark: SparkSession, folder: str) -> DataFrame:
                 yield part.append_column("input_ids", ids).append_column("position_resets", places)
 
     schema = f"{_INDEX}, input_ids array<int>, position_resets array<int>"
-    return read_index(spark, folder).groupBy("shard").applyInArrow(attach, schema)
+    # The index is tiny beside the ids, so left to itself Spark would merge it into a few tasks.
+    index = read_index(spark, folder).repartition(shuffle_partitions(spark), "shard")
+    return index.groupBy("shard").applyInArrow(attach, schema)
 
 
 class RoomTree:
