@@ -19,6 +19,7 @@ from starloom.operators.joins import join_lookup, union_all
 from starloom.schema import DIMENSIONS, FACT, FACT_KEY, STAR, Table
 from starloom.sources.tables import Tables
 
+_KINDS = ("primary key", "natural key", "length", "null reference", "unknown reference")
 # Columns with room for any key of the star.
 _KEY_NUMBERS = tuple(f"number_{place}" for place in range(len(FACT_KEY)))
 _KEY_TEXTS = ("text_0", "text_1")
@@ -101,7 +102,7 @@ def require_no_new_violations(
 def require_no_violations(star: Tables) -> None:
     """Raise ``IntegrityError`` if any row of the star breaks a constraint. Null ids do not."""
     claims = union_all(_claims(star[table.name], table, F.lit(True), True) for table in STAR)
-    _require(claims.where(F.col("kind") != "null reference"))
+    _require(claims.where(F.col("kind") != _KINDS.index("null reference")))
 
 
 def _claims(rows: DataFrame, table: Table, judged: Column, with_natural_key: bool) -> DataFrame:
@@ -115,8 +116,8 @@ def _claims(rows: DataFrame, table: Table, judged: Column, with_natural_key: boo
         numbers = [F.col(name) for name in key if name not in of.text_columns]
         texts = [F.col(name) for name in key if name in of.text_columns]
         fields = {
-            "table_name": F.lit(of.name),
-            "kind": F.lit(kind),
+            "table": F.lit(STAR.index(of)),
+            "kind": F.lit(_KINDS.index(kind)),
             **{name: value.cast("long") for name, value in _padded(_KEY_NUMBERS, numbers)},
             **{name: value.cast("string") for name, value in _padded(_KEY_TEXTS, texts)},
             "holds": F.lit(holds),
@@ -125,7 +126,8 @@ def _claims(rows: DataFrame, table: Table, judged: Column, with_natural_key: boo
         return F.when(given, F.struct(*(value.alias(name) for name, value in fields.items())))
 
     own_id, name = [table.primary_key], table.natural_key
-    claims = [claim(table, "primary key", True, own_id, F.lit(True))]
+    # Nothing points to a fact, so the ids of older facts are of no interest.
+    claims = [claim(table, "primary key", True, own_id, judged | F.lit(table is not FACT))]
     if with_natural_key:
         claims.append(claim(table, "natural key", True, name, all_present(*name)))
     for column in table.text_columns:
@@ -143,17 +145,17 @@ def _padded(names: Sequence[str], values: Sequence[Column]) -> Iterable[tuple[st
 
 
 def _require(claims: DataFrame) -> None:
-    keys = claims.groupBy("table_name", "kind", *_KEY_NUMBERS, *_KEY_TEXTS).agg(
+    keys = claims.groupBy("table", "kind", *_KEY_NUMBERS, *_KEY_TEXTS).agg(
         F.count_if("holds").alias("holders"), F.bool_or("judged").alias("judged")
     )
-    is_id = F.col("kind") == "primary key"
+    is_id = F.col("kind") == _KINDS.index("primary key")
     faulty = F.col("judged") & ((F.col("holders") != 1) | (is_id & F.isnull(_KEY_NUMBERS[0])))
     unknown = is_id & (F.col("holders") == 0)
-    table = F.when(unknown, FACT.name).otherwise(F.col("table_name"))
-    kind = F.when(unknown, "unknown reference").otherwise(F.col("kind"))
+    table = F.when(unknown, STAR.index(FACT)).otherwise(F.col("table"))
+    kind = F.when(unknown, _KINDS.index("unknown reference")).otherwise(F.col("kind"))
     faults = sorted(keys.where(faulty).groupBy(table, kind).count().collect())
     if faults:
-        details = ", ".join(f"{table} ({kind}: {count})" for table, kind, count in faults)
+        details = ", ".join(f"{STAR[t].name} ({_KINDS[k]}: {count})" for t, k, count in faults)
         raise IntegrityError(f"the new version would break constraints of {details}")
 
 
