@@ -27,6 +27,11 @@ def settle(rows: DataFrame, work: str | None = None) -> DataFrame:
         return materialize(rows, work)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the corpus, so that the plan is one at every size."""
+    return rows.hint("merge")
+
+
 def shard_count(spark: SparkSession, items: int, per_shard: int) -> int:
     """Enough shards to keep each within ``per_shard`` items, and the cluster busy."""
     return max(shuffle_partitions(spark), -(-items // per_shard))

@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starloom.llm.frames import one_row_per_id, settle, uniform
+from starloom.llm.frames import never_broadcast, one_row_per_id, settle, uniform
 from starloom.llm.words import word_count
 from starloom.operators.joins import join_lookup
 from starloom.sources.scratch import work_folder
@@ -89,7 +89,8 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each document, with all its columns, as often as its plan says."""
     docs = one_row_per_id(docs, "doc_id", "text")
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    taken = rows.join(plan.where("copies > 0").select("doc_id", "copies"), "doc_id")
+    wanted = never_broadcast(plan.where("copies > 0").select("doc_id", "copies"))
+    taken = rows.join(wanted, "doc_id")
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 

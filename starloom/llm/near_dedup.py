@@ -35,7 +35,15 @@ from starloom.llm.arrays import (
     shard_of,
 )
 from starloom.llm.dart_minhash import signatures
-from starloom.llm.frames import TILE, one_row_per_id, settle, shard_count, tiled, total
+from starloom.llm.frames import (
+    TILE,
+    never_broadcast,
+    one_row_per_id,
+    settle,
+    shard_count,
+    tiled,
+    total,
+)
 from starloom.llm.packets import PACKETS, deal, unpack
 from starloom.llm.words import WeightedSets, shingle_counts, split_words, text_blocks, text_bytes
 from starloom.operators.components import connected_components
@@ -80,7 +88,7 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The first document of each of ``duplicate_classes``, with all its columns."""
     docs = one_row_per_id(docs, "doc_id", "text")
-    copies = _classes(docs, similarity).where(~F.col("kept"))
+    copies = never_broadcast(_classes(docs, similarity).where(~F.col("kept")))
     return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
 
 
@@ -255,4 +263,4 @@ def _with_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 
 
 def _ids(members: DataFrame) -> DataFrame:
-    return members.select("doc_id").distinct()
+    return never_broadcast(members.select("doc_id").distinct())

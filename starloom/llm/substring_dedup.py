@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import byte_view, changes, mix, offsets, ranges, runs, shard_of
-from starloom.llm.frames import one_row_per_id, settle, shard_count, total
+from starloom.llm.frames import never_broadcast, one_row_per_id, settle, shard_count, total
 from starloom.llm.packets import PACKETS, deal, unpack
 from starloom.llm.suffix_sort import SuffixSorter
 from starloom.llm.words import text_blocks, text_bytes
@@ -94,11 +94,13 @@ def _spans(docs: DataFrame, length: int) -> DataFrame:
         suspects = settle(_per_document(_suspect_runs(texts, keyer, shards), "suspects"), work)
         windows = total(suspects.select(F.inline("suspects")), F.col("end") - F.col("start"))
         shards = shard_count(spark, windows, _WINDOWS_PER_SORT_SHARD)
-        segments = settle(_distinct_segments(texts.join(suspects, "doc_id"), keyer, shards), work)
+        suspected = texts.join(never_broadcast(suspects), "doc_id")
+        segments = settle(_distinct_segments(suspected, keyer, shards), work)
         firsts = segments.groupBy("shard").applyInArrow(lambda t: _first_runs(t, length), _RUNS)
         judged = suspects.join(_per_document(firsts, "firsts"), "doc_id", "left")
         schema = "doc_id long, spans array<struct<start: long, end: long>>"
-        return settle(judged.mapInArrow(lambda batches: _covered(batches, length), schema))
+        spans = settle(judged.mapInArrow(lambda batches: _covered(batches, length), schema))
+    return never_broadcast(spans)
 
 
 @dataclass(frozen=True)
