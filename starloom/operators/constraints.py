@@ -6,7 +6,7 @@ at any time. Clean tables give no rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
@@ -21,8 +21,8 @@ from starloom.sources.tables import Tables
 
 _KINDS = ("primary key", "natural key", "length", "null reference", "unknown reference")
 # Columns with room for any key of the star.
-_KEY_NUMBERS = tuple(f"number_{place}" for place in range(len(FACT_KEY)))
-_KEY_TEXTS = ("text_0", "text_1")
+_NUMBERS = tuple(f"number_{place}" for place in range(len(FACT_KEY)))
+_TEXTS = ("text_0", "text_1")
 
 
 def repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
@@ -113,17 +113,14 @@ def _claims(rows: DataFrame, table: Table, judged: Column, with_natural_key: boo
     """
 
     def claim(of: Table, kind: str, holds: bool, key: Sequence[str], given: Column) -> Column:
-        numbers = [F.col(name) for name in key if name not in of.text_columns]
-        texts = [F.col(name) for name in key if name in of.text_columns]
-        fields = {
-            "table": F.lit(STAR.index(of)),
-            "kind": F.lit(_KINDS.index(kind)),
-            **{name: value.cast("long") for name, value in _padded(_KEY_NUMBERS, numbers)},
-            **{name: value.cast("string") for name, value in _padded(_KEY_TEXTS, texts)},
-            "holds": F.lit(holds),
-            "judged": judged,
-        }
-        return F.when(given, F.struct(*(value.alias(name) for name, value in fields.items())))
+        numbers = [name for name in key if name not in of.text_columns]
+        texts = [name for name in key if name in of.text_columns]
+        fields = [
+            f"{STAR.index(of)} AS table, {_KINDS.index(kind)} AS kind, {holds} AS holds, judged",
+            *(f"bigint({col or 'NULL'}) AS {name}" for name, col in zip_longest(_NUMBERS, numbers)),
+            *(f"string({col or 'NULL'}) AS {name}" for name, col in zip_longest(_TEXTS, texts)),
+        ]
+        return F.when(given, F.expr(f"struct({', '.join(fields)})"))
 
     own_id, name = [table.primary_key], table.natural_key
     # Nothing points to a fact, so the ids of older facts are of no interest.
@@ -137,19 +134,16 @@ def _claims(rows: DataFrame, table: Table, judged: Column, with_natural_key: boo
         for each in DIMENSIONS:
             points = judged & F.isnotnull(each.primary_key)
             claims.append(claim(each, "primary key", False, [each.primary_key], points))
-    return rows.select(F.inline(F.array(*claims))).where(F.isnotnull("kind"))
-
-
-def _padded(names: Sequence[str], values: Sequence[Column]) -> Iterable[tuple[str, Column]]:
-    return zip_longest(names, values, fillvalue=F.lit(None))
+    listed = rows.withColumn("judged", judged).select(F.inline(F.array(*claims)))
+    return listed.where(F.isnotnull("kind"))
 
 
 def _require(claims: DataFrame) -> None:
-    keys = claims.groupBy("table", "kind", *_KEY_NUMBERS, *_KEY_TEXTS).agg(
+    keys = claims.groupBy("table", "kind", *_NUMBERS, *_TEXTS).agg(
         F.count_if("holds").alias("holders"), F.bool_or("judged").alias("judged")
     )
     is_id = F.col("kind") == _KINDS.index("primary key")
-    faulty = F.col("judged") & ((F.col("holders") != 1) | (is_id & F.isnull(_KEY_NUMBERS[0])))
+    faulty = F.col("judged") & ((F.col("holders") != 1) | (is_id & F.isnull(_NUMBERS[0])))
     unknown = is_id & (F.col("holders") == 0)
     table = F.when(unknown, STAR.index(FACT)).otherwise(F.col("table"))
     kind = F.when(unknown, _KINDS.index("unknown reference")).otherwise(F.col("kind"))

@@ -5,7 +5,7 @@ a stored key that holds a null matches nothing. Facts are never deleted and keep
 
 An upsert takes changes from ``with_spare_ids``. Those are materialized, so Spark knows their
 size: small changes are broadcast and the facts are not shuffled at all, and large ones meet the
-facts in a shuffle join in which a hot fact key is salted.
+facts in one full join, or in a salted one if a fact key is hot.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from starloom.operators.joins import (
     fits_broadcast,
     join_dimensions,
     join_lookup,
+    salts_needed,
     without_stored_keys,
 )
 from starloom.operators.numbering import SEQUENCE, Numbered, number_sequences
@@ -125,21 +126,27 @@ def _upsert(
     changed_only: bool,
 ) -> DataFrame:
     """Combine matched facts with their change, and insert the other changes that are insertable."""
-    if not changed_only:
+    if not changed_only and (fits_broadcast(changes) or salts_needed(facts, _KEY) is not None):
+        # A full join could neither broadcast the changes nor spread a hot key.
         unmatched = unmatched_changes(facts, changes.where(insertable))
         inserted = unmatched.withColumn(FAILURES, F.col(first_failures)).select(*FACT.columns)
         return _update(facts, changes, MEASURES, combine).unionByName(inserted)
+
     # One scan of the facts gives both the updates and the inserts.
-    packed = facts.select(*_KEY, F.struct(FACT.primary_key, *MEASURES).alias("_stored"))
-    stored = F.col("_stored")
-    updated = (stored[FACT.primary_key], *(combine(stored[name], F.col(name)) for name in MEASURES))
-    names = (FACT.primary_key, *MEASURES)
-    written = {
-        name: F.when(stored.isNull(), F.col(first)).otherwise(update)
-        for name, first, update in zip(names, (*names[:2], first_failures), updated)
-    }
-    joined = changes.join(narrow_to(packed, changes), _KEY, "left")
-    return joined.where(stored.isNotNull() | insertable).withColumns(written).select(*FACT.columns)
+    key, stored, change = FACT.primary_key, F.col("stored"), F.col("change")
+    as_new = F.struct(key, SUCCESSES, F.col(first_failures).alias(FAILURES))
+    offered = changes.select(
+        *_KEY, F.struct(*MEASURES).alias("change"), F.when(insertable, as_new).alias("new")
+    )
+    packed = facts.select(*_KEY, F.struct(key, *MEASURES).alias("stored"))
+    if changed_only:
+        joined = offered.join(narrow_to(packed, changes), _KEY, "left")
+    else:
+        joined = offered.join(packed, _KEY, "full")
+    combined = (combine(stored[name], change[name]).alias(name) for name in MEASURES)
+    updated = F.when(change.isNull(), stored).otherwise(F.struct(stored[key].alias(key), *combined))
+    written = joined.select(*_KEY, F.nvl2(stored, updated, "new").alias("fact"))
+    return written.where(F.isnotnull("fact")).select(*_KEY, "fact.*").select(*FACT.columns)
 
 
 def _update(

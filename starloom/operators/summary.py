@@ -12,12 +12,25 @@ from starloom.functions.measures import outcome_counts, total
 from starloom.operators.attempts import normalize_all
 from starloom.operators.batches import creates_fact
 from starloom.operators.numbering import word_bits, word_of
-from starloom.schema import DIMENSIONS, FAILURES, GRAIN, MEASURES, SUCCESSES, Dimension
+from starloom.schema import (
+    DEVICE,
+    FAILURES,
+    GRAIN,
+    MEASURES,
+    PLACE,
+    PLATFORM,
+    SUCCESSES,
+    TIME,
+    Dimension,
+)
 from starloom.sources.scratch import materialize
 
 _COUNTS = "counts"
 _SET_ASIDE = "set_aside"
 _BITMAP = "bitmap"
+_SETUPS = "setups"
+# Each grouping set is another copy of the log. Platforms and devices are few, so they share one.
+_PART_OF = {TIME: TIME.name, PLACE: PLACE.name, PLATFORM: _SETUPS, DEVICE: _SETUPS}
 
 
 @dataclass(frozen=True)
@@ -36,8 +49,8 @@ class LogSummary:
         return (*_batch_columns(self.batch), "seq")
 
     def sightings(self, dimension: Dimension) -> DataFrame:
-        """Each combination of the dimension's values, at its first row of each batch."""
-        return self._parts(dimension.name).select(*dimension.values, *self.order)
+        """Rows with the dimension's values, among them each combination's first of each batch."""
+        return self._parts(_PART_OF[dimension]).select(*dimension.values, *self.order)
 
     def grain_counts(self) -> DataFrame:
         """The measures per batch and null-free grain that has a success or a failure."""
@@ -65,8 +78,13 @@ class LogSummary:
 def summarize(
     log: DataFrame, batch: str | None, work: str, with_bitmap: bool = False
 ) -> LogSummary:
-    """Aggregate a raw log by grouping sets: the grain, and the values of each dimension."""
-    sets = {_COUNTS: (_SET_ASIDE, *GRAIN), **{each.name: each.values for each in DIMENSIONS}}
+    """Aggregate a raw log by grouping sets: grain, day, place, and platform with device."""
+    sets = {
+        _COUNTS: (_SET_ASIDE, *GRAIN),
+        TIME.name: TIME.values,
+        PLACE.name: PLACE.values,
+        _SETUPS: (*PLATFORM.values, *DEVICE.values),
+    }
     aggregates = [F.min("seq").alias("seq"), *outcome_counts()]
     if with_bitmap:
         sets[_BITMAP] = ("word", "malformed")

@@ -214,19 +214,23 @@ class Load:
     def _write_star(self, merge: _Merge, rules: LoadRules) -> None:
         draft, key = self.draft, FACT.primary_key
         members, taken = self._new_members()
-        appends = [(each.name, rows.select(*each.columns)) for each, rows in members.items()]
-        concurrently(draft.spark, *(partial(draft.append, *append) for append in appends))
-
+        star = {each.name: draft[each.name] for each in DIMENSIONS}
+        added = {each.name: rows.select(*each.columns) for each, rows in members.items()}
+        grown = star | {name: star[name].unionByName(rows) for name, rows in added.items()}
         fold = fold_overwrite if rules.mode == Mode.OVERWRITE else fold_additive
-        per_grain = fold(self.summary.grain_counts(), self.summary.batch, rules.keep_failure_only)
-        changes = facts.with_spare_ids(resolve_grain_keys(per_grain, draft), taken[key], self.work)
+        counts = fold(self.summary.grain_counts(), self.summary.batch, rules.keep_failure_only)
+        changes, *_ = concurrently(
+            draft.spark,
+            lambda: facts.with_spare_ids(resolve_grain_keys(counts, grown), taken[key], self.work),
+            *(partial(draft.append, name, rows) for name, rows in added.items()),
+        )
         written = merge(changes.rows)
 
         # Only an older fact with a changed key can clash with a new one.
-        is_old = F.coalesce(F.col(key) <= taken[key], F.lit(False))
+        is_old = F.col(key) <= taken[key]
         rivals = facts.narrow_to(written.where(is_old), changes.rows)
-        star = {each.name: draft[each.name] for each in DIMENSIONS}
-        star[FACT.name] = written.where(~is_old).unionByName(rivals)
+        star |= {name: draft[name] for name in added}
+        star[FACT.name] = written.where(F.isnull(key) | ~is_old).unionByName(rivals)
         require_no_new_violations(star, self.last_ids, [*members, FACT])
         if self.positions is None:
             note_taken_ids(draft, {**taken, key: changes.last})
