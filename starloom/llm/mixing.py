@@ -29,10 +29,8 @@ _ALMOST_CERTAIN = 1 - 2.0**-50
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Column:
     """Source weights by name."""
-    weight = F.lit(float(default))
-    for source, value in weights.items():
-        weight = F.when(F.col("source").eqNullSafe(source), float(value)).otherwise(weight)
-    return weight
+    named = (F.when(F.col("source").eqNullSafe(name), float(w)) for name, w in weights.items())
+    return F.coalesce(*named, F.lit(float(default)))
 
 
 def cycling_weights(weights: Sequence[float]) -> Column:
