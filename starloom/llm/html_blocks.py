@@ -48,6 +48,8 @@ _CLUTTER_WORDS = frozenset(
 _QUALIFIER = re.compile(r"(has|with|without|no|is|tag|category)[-_]", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
+_NO_CHARACTER = re.compile(r"&#[0-9]{100,};?")
 
 ARTICLE, MAIN, CLUTTER = "article", "main", "clutter"
 
@@ -83,8 +85,8 @@ def parse_blocks(html: str) -> tuple[list[Block], list[Element]]:
     and stray end tags are tolerated much as browsers do.
     """
     parser = _BlockParser()
-    # The standard parser raises on marked sections that it does not know; browsers skip them.
-    parser.feed(html.replace("<![", "<!"))
+    # The standard parser raises on unknown marked sections and on absurd character numbers.
+    parser.feed(_NO_CHARACTER.sub("&#xFFFD;", html).replace("<![", "<!"))
     parser.close()
     return parser.blocks, parser.elements
 
@@ -138,7 +140,9 @@ class _BlockParser(HTMLParser):
                 self._holder = self._current
 
     def close(self) -> None:
-        super().close()
+        # A page that is cut off within a tag or comment would otherwise show it as text.
+        if not _MARKUP_START.match(self.rawdata):
+            super().close()
         self._flush()
         while self._current.parent:
             self._pop()

@@ -77,6 +77,12 @@ def test_neighbours_decide_about_a_line_that_is_all_link():
 def test_references_are_decoded_and_white_space_is_collapsed():
     page = "<article><p> a&amp;lt; &#233;&nbsp;\n<b>b</b>c<br>d <!-- x --><![if y]>e&lt;p&gt;</p>"
     assert extract(page) == "a&lt; é bc d e<p>"
+    assert extract(f"<article>a&#{'9' * 5000};b") == "a\ufffdb"
+
+
+@pytest.mark.parametrize("rest", ["", '<a href="/x', "<!-- <p>unfinished</p>", "<script>var x"])
+def test_a_page_that_is_cut_off_shows_no_markup(rest):
+    assert extract(f"<article><p>{FIRST} {rest}") == FIRST
 
 
 @given(st.lists(st.sampled_from(MARKUP)))
