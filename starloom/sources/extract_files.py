@@ -93,7 +93,7 @@ def _fields(spark: SparkSession, paths: list[str], work: str) -> DataFrame:
             F.array(*records.columns).alias("fields"),
         )
         tagged = materialize(tagged, work)
-        # Reviewers may have added columns. Read again, wider, until the last few stay unused.
+        # An edit may have added columns. Read again, wider, until the last few stay unused.
         if tagged.where(_used_width(F.col("fields")) > width - 4).isEmpty():
             return tagged
 

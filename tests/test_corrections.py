@@ -107,7 +107,7 @@ def test_the_latest_export_is_merged_with_its_edits(spark, adopt, tmp_path):
     write_extract_files(extracts((1, 1, 777), (1, BIG, 2), (2, 1, 50), (2, 9, 50)), str(path))
     (part,) = path.glob("export-*2/archivo=lote-1/*.csv")
     part.write_bytes(part.read_bytes().replace(b"777", b"3"))
-    # Files that a reviewer added, some deliberately corrupted for the test.
+    # Files added by hand, some deliberately corrupted for the test.
     header = ",".join([SUCCESSES, *[f"note {n}" for n in range(30)], *FACT_KEY[::-1]])
     added = {"good.csv": "4.0", "count.csv": "many", "_hidden.csv": "4"}
     for name, count in added.items():
