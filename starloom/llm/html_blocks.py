@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -16,8 +17,8 @@ _BLOCKS = HEADINGS | frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title"
-    " video".split()
+    "audio button canvas iframe label noscript object script select style svg template textarea"
+    " title video".split()
 )
 # An element that a start tag ends without an end tag, and the containers that shield it.
 _ENDED_BY = {
@@ -36,16 +37,23 @@ _ARTICLE_NAME = re.compile(
 )
 _MAIN_NAME = re.compile(r"main|content|(main|page|site)[-_]*(body|content|text|column)|primary")
 _CLUTTER_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_CLUTTER_WORDS = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog aside banner"
-    " breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies"
-    " copyright dialog discussion disqus footer gdpr header login masthead menu menubar modal nav"
-    " navbar navigation newsletter notice pager pagination popup promo recommended related replies"
-    " reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar"
-    " topbar trending widget".split()
+_ADVERT_WORDS = "ad adsbygoogle advert advertisement advertising promo sponsor sponsored".split()
+_CLUTTER_WORDS = _ADVERT_WORDS + (
+    "alert alertdialog aside banner breadcrumb comment complementary consent contentinfo cookie"
+    " copyright dialog discussion disqus footer gdpr header login masthead menu modal nav"
+    " navigation newsletter notice pager pagination popup recommended related replies reply respond"
+    " search share sharing sidebar signup social subscribe toolbar topbar trending widget"
+).split()
+# Such a word may be run together with where it is and what shape it has, as in "topnavbar".
+_CLUTTER_NAME = re.compile(
+    f"(?:bottom|left|main|page|right|site|sub|top|user)?({'|'.join(_CLUTTER_WORDS)})s?"
+    "(?:area|banner|bar|block|box|container|form|links|list|notice|section|slot|unit|wrap|wrapper)?"
+)
+# Classes such as "has-sidebar" or "comments-open" describe an element's page or topic, not itself.
+_QUALIFIER = re.compile(
+    r"(has|with|without|no|is|tag|category)[-_]|(ads|comments)[-_](open|closed|enabled|disabled)",
+    re.IGNORECASE,
 )
-# Classes such as "has-sidebar" or "tag-social" describe an element's page or topic, not itself.
-_QUALIFIER = re.compile(r"(has|with|without|no|is|tag|category)[-_]", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
@@ -66,6 +74,7 @@ class Element:
     depth: int = 0
     first: int = 0
     end: int = 0
+    in_link: bool = False
 
 
 @dataclass
@@ -98,7 +107,7 @@ class _BlockParser(HTMLParser):
         self.elements = [Element("", None)]
         self._current = self.elements[0]
         self._boxes = [self._current]
-        self._open: Counter[str] = Counter()
+        self._open_depths: dict[str, list[int]] = defaultdict(list)
         self._parts: list[str] = []
         self._holder: Element | None = None
         self._letters = self._linked = 0
@@ -117,12 +126,13 @@ class _BlockParser(HTMLParser):
         if tag not in _VOID:
             given = {name: value or "" for name, value in attrs}
             parent = self._current
-            seen = parent.seen and tag not in _UNSEEN and not _hidden(given)
+            seen = parent.seen and tag not in _UNSEEN and not _passed_over(tag, given)
             classes, hint = given.get("class", ""), _hint(tag, given)
             depth, first = parent.depth + 1, len(self.blocks)
-            self._current = Element(tag, parent, classes, hint, seen, depth, first)
+            in_link = parent.in_link or (tag == "a" and "href" in given)
+            self._current = Element(tag, parent, classes, hint, seen, depth, first, in_link=in_link)
             self.elements.append(self._current)
-            self._open[tag] += 1
+            self._open_depths[tag].append(depth)
             if tag in _BLOCKS and seen:
                 self._boxes.append(self._current)
 
@@ -135,7 +145,7 @@ class _BlockParser(HTMLParser):
         self._parts.append(data)
         if letters := len(data.strip()):
             self._letters += letters
-            self._linked += letters * (self._open["a"] > 0)
+            self._linked += letters * self._current.in_link
             if self._holder is None or self._current.depth < self._holder.depth:
                 self._holder = self._current
 
@@ -148,24 +158,23 @@ class _BlockParser(HTMLParser):
             self._pop()
         self._current.end = len(self.blocks)
 
-    def _end(self, tags: set[str] | frozenset[str], shields: frozenset[str] | tuple) -> None:
+    def _end(self, tags: Iterable[str], shields: Iterable[str]) -> None:
         """End the innermost open element with one of these tags, unless a shield comes first."""
-        if not any(self._open[tag] for tag in tags):
-            return
-        target = self._current
-        while target.tag not in tags:
-            if target.tag in shields:
-                return
-            target = target.parent
-        while self._current is not target.parent:
-            self._pop()
+        depth = self._innermost(tags)
+        if depth and depth > self._innermost(shields):
+            while self._current.depth >= depth:
+                self._pop()
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        """The depth of the innermost open element with one of these tags; 0 if there is none."""
+        return max([0, *(depths[-1] for depths in map(self._open_depths.get, tags) if depths)])
 
     def _pop(self) -> None:
         if self._current.tag in _BLOCKS and self._current.seen:
             self._flush()
             self._boxes.pop()
         self._current.end = len(self.blocks)
-        self._open[self._current.tag] -= 1
+        self._open_depths[self._current.tag].pop()
         self._current = self._current.parent
 
     def _flush(self) -> None:
@@ -176,28 +185,45 @@ class _BlockParser(HTMLParser):
         self._parts, self._holder, self._letters, self._linked = [], None, 0, 0
 
 
-def _hidden(attributes: dict[str, str]) -> bool:
+def _passed_over(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether an element is hidden, or is an advert within a line, where no cut could part it."""
     return bool(attributes) and (
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+        or (tag not in _BLOCKS and _is_advert(_names(tag, attributes)))
     )
 
 
 def _hint(tag: str, attributes: dict[str, str]) -> str | None:
     if tag in _CLUTTER_TAGS:
         return CLUTTER
-    names = [tag] if tag in (ARTICLE, MAIN) else []
-    if attributes:
-        # A heading's id usually repeats its words, which say nothing about its role.
-        keys = ("class", "role", "itemprop") + ("id",) * (tag not in HEADINGS)
-        given = " ".join(attributes.get(key, "") for key in keys).split()
-        names += [name for name in given if not _QUALIFIER.match(name)]
+    names = _names(tag, attributes)
     if not names:
         return None
-    if tag != MAIN and any(w.lower() in _CLUTTER_WORDS for w in _WORD.findall(" ".join(names))):
+    if tag != MAIN and _clutter_words(names):
         return CLUTTER
     for pattern, hint in ((_ARTICLE_NAME, ARTICLE), (_MAIN_NAME, MAIN)):
         if tag in _BLOCKS and any(pattern.fullmatch(name.lower()) for name in names):
             return hint
     return None
+
+
+def _names(tag: str, attributes: dict[str, str]) -> list[str]:
+    """What the markup calls an element."""
+    names = [tag] if tag in (ARTICLE, MAIN) else []
+    if attributes:
+        # A heading's id usually repeats its words, which say nothing about its role.
+        keys = ("class", "role", "itemprop") + ("id",) * (tag not in HEADINGS)
+        given = " ".join(attributes.get(key, "") for key in keys).split()
+        names += [name for name in given if not _QUALIFIER.match(name)]
+    return names
+
+
+def _clutter_words(names: list[str]) -> list[str]:
+    words = (word.lower() for name in names for word in _WORD.findall(name))
+    return [found[1] for found in map(_CLUTTER_NAME.fullmatch, words) if found]
+
+
+def _is_advert(names: list[str]) -> bool:
+    return any(word in _ADVERT_WORDS for word in _clutter_words(names))

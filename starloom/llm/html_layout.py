@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from enum import Enum, auto
 from itertools import accumulate
 
-from starloom.llm.html_blocks import ARTICLE, CLUTTER, MAIN, Block, Element
+from starloom.llm.html_blocks import ARTICLE, CLUTTER, HEADINGS, MAIN, Block, Element
 
 _CONTAINERS = frozenset(("article", "main", "section", "div", "td", "form", "center"))
 # How much prose counts in a marked part, right after a headline, and for its container's parent.
 _IF_MARKED, _IF_OPENING, _FOR_PARENT = 8, 4, 0.6
 # Anything shorter after a headline is taken for a date or an author's name.
 _OPENING_CHARACTERS = 60
+# Any more prose than this is a body, not just a headline and a lead.
+_LEAD_CHARACTERS = 160
 # What holds a headline and more than this share of the prose wraps the page, however it is named.
 _WRAPPER_SHARE = 0.8
+# Headings that commonly open reader comments, or pointers to other pages.
+_APPENDIX_HEADING = re.compile(
+    r"((\d+|reader|user) )?(comments?|kommentare|commentaires|comentarios)( \(\d+\))?:?"
+    r"|\d+ (reply|replies|responses?)|(leave|add|post) a (comment|reply)"
+    r"|related (articles|posts|stories)|you (may|might) also like",
+    re.IGNORECASE,
+)
 
 
 class Place(Enum):
@@ -32,8 +42,11 @@ def places(blocks: list[Block], elements: list[Element]) -> list[Place]:
     prose = [len(block.text) * (1 - block.link_share) for block in blocks]
     cluttered = _cluttered(blocks, elements, prose)
     marked = _marked(elements, cluttered)
-    containers = _containers(elements)
-    homes = [None if block.element in cluttered else containers[block.box] for block in blocks]
+    containers = _containers(blocks, elements)
+    homes = [
+        None if appended or block.element in cluttered else containers[block.box]
+        for block, appended in zip(blocks, _in_appendix(blocks))
+    ]
     densest = _densest(blocks, homes, prose, marked)
     if densest is None:
         return [Place.CLUTTER] * len(blocks)
@@ -46,16 +59,53 @@ def places(blocks: list[Block], elements: list[Element]) -> list[Place]:
     found = [place if home else Place.CLUTTER for place, home in zip(found, homes)]
 
     # The headline and a lead often stand above the body, or in a header within the article.
-    for at in reversed(range(densest.end)):
-        if blocks[at].box.tag == "h1" and (homes[at] or blocks[at].box in marked):
-            found[at] = inside
-            for lead in range(at + 1, densest.first):
-                if found[lead] is Place.OUTSIDE and homes[lead] is homes[at]:
-                    found[lead] = Place.BESIDE
-            break
+    headline = _headline(blocks, homes, marked, densest)
+    if headline is not None:
+        found[headline] = inside
+        for lead in range(headline + 1, densest.first):
+            if found[lead] is Place.OUTSIDE and homes[lead] is homes[headline]:
+                found[lead] = Place.BESIDE
     return found
 
 
+def _headline(
+    blocks: list[Block], homes: list[Element | None], marked: dict, body: Element
+) -> int | None:
+    """The heading that opens the body's article element, or else the nearest main heading."""
+
+    def last(tag: str, first: int, end: int) -> int | None:
+        headings = (at for at in reversed(range(first, end)) if blocks[at].box.tag == tag)
+        return next((at for at in headings if homes[at] or blocks[at].box in marked), None)
+
+    kept = (at for at in range(body.first, body.end) if homes[at])
+    opening = next((at for at in kept if blocks[at].box.tag not in HEADINGS), body.end)
+    article, choices = marked.get(body), [last("h1", 0, body.end)]
+    if article and article.tag == ARTICLE:
+        choices[:0] = last("h1", article.first, body.end), last("h2", article.first, opening)
+    elif opening:
+        choices.append(last("h2", opening - 1, opening))
+    return next((at for at in choices if at is not None), None)
+
+
+def _in_appendix(blocks: list[Block]) -> list[bool]:
+    """Whether each block lies under a heading such as "3 comments".
+
+    That reaches to the end of the heading's section, or to the next heading of its rank or above.
+    """
+    appended, rank, end = [], "", 0
+    for at, block in enumerate(blocks):
+        tag = block.box.tag
+        if tag in HEADINGS and (at >= end or tag <= rank):
+            rank, end = tag, 0
+            if tag != "h1" and _APPENDIX_HEADING.fullmatch(block.text):
+                section = block.box
+                while section.parent and section.end - section.first < 2:
+                    section = section.parent
+                end = section.end
+        appended.append(at < end)
+    return appended
+
+
 def _cluttered(blocks: list[Block], elements: list[Element], prose: list[float]) -> set[Element]:
     prose_before = [0, *accumulate(prose)]
     headlines_before = [0, *accumulate(block.box.tag == "h1" for block in blocks)]
@@ -64,16 +114,32 @@ def _cluttered(blocks: list[Block], elements: list[Element], prose: list[float])
         first, end = element.first, element.end
         has_headline = headlines_before[end] > headlines_before[first]
         most_prose = prose_before[end] - prose_before[first] > _WRAPPER_SHARE * prose_before[-1]
-        return has_headline and most_prose and end - first > 2
+        return has_headline and (element.tag == ARTICLE or (most_prose and end - first > 2))
 
+    replies = _nested_articles(elements, prose_before)
     cluttered: set[Element] = set()
     for element in elements:
         inherited = element.parent in cluttered and element.tag != MAIN
-        if inherited or (element.hint == CLUTTER and not wraps_page(element)):
+        suspect = element.hint == CLUTTER or element in replies
+        if inherited or (suspect and not wraps_page(element)):
             cluttered.add(element)
     return cluttered
 
 
+def _nested_articles(elements: list[Element], prose_before: list[float]) -> set[Element]:
+    """Articles in a section of their own after another's prose: how HTML marks its comments."""
+    outermost: dict[Element | None, Element] = {}
+    nested = set()
+    for element in elements:
+        outer = outermost.get(element.parent)
+        if outer and element.tag == ARTICLE and element.parent is not outer:
+            if prose_before[element.parent.first] - prose_before[outer.first] > _LEAD_CHARACTERS:
+                nested.add(element)
+        if outer or element.tag == ARTICLE:
+            outermost[element] = outer or element
+    return nested
+
+
 def _marked(elements: list[Element], cluttered: set[Element]) -> dict[Element, Element]:
     """For each element in one, the outermost marked article around it, or else main part."""
     marked: dict[Element, Element] = {}
@@ -87,12 +153,15 @@ def _marked(elements: list[Element], cluttered: set[Element]) -> dict[Element, E
     return marked
 
 
-def _containers(elements: list[Element]) -> dict[Element, Element]:
+def _containers(blocks: list[Block], elements: list[Element]) -> dict[Element, Element]:
     """For each element, the one whose run of paragraphs it is part of. Mere wrappers are none."""
     run_holders = {_kind(each) for each in elements if each.end - each.first > 1 or each.hint}
+    # Paragraphs that lack their end tags lie within each other, look alike and end together.
+    looks = {block.box: (block.box.tag, block.box.classes, block.box.end) for block in blocks}
     containers: dict[Element, Element] = {}
     for element in elements:
-        holds_run = element.tag in _CONTAINERS and _kind(element) in run_holders
+        unclosed = element in looks and looks[element] == looks.get(element.parent)
+        holds_run = element.tag in _CONTAINERS and _kind(element) in run_holders and not unclosed
         containers[element] = element if holds_run else containers.get(element.parent, element)
     return containers
 

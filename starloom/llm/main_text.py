@@ -11,6 +11,7 @@ part is learnt from the crawl itself: pages whose markup names their parts teach
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from math import log1p
 
@@ -42,6 +43,12 @@ _ALL_LINKS, _LOOKS_LIMIT = -6, 3
 # What it costs to part neighbours that are siblings. It halves with each further step in the tree.
 _SMOOTHNESS = 2
 _CAPACITY_PER_LOG_ODDS = 100
+# The stock wording of legal and cookie notices. At these odds one goes from the edge of the prose,
+# but stays between two paragraphs.
+_NOTICE = re.compile(
+    r"^(copyright )?©|all rights reserved|(we use|site uses) cookies|^advertisement$", re.IGNORECASE
+)
+_NOTICE_CHARACTERS, _NOTICE_ODDS = 240, -1.5 * _SMOOTHNESS
 
 
 def train_block_classifier(
@@ -93,6 +100,8 @@ def extract(html: str, weights: tuple[float, ...] = UNTRAINED) -> str:
         looks = sum(weight * value for weight, value in zip(weights, _looks(block)))
         looks = max(-_LOOKS_LIMIT, min(looks, _LOOKS_LIMIT))
         odds = _PLACE_ODDS[place] + _ALL_LINKS * block.link_share**2 + looks
+        if place is not Place.ARTICLE and odds > _NOTICE_ODDS and _is_notice(block.text):
+            odds = _NOTICE_ODDS
         gains.append(round(odds * _CAPACITY_PER_LOG_ODDS))
     # The border of marked clutter is a likely place for a cut, so ties across it are weak.
     clutter = [place is Place.CLUTTER for place in located]
@@ -105,6 +114,10 @@ def _decoded(pages: pa.Array) -> Iterator[str]:
     return (page.as_py().decode(errors="replace") for page in pages)
 
 
+def _is_notice(text: str) -> bool:
+    return len(text) <= _NOTICE_CHARACTERS and bool(_NOTICE.search(text))
+
+
 def _looks(block: Block) -> tuple[float, ...]:
     text, tag = block.text, block.box.tag
     ends_sentence = text[-1] in ".!?…。！？\"”"

@@ -46,6 +46,25 @@ LAYOUTS = {
     "unclosed": f"<nav>{MENU}<article><h1>Flood</h1>{BODY}",
     "sections": f"""<nav>{MENU}</nav><article><h1>Flood</h1><section><p>{FIRST}</section>
         <section><h2 id="related-work">Why?</h2><blockquote><p>{SECOND}</blockquote></section>""",
+    "comments under a heading": f"""<div><h1>Flood</h1>{BODY}<h3>2 comments</h3>
+        {f"<div><h4>Ann</h4><p>{REMARK}</p></div>" * 2}</div>""",
+    "more comments than article": f"""<div><h1>Flood</h1>{BODY}</div>
+        <div><div><h3>Kommentare (40)</h3></div>{f"<p>{REMARK}</p>" * 40}</div>""",
+    "comments as articles": f"""<article><h1>Flood</h1>{BODY}
+        <section>{f"<article><p>{REMARK}</p></article>" * 3}</section></article>""",
+    "names run together": f"""<article><h1>Flood</h1>{BODY}<div class="adbox">{REMARK}</div>
+        <ol class="commentlist"><li>{REMARK}</ol><div id="sitefooter">{REMARK}</div></article>""",
+    "article named like clutter": f"""<article class="share-enabled"><h1>Flood</h1>{BODY}</article>
+        <div class="comments">{f"<p>{REMARK}</p>" * 4}</div>""",
+    "comments open": f"""<div class="post comments-open"><h1>Flood</h1>{BODY}</div>
+        <div class="comments">{f"<p>{REMARK}</p>" * 4}</div>""",
+    "site name above": f"""<div><h1>Site</h1>{MENU}</div>
+        <article><header><h2>Flood</h2></header>{BODY}</article>""",
+    "lesser headline": f"<header><h1>Site</h1></header><div><h2>Flood</h2><div>{BODY}</div></div>",
+    "bare notices": f"""{MENU}<h1>Flood</h1>{BODY}
+        <p>We use cookies, and you agree to that.</p><p>&copy; 2020 River News.</p>""",
+    "advert in a line": f"""<article><h1>Flood</h1><a name="top"><p>{FIRST}
+        <p>Why?<span class="sponsored"> Buy boots</span><p>{SECOND} <label>Mail</label>""",
 }
 MARKUP = [*"< > </ <! <![ <? p div li a h1 svg article & &# ; = ' x".split(), " ", "\0", "\n"]
 
@@ -74,6 +93,13 @@ def test_neighbours_decide_about_a_line_that_is_all_link():
     assert "Map" not in extract(f"<article>{BODY}<div><div>{link * 3}</div></div></article>")
 
 
+def test_a_notice_between_paragraphs_and_a_section_after_comments_stay():
+    page = f"""<div><h1>Flood</h1><p>{FIRST}<p>All rights reserved.<p>{FIRST}
+        <h2>Comments</h2><p>{REMARK}<h2>Outlook</h2><p>{SECOND}</div>"""
+    kept = ["Flood", FIRST, "All rights reserved.", FIRST, "Outlook", SECOND]
+    assert extract(page) == "\n\n".join(kept)
+
+
 def test_references_are_decoded_and_white_space_is_collapsed():
     page = "<article><p> a&amp;lt; &#233;&nbsp;\n<b>b</b>c<br>d <!-- x --><![if y]>e&lt;p&gt;</p>"
     assert extract(page) == "a&lt; é bc d e<p>"
@@ -93,6 +119,8 @@ def test_any_markup_is_tolerated(parts):
 def test_huge_and_deep_pages_stay_whole():
     assert extract("<article>" + f"<p>{FIRST}" * 20_000) == "\n\n".join([FIRST] * 20_000)
     assert extract("<div>" * 20_000 + FIRST) == FIRST
+    assert extract(f"<div>{FIRST}" * 20_000) == "\n\n".join([FIRST] * 20_000)
+    assert extract("<p><button>" + "<div>" * 50_000 + f"</button>{FIRST}") == FIRST
 
 
 @pytest.mark.parametrize("page_count", [0, len(LAYOUTS)])
