@@ -16,9 +16,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starloom.llm.frames import never_broadcast, one_row_per_id, settle, uniform
+from starloom.llm.frames import never_broadcast, one_row_per_id, settle, total, uniform
 from starloom.llm.words import word_count
 from starloom.operators.joins import join_lookup
+from starloom.operators.numbering import number_rows
 from starloom.sources.scratch import work_folder
 
 # Preferences within one such step of their logarithm become certain together.
@@ -35,8 +36,8 @@ def named_weights(weights: Mapping[str | None, float], default: float = 0.0) ->
 
 def cycling_weights(weights: Sequence[float]) -> Column:
     """Source weights that repeat along the sources, in code point order with null last."""
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return F.get(F.lit([float(weight) for weight in weights]), place % len(weights))
+    turn = (F.col("source_place") % len(weights)).cast("int")
+    return F.get(F.lit([float(weight) for weight in weights]), turn)
 
 
 def plan_mix(
@@ -51,7 +52,8 @@ def plan_mix(
 ) -> DataFrame:
     """Per document: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies``.
 
-    ``weight`` is an expression over each source's ``source`` and ``source_size``. The sources
+    ``weight`` is an expression over each source's ``source``, ``source_size`` and ``source_place``
+    (from 0, in code point order with null last). The sources, of which there may be any number,
     divide ``share`` of the total size by weight. No target exceeds ``max_copies`` times its
     source's size; what is over goes to the others, again by weight. A source misses its target by
     half a document at most.
@@ -60,8 +62,9 @@ def plan_mix(
     to ``preference``, the root of the size unless given, as far as they stay below 1. The result
     depends on the ids and ``seed`` alone, not on order or partitioning.
 
-    A null source is a source. Null or negative sizes and weights count as 0. A document of size 0
-    gets the whole copies only, and one without a positive preference is the last to be sampled.
+    A null source is a source. Null, NaN or negative weights, and null or negative sizes, count as
+    0. A document of size 0 gets the whole copies only, and one without a positive preference is
+    the last to be sampled.
     Rows without a ``doc_id`` are left out, and of rows that share one, that with the greatest
     ``text`` counts.
     """
@@ -75,7 +78,7 @@ def plan_mix(
     with work_folder(docs.sparkSession) as work:
         positive = F.greatest("preference" if given else F.sqrt("size"), F.lit(1e-100))
         sized = settle(sized, work).withColumn("preference", F.nanvl(positive, F.lit(1e-100)))
-        sources = _with_scales(sized, _targets(sized, weight, share, max_copies))
+        sources = _with_scales(sized, _targets(sized, weight, share, max_copies, work))
         ranked = settle(_rank(join_lookup(sized, settle(sources, work), ["key"]), seed), work)
         copies = F.col("whole") + _sampled(F.col("rank"), F.col("last_rank")).cast("long")
         planned = join_lookup(ranked, settle(_last_ranks(ranked, work), work), ["key"], "left")
@@ -92,33 +95,45 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
-def _targets(sized: DataFrame, weight: Column, share: float, max_copies: int) -> DataFrame:
+def _targets(
+    sized: DataFrame, weight: Column, share: float, max_copies: int, work: str
+) -> DataFrame:
     """Per source: its ``target``, the ``whole`` copies in it, and the ``rest`` to be sampled."""
     sources = sized.groupBy("key").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
-    sources = sources.withColumn("source", F.col("key.source"))
-    sources = sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
-    size, weight = F.col("source_size"), F.col("weight")
-    # Sources fill up in this order. If those before one are full, the others stand at `level` per
-    # unit of weight; every wrong guess of where that changes gives too low a level.
-    fill_level = F.try_divide(size, weight)
-    filling = Window.orderBy(fill_level.asc_nulls_last(), "key")
-    weight_left = F.sum(weight).over(Window.orderBy(fill_level.desc_nulls_first(), F.desc("key")))
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    left = share * F.sum(size).over(everything) - max_copies * _sum_before(size, filling)
-    sources = sources.withColumn("level", F.try_divide(left, weight_left))
-    level = F.coalesce(F.max("level").over(everything), F.lit(0.0))
-    sources = sources.withColumn("target", F.least(level * weight, max_copies * size))
+    sources = sources.select("*", "key.source", F.isnull("key.source").alias("unnamed"))
+    sources = number_rows(sources, "source_place", -1, ["unnamed", "source"], work)
+    zero = F.lit(0.0)
+    sources = sources.withColumn("weight", F.greatest(F.nanvl(weight.cast("double"), zero), zero))
+    size = F.col("source_size")
+    level = _level(sources, share * total(sources, size), max_copies * size)
+    sources = sources.withColumn("target", F.least(level * F.col("weight"), max_copies * size))
     whole = F.coalesce(F.floor(F.try_divide("target", size)), F.lit(0))
     rest = F.col("target") - whole * size
     return sources.select("key", "n", size, "target", whole.alias("whole"), rest.alias("rest"))
 
 
+def _level(sources: DataFrame, wanted: float, limit: Column) -> float:
+    """The target per unit of ``weight`` at which sources within their limits give what is wanted.
+
+    Each pass shares out again what the full sources cannot hold. That is Newton's method on a
+    concave function, so few passes are needed however many sources there are.
+    """
+    level, weight = 0.0, F.col("weight")
+    while True:
+        full = limit <= level * weight
+        sums = sources.agg(F.sum(F.when(full, limit)), F.sum(F.when(~full, weight))).first()
+        held, open_weight = (amount or 0 for amount in sums)
+        if not open_weight or (wanted - held) / open_weight <= level:
+            return level
+        level = (wanted - held) / open_weight
+
+
 def _with_scales(sized: DataFrame, sources: DataFrame) -> DataFrame:
     """Add the ``scale`` at which probabilities ``min(1, scale * preference)`` expect the rest."""
     step = F.floor(F.log("preference") * _PREFERENCE_STEPS).alias("step")
     steps = sized.groupBy("key", step).agg(F.sum("size").alias("size"))
     mass = F.col("size") * F.exp((F.col("step") + 0.5) / _PREFERENCE_STEPS)
-    # As with the targets: suppose that the steps above are certain, and keep the highest scale.
+    # Suppose that the steps above one are certain. Every wrong guess gives too low a scale.
     falling = Window.partitionBy("key").orderBy(F.desc("step"))
     mass_left = F.sum(mass).over(Window.partitionBy("key").orderBy("step"))
     scale = F.try_divide(F.col("rest") - _sum_before("size", falling), mass_left)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm import queries
 from starloom.llm.mixing import apply_mix, cycling_weights, named_weights, plan_mix
+from starloom.session import settings
 from tests.llm.support import ODD_TEXTS, with_clashes
 from tests.support import assert_rows, frame, rows_of
 
@@ -59,6 +60,19 @@ def test_sources_come_near_their_targets(spark):
     assert_rows(plan_mix(docs.repartition(7), cycling_weights([1, 2, 3])), rows_of(plan))
 
 
+def test_thousands_of_uneven_sources_are_ordered_and_filled_across_tasks(spark):
+    rng = random.Random(1)
+    rows = [(i, "w " * min(int(rng.paretovariate(0.6)), 3000), f"host{i}") for i in range(4000)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_mix(plan_mix(sourced(spark, rows), cycling_weights([1, 2, 3])), rows)
+
+
+def test_unusable_weights_count_as_none_and_a_share_too_large_stops_at_the_limit(spark):
+    docs = sourced(spark, [(1, "a", "x"), (2, "b", "y"), (3, "c", "z")])
+    plan = plan_mix(docs, named_weights({"x": float("nan"), "y": -1, "z": 2}), share=5)
+    assert_rows(plan.select("doc_id", "target", "copies"), [(1, 0.0, 0), (2, 0.0, 0), (3, 3.0, 3)])
+
+
 def test_unit_sizes_give_a_fixed_number_with_the_wanted_probabilities(spark):
     docs = sourced(spark, [(i, "", "only") for i in range(12_000)])
     preference = F.get(F.lit([1, 2, 3, 50]), F.col("doc_id") % 4)
