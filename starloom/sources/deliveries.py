@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.csv_fields import is_blank
 from starloom.operators.joins import join_lookup
 from starloom.sources.files import Files
 from starloom.sources.scratch import materialize
@@ -79,35 +80,15 @@ def number_lines(lines: DataFrame, folder: str, work: str | None = None) -> Data
     of the file's earlier splits gives the line number without sorting any lines.
 
     Spark's reader drops a byte order mark at the start of every file or part. It is put back
-    wherever the lines fall short of the file's size, so that they are exactly as delivered.
+    wherever the lines fall short of the file's size, so that they are exactly as delivered. In a
+    compressed file it is put back wherever it changes how the line is read.
     """
     tagged = materialize(lines.withColumn("tag", F.monotonically_increasing_id()), work)
-    depth = Files(lines.sparkSession).depth(folder)
-    in_file = Window.partitionBy("archivo").orderBy(F.length("path"), *_SPLIT)
-    lines_before = F.sum("n_lines").over(in_file) - F.col("n_lines")
-    # The last line may lack its line feed, so a mark of three bytes leaves two or three missing.
-    missing = F.col("size") - F.sum("bytes").over(Window.partitionBy("archivo", "path"))
-    # A compressed file's size tells nothing, but a mark that is still there was the second one.
-    had_mark = F.when(F.col("path").rlike(_COMPRESSED), F.col("marked")).otherwise(missing > 0)
-    line, tag, first_tag = F.col("linea"), F.col("tag"), F.min("tag")
-    splits = (
-        tagged.groupBy(*_SPLIT, "size")
-        .agg(
-            first_tag.alias("first_tag"),
-            F.count("*").alias("n_lines"),
-            F.sum("bytes").alias("bytes"),
-            (F.min(F.when(line.startswith(_BYTE_ORDER_MARK), tag)) == first_tag).alias("marked"),
-        )
-        .withColumn("archivo", delivery_name(F.col("path"), depth))
-        .select(
-            *_SPLIT,
-            "archivo",
-            (lines_before + 1 - F.col("first_tag")).alias("shift"),
-            F.when(had_mark & (F.col("split_start") == 0), F.col("first_tag")).alias("mark_tag"),
-        )
-    )
-    restored = F.when(tag == F.col("mark_tag"), F.concat(F.lit(_BYTE_ORDER_MARK), line))
-    return join_lookup(tagged, materialize(splits, work), _SPLIT).select(
+    splits = materialize(_splits(tagged, Files(lines.sparkSession).depth(folder)), work)
+    line, tag = F.col("linea"), F.col("tag")
+    lost_mark = F.col("had_mark") & (tag == F.col("first_tag"))
+    restored = F.when(lost_mark, F.concat(F.lit(_BYTE_ORDER_MARK), line))
+    return join_lookup(tagged, _with_all_marks(splits, work), _SPLIT).select(
         (tag + F.col("shift")).alias("id_linea"), "archivo", restored.otherwise(line).alias("linea")
     )
 
@@ -133,6 +114,56 @@ def delivery_name(uri: Column, folder_depth: int) -> Column:
     return F.concat(F.regexp_replace(relative, _PARTS_FOLDER, ""), last_name)
 
 
+def _splits(tagged: DataFrame, folder_depth: int) -> DataFrame:
+    """Per split: ``first_tag``, the ``shift`` from tags to line numbers, and if it ``had_mark``.
+
+    The last is null where it matters but the lines cannot tell.
+    """
+    line, tag, first_tag = F.col("linea"), F.col("tag"), F.min("tag")
+
+    def holds_for_first(condition: Column) -> Column:
+        return F.min(F.when(condition, tag)).eqNullSafe(first_tag)
+
+    splits = tagged.groupBy(*_SPLIT, "size").agg(
+        first_tag.alias("first_tag"),
+        F.count("*").alias("n_lines"),
+        F.sum("bytes").alias("bytes"),
+        holds_for_first(line.startswith(_BYTE_ORDER_MARK)).alias("marked"),
+        holds_for_first(is_blank(line)).alias("blank"),
+    )
+    in_file = Window.partitionBy("archivo").orderBy(F.length("path"), *_SPLIT)
+    lines_before = F.sum("n_lines").over(in_file) - F.col("n_lines")
+    # The last line may lack its line feed, so a mark of three bytes leaves two or three missing.
+    missing = F.col("size") - F.sum("bytes").over(Window.partitionBy("archivo", "path"))
+    # A compressed file's size tells nothing. A mark that is still there was the second one, and a
+    # single one right before the header changes nothing.
+    had_mark = (
+        F.when(F.col("split_start") > 0, False)
+        .when(~F.col("path").rlike(_COMPRESSED), missing > 0)
+        .when(F.col("marked"), True)
+        .when((lines_before == 0) & ~F.col("blank"), False)
+    )
+    return splits.withColumn("archivo", delivery_name(F.col("path"), folder_depth)).select(
+        *_SPLIT,
+        "archivo",
+        "first_tag",
+        (lines_before + 1 - F.col("first_tag")).alias("shift"),
+        had_mark.alias("had_mark"),
+    )
+
+
+def _with_all_marks(splits: DataFrame, work: str | None) -> DataFrame:
+    """Settle each null ``had_mark`` by the first three bytes of its file."""
+    spark, mark = splits.sparkSession, _BYTE_ORDER_MARK.encode()
+    paths = [path for (path,) in splits.where(F.isnull("had_mark")).select("path").collect()]
+    if not paths:
+        return splits
+    found = [Files(spark).head(unquote(path), len(mark)) == mark for path in paths]
+    heads = spark.createDataFrame(pa.table({"path": paths, "found": found}))
+    known = splits.join(heads, "path", "left")
+    return materialize(known.withColumn("had_mark", F.coalesce("had_mark", "found")), work)
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     line = F.col("value")
     without_ending = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

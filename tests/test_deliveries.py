@@ -22,7 +22,9 @@ REFUSED = {
     "mark only.csv": "bad_header",
     "two marks.csv": "bad_header",
     "two marks.csv.gz": "bad_header",
+    "mark only 100%.csv.gz": "bad_header",
     "parts.csv": "bad_date",
+    "packed parts.csv": "bad_date",
     "empty.csv": "bad_header",
     "empty.csv.gz": "bad_header",
     "just a mark.csv": "bad_header",
@@ -42,6 +44,9 @@ def awkward_inbox(tmp_path) -> str:
         "two marks.csv.gz": 2 * MARK + CLEAN,
         "archivo=parts.csv/part-0": CLEAN,
         "archivo=parts.csv/part-1": MARK + RECORD,
+        "mark only 100%.csv.gz": f"{MARK}\n{CLEAN}",
+        "archivo=packed parts.csv/part-0.gz": f"\n{CLEAN}",
+        "archivo=packed parts.csv/part-1.gz": MARK + RECORD,
         "just a mark.csv": MARK,
         **dict.fromkeys(["empty.csv", "empty.csv.gz", "_SUCCESS"], ""),
         **dict.fromkeys(["_b.csv", ".late/c.csv"], CLEAN),
@@ -142,6 +147,7 @@ def test_the_stream_reports_every_delivered_file_once(store, awkward_inbox, tmp_
 def test_a_scan_skips_and_reports_exactly_the_files_without_a_header(store, awkward_inbox):
     records = scan_folder(store, awkward_inbox).select("archivo", "fecha")
     day = VALUES[0]
-    assert_rows(records, [("good.csv", day), ("parts.csv", day), ("parts.csv", MARK + day)])
+    in_parts = [(name, m + day) for name in ("parts.csv", "packed parts.csv") for m in ("", MARK)]
+    assert_rows(records, [("good.csv", day), *in_parts])
     skipped = store.snapshot()[SKIPPED_INPUT].select("archivo", "reason")
-    assert_rows(skipped, [item for item in REFUSED.items() if item[0] != "parts.csv"])
+    assert_rows(skipped, [item for item in REFUSED.items() if item[1] != "bad_date"])
