@@ -22,7 +22,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import ngram_trie
@@ -40,7 +40,16 @@ from starloom.llm.blobs import map_array, write_array
 from starloom.llm.frames import settle, shard_count
 from starloom.llm.ngram_trie import NO_WORD, PROBABILITIES, Level, Trie
 from starloom.llm.packets import PACKETS, deal, packets, row_counts, unpack
-from starloom.llm.vocabulary import Block, count_words, open_blocks, token_blocks, with_lexicons
+from starloom.llm.vocabulary import (
+    ANSWERS,
+    Block,
+    count_words,
+    in_word_order,
+    look_up_backoffs,
+    open_blocks,
+    token_blocks,
+    with_lexicons,
+)
 from starloom.llm.words import block_slices
 from starloom.sources.files import Files
 from starloom.sources.scratch import work_folder
@@ -69,6 +78,11 @@ class LanguageModel:
         """Where the trie of a shard lies."""
         return f"{self.folder}/trie-{shard:07d}.npy"
 
+    @property
+    def vocabulary_folder(self) -> str:
+        """Where the table of words lies."""
+        return f"{self.folder}/vocabulary"
+
 
 def train_language_model(
     docs: DataFrame, folder: str, order: int = 3, discount: float = 1.0, strength: float = 100.0
@@ -81,29 +95,25 @@ def train_language_model(
     Every row counts, also repeated ones and those with a null ``doc_id``. A null text is empty,
     which makes it one end. A model of no rows gives every text the probability 1.
     """
-    if order < 2 or discount <= 0 or strength < 0:
-        raise ValueError("order must be 2 or more, discount positive and strength not negative")
-    spark = docs.sparkSession
-    files = Files(spark)
-    folder = files.create_folder(folder)
-    with work_folder(spark) as work:
-        with work_folder(spark) as early:
-            blocks = settle(token_blocks(docs), early)
-            tokens, listed = blocks.agg(F.sum("n_tokens"), F.sum("n_words")).fillna(0).first()
-            word_shards = shard_count(spark, listed, _ENTRIES_PER_SHARD)
-            words = settle(count_words(blocks, word_shards), work)
-            unsmoothed = words.withColumn("backoff", F.lit(1.0))
-            blocks = settle(with_lexicons(blocks, unsmoothed, word_shards), work)
-        trie_shards = shard_count(spark, tokens, _ENTRIES_PER_SHARD)
-        model = LanguageModel(
-            folder, order, discount, strength, tokens, words.count(), word_shards, trie_shards
-        )
-        shared = settle(_write_tries(_count_windows(blocks, model), model), work)
-        backoff = 1 - F.coalesce("shared", F.lit(0.0)) / (F.col("count") + strength)
-        vocabulary = words.join(shared, "word_id", "left").withColumn("backoff", backoff)
-        vocabulary.drop("shared").write.parquet(f"{folder}/vocabulary")
-    files.create_text(f"{folder}/model.json", json.dumps(asdict(model)))
-    return model
+    with work_folder(docs.sparkSession) as work:
+        return _train(docs, F.lit(True), folder, order, discount, strength, work)[0]
+
+
+def train_and_score(
+    docs: DataFrame,
+    learnt: Column,
+    folder: str,
+    order: int = 3,
+    discount: float = 1.0,
+    strength: float = 100.0,
+) -> tuple[LanguageModel, DataFrame]:
+    """``train_language_model`` on the rows where ``learnt`` is true, and ``score_texts`` on all.
+
+    The corpus is read, split into words and set against the vocabulary once for both.
+    """
+    with work_folder(docs.sparkSession) as work:
+        model, blocks = _train(docs, learnt, folder, order, discount, strength, work)
+        return model, _score(blocks, model, work)
 
 
 def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
@@ -121,14 +131,56 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Every row gets its own result, whether its id is null or repeated; other columns are ignored.
     """
     spark = docs.sparkSession
-    vocabulary = spark.read.parquet(f"{model.folder}/vocabulary")
+    words = spark.read.parquet(model.vocabulary_folder).drop("backoff")
     with work_folder(spark) as work:
         with work_folder(spark) as early:
-            blocks = settle(token_blocks(docs), early)
-            blocks = settle(with_lexicons(blocks, vocabulary, model.word_shards), work)
-        answers = settle(_look_up_windows(blocks, model), work)
-        scores = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-        return settle(scores.applyInArrow(lambda row, got: _add_up(row, got, model), _SCORES))
+            blocks = settle(token_blocks(docs, F.lit(True)), early)
+            blocks = settle(with_lexicons(blocks, words, model.word_shards), work)
+        return _score(blocks, model, work)
+
+
+def _train(
+    docs: DataFrame,
+    learnt: Column,
+    folder: str,
+    order: int,
+    discount: float,
+    strength: float,
+    work: str,
+) -> tuple[LanguageModel, DataFrame]:
+    """The stored model, and all of ``docs`` as blocks under ``work`` that it can score."""
+    if order < 2 or discount <= 0 or strength < 0:
+        raise ValueError("order must be 2 or more, discount positive and strength not negative")
+    spark = docs.sparkSession
+    files = Files(spark)
+    folder = files.create_folder(folder)
+    with work_folder(spark) as training:
+        with work_folder(spark) as early:
+            blocks = settle(token_blocks(docs, learnt), early)
+            tokens, listed = blocks.agg(F.sum("n_learnt"), F.sum("n_words")).fillna(0).first()
+            word_shards = shard_count(spark, listed, _ENTRIES_PER_SHARD)
+            words = settle(count_words(blocks, word_shards), training)
+            blocks = settle(with_lexicons(blocks, words, word_shards), work)
+        trie_shards = shard_count(spark, tokens, _ENTRIES_PER_SHARD)
+        model = LanguageModel(
+            folder, order, discount, strength, tokens, words.count(), word_shards, trie_shards
+        )
+        shared = settle(_write_tries(_count_windows(blocks, model), model), training)
+        backoff = 1 - F.coalesce("shared", F.lit(0.0)) / (F.col("count") + strength)
+        vocabulary = words.join(shared, "word_id", "left").withColumn("backoff", backoff)
+        vocabulary.drop("shared").write.parquet(model.vocabulary_folder)
+    files.create_text(f"{folder}/model.json", json.dumps(asdict(model)))
+    return model, blocks
+
+
+def _score(blocks: DataFrame, model: LanguageModel, work: str) -> DataFrame:
+    """Gather each block's answers, those of the vocabulary as shards below 0, and add them up."""
+    vocabulary = blocks.sparkSession.read.parquet(model.vocabulary_folder)
+    backoffs = look_up_backoffs(blocks, vocabulary, model.word_shards)
+    backoffs = backoffs.withColumn("shard", F.col("shard") - model.word_shards)
+    answers = settle(backoffs.union(_look_up_windows(blocks, model)), work)
+    scores = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    return settle(scores.applyInArrow(lambda row, got: _add_up(row, got, model), _SCORES))
 
 
 def _count_windows(blocks: DataFrame, model: LanguageModel) -> DataFrame:
@@ -143,7 +195,8 @@ def _count_windows(blocks: DataFrame, model: LanguageModel) -> DataFrame:
     def within_blocks(batches: Iterator[pa.RecordBatch], common: bool) -> Iterator[pa.RecordBatch]:
         for block in open_blocks(batches):
             is_common = (block.counts > _COMMON_COUNT)[block.tokens]
-            chosen = np.flatnonzero((is_common & np.roll(is_common, 1)) == common)
+            learnt = np.repeat(block.learnt, block.sizes)
+            chosen = np.flatnonzero(learnt & ((is_common & np.roll(is_common, 1)) == common))
             windows = [words[chosen] for words in _windows(block, model.order)]
             shard, order, new = _sorted_windows(block, windows, model.order if common else 2, model)
             firsts = order[new]
@@ -247,7 +300,7 @@ def _look_up_windows(blocks: DataFrame, model: LanguageModel) -> DataFrame:
                 yield asked.select(["block", "shard"]).append_column("codes", found)
 
     asked = blocks.mapInArrow(ask, f"{PACKETS}, lane long, block long").groupBy("shard", "lane")
-    return asked.applyInArrow(answer, "block long, shard long, codes binary")
+    return asked.applyInArrow(answer, ANSWERS)
 
 
 def _add_up(row: pa.Table, answers: pa.Table, model: LanguageModel) -> pa.Table:
@@ -256,9 +309,10 @@ def _add_up(row: pa.Table, answers: pa.Table, model: LanguageModel) -> pa.Table:
     _, order, new = _sorted_windows(block, _windows(block, model.order), 2, model)
     answer_at = np.empty_like(order)
     answer_at[order] = np.cumsum(new) - 1
-    found, _ = byte_view(answers.sort_by("shard")["codes"])
+    answered, _ = byte_view(answers.sort_by("shard")["codes"])
+    of_words, found = np.split(answered, [len(block.word_ids)])
     codes = [column[answer_at] for column in found.reshape(new.sum(), -1).T]
-    codes.insert(0, block.backoffs[np.roll(block.tokens, 1)])
+    codes.insert(0, in_word_order(of_words, block, model.word_shards)[np.roll(block.tokens, 1)])
     counts = block.counts[block.tokens]
     base = (counts + _ADDED_COUNT) / (model.tokens + _ADDED_COUNT * (model.distinct_tokens + 1))
     chance = base.copy()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.embedding_dedup import duplicate_vectors
 from starloom.llm.knn_join import top_inner_products
-from starloom.llm.language_model import score_texts, train_language_model
+from starloom.llm.language_model import train_and_score
 from starloom.llm.main_text import main_text, train_block_classifier
 from starloom.llm.mixing import cycling_weights, plan_mix
 from starloom.llm.near_dedup import duplicate_classes
@@ -43,8 +43,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document under a trigram model of nine tenths of them."""
     docs = read(spark, data_dir, "documents")
     with work_folder(spark) as folder:
-        model = train_language_model(docs.where(~held_out(10)), folder)
-        scores = score_texts(docs, model)
+        model, scores = train_and_score(docs, ~held_out(10), folder)
     return scores.select(
         "doc_id",
         held_out(10).alias("held_out"),

@@ -13,33 +13,35 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import list_column, offsets, runs, shard_of, whole
+from starloom.llm.arrays import binary_column, list_column, offsets, runs, shard_of, whole
 from starloom.llm.ngram_trie import CERTAIN, NO_WORD, quantize
-from starloom.llm.packets import PACKETS, pack, packets, unpack
+from starloom.llm.packets import PACKETS, deal, pack, packets, row_counts, unpack
 from starloom.llm.words import split_words, text_blocks, text_bytes, word_hashes
 
 # No word is empty, so the end of a text cannot be mistaken for one.
 END = b""
 _BLOCK_BYTES = 6 << 20
 _BLOCKS = (
-    "doc_ids array<long>, sizes binary, tokens binary, n_tokens long,"
+    "doc_ids array<long>, learnt array<boolean>, sizes binary, tokens binary, n_learnt long,"
     " words binary, counts binary, n_words long"
 )
+# What a shard answers to a block: quantized probabilities, in the order they were asked for.
+ANSWERS = "block long, shard long, codes binary"
 
 
 class Block(NamedTuple):
-    """An opened block. ``tokens`` index ``word_ids``, ``counts`` and ``backoffs``."""
+    """An opened block. ``tokens`` index ``word_ids`` and ``counts``; some texts are ``learnt``."""
 
     number: int
     doc_ids: pa.Array
+    learnt: np.ndarray
     sizes: np.ndarray
     tokens: np.ndarray
     word_ids: np.ndarray
     counts: np.ndarray
-    backoffs: np.ndarray
 
     @property
     def past_end(self) -> int:
@@ -47,18 +49,23 @@ class Block(NamedTuple):
         return len(self.word_ids) - 1
 
 
-def token_blocks(docs: DataFrame) -> DataFrame:
-    """The texts as numbered blocks, which have to be materialized to keep their numbers."""
-    texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
+def token_blocks(docs: DataFrame, learnt: Column) -> DataFrame:
+    """The texts as numbered blocks, which have to be materialized to keep their numbers.
+
+    Only the words of rows for which ``learnt`` is true are counted.
+    """
+    learnt = F.coalesce(learnt, F.lit(False)).alias("learnt")
+    texts = docs.select(F.col("doc_id").cast("long"), text_bytes(), learnt)
     return texts.mapInArrow(_tokenize, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
 
 
 def count_words(blocks: DataFrame, shards: int) -> DataFrame:
-    """Each ``word`` with its ``shard``, ``count`` and ``word_id``. Common words get small ids."""
+    """Each learnt ``word``, its ``shard``, ``count`` and ``word_id``; small for common words."""
 
     def number(lists: pa.Table) -> pa.Table:
         entries = {"word": _split(lists).flatten(), "count": unpack(lists["payload"], 2)[:, 1]}
         words = pa.table(entries).group_by("word", use_threads=False).aggregate([("count", "sum")])
+        words = words.filter(pc.greater(words["count_sum"], 0))
         words = words.sort_by([("count_sum", "descending"), ("word", "ascending")])
         shard = np.full(len(words), lists["shard"][0].as_py())
         ids = NO_WORD + 1 + np.arange(len(words)) * shards + shard
@@ -71,44 +78,86 @@ def count_words(blocks: DataFrame, shards: int) -> DataFrame:
 
 
 def with_lexicons(blocks: DataFrame, vocabulary: DataFrame, shards: int) -> DataFrame:
-    """Replace each block's words by their ``word_id``, ``count`` and ``backoff``."""
+    """Replace each block's words by their ``word_id`` and ``count``."""
     asked = _word_lists(blocks, shards).groupBy("shard")
     answers = asked.cogroup(vocabulary.groupBy("shard")).applyInArrow(
         _answer, "block long, payload binary"
     )
     lexicons = answers.groupBy("block").agg(F.listagg("payload").alias("lexicon"))
-    bodies = blocks.select("block", "doc_ids", "sizes", "tokens")
+    bodies = blocks.select("block", "doc_ids", "learnt", "sizes", "tokens")
     return bodies.join(lexicons.hint("merge"), "block")
 
 
+def look_up_backoffs(blocks: DataFrame, vocabulary: DataFrame, shards: int) -> DataFrame:
+    """``ANSWERS`` with the ``backoff`` of each block's words, which are asked for by id."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _single_rows(batches):
+            word_ids, _ = _lexicon(row)
+            asked = deal(_place_of(word_ids, shards)[1], word_ids)
+            yield asked.append_column("block", pa.repeat(row["block"][0], len(asked)))
+
+    def answer(asked: pa.Table, words: pa.Table) -> pa.Table:
+        codes = np.full(len(words) + 1, CERTAIN, np.uint8)
+        ranks, _ = _place_of(words["word_id"].to_numpy(), shards)
+        codes[ranks] = quantize(words["backoff"].to_numpy())
+        ranks, _ = _place_of(unpack(asked["payload"]), shards)
+        found = binary_column(codes[ranks], offsets(row_counts(asked["payload"], 1)))
+        return asked.select(["block", "shard"]).append_column("codes", [found])
+
+    asked = blocks.select("block", "lexicon").mapInArrow(ask, f"{PACKETS}, block long")
+    words = vocabulary.select("shard", "word_id", "backoff")
+    return asked.groupBy("shard").cogroup(words.groupBy("shard")).applyInArrow(answer, ANSWERS)
+
+
+def in_word_order(codes: np.ndarray, block: Block, shards: int) -> np.ndarray:
+    """The codes of ``look_up_backoffs``, from the order of the shards into that of the block."""
+    ordered = np.empty_like(codes)
+    ordered[np.argsort(_place_of(block.word_ids, shards)[1], kind="stable")] = codes
+    return ordered
+
+
 def open_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     """Unpack the rows of ``with_lexicons``, one at a time."""
     for row in _single_rows(batches):
-        entries = unpack(row["lexicon"], 4).T
-        lexicon = np.full((3, entries.shape[1] + 1), NO_WORD)
-        lexicon[:, entries[0]] = entries[1:]
         yield Block(
             row["block"][0].as_py(),
             row["doc_ids"].flatten(),
+            row["learnt"].flatten().to_numpy(zero_copy_only=False),
             unpack(row["sizes"]),
             unpack(row["tokens"]),
-            *lexicon,
+            *_lexicon(row),
         )
 
 
+def _lexicon(row: pa.RecordBatch) -> np.ndarray:
+    """The ids and the counts of a block's words, followed by those of no word."""
+    entries = unpack(row["lexicon"], 3).T
+    lexicon = np.full((2, entries.shape[1] + 1), NO_WORD)
+    lexicon[:, entries[0]] = entries[1:]
+    return lexicon
+
+
+def _place_of(word_ids: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's rank within its shard, which is -1 for ``NO_WORD``, and that shard."""
+    return np.divmod(word_ids - NO_WORD - 1, shards)
+
+
 def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for texts in text_blocks(batches, _BLOCK_BYTES):
         words = split_words(texts["text"])
         tokens = np.insert(words.ids, offsets(words.sizes)[1:], len(words.vocabulary))
-        counts = np.bincount(tokens)
+        learnt = np.repeat(texts["learnt"].to_numpy(zero_copy_only=False), words.sizes + 1)
+        counts = np.bincount(tokens[learnt], minlength=len(words.vocabulary) + 1)
         by_count = np.argsort(-counts, kind="stable")
         listed = pa.concat_arrays([words.vocabulary, pa.array([END])]).take(by_count)
         yield pa.record_batch(
             {
                 "doc_ids": list_column(texts["doc_id"], [len(texts)]),
+                "learnt": list_column(texts["learnt"], [len(texts)]),
                 "sizes": pack(words.sizes + 1),
                 "tokens": pack(np.argsort(by_count)[tokens]),
-                "n_tokens": [len(tokens)],
+                "n_learnt": [counts.sum()],
                 "words": _join(listed, [len(listed)]),
                 "counts": pack(counts[by_count]),
                 "n_words": [len(listed)],
@@ -140,7 +189,6 @@ def _answer(lists: pa.Table, vocabulary: pa.Table) -> pa.Table:
             unpack(lists["payload"], 2)[:, 0],
             np.append(vocabulary["word_id"].to_numpy(), NO_WORD)[found],
             np.append(vocabulary["count"].to_numpy(), 0)[found],
-            np.append(quantize(vocabulary["backoff"].to_numpy()), CERTAIN)[found],
         ]
     )
     payloads = pack(entries, words.value_lengths().to_numpy())

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from starloom.llm import elias_fano, language_model, queries
 from starloom.llm.language_model import load_language_model, score_texts, train_language_model
@@ -113,6 +114,15 @@ def test_scores_equal_those_from_plain_counts(
     assert_rows(result, [expected.row(*row) for row in scored])
 
 
+@pytest.mark.parametrize("learnt_ids", [range(0, 200, 2), range(0)])
+def test_one_pass_scores_all_rows_and_learns_only_the_chosen(spark, tmp_path, learnt_ids):
+    rows = [*enumerate(corpus(1, 150)), (None, "new words of the kind")]
+    learnt = F.col("doc_id").isin(*learnt_ids)
+    _, result = language_model.train_and_score(documents(spark, rows), learnt, str(tmp_path))
+    expected = CountedModel([text for i, text in rows if i in learnt_ids], 3, 1.0, 100.0)
+    assert_rows(result, [expected.row(*row) for row in rows])
+
+
 def test_a_text_longer_than_a_block_is_scored_whole(spark, tmp_path):
     docs = documents(spark, [(1, "alpha beta gamma " * 400_000), (2, "alpha beta")])
     result = score_texts(docs, train_language_model(docs, str(tmp_path))).orderBy("doc_id").first()
