@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from starloom.llm.words import text_bytes
 
-# How the GPT-2 family of vocabularies splits text before merging bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the GPT-2 family of vocabularies splits text before merging bytes. The group changes no match,
+# but lets the matcher try its cases as one automaton instead of backtracking through them.
+SPLIT_PATTERN = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 # The pattern matcher gives up on runs of about a million characters.
 _CHARACTERS_PER_CALL = 200_000

@@ -24,6 +24,14 @@ def tokenizer() -> Tokenizer:
     return Tokenizer.from_file()
 
 
+def test_the_ids_are_those_of_the_published_split_pattern(tokenizer):
+    published = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    parts = [*"'' \n\t  sdtm7é😀.\xa0", "ll", "re", "ve", "the"]
+    text = "".join(random.Random(0).choices(parts, k=100_000)).encode()
+    expected = Tokenizer(tokenizer.ranks, published).encoder()(text)
+    assert np.array_equal(tokenizer.encoder()(text), expected)
+
+
 def test_the_cheapest_length_is_opened_and_finally_shrunk():
     costs = {4: 6, 8: 8, 16: 20}
     sequences, starts, lengths = best_fit([9, 8, 6, 5, 2, 2], costs)
