@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +66,34 @@ def sort_key(columns: Iterable[np.ndarray]) -> np.ndarray:
     return key
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """The stable ``argsort`` of non-negative integers.
+
+    Sorting values is several times faster than sorting indexes, so each key carries its place in
+    its low bits. A key too wide for that is sorted in several digits, lowest first.
+    """
+    place_bits = len(keys).bit_length()
+    order, places = np.arange(len(keys)), np.arange(len(keys), dtype=np.uint64)
+    for shift in range(0, int(keys.max(initial=0)).bit_length(), 64 - place_bits):
+        tagged = keys.take(order).astype(np.uint64) >> shift << place_bits | places
+        tagged.sort()
+        order = order.take(tagged.view(np.int64) & (1 << place_bits) - 1)
+    return order
+
+
+def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct rows of non-negative columns in sorted order, and how often each occurs."""
+    bits = max(int(column.max(initial=1)).bit_length() for column in columns)
+    if bits * len(columns) > 63:
+        _, firsts, counts = np.unique(sort_key(columns), return_index=True, return_counts=True)
+        return [column[firsts] for column in columns], counts
+    shifts = range(bits * (len(columns) - 1), -1, -bits)
+    rows = np.sort(sum(column << shift for column, shift in zip(columns, shifts)))
+    starts, counts = runs(rows)
+    distinct = rows[starts]
+    return [distinct >> shift & (1 << bits) - 1 for shift in shifts], counts
+
+
 def chunks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to ``limit`` at most, or that hold a single item."""
     bounds = offsets(sizes)

@@ -30,16 +30,18 @@ from starloom.llm.arrays import (
     binary_column,
     byte_view,
     changes,
+    distinct_rows,
     mix,
     offsets,
     runs,
     shard_of,
     sort_key,
+    stable_order,
 )
 from starloom.llm.blobs import map_array, write_array
 from starloom.llm.frames import settle, shard_count
 from starloom.llm.ngram_trie import NO_WORD, PROBABILITIES, Level, Trie
-from starloom.llm.packets import PACKETS, deal, packets, row_counts, unpack
+from starloom.llm.packets import PACKETS, deal, row_counts, unpack
 from starloom.llm.vocabulary import (
     ANSWERS,
     Block,
@@ -197,13 +199,10 @@ def _count_windows(blocks: DataFrame, model: LanguageModel) -> DataFrame:
             is_common = (block.counts > _COMMON_COUNT)[block.tokens]
             learnt = np.repeat(block.learnt, block.sizes)
             chosen = np.flatnonzero(learnt & ((is_common & np.roll(is_common, 1)) == common))
-            windows = [words[chosen] for words in _windows(block, model.order)]
-            shard, order, new = _sorted_windows(block, windows, model.order if common else 2, model)
-            firsts = order[new]
-            distinct = [words[firsts] for words in windows]
-            counts = (block.counts[distinct[0]], np.diff(np.flatnonzero(new), append=len(new)))
-            rows = np.column_stack([*(block.word_ids[words] for words in distinct), *counts])
-            yield packets(shard[firsts], rows)
+            windows, counts = distinct_rows([each[chosen] for each in _windows(block, model.order)])
+            word_ids = [block.word_ids[words] for words in windows]
+            rows = np.column_stack([*word_ids, block.counts[windows[0]], counts])
+            yield deal(_shards(word_ids if common else word_ids[:2], model), rows)
 
     def across_blocks(shard: pa.Table) -> pa.Table:
         rows = _summed(unpack(shard["payload"], width))
@@ -219,7 +218,7 @@ def _count_windows(blocks: DataFrame, model: LanguageModel) -> DataFrame:
 def _summed(rows: np.ndarray) -> np.ndarray:
     """Counted windows in sorted order, each once."""
     key = sort_key(rows.T[:-2])
-    order = np.argsort(key)
+    order = stable_order(key)
     starts, _ = runs(key[order])
     distinct = rows.take(order[starts], axis=0)
     distinct[:, -1] = np.add.reduceat(rows[:, -1].take(order), starts)
@@ -242,7 +241,7 @@ def _write_tries(counted: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _levels(rows: np.ndarray, model: LanguageModel) -> tuple[list[Level], np.ndarray]:
     """Smooth the counted windows of a shard. Also returns what each first word shares out."""
-    rows = rows.take(np.argsort(sort_key(rows.T[:2])), axis=0)
+    rows = rows.take(stable_order(sort_key(rows.T[:2])), axis=0)
     rows = _summed(_stored(rows, rows[:, 0], 1, model.discount)[0])
     starts, sizes = runs(rows[:, 0])
     totals = rows[starts, -2] + model.strength
@@ -277,14 +276,13 @@ def _look_up_windows(blocks: DataFrame, model: LanguageModel) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in open_blocks(batches):
-            windows = _windows(block, model.order)
-            shard, order, new = _sorted_windows(block, windows, 2, model)
-            firsts = order[new]
-            shard, *distinct = (column[firsts] for column in (shard, *windows))
-            asked = packets(shard, np.column_stack([block.word_ids[words] for words in distinct]))
+            windows, _ = distinct_rows(_windows(block, model.order))
+            word_ids = [block.word_ids[words] for words in windows]
+            asked = deal(_shards(word_ids[:2], model), np.column_stack(word_ids))
+            loads = np.diff(byte_view(asked["payload"])[1])
             number = np.full(len(asked), block.number)
             # Any task can map any trie, so a shard that is asked a lot is served in several lanes.
-            lanes = 1 + runs(shard)[1] // (2 * len(shard) // model.trie_shards + 1)
+            lanes = 1 + loads // (2 * loads.sum() // model.trie_shards + 1)
             asked = asked.append_column("lane", pa.array(mix(number).view(np.int64) % lanes))
             yield asked.append_column("block", pa.array(number))
 
@@ -306,12 +304,10 @@ def _look_up_windows(blocks: DataFrame, model: LanguageModel) -> DataFrame:
 def _add_up(row: pa.Table, answers: pa.Table, model: LanguageModel) -> pa.Table:
     """Interpolate the answers for one block, and sum them per text."""
     (block,) = open_blocks(row.to_batches())
-    _, order, new = _sorted_windows(block, _windows(block, model.order), 2, model)
-    answer_at = np.empty_like(order)
-    answer_at[order] = np.cumsum(new) - 1
+    answer_at = _places_asked(block, model)
     answered, _ = byte_view(answers.sort_by("shard")["codes"])
     of_words, found = np.split(answered, [len(block.word_ids)])
-    codes = [column[answer_at] for column in found.reshape(new.sum(), -1).T]
+    codes = [column[answer_at] for column in found.reshape(answer_at.max() + 1, -1).T]
     codes.insert(0, in_word_order(of_words, block, model.word_shards)[np.roll(block.tokens, 1)])
     counts = block.counts[block.tokens]
     base = (counts + _ADDED_COUNT) / (model.tokens + _ADDED_COUNT * (model.distinct_tokens + 1))
@@ -341,14 +337,14 @@ def _windows(block: Block, order: int) -> list[np.ndarray]:
     return windows
 
 
-def _sorted_windows(
-    block: Block, windows: list[np.ndarray], routed_by: int, model: LanguageModel
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each window's shard, their order by shard and words, and where in it a new one begins."""
-    shard = _shards([block.word_ids[words] for words in windows[:routed_by]], model)
-    key = sort_key([shard, *windows])
-    order = np.argsort(key)
-    return shard, order, changes(key[order])
+def _places_asked(block: Block, model: LanguageModel) -> np.ndarray:
+    """For each token, its window's place among the distinct ones, by shard and then by words."""
+    windows = _windows(block, model.order)
+    key = sort_key([_shards([block.word_ids[words] for words in windows[:2]], model), *windows])
+    order = stable_order(key)
+    places = np.empty_like(order)
+    places[order] = np.cumsum(changes(key[order])) - 1
+    return places
 
 
 def _shards(word_ids: Iterable[np.ndarray], model: LanguageModel) -> np.ndarray:

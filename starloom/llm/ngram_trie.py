@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 
 from starloom.llm import elias_fano
-from starloom.llm.arrays import changes, offsets, sort_key
+from starloom.llm.arrays import changes, offsets, sort_key, stable_order
 from starloom.llm.elias_fano import EliasFano
 
 # The id of no word: past the end of a text, unknown, or too rare to store.
@@ -79,7 +79,7 @@ class Trie:
         that is not stored has no share and leaves everything.
         """
         # In this order, neighbours walk a common prefix only once, and nearby bits stay cached.
-        order = np.argsort(sort_key(windows.T[:2]))
+        order = stable_order(sort_key(windows.T[:2]))
         codes = np.empty((2 * windows.shape[1] - 3, len(windows)), np.uint8)
         for start in range(0, len(order), _ROWS_PER_STEP):
             rows = order[start : start + _ROWS_PER_STEP]

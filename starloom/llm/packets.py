@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from starloom.llm.arrays import binary_column, byte_view, offsets, runs
+from starloom.llm.arrays import binary_column, byte_view, offsets, runs, stable_order
 
 PACKETS = "shard long, payload binary"
 
@@ -26,8 +26,8 @@ def packets(shards: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
 
 def deal(shards: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
     """``packets`` for rows in any order."""
-    order = np.argsort(shards, kind="stable")
-    return packets(shards[order], rows[order])
+    order = stable_order(shards)
+    return packets(shards[order], rows.take(order, axis=0))
 
 
 def pack(rows: np.ndarray, sizes: np.ndarray | None = None) -> pa.Array:

@@ -16,7 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import binary_column, list_column, offsets, runs, shard_of, whole
+from starloom.llm.arrays import (
+    binary_column,
+    list_column,
+    offsets,
+    runs,
+    shard_of,
+    stable_order,
+    whole,
+)
 from starloom.llm.ngram_trie import CERTAIN, NO_WORD, quantize
 from starloom.llm.packets import PACKETS, deal, pack, packets, row_counts, unpack
 from starloom.llm.words import split_words, text_blocks, text_bytes, word_hashes
@@ -113,7 +121,7 @@ def look_up_backoffs(blocks: DataFrame, vocabulary: DataFrame, shards: int) -> D
 def in_word_order(codes: np.ndarray, block: Block, shards: int) -> np.ndarray:
     """The codes of ``look_up_backoffs``, from the order of the shards into that of the block."""
     ordered = np.empty_like(codes)
-    ordered[np.argsort(_place_of(block.word_ids, shards)[1], kind="stable")] = codes
+    ordered[stable_order(_place_of(block.word_ids, shards)[1])] = codes
     return ordered
 
 
@@ -149,14 +157,14 @@ def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = np.insert(words.ids, offsets(words.sizes)[1:], len(words.vocabulary))
         learnt = np.repeat(texts["learnt"].to_numpy(zero_copy_only=False), words.sizes + 1)
         counts = np.bincount(tokens[learnt], minlength=len(words.vocabulary) + 1)
-        by_count = np.argsort(-counts, kind="stable")
+        by_count = stable_order(counts.max() - counts)
         listed = pa.concat_arrays([words.vocabulary, pa.array([END])]).take(by_count)
         yield pa.record_batch(
             {
                 "doc_ids": list_column(texts["doc_id"], [len(texts)]),
                 "learnt": list_column(texts["learnt"], [len(texts)]),
                 "sizes": pack(words.sizes + 1),
-                "tokens": pack(np.argsort(by_count)[tokens]),
+                "tokens": pack(stable_order(by_count)[tokens]),
                 "n_learnt": [counts.sum()],
                 "words": _join(listed, [len(listed)]),
                 "counts": pack(counts[by_count]),
@@ -172,7 +180,7 @@ def _word_lists(blocks: DataFrame, shards: int) -> DataFrame:
         for row in _single_rows(batches):
             words = _split(row).flatten()
             shard = shard_of(word_hashes(words), shards)
-            order = np.argsort(shard, kind="stable")
+            order = stable_order(shard)
             dealt = packets(shard[order], np.column_stack([order, unpack(row["counts"])[order]]))
             dealt = dealt.append_column("words", _join(words.take(order), runs(shard[order])[1]))
             yield dealt.append_column("block", pa.repeat(row["block"][0], len(dealt)))

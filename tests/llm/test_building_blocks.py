@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import join_roots, offsets, sort_key
+from starloom.llm.arrays import distinct_rows, join_roots, offsets, sort_key, stable_order
 from starloom.llm.blobs import map_array, write_array
 from starloom.llm.frames import TILE, bounded_sample, one_row_per_id, tiled
 from starloom.llm.packets import pack, row_counts, unpack
@@ -31,6 +31,20 @@ def test_packets_keep_every_integer(groups):
     assert row_counts(payloads, 2).tolist() == [len(group) for group in groups]
 
 
+@given(st.lists(st.integers(0, 2**63 - 1) | st.integers(0, 3)))
+def test_keys_of_any_width_are_ordered_stably(keys):
+    order = stable_order(np.array(keys, np.int64))
+    assert order.tolist() == sorted(range(len(keys)), key=keys.__getitem__)
+
+
+@given(st.lists(st.tuples(*[st.integers(0, 3)] * 3)), st.sampled_from([1, 2**19, 2**28]))
+def test_narrow_and_wide_rows_are_counted_alike(rows, scale):
+    matrix = np.array(rows, np.int64).reshape(-1, 3) * scale
+    columns, counts = distinct_rows(list(matrix.T))
+    distinct, expected = np.unique(matrix, axis=0, return_counts=True)
+    assert np.array_equal(np.column_stack(columns), distinct) and np.array_equal(counts, expected)
+
+
 def test_a_long_packet_is_coded_in_steps():
     values = np.random.default_rng(0).zipf(1.2, 200_000)
     assert np.array_equal(unpack(pack(values)), values)
