@@ -2,7 +2,7 @@
 
 A *cell* is one platform, device, operating system and province. A *slice* fixes some of the
 four and leaves the others open. The log is reduced to counts per day and cell once, and all
-further work is on that table, which more places and more attempts do not enlarge.
+further work is on that table, which grows until every cell is seen on every day.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
+from math import ceil
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +20,7 @@ from starloom.functions.dates import run_of_days
 from starloom.functions.measures import is_failure, sums
 from starloom.operators.attempts import countable
 from starloom.operators.joins import join_lookup, union_all
+from starloom.operators.sizing import small_tasks
 from starloom.sources.scratch import materialize, work_folder
 
 _CELL = ("nombre_plataforma", "tipo_dispositivo", "sistema_operativo", "provincia")
@@ -27,6 +29,8 @@ _SPIKE = ("first_day", "last_day")
 _COUNTS = ("attempts", "failures", "expected")
 # A usual rate leans on that of the wider group as if by this many attempts.
 _PRIOR_ATTEMPTS = 20
+# A cell lies in sixteen slices, and a task holds the sums of all slices that it meets.
+_CELLS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -60,7 +64,7 @@ def explain_failure_spikes(log: DataFrame, rules: SpikeRules | None = None) -> D
         .groupBy("fecha", *_CELL)
         .agg(F.count("*").alias("attempts"), F.count_if(is_failure()).alias("failures"))
     )
-    with work_folder(log.sparkSession) as work:
+    with work_folder(log.sparkSession) as work, small_tasks(log):
         cells = materialize(_with_expected_failures(materialize(counts, work), work), work)
         test = _SliceTest(rules, _dispersion(cells))
         explained = materialize(_explain(cells, test, work), work)
@@ -159,13 +163,19 @@ def _explain(cells: DataFrame, test: _SliceTest, work: str) -> DataFrame:
     """The slices chosen for each day. A pass looks only at the days that still had one."""
     chosen = []
     while True:
-        best = materialize(_best_slices(test.unusual_slices(cells)), work)
+        best = materialize(_best_slices(test.unusual_slices(_in_portions(cells))), work)
         chosen.append(best)
         if best.isEmpty():
             return union_all(chosen)
         cells = materialize(_outside(cells, best), work)
 
 
+def _in_portions(cells: DataFrame) -> DataFrame:
+    """The cells in tasks of a fixed size. Neighbours share slices, so they stay together."""
+    tasks = ceil(cells.count() / _CELLS_PER_TASK)
+    return cells.repartitionByRange(tasks, "fecha", *_CELL) if tasks > 1 else cells
+
+
 def _best_slices(unusual: DataFrame) -> DataFrame:
     """Each day's slice with the most evidence."""
     best = F.max(F.struct("evidence", *_SLICE, *_COUNTS)).alias("best")

@@ -9,6 +9,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.sizing import estimated_bytes
 from starloom.schema import DIMENSIONS, Dimension
 from starloom.session import shuffle_partitions
 from starloom.sources.tables import Tables
@@ -24,8 +25,7 @@ _SALT, _ORIGIN = "_salt", "_origin"
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def join_lookup(
