@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import sums
-from starloom.schema import FAILURES, GRAIN, MEASURES, SUCCESSES
+from starloom.schema import FAILURES, GRAIN, MEASURES, PLACE, SUCCESSES
 
 FAILURES_IF_NEW = "failures_if_new"
+BY_BATCH = "by_batch"
 
 
 def creates_fact(keep_failure_only: bool = False) -> Column:
@@ -62,3 +63,15 @@ def fold_additive(
     if batch is None:
         return counts.select(*GRAIN, *MEASURES, FAILURES_IF_NEW)
     return counts.groupBy(*GRAIN).agg(*sums(*MEASURES, FAILURES_IF_NEW))
+
+
+def fold_itemized(counts: DataFrame, batch: str, keep_failure_only: bool = False) -> DataFrame:
+    """``fold_additive``, with each batch's own counts in the list ``BY_BATCH``.
+
+    The counts are dealt out by place, so that looking up the places' ids takes no further shuffle.
+    """
+    by_place = counts.repartition(*PLACE.grain_columns)
+    added = (*MEASURES, FAILURES_IF_NEW)
+    items = F.collect_list(F.struct(batch, *added)).alias(BY_BATCH)
+    grains = with_failures_if_new(by_place, batch, keep_failure_only).groupBy(*GRAIN)
+    return grains.agg(*sums(*added), items)

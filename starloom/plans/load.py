@@ -22,13 +22,15 @@ from pyspark.sql import functions as F
 
 from starloom.operators import facts
 from starloom.operators.batches import (
+    BY_BATCH,
     FAILURES_IF_NEW,
     fold_additive,
+    fold_itemized,
     fold_overwrite,
-    with_failures_if_new,
 )
 from starloom.operators.constraints import require_no_new_violations
 from starloom.operators.dimensions import resolve_grain_keys, unseen_in_dimensions
+from starloom.operators.joins import fits_broadcast
 from starloom.operators.numbering import SEQUENCE, index_positions, number_sequences, with_position
 from starloom.operators.summary import LogSummary, summarize
 from starloom.plans.csv_intake import read_folder, screen_files
@@ -54,6 +56,8 @@ CONTRIBUTIONS = "delivery_contributions"
 APPLIED_DELIVERIES = DeliveryRecord(FACT.name)
 RETRACTABLE_DELIVERIES = DeliveryRecord(CONTRIBUTIONS)
 
+# Makes one row per grain from the counts per batch and grain.
+_Fold = Callable[[DataFrame, str | None, bool], DataFrame]
 # Writes changes to the facts, and returns at least the facts that it wrote.
 _Merge = Callable[[DataFrame], DataFrame]
 
@@ -126,9 +130,7 @@ def load_deliveries(
         with work_folder(store.spark) as work, store.publish() as draft:
             APPLIED_DELIVERIES.add(draft, days)
             RETRACTABLE_DELIVERIES.add(draft, days)
-            load = Load.scan(draft, rows_of_deliveries(log, days), work, "entrega")
-            load.run(ADDITIVE)
-            draft.append(CONTRIBUTIONS, load.contributions())
+            Load.scan(draft, rows_of_deliveries(log, days), work, "entrega").run_retractable()
         _log.info("applied the deliveries from %s to %s", days[0], days[-1])
     return pending
 
@@ -178,46 +180,35 @@ class Load:
 
     def run(self, rules: LoadRules) -> LoadResult:
         """Extend the dimensions, write the extract and write the merged fact table."""
-        merge = self._overwrite if rules.mode == Mode.OVERWRITE else self._accumulate
-        return self._run(merge, rules)
+        if rules.mode == Mode.OVERWRITE:
+            return self._run(fold_overwrite, self._overwrite, rules)
+        return self._run(fold_additive, self._accumulate, rules)
 
     def run_as_patch(self) -> LoadResult:
         """Add every count, writing only the facts that change. This suits small batches."""
-        return self._run(self._patch, LoadRules(Mode.ADDITIVE, keep_failure_only=True))
+        rules = LoadRules(Mode.ADDITIVE, keep_failure_only=True)
+        return self._run(fold_additive, self._patch, rules)
 
-    def contributions(self) -> DataFrame:
-        """After an additive run in batches: what each batch gave each fact.
+    def run_retractable(self) -> LoadResult:
+        """An additive ``run`` in batches that also records what each batch gave each fact."""
+        return self._run(fold_itemized, self._accumulate_and_record, ADDITIVE)
 
-        A fact that this run ``inserted`` got nothing from the batches before its first success.
-        """
-        batch, key = self.summary.batch, FACT.primary_key
-        counts = with_failures_if_new(self.summary.grain_counts(), batch)
-        batches = F.collect_list(F.struct(batch, SUCCESSES, FAILURES, FAILURES_IF_NEW))
-        grains = resolve_grain_keys(counts.groupBy(*GRAIN).agg(batches.alias("all")), self.draft)
-        inserted = F.col(key) > self.last_ids[key]
-        failures = F.when(inserted, F.col(FAILURES_IF_NEW)).otherwise(F.col(FAILURES))
-        given = self.draft[FACT.name].join(grains, list(FACT_KEY)).select(key, F.inline("all"))
-        return given.where(failures.isNotNull()).select(
-            batch, key, SUCCESSES, failures.alias(FAILURES), inserted.alias("inserted")
-        )
-
-    def _run(self, merge: _Merge, rules: LoadRules) -> LoadResult:
+    def _run(self, fold: _Fold, merge: _Merge, rules: LoadRules) -> LoadResult:
         draft, summary = self.draft, self.summary
         concurrently(
             draft.spark,
-            lambda: self._write_star(merge, rules),
+            lambda: self._write_star(fold, merge, rules),
             lambda: draft.report(QUARANTINE, summary.malformed_rows()),
             lambda: draft.report(LOAD_TOTALS, summary.totals(rules.keep_failure_only)),
         )
         return LoadResult(draft.version, self.last_ids[FACT.primary_key])
 
-    def _write_star(self, merge: _Merge, rules: LoadRules) -> None:
+    def _write_star(self, fold: _Fold, merge: _Merge, rules: LoadRules) -> None:
         draft, key = self.draft, FACT.primary_key
         members, taken = self._new_members()
         star = {each.name: draft[each.name] for each in DIMENSIONS}
         added = {each.name: rows.select(*each.columns) for each, rows in members.items()}
         grown = star | {name: star[name].unionByName(rows) for name, rows in added.items()}
-        fold = fold_overwrite if rules.mode == Mode.OVERWRITE else fold_additive
         counts = fold(self.summary.grain_counts(), self.summary.batch, rules.keep_failure_only)
         changes, *_ = concurrently(
             draft.spark,
@@ -263,10 +254,26 @@ class Load:
         """Successes are loaded from the extract as written, so that it is a record of the load."""
         extract = write_extract(self.draft, changes.where(F.col(SUCCESSES) > 0).drop(FAILURES))
         both = changes.drop(*GRAIN, SUCCESSES).join(extract.drop(*GRAIN), list(FACT_KEY), "left")
-        both = materialize(both.fillna(0, [SUCCESSES]), self.work)
+        both = both.fillna(0, [SUCCESSES])
+        # Many changes go on to the merge as that join has dealt them out.
+        if fits_broadcast(changes.drop(*GRAIN)):
+            both = materialize(both, self.work)
         self.draft.replace(FACT.name, facts.upsert_additive(self.draft[FACT.name], both))
         return self.draft[FACT.name]
 
+    def _accumulate_and_record(self, changes: DataFrame) -> DataFrame:
+        """A fact that this run ``inserted`` got nothing from batches before its first success."""
+        written, key = self._accumulate(changes.drop(BY_BATCH)), FACT.primary_key
+        items = changes.select(*FACT_KEY, BY_BATCH)
+        given = written.join(items, list(FACT_KEY)).select(key, F.inline(BY_BATCH))
+        inserted = F.col(key) > self.last_ids[key]
+        failures = F.when(inserted, F.col(FAILURES_IF_NEW)).otherwise(F.col(FAILURES))
+        contributions = given.where(failures.isNotNull()).select(
+            self.summary.batch, key, SUCCESSES, failures.alias(FAILURES), inserted.alias("inserted")
+        )
+        self.draft.append(CONTRIBUTIONS, contributions)
+        return written
+
     def _patch(self, changes: DataFrame) -> DataFrame:
         merged = facts.upsert_additive(self.draft[FACT.name], changes, changed_only=True)
         return self.draft.upsert(FACT.name, merged, [FACT.primary_key])
