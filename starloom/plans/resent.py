@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import join_lookup
-from starloom.operators.numbering import number_rows
+from starloom.operators.numbering import number_rows, word_of
+from starloom.operators.sizing import small_tasks
 from starloom.schema import LOG, RAW_VALUES
 from starloom.session import concurrently
 from starloom.sources.scratch import materialize, work_folder
@@ -25,37 +28,77 @@ def drop_resent_rows(store: TableStore, log: DataFrame, min_rows: int = 5) -> Da
     A row is resent if it lies among ``min_rows`` consecutive rows of its delivery whose raw values
     equal, row by row, as many consecutive rows of an earlier delivery. Shorter matches and repeats
     within one delivery are taken for real retries, and stay.
+
+    The whole log is searched by a short hash of each row, which misses no match. Only the rows
+    around those matches are moved with their values, and SHA-256 digests of these decide.
     """
     if min_rows < 1:
         raise ValueError("min_rows must be positive")
-    with work_folder(store.spark) as work, store.publish() as draft:
-        rows = number_rows(log, "place", order_by=["entrega", "seq"], work=work)
-        stretches = materialize(_stretches(rows, min_rows), work)
-        resent = materialize(_resent_places(stretches, min_rows, work), work)
-
-        def write(name: str, how: str) -> None:
-            draft.replace(name, rows.join(resent, "place", how).select(*LOG.columns))
-
+    log = log.select(*LOG.columns, _section())
+    with work_folder(store.spark) as work, store.publish() as draft, small_tasks(log):
+        sections = materialize(_suspect_sections(log, min_rows, work), work)
+        suspects = materialize(_placed_rows(log, sections), work)
+        stretches = _stretches(suspects, _values(), min_rows, _sha256)
+        again = _in_several_deliveries(stretches, work).where("entrega > first_sent")
+        resent = materialize(_covered_places(again, min_rows).distinct(), work)
+
+        kept = suspects.join(resent, "place", "left_anti").drop("place")
+        cleaned = join_lookup(log, sections, ["section"], "left_anti").unionByName(kept)
+        removed = suspects.join(resent, "place", "left_semi")
         concurrently(
             store.spark,
-            lambda: write(CLEANED_LOG, "left_anti"),
-            lambda: write(RESENT_ROWS, "left_semi"),
+            lambda: draft.replace(CLEANED_LOG, cleaned.select(*LOG.columns)),
+            lambda: draft.replace(RESENT_ROWS, removed.select(*LOG.columns)),
         )
     return draft[CLEANED_LOG]
 
 
-def _stretches(rows: DataFrame, length: int) -> DataFrame:
-    """The SHA-256 ``digest`` of the ``length`` rows from each ``place`` on, within a delivery."""
+def _section() -> Column:
+    """What the rows of a delivery share with those that are close to them in ``seq``."""
+    return F.struct("entrega", word_of("seq")).alias("section")
+
+
+def _row_hash() -> Column:
+    return F.xxhash64(*RAW_VALUES)
+
+
+def _suspect_sections(log: DataFrame, length: int, work: str) -> DataFrame:
+    """At least the sections with a part of a stretch that several deliveries hold.
+
+    Each comes with the ``first_place`` that its rows have in the order of the whole log.
+    """
+    hashes = log.select("entrega", "seq", _row_hash().alias("hash"))
+    placed = number_rows(hashes, "place", order_by=hashes.columns, work=work)
+    alike = _in_several_deliveries(_stretches(placed, F.col("hash"), length, F.xxhash64), work)
+    words = materialize(_covered_places(alike, length).select(word_of("place")).distinct(), work)
+    located = placed.select(_section(), "place", word_of("place"))
+    touched = located.join(words, "word", "left_semi").select("section").distinct()
+    whole = located.join(materialize(touched, work), "section", "left_semi")
+    return whole.groupBy("section").agg(F.min("place").alias("first_place"))
+
+
+def _placed_rows(log: DataFrame, sections: DataFrame) -> DataFrame:
+    """The rows of some sections, each with its ``place`` in the order of the whole log."""
+    before = F.row_number().over(Window.partitionBy("section").orderBy("seq", _row_hash())) - 1
+    rows = join_lookup(log, sections, ["section"])
+    return rows.select(*log.columns, (F.col("first_place") + before).alias("place"))
+
+
+def _stretches(
+    rows: DataFrame, value: Column, length: int, digest: Callable[..., Column]
+) -> DataFrame:
+    """The ``digest`` of the ``length`` rows from each ``place`` on, within a delivery."""
     place = F.col("place")
     own_block = F.floor(place / _BLOCK)
     # A row also goes to the blocks before its own, if a stretch that starts there can reach it.
     block = F.explode(F.sequence(F.floor((place - length + 1) / _BLOCK), own_block)).alias("block")
-    in_order = Window.partitionBy("entrega", "block").orderBy("place")
-    joined = F.concat(*(F.lead("values", ahead).over(in_order) for ahead in range(length)))
+    in_order = Window.partitionBy("block", "entrega").orderBy("place")
+    values = (F.lead("value", ahead).over(in_order) for ahead in range(length))
+    unbroken = F.lead("place", length - 1).over(in_order) == place + length - 1
     return (
-        rows.select("entrega", "place", _values().alias("values"), block)
-        .withColumn("digest", F.unhex(F.sha2(joined, 256)))
-        .where((F.col("block") == own_block) & F.isnotnull("digest"))
+        rows.select("entrega", "place", value.alias("value"), block)
+        .withColumns({"digest": digest(*values), "unbroken": unbroken})
+        .where((F.col("block") == own_block) & F.col("unbroken"))
         .select("entrega", "place", "digest")
     )
 
@@ -67,11 +110,20 @@ def _values() -> Column:
     return F.concat(*(F.coalesce(text, F.lit("-")) for text in sized))
 
 
-def _resent_places(stretches: DataFrame, length: int, work: str) -> DataFrame:
+def _sha256(*texts: Column) -> Column:
+    return F.unhex(F.sha2(F.concat(*texts), 256))
+
+
+def _in_several_deliveries(stretches: DataFrame, work: str) -> DataFrame:
+    """The stretches whose digest another delivery has too, with the day it was ``first_sent``."""
+    stretches = materialize(stretches, work)
     sent = stretches.groupBy("digest").agg(
         F.min("entrega").alias("first_sent"), F.max("entrega").alias("last_sent")
     )
     repeated = materialize(sent.where("first_sent < last_sent"), work)
-    again = join_lookup(stretches, repeated, ["digest"]).where("entrega > first_sent")
+    return join_lookup(stretches, repeated, ["digest"])
+
+
+def _covered_places(stretches: DataFrame, length: int) -> DataFrame:
     covered = F.explode(F.sequence("place", F.col("place") + length - 1))
-    return again.select(covered.alias("place")).distinct()
+    return stretches.select(covered.alias("place"))
