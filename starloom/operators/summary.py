@@ -31,6 +31,8 @@ _BITMAP = "bitmap"
 _SETUPS = "setups"
 # Each grouping set is another copy of the log. Platforms and devices are few, so they share one.
 _PART_OF = {TIME: TIME.name, PLACE: PLACE.name, PLATFORM: _SETUPS, DEVICE: _SETUPS}
+# The grain without its city, the one column that has very many values.
+_COARSE_GRAIN = tuple(name for name in GRAIN if name != "ciudad")
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,9 @@ class LogSummary:
 
     def sightings(self, dimension: Dimension) -> DataFrame:
         """Rows with the dimension's values, among them each combination's first of each batch."""
-        return self._parts(_PART_OF[dimension]).select(*dimension.values, *self.order)
+        in_counts = dimension is PLACE and self.batch is not None
+        rows = self._parts(_COUNTS if in_counts else _PART_OF[dimension])
+        return rows.select(*dimension.values, *self.order)
 
     def grain_counts(self) -> DataFrame:
         """The measures per batch and null-free grain that has a success or a failure."""
@@ -80,11 +84,14 @@ def summarize(
 ) -> LogSummary:
     """Aggregate a raw log by grouping sets: grain, day, place, and platform with device."""
     sets = {
-        _COUNTS: (_SET_ASIDE, *GRAIN),
+        _COUNTS: (_SET_ASIDE, *_COARSE_GRAIN, "ciudad"),
         TIME.name: TIME.values,
         PLACE.name: PLACE.values,
         _SETUPS: (*PLATFORM.values, *DEVICE.values),
     }
+    if batch is not None:
+        # A batch has nearly as many places as grains, so its places are read off its counts.
+        del sets[PLACE.name]
     aggregates = [F.min("seq").alias("seq"), *outcome_counts()]
     if with_bitmap:
         sets[_BITMAP] = ("word", "malformed")
@@ -100,6 +107,9 @@ def summarize(
         .agg(*aggregates, part.alias("part"))
         .withColumn("part", F.nvl2(_SET_ASIDE, F.lit(_SET_ASIDE), "part"))
     )
+    if batch is not None:
+        # Folding the batches shuffles the counts again, and alike neighbours compress far better.
+        grouped = grouped.sortWithinPartitions("part", batch, *_COARSE_GRAIN)
     return LogSummary(materialize(grouped, work, partition_by=["part"]), batch)
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import product
 
 from starloom.operators import facts
-from starloom.operators.summary import LogSummary
+from starloom.operators.summary import LogSummary, summarize
 from starloom.plans import load
-from starloom.schema import MEASURES
+from starloom.schema import MEASURES, PLACE
 from starloom.session import settings
-from tests.support import assert_rows, attempt, log_of, plan_of
+from tests.support import assert_rows, attempt, log_of, plan_of, rows_of
 
 DAYS = [date(2024, 1, 1), date(2024, 2, 1)]
 
@@ -28,3 +29,21 @@ def test_one_shuffle_of_the_counts_serves_facts_and_contributions(spark, warehou
     assert len(by_name) == 2, "one for the counts and one for the places"
     given = warehouse.snapshot()[load.CONTRIBUTIONS].select("entrega", *MEASURES)
     assert_rows(given, [(DAYS[0], 1, 0), (DAYS[1], 0, 1)])
+
+
+def test_a_place_is_summarized_only_with_its_counts(spark, tmp_path):
+    log = log_of(spark, [attempt(None, platform=None, delivery=day) for day in DAYS * 2])
+    summary = summarize(log, "entrega", str(tmp_path))
+    assert summary.rows.where("ciudad IS NOT NULL").count() == len(DAYS)
+    first_rows = [("Salta", "Salta", day, seq) for seq, day in enumerate(DAYS, 1)]
+    assert_rows(summary.sightings(PLACE), first_rows)
+
+
+def test_alike_counts_are_stored_side_by_side(spark, tmp_path):
+    rows = [
+        attempt(place=f"{city}, Salta", platform=platform, delivery=day)
+        for city, platform, day in product(range(20), "ABC", DAYS)
+    ]
+    summary = summarize(log_of(spark, rows), "entrega", str(tmp_path))
+    stored = rows_of(summary.grain_counts(), "entrega", "nombre_plataforma")
+    assert stored == sorted(20 * list(product(DAYS, "ABC")))
