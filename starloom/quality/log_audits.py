@@ -10,7 +10,9 @@ from starloom.functions.faults import is_malformed
 from starloom.functions.measures import total
 from starloom.functions.windows import per_group
 from starloom.operators.attempts import countable
+from starloom.operators.sizing import small_tasks
 from starloom.schema import RAW_VALUES
+from starloom.sources.scratch import materialize
 
 
 def profile_log(log: DataFrame) -> DataFrame:
@@ -42,10 +44,11 @@ def delivery_audit(log: DataFrame, late_after_days: int = 31) -> DataFrame:
     """Per delivery: its rows, and how many are malformed, late or equal to an earlier one's.
 
     Equal rows of a delivery are counted first. The window that finds a row's first delivery then
-    holds one row per delivery, however often the row was sent.
+    holds one row per delivery, however often the row was sent. Most rows are unlike all others,
+    so the audit is run at once, in small tasks.
     """
     copies, day, delivery = F.col("count"), F.col("day"), F.col("entrega")
-    return (
+    audit = (
         log.groupBy(*RAW_VALUES, delivery)
         .count()
         .withColumn("first_delivery", F.min(delivery).over(per_group(*RAW_VALUES)))
@@ -60,6 +63,8 @@ def delivery_audit(log: DataFrame, late_after_days: int = 31) -> DataFrame:
             F.max(day).alias("last_day"),
         )
     )
+    with small_tasks(log):
+        return materialize(audit)
 
 
 def delivery_lag(log: DataFrame) -> DataFrame:

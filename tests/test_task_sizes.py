@@ -6,8 +6,9 @@ import pytest
 
 from starloom.models import spikes
 from starloom.operators import sizing
+from starloom.queries import quality
 from starloom.session import settings
-from tests.support import assert_rows, most_tasks
+from tests.support import assert_rows, attempt, most_tasks, numbered, write_tables
 from tests.test_models import grid
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
@@ -38,3 +39,25 @@ def test_slices_are_summed_in_portions_of_cells(spark, monkeypatch):
     log = grid(spark, "day = 9 AND platform = 3 AND province = 7")
     monkeypatch.setattr(spikes, "_CELLS_PER_TASK", 300)
     assert most_tasks(spark, explain) >= 60 * 400 / 300
+
+
+FILES = 48
+
+
+@pytest.fixture
+def long_log(tmp_path, monkeypatch) -> str:
+    """A folder whose log has one attempt in each of its files, and each file fills a split."""
+    log = numbered(attempt(place=f"{n}, Salta") for n in range(FILES))
+    folder = write_tables(tmp_path, {"intentos": log}, parts=FILES)
+    largest = max(part.stat().st_size for part in tmp_path.glob("*/*.parquet"))
+    monkeypatch.setattr(sizing, "_SPLIT_BYTES", largest)
+    monkeypatch.setattr(sizing, "_SHUFFLE_GROWTH", 0)
+    return folder
+
+
+def test_an_audit_reads_the_log_in_small_splits(spark, long_log):
+    def audit() -> None:
+        found = quality.delivery_audit(spark, long_log)
+        assert [(row.n_rows, row.seen_before) for row in found.collect()] == [(FILES, 0)]
+
+    assert most_tasks(spark, audit) >= FILES
