@@ -6,7 +6,7 @@ import pytest
 
 from starloom.models import spikes
 from starloom.operators import sizing
-from starloom.queries import quality
+from starloom.queries import loads, quality
 from starloom.session import settings
 from tests.support import assert_rows, attempt, most_tasks, numbered, write_tables
 from tests.test_models import grid
@@ -61,3 +61,10 @@ def test_an_audit_reads_the_log_in_small_splits(spark, long_log):
         assert [(row.n_rows, row.seen_before) for row in found.collect()] == [(FILES, 0)]
 
     assert most_tasks(spark, audit) >= FILES
+
+
+def test_a_first_load_reads_the_log_in_small_splits(spark, long_log):
+    def load() -> None:
+        assert loads.create_and_load_warehouse(spark, long_log).count() == FILES
+
+    assert most_tasks(spark, load) >= FILES
