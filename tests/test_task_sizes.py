@@ -68,3 +68,11 @@ def test_a_first_load_reads_the_log_in_small_splits(spark, long_log):
         assert loads.create_and_load_warehouse(spark, long_log).count() == FILES
 
     assert most_tasks(spark, load) >= FILES
+
+
+def test_a_rebuild_reads_the_log_in_small_splits(spark, long_log):
+    def rebuild() -> None:
+        reports = loads.rebuild_and_report(spark, long_log).where("report = 'top_platforms'")
+        assert_rows(reports.select("label", "total"), [("A", FILES)])
+
+    assert most_tasks(spark, rebuild) >= FILES
