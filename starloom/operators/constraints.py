@@ -6,7 +6,7 @@ at any time. Clean tables give no rows.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,7 @@ from starloom.errors import IntegrityError
 from starloom.functions.faults import all_present
 from starloom.functions.names import is_too_long
 from starloom.operators.joins import join_lookup, union_all
+from starloom.operators.sizing import small_tasks
 from starloom.schema import DIMENSIONS, FACT, FACT_KEY, STAR, Table
 from starloom.sources.tables import Tables
 
@@ -23,6 +24,8 @@ _KINDS = ("primary key", "natural key", "length", "null reference", "unknown ref
 # Columns with room for any key of the star.
 _NUMBERS = tuple(f"number_{place}" for place in range(len(FACT_KEY)))
 _TEXTS = ("text_0", "text_1")
+# A fact's id and key are groups of their own, and its place often is.
+_GROUPS_PER_ROW = 3
 
 
 def repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
@@ -96,13 +99,16 @@ def require_no_new_violations(
     for table in tables:
         key = table.primary_key
         is_new[table] = F.isnull(key) | (F.col(key) > last_ids[key])
-    _require(union_all(_claims(star[t.name], t, new, t in tables) for t, new in is_new.items()))
+    rows = {table: star[table.name] for table in is_new}
+    claims = union_all(_claims(rows[t], t, new, t in tables) for t, new in is_new.items())
+    _require(claims, rows.values())
 
 
 def require_no_violations(star: Tables) -> None:
     """Raise ``IntegrityError`` if any row of the star breaks a constraint. Null ids do not."""
-    claims = union_all(_claims(star[table.name], table, F.lit(True), True) for table in STAR)
-    _require(claims.where(F.col("kind") != _KINDS.index("null reference")))
+    rows = {table: star[table.name] for table in STAR}
+    claims = union_all(_claims(rows[table], table, F.lit(True), True) for table in STAR)
+    _require(claims.where(F.col("kind") != _KINDS.index("null reference")), rows.values())
 
 
 def _claims(rows: DataFrame, table: Table, judged: Column, with_natural_key: bool) -> DataFrame:
@@ -138,7 +144,7 @@ def _claims(rows: DataFrame, table: Table, judged: Column, with_natural_key: boo
     return listed.where(F.isnotnull("kind"))
 
 
-def _require(claims: DataFrame) -> None:
+def _require(claims: DataFrame, sources: Iterable[DataFrame]) -> None:
     keys = claims.groupBy("table", "kind", *_NUMBERS, *_TEXTS).agg(
         F.count_if("holds").alias("holders"), F.bool_or("judged").alias("judged")
     )
@@ -147,7 +153,8 @@ def _require(claims: DataFrame) -> None:
     unknown = is_id & (F.col("holders") == 0)
     table = F.when(unknown, STAR.index(FACT)).otherwise(F.col("table"))
     kind = F.when(unknown, _KINDS.index("unknown reference")).otherwise(F.col("kind"))
-    faults = sorted(keys.where(faulty).groupBy(table, kind).count().collect())
+    with small_tasks(*sources, weight=_GROUPS_PER_ROW):
+        faults = sorted(keys.where(faulty).groupBy(table, kind).count().collect())
     if faults:
         details = ", ".join(f"{STAR[t].name} ({_KINDS[k]}: {count})" for t, k, count in faults)
         raise IntegrityError(f"the new version would break constraints of {details}")

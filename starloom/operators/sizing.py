@@ -23,21 +23,24 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def small_tasks(source: DataFrame) -> AbstractContextManager[None]:
-    """For the actions of a block, let a larger ``source`` make more tasks instead of larger ones.
+def small_tasks(*sources: DataFrame, weight: int = 1) -> AbstractContextManager[None]:
+    """For the actions of a block, let larger ``sources`` make more tasks instead of larger ones.
 
     A hash table holds a row in some fifteen times the bytes that Parquet needs, so a split of the
     usual size fills gigabytes. This bounds the tasks on both sides of a shuffle, though a Parquet
     row group is never cut. A session that asks for even smaller tasks keeps them.
+
+    Rows that take ``weight`` times that memory get tasks that are as many times smaller.
     """
-    spark, size = source.sparkSession, estimated_bytes(source)
+    spark, size = sources[0].sparkSession, sum(map(estimated_bytes, sources))
+    split = _SPLIT_BYTES // weight
     limits = {
-        "spark.sql.files.maxPartitionBytes": _SPLIT_BYTES,
-        "spark.sql.files.openCostInBytes": _SPLIT_BYTES // 32,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _SPLIT_BYTES,
+        "spark.sql.files.maxPartitionBytes": split,
+        "spark.sql.files.openCostInBytes": split // 32,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": split,
     }
     values = {key: str(limit) for key, limit in limits.items() if limit < _bytes(spark, key)}
-    needed = min(_SHUFFLE_GROWTH * size // _SPLIT_BYTES, _MOST_PARTITIONS)
+    needed = min(_SHUFFLE_GROWTH * size // split, _MOST_PARTITIONS)
     given = int(spark.conf.get(_FIRST_PARTITIONS, None) or shuffle_partitions(spark))
     if size < _UNKNOWN_BYTES and needed > given:
         values[_FIRST_PARTITIONS] = str(needed)

@@ -32,6 +32,7 @@ from starloom.operators.constraints import require_no_new_violations
 from starloom.operators.dimensions import resolve_grain_keys, unseen_in_dimensions
 from starloom.operators.joins import fits_broadcast
 from starloom.operators.numbering import SEQUENCE, index_positions, number_sequences, with_position
+from starloom.operators.sizing import small_tasks
 from starloom.operators.summary import LogSummary, summarize
 from starloom.plans.csv_intake import read_folder, screen_files
 from starloom.plans.extract import write_extract
@@ -150,7 +151,9 @@ def first_load(draft: Draft, log: DataFrame) -> None:
             lambda: delivery_days(log),
         )
         no_ids = {table.primary_key: 0 for table in STAR}
-        Load(draft, summary, no_ids, work, index_positions(summary.bitmap(), work)).run(OVERWRITE)
+        with small_tasks(summary.rows):
+            positions = index_positions(summary.bitmap(), work)
+            Load(draft, summary, no_ids, work, positions).run(OVERWRITE)
     APPLIED_DELIVERIES.reset(draft, days)
     RETRACTABLE_DELIVERIES.reset(draft, [])
     draft.forget(CONTRIBUTIONS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.sizing import small_tasks
 from starloom.plans.load import first_load
 from starloom.plans.staged import overwrite_facts
 from starloom.reports.status import STATUS, TOTAL, status_view
@@ -19,6 +20,9 @@ VIEW_CHANGES = "view_changes"
 FLAT_STAR = "flat_star"
 REPORTS = "reports"
 
+# A stored fact holds only ids, and is about this many times as wide with its members' names.
+_NAMES_WEIGHT = 3
+
 
 def store_status_view(store: TableStore) -> DataFrame:
     """Build the status view, store it in place of an earlier copy, and return the stored rows.
@@ -68,7 +72,9 @@ def rebuild_and_report(spark: SparkSession, log: str, warehouse: str, reports: s
 
 
 def _build_view(draft: Draft) -> None:
-    draft.replace(STATUS_VIEW, status_view(draft))
+    star = {table.name: draft[table.name] for table in STAR}
+    with small_tasks(*star.values(), weight=_NAMES_WEIGHT):
+        draft.replace(STATUS_VIEW, status_view(star))
     _note_view_is_current(draft)
 
 

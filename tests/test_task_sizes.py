@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import pytest
 
+from starloom.errors import IntegrityError
 from starloom.models import spikes
-from starloom.operators import sizing
+from starloom.operators import constraints, sizing
+from starloom.plans import views
 from starloom.queries import loads, quality
+from starloom.queries.trial import store_with
+from starloom.schema import STAR
 from starloom.session import settings
+from starloom.sources.store import TableStore
 from tests.support import assert_rows, attempt, most_tasks, numbered, write_tables
 from tests.test_models import grid
 
@@ -76,3 +81,60 @@ def test_a_rebuild_reads_the_log_in_small_splits(spark, long_log):
         assert_rows(reports.select("label", "total"), [("A", FILES)])
 
     assert most_tasks(spark, rebuild) >= FILES
+
+
+@pytest.fixture
+def large_star(spark, tmp_path, monkeypatch) -> TableStore:
+    """A star with one fact in each file, which fills a split. The last fact's place is unknown."""
+    members = {
+        "tiempo": [(1, 15, 1, 2024, 1)],
+        "ubicacion": [(n, str(n), "Salta") for n in range(1, FILES)],
+        "plataforma": [(1, "A", "1")],
+        "dispositivo": [(1, "TV", "OS")],
+    }
+    facts = [(n, 1, n, 1, 1, n, 1) for n in range(1, FILES + 1)]
+    write_tables(tmp_path, members)
+    folder = write_tables(tmp_path, {"consumo": facts}, parts=FILES)
+    largest = max(part.stat().st_size for part in tmp_path.glob("consumo.parquet/*"))
+    monkeypatch.setattr(sizing, "_SPLIT_BYTES", largest)
+    monkeypatch.setattr(sizing, "_SHUFFLE_GROWTH", 0)
+    return store_with(spark, folder, STAR)
+
+
+@pytest.mark.parametrize("only_new", [True, False])
+def test_constraints_are_checked_in_small_splits(spark, large_star, only_new):
+    def check() -> None:
+        with pytest.raises(IntegrityError, match=r"of consumo \(unknown reference: 1\)$"):
+            if only_new:
+                constraints.require_no_new_violations(star, {t.primary_key: 0 for t in STAR})
+            else:
+                constraints.require_no_violations(star)
+
+    star, before = large_star.snapshot(), spark.conf.getAll
+    assert most_tasks(spark, check) >= FILES
+    assert spark.conf.getAll == before
+
+
+def test_the_status_view_is_built_in_small_splits(spark, large_star):
+    def build() -> None:
+        view = views.store_status_view(large_star).select("ciudad", "total_intentos_conexion")
+        assert_rows(view, [(str(n), n + 1) for n in range(1, FILES)])
+
+    assert most_tasks(spark, build) >= FILES
+
+
+def test_a_first_load_resolves_keys_in_more_tasks_than_the_session_gives(
+    spark, tmp_path, monkeypatch
+):
+    log = numbered(attempt(place=f"{n}, Salta") for n in range(FILES))
+    folder = write_tables(tmp_path, {"intentos": log})
+    monkeypatch.setattr(sizing, "_SPLIT_BYTES", 16 * 1024)
+    one_partition = {
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
+    with settings(spark, one_partition):
+        facts = loads.create_and_load_warehouse(spark, folder)
+    assert facts.count() == FILES
+    assert len(facts.inputFiles()) > 1
